@@ -1,0 +1,53 @@
+"""Small helpers for composing Spark SQL expressions safely."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+Scalar = str | int | float | bool | None
+
+
+def literal(value: Scalar) -> str:
+    """A constant. Text is escaped, and a float is a double rather than a decimal."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+        return f"'{escaped}'"
+    return f"{value!r}D" if isinstance(value, float) else str(value)
+
+
+def array_of(values: Iterable[Scalar]) -> str:
+    """An array of constants."""
+    return f"array({', '.join(map(literal, values))})"
+
+
+def is_in(value: str, allowed: Iterable[Scalar]) -> str:
+    """True if the value is one of the constants, and false otherwise, also for null or no constants."""
+    constants = ", ".join(map(literal, allowed))
+    return f"({value} IS NOT NULL AND {value} IN ({constants}))" if constants else "false"
+
+
+def case(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
+    """The result of the first branch whose condition holds."""
+    whens = " ".join(f"WHEN {condition} THEN {result}" for condition, result in branches)
+    return f"CASE {whens} ELSE {otherwise} END" if whens else otherwise
+
+
+def fan_out(variants: Iterable[Mapping[str, str]]) -> str:
+    """A generator that turns each row into one row per variant; a variant maps column names to expressions."""
+    structs = (", ".join(f"{value} AS {name}" for name, value in variant.items()) for variant in variants)
+    return f"inline(array({', '.join(f'struct({fields})' for fields in structs)}))"
+
+
+def over(keys: Sequence[str], order: str | None = None) -> str:
+    """A window clause. With an order, an aggregate runs from the group's first row to the current one."""
+    return f"OVER (PARTITION BY {', '.join(keys)}{f' ORDER BY {order}' if order else ''})"
+
+
+def exprs(*expressions: str) -> list[Column]:
+    """The expressions as columns, for methods such as `agg` that take no text."""
+    return [F.expr(expression) for expression in expressions]

@@ -1,0 +1,163 @@
+"""One Spark pass over the binned rows, which sums what every model being fitted needs for its next step.
+
+Tasks hold no state between passes, so a lost one is simply run again. All sums are fixed-point integers: they
+are the same in any order of adding, and so are the models, however the rows are partitioned.
+"""
+
+from __future__ import annotations
+
+import math
+import zlib
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from holdfast.learning.binning import N_BINS, Cut
+from holdfast.learning.growth import Block, cell_bits, leaf_positions
+from holdfast.learning.model import sigmoid
+
+ALL_COHORTS = -1
+SCORE_BINS = 2048
+
+_UNIT = 2.0**20
+_FAN_IN = 16
+_PARTIAL_SCHEMA = "model BIGINT, part STRING, shape ARRAY<BIGINT>, sums BINARY"
+
+Columns = Mapping[str, np.ndarray]
+Partials = Iterable[tuple[tuple[int, str], np.ndarray]]
+
+
+class PassOrder(NamedTuple):
+    """What one model asks of a pass: sums over the cells of `pool`, and validation of its newest block."""
+
+    cohort: int
+    features: tuple[str, ...]
+    positive_weight: float
+    blocks: tuple[Block, ...]
+    pool: tuple[Cut, ...]
+    wants_ranking: bool
+
+
+class PassSums(NamedTuple):
+    """What a pass found for one model.
+
+    Over the train rows: the gradient and curvature sums per cell of the pool (`cells`), and per feature and
+    bin (`histograms`). Over the val rows, after each tree of the newest block: the summed log `losses`, and
+    `score_counts` by label and rising score bin. Without ranking the two bins are below and from 0.5.
+    """
+
+    cells: np.ndarray
+    histograms: np.ndarray
+    losses: np.ndarray | None = None
+    score_counts: np.ndarray | None = None
+
+
+def _cells(rows: Columns, pool: Sequence[Cut]) -> np.ndarray:
+    cells = np.zeros(len(rows["label"]), np.uint16)
+    for cut in reversed(pool):
+        bins = rows[cut.feature]
+        cells += cells
+        cells += bins == cut.first if cut.first == cut.last else bins >= cut.first
+    return cells
+
+
+def _margins(rows: Columns, blocks: Sequence[Block]) -> np.ndarray:
+    margins = np.zeros(len(rows["label"]))
+    for block in blocks:
+        margins += block.shifts.take(_cells(rows, block.pool))
+    return margins
+
+
+def _training_sums(rows: Columns, order: PassOrder) -> dict[str, np.ndarray]:
+    risk = sigmoid(_margins(rows, order.blocks))
+    weights = np.where(rows["label"], order.positive_weight * _UNIT, _UNIT)
+    derivatives = np.rint([weights * (risk - rows["label"]), weights * risk * (1 - risk)])
+
+    def totals(groups: np.ndarray, size: int) -> list[np.ndarray]:
+        return [np.bincount(groups, derivative, size) for derivative in derivatives]
+
+    return {
+        "cells": np.array(totals(_cells(rows, order.pool), 1 << len(order.pool)), np.int64),
+        "histograms": np.array([totals(rows[feature], N_BINS) for feature in order.features], np.int64),
+    }
+
+
+def _validation_sums(rows: Columns, order: PassOrder) -> dict[str, np.ndarray]:
+    *earlier, newest = order.blocks
+    margins, labels = _margins(rows, earlier), rows["label"].astype(np.intp)
+    occupied, cells = np.unique(_cells(rows, newest.pool), return_inverse=True)
+    bits = cell_bits(len(newest.pool))[:, occupied]
+    # The score bins span only what the trees so far can reach, which at first is a narrow range around 0.5.
+    reach = sum((np.array([block.shifts.min(), block.shifts.max()]) for block in earlier), np.zeros(2))
+    n_bins = SCORE_BINS if order.wants_ranking else 2
+    losses, counts = [], []
+    for tree in newest.trees:
+        margins += tree.leaves.take(leaf_positions(tree.levels, bits)).take(cells)
+        risk = sigmoid(margins)
+        if order.wants_ranking:
+            reach += [tree.leaves.min(), tree.leaves.max()]
+            low, high = sigmoid(reach)
+            bins = ((risk - low) * (n_bins / max(high - low, 1e-12))).clip(0, n_bins - 1).astype(np.intp)
+        else:
+            bins = risk >= 0.5
+        losses.append(np.rint(-_UNIT * np.log(np.abs(1 - labels - risk) + 1e-15)).sum())
+        counts.append(np.bincount(labels * n_bins + bins, minlength=2 * n_bins).reshape(2, n_bins))
+    return {"losses": np.array(losses, np.int64), "score_counts": np.array(counts, np.int64)}
+
+
+def _batch_sums(batch: pa.RecordBatch, orders: Sequence[PassOrder]) -> Partials:
+    columns = {name: values.to_numpy() for name, values in zip(batch.schema.names, batch.columns)}
+    for cohort in {order.cohort for order in orders}:
+        members = (columns["cohort"] == cohort) | (cohort == ALL_COHORTS)
+        for is_val, summed in enumerate((_training_sums, _validation_sums)):
+            chosen = np.flatnonzero(members & (columns["is_val"] == is_val))
+            rows = {name: values.take(chosen) for name, values in columns.items()}
+            for model, order in enumerate(orders):
+                if order.cohort == cohort and len(chosen) and (order.blocks or not is_val):
+                    yield from (((model, part), sums) for part, sums in summed(rows, order).items())
+
+
+def _added(partials: Partials) -> Partials:
+    totals: dict[tuple[int, str], np.ndarray] = {}
+    for key, sums in partials:
+        totals[key] = totals[key] + sums if key in totals else sums
+    return totals.items()
+
+
+def _packed(partials: Partials) -> Iterator[pa.RecordBatch]:
+    records = [
+        {"model": model, "part": part, "shape": sums.shape, "sums": zlib.compress(sums.tobytes(), 1)}
+        for (model, part), sums in _added(partials)
+    ]
+    if records:
+        yield pa.RecordBatch.from_pylist(records)
+
+
+def _unpacked(records: Iterable[Mapping]) -> Partials:
+    for record in records:
+        sums = np.frombuffer(zlib.decompress(record["sums"]), np.int64).reshape(record["shape"])
+        yield (record["model"], record["part"]), sums
+
+
+def run_pass(rows: DataFrame, n_partitions: int, orders: Sequence[PassOrder]) -> list[PassSums]:
+    """Sum over all rows, in the order of `orders`. The tasks' sums are merged in a tree of small shuffles."""
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _packed(partial for batch in batches for partial in _batch_sums(batch, orders))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _packed(_unpacked(record for batch in batches for record in batch.to_pylist()))
+
+    partials = rows.mapInArrow(sum_partition, _PARTIAL_SCHEMA)
+    while n_partitions > _FAN_IN:
+        n_partitions = math.ceil(n_partitions / _FAN_IN)
+        addressed = partials.selectExpr("*", f"spark_partition_id() % {n_partitions} AS target")
+        partials = addressed.repartitionById(n_partitions, "target").mapInArrow(merge, _PARTIAL_SCHEMA)
+
+    parts: list[dict[str, np.ndarray]] = [{} for _ in orders]
+    for (model, part), sums in _added(_unpacked(partials.collect())):
+        parts[model][part] = sums if part == "score_counts" else sums / _UNIT
+    return [PassSums(**found) for found in parts]

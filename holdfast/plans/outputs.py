@@ -1,0 +1,53 @@
+"""The names of the outputs that one job hands to another, and the run reports that every job leaves."""
+
+from __future__ import annotations
+
+import json
+import logging
+from collections.abc import Mapping
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from holdfast.errors import NO_MODEL, PipelineFault
+from holdfast.learning.model import Ensemble
+from holdfast.settings import Settings
+from holdfast.sources.model_store import load_ensemble, load_saved_ensemble
+from holdfast.sources.storage import exists, read_document, read_folder, read_stored, write_document
+from holdfast.sources.tables import read_table
+
+logger = logging.getLogger(__name__)
+
+FILE_CHECKS = "file_checks.parquet"
+CLEAN_TABLE = "clean_accounts.parquet"
+MODEL_STORE = "models"
+METRICS_REPORT = "metrics.json"
+RISK_TABLE = "risk_table.parquet"
+
+
+def report(spark: SparkSession, settings: Settings, job: str, figures: Mapping[str, Any]) -> None:
+    """Log what a job did, and keep it as `reports/<job>.json`."""
+    logger.info("%s: %s", job, json.dumps(figures))
+    write_document(spark, figures, settings.output("reports", f"{job}.json"))
+
+
+def landed_files(spark: SparkSession, settings: Settings) -> DataFrame:
+    """The delivered exports: the files below `csv_dir` if that is set, else the `landed_files` table."""
+    if settings.csv_dir:
+        return read_folder(spark, settings.csv_dir)
+    return read_table(spark, settings.input_dir, "landed_files")
+
+
+def clean_table(spark: SparkSession, settings: Settings) -> DataFrame:
+    """The stored clean accounts; SYS-103 if preprocessing has not finished."""
+    return read_stored(spark, settings.output(CLEAN_TABLE), "run preprocessing first")
+
+
+def scoring_models(spark: SparkSession, settings: Settings) -> Ensemble:
+    """The models of `deployed_folder` if that is set, else of the latest training run; SYS-301 if none."""
+    if settings.deployed_folder:
+        return load_ensemble(read_table(spark, settings.input_dir, "model_files"), settings.deployed_folder)
+    path = settings.output(METRICS_REPORT)
+    if not exists(spark, path):
+        raise PipelineFault(NO_MODEL, f"no training run has published {path}; train, or set deployed_folder")
+    return load_saved_ensemble(spark, settings.output(MODEL_STORE), read_document(spark, path)["model_folder"])
