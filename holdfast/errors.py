@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from holdfast.functions.sql import case, literal
+from pyspark.sql import Column
+
+from holdfast.functions.columns import first_match, named
 
 MISSING_COLUMNS = "SYS-101"
 BAD_LABEL = "SYS-102"
@@ -56,15 +58,9 @@ class SchemaValidationFault(PipelineFault):
     """The data are absent or do not have the promised shape."""
 
 
-def error_record(code: str, context: str) -> list[str]:
-    """Select-list that gives a refused row the fields of `PipelineFault.record`, from two SQL expressions."""
-    message = case(
-        [(f"{code} = {literal(known)}", literal(text)) for known, text in MESSAGES.items()],
-        literal(UNREGISTERED_MESSAGE),
+def error_record(code: Column, context: Column) -> list[Column]:
+    """The columns that give a refused row or file the fields of `PipelineFault.record`."""
+    message = first_match(((code == known, text) for known, text in MESSAGES.items()), UNREGISTERED_MESSAGE)
+    return named(
+        {"error_code": code, "error_type": SchemaValidationFault.__name__, "message": message, "context": context}
     )
-    return [
-        f"{code} AS error_code",
-        f"{literal(SchemaValidationFault.__name__)} AS error_type",
-        f"{message} AS message",
-        f"{context} AS context",
-    ]

@@ -1,5 +1 @@
-"""Row-level rules as Spark SQL expressions.
-
-Each function takes and returns expression text, for use in `selectExpr`, `where` or `F.expr`. The same
-text serves batch jobs, streams and requests, and is compiled by Catalyst like any other expression.
-"""
+"""Row-level rules as column expressions. Batch jobs, streams and requests all use the same ones."""

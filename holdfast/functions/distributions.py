@@ -2,39 +2,35 @@
 
 from __future__ import annotations
 
-from holdfast.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SCORE_BINS = 10
 SMALLEST_SHARE = 0.0001
 
 
-def period_start(moment: str, unit: str) -> str:
+def period_start(moment: Column, unit: str) -> Column:
     """The first day of the moment's `month` or `week` (a Monday), whatever the session's time zone."""
-    return f"trunc(date({moment}), {literal(unit)})"
+    return F.trunc(moment.cast("date"), unit)
 
 
-def score_bin(score: str) -> str:
+def score_bin(score: Column) -> Column:
     """Which tenth of [0, 1] holds the score, from 0; a score of 1 falls into the last."""
-    return f"int(least(floor({SCORE_BINS} * {score}), {SCORE_BINS - 1}))"
+    return F.least(F.floor(score * SCORE_BINS), F.lit(SCORE_BINS - 1)).cast("int")
 
 
-def bin_counts(bin_no: str) -> str:
-    """An aggregate: the array of row counts per score bin."""
-    return f"array({', '.join(f'count_if({bin_no} = {number})' for number in range(SCORE_BINS))})"
+def bin_shares(bin_no: Column) -> Column:
+    """An aggregate: the array of the rows' shares per score bin."""
+    total = F.count("*")
+    return F.array(*(F.count_if(bin_no == number) / total for number in range(SCORE_BINS)))
 
 
-def array_total(counts: str) -> str:
-    """The sum of an array of counts."""
-    return f"aggregate({counts}, 0L, (total, n) -> total + n)"
-
-
-def psi_term(share: str, baseline_share: str) -> str:
+def psi_term(share: Column, baseline_share: Column) -> Column:
     """One bucket's part of the PSI. Null and tiny shares are raised so that the logarithm stays finite."""
-    a, b = (f"greatest({value}, {literal(SMALLEST_SHARE)})" for value in (share, baseline_share))
-    return f"(({a} - {b}) * ln({a} / {b}))"
+    a, b = (F.greatest(value, F.lit(SMALLEST_SHARE)) for value in (share, baseline_share))
+    return (a - b) * F.log(a / b)
 
 
-def psi(counts: str, baseline_counts: str) -> str:
-    """The PSI between two arrays of counts over the same buckets; null without a baseline."""
-    term = psi_term(f"a / {array_total(counts)}", f"b / {array_total(baseline_counts)}")
-    return f"aggregate(zip_with({counts}, {baseline_counts}, (a, b) -> {term}), 0D, (total, t) -> total + t)"
+def psi(shares: Column, baseline_shares: Column) -> Column:
+    """The PSI between two arrays of shares of the same buckets; null without a baseline."""
+    return F.aggregate(F.zip_with(shares, baseline_shares, psi_term), F.lit(0.0), lambda total, term: total + term)

@@ -4,28 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from holdfast.functions.numbers import amount, rounded
-from holdfast.functions.sql import is_in
 
 # Values of a service column which say that the customer does not have the service.
-NOT_SUBSCRIBED = ("No", "No phone service", "No internet service")
+NOT_SUBSCRIBED = ["No", "No phone service", "No internet service"]
+
+SPEND_DECIMALS = 4
 
 
-def label_of(churn: str) -> str:
+def label_of(churn: Column) -> Column:
     """1 for exactly Yes, 0 for exactly No, and null for anything else."""
-    return f"CASE {churn} WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END"
+    return F.when(churn == "Yes", 1).when(churn == "No", 0)
 
 
-def charges_or_zero(text: str) -> str:
+def charges_or_zero(text: Column) -> Column:
     """Lifetime charges as a number. An account that has had no bill yet has a blank, and has paid nothing."""
-    return f"coalesce({amount(text)}, 0D)"
+    return F.coalesce(amount(text), F.lit(0.0))
 
 
-def avg_monthly_spend(total_charges: str, tenure: str) -> str:
+def avg_monthly_spend(total_charges: Column, tenure: Column) -> Column:
     """Lifetime charges per month, counting at least one month; null if either input is."""
-    return rounded(f"{total_charges} / if({tenure} < 1, 1, {tenure})", 4)
+    return rounded(total_charges / F.when(tenure < 1, 1).otherwise(tenure), SPEND_DECIMALS)
 
 
-def services_subscribed(services: Iterable[str]) -> str:
+def services_subscribed(services: Iterable[Column]) -> Column:
     """How many of the services are not declined. An unknown (null) service counts as subscribed."""
-    return " + ".join(f"if({is_in(service, NOT_SUBSCRIBED)}, 0, 1)" for service in services) or "0"
+    declined = F.lit(NOT_SUBSCRIBED)
+    return sum((F.when(F.array_contains(declined, service), 0).otherwise(1) for service in services), F.lit(0))

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # An amount: an ASCII decimal number or an infinity, between optional Unicode white space.
 _AMOUNT_PATTERN = (
     r"\A\p{IsWhite_Space}*+"
@@ -11,36 +16,42 @@ _AMOUNT_PATTERN = (
 _BLANK_PATTERN = r"\A\p{IsWhite_Space}*+\z"
 
 
-def amount(text: str) -> str:
+def amount(text: Column) -> Column:
     """The number that the text spells, or null. A plain cast would also accept `nan`, `1.0d` and `45f`."""
-    return f"try_cast(regexp_extract({text}, r'{_AMOUNT_PATTERN}', 1) AS DOUBLE)"
+    return F.regexp_extract(text, _AMOUNT_PATTERN, 1).try_cast("double")
 
 
-def is_blank(text: str) -> str:
+def is_blank(text: Column) -> Column:
     """True for null and for text that is only white space."""
-    return f"({text} IS NULL OR {text} RLIKE r'{_BLANK_PATTERN}')"
+    return text.isNull() | text.rlike(_BLANK_PATTERN)
 
 
-def whole_number(value: str) -> str:
+def whole_number(value: Column) -> Column:
     """The double as an int, or null if it has a fraction or does not fit."""
-    return f"if({value} = rint({value}), try_cast({value} AS INT), NULL)"
+    return F.when(value == F.rint(value), value.try_cast("int"))
+
+
+def is_finite(value: Column) -> Column:
+    """False for NaN, which Spark orders above infinity, and for the infinities; null for null."""
+    return (value > -math.inf) & (value < math.inf)
 
 
-def is_finite(value: str) -> str:
-    """False for null, NaN and the infinities. Spark orders NaN above infinity."""
-    return f"coalesce(abs(double({value})) < double('inf'), false)"
+def finite_or_null(value: Column) -> Column:
+    """The value, with null in place of NaN and the infinities."""
+    return F.when(is_finite(value), value)
 
 
-def is_probability(value: str) -> str:
-    """True within [0, 1]; false for null and NaN."""
-    return f"({value} IS NOT NULL AND {value} >= 0 AND {value} <= 1)"
+def is_probability(value: Column) -> Column:
+    """True within [0, 1] and false outside it or for NaN; null for null."""
+    return value.between(0.0, 1.0)
 
 
-def rounded(value: str, decimals: int) -> str:
+def rounded(value: Column, decimals: int) -> Column:
     """Scale, round half to even and scale back, all in doubles. `round` and `bround` differ on near ties."""
-    return f"(rint(({value}) * 1e{decimals}) / 1e{decimals})"
+    scale = 10.0**decimals
+    return F.rint(value * scale) / scale
 
 
-def ratio_or_zero(numerator: str, denominator: str) -> str:
+def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """A quotient in which dividing by zero gives zero, as is usual for precision, recall and F1."""
-    return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
+    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from holdfast.functions.columns import first_match
 from holdfast.functions.numbers import is_probability, rounded
-from holdfast.functions.sql import case, literal
 
 SCORE_DECIMALS = 6
 DECISION_THRESHOLD = 0.5
@@ -17,43 +20,38 @@ BAND_ACTIONS = {"high": "priority_retention_outreach", "medium": "targeted_offer
 RISK_COLUMNS = ("churn_risk_score", "risk_band", "recommended_action")
 
 
-def usable_count(probabilities: Sequence[str]) -> str:
+def usable_count(probabilities: Sequence[Column]) -> Column:
     """How many of the probabilities lie within [0, 1]."""
-    return " + ".join(f"int({is_probability(value)})" for value in probabilities)
+    return sum(F.when(is_probability(value), 1).otherwise(0) for value in probabilities)
 
 
-def view_mean(probabilities: Sequence[str]) -> str:
+def view_mean(probabilities: Sequence[Column]) -> Column:
     """The mean of the probabilities that lie within [0, 1], or null if none does."""
-    total = " + ".join(f"if({is_probability(value)}, {value}, 0D)" for value in probabilities)
-    return f"try_divide({total}, {usable_count(probabilities)})"
+    total = sum(F.when(is_probability(value), value).otherwise(0.0) for value in probabilities)
+    return F.try_divide(total, usable_count(probabilities))
 
 
-def predicts_churn(score: str) -> str:
+def predicts_churn(score: Column) -> Column:
     """Whether the score reaches the decision threshold."""
-    return f"({score} >= {literal(DECISION_THRESHOLD)})"
+    return score >= DECISION_THRESHOLD
 
 
-def _by_band(score: str, outcomes: dict[str, str]) -> str:
-    branches = [
-        (f"nanvl({score}, 0D) >= {literal(floor)}", literal(outcomes[band])) for band, floor in BAND_FLOORS.items()
-    ]
-    return case(branches, literal(outcomes["low"]))
+def _by_band(score: Column, outcomes: Mapping[str, str]) -> Column:
+    number = F.nanvl(score, F.lit(0.0))
+    return first_match(((number >= floor, outcomes[band]) for band, floor in BAND_FLOORS.items()), outcomes["low"])
 
 
-def risk_band(score: str) -> str:
+def risk_band(score: Column) -> Column:
     """The band of a score; null and NaN are low."""
     return _by_band(score, {band: band for band in BAND_ACTIONS})
 
 
-def published_score(score: str) -> str:
+def published_score(score: Column) -> Column:
     """The score as it is shown."""
     return rounded(score, SCORE_DECIMALS)
 
 
-def risk_columns(score: str = "score") -> list[str]:
-    """Select-list of `RISK_COLUMNS`. Bands follow the unrounded score: 0.6999999 shows as 0.7 but is medium."""
-    return [
-        f"{published_score(score)} AS churn_risk_score",
-        f"{risk_band(score)} AS risk_band",
-        f"{_by_band(score, BAND_ACTIONS)} AS recommended_action",
-    ]
+def risk_columns(score: Column) -> list[Column]:
+    """The `RISK_COLUMNS` of a score. Bands follow the unrounded score: 0.6999999 shows as 0.7 but is medium."""
+    values = (published_score(score), risk_band(score), _by_band(score, BAND_ACTIONS))
+    return [value.alias(name) for name, value in zip(RISK_COLUMNS, values)]

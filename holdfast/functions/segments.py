@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from holdfast.functions.sql import case, literal
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from holdfast.functions.columns import first_match
 from holdfast.settings import Segment, Segmentation
 
 
-def within(value: str, segment: Segment) -> str:
+def within(value: Column, segment: Segment) -> Column:
     """Whether the segment's range holds the value. Null and NaN lie in no range."""
-    upper = "double('inf')" if segment.maximum is None else literal(segment.maximum)
-    return f"({value} >= {literal(segment.minimum)} AND {value} <= {upper})"
+    return value.between(segment.minimum, math.inf if segment.maximum is None else segment.maximum)
 
 
-def first_segment(segmentation: Segmentation, value: str | None = None) -> str:
-    """The first segment that holds the value (by default the segmentation's column), or null."""
-    value = value or segmentation.column
-    return case((within(value, segment), literal(segment.name)) for segment in segmentation.segments)
+def first_segment(segmentation: Segmentation) -> Column:
+    """The name of the first range that holds the row, or null."""
+    value = F.col(segmentation.column)
+    return first_match((within(value, segment), segment.name) for segment in segmentation.segments)
 
 
-def matching_segments(segmentation: Segmentation) -> str:
+def matching_segments(segmentation: Segmentation) -> Column:
     """An array with the name of every range that holds the row."""
-    names = (
-        f"if({within(segmentation.column, segment)}, {literal(segment.name)}, NULL)"
-        for segment in segmentation.segments
-    )
-    return f"array_compact(array({', '.join(names)}))"
+    value = F.col(segmentation.column)
+    names = (F.when(within(value, segment), segment.name) for segment in segmentation.segments)
+    return F.array_compact(F.array(*names))

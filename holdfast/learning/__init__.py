@@ -1 +1,13 @@
-"""Boosted symmetric trees: the model format of the store, and data-parallel fitting of such models."""
+"""Boosted symmetric trees: the model format of the store, and data-parallel fitting of such models.
+
+Spark ML's `GBTClassifier` cannot write the store's format, cannot stop by patience on validation ROC-AUC, and
+scans the data once per tree level of each model: thousands of scans for one training run. Here one scan serves
+a whole block of iterations of all models together, so a run takes about ten.
+
+    binning    learns the bins of each input, and packs the rows into byte matrices
+    boosting   the Spark loop: scan the rows, shuffle the sums by model, advance each model
+    sums       what a scan task adds up for one model
+    progress   a model's state between scans, and early stopping
+    growth     how sums become trees
+    model      the stored format, and scoring with it
+"""

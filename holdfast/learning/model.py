@@ -51,14 +51,16 @@ class TreeModel(NamedTuple):
     @classmethod
     def from_document(cls, document: Mapping[str, Any]) -> TreeModel:
         """Build the model from a row of the store, or from what `to_document` gave."""
-        trees = (
+        trees = tuple(
             Tree(
                 tuple(Split(*(split[name] for name in Split._fields)) for split in tree["splits"]),
                 np.array(tree["leaves"], np.float64),
             )
             for tree in document["trees"]
         )
-        return cls(document["bias"], tuple(trees))
+        if any(tree.leaves.shape != (1 << len(tree.splits),) for tree in trees):
+            raise ValueError("a tree with k splits must have 2^k leaves")
+        return cls(document["bias"], trees)
 
     def to_document(self) -> dict[str, Any]:
         """The model in the store's layout."""
@@ -77,10 +79,10 @@ class TreeModel(NamedTuple):
         holds = cache(partial(Split.holds, inputs=inputs))
         margins = np.full(inputs.num_rows, self.bias, np.float64)
         for tree in self.trees:
-            position = np.zeros(inputs.num_rows, np.int32)
+            position = np.zeros(inputs.num_rows, np.min_scalar_type(len(tree.leaves) - 1))
             for split in reversed(tree.splits):
                 position += position
-                position += holds(split)
+                position += holds(split).view(np.uint8)
             margins += tree.leaves.take(position)
         return sigmoid(margins)
 

@@ -1,0 +1,94 @@
+"""A model's state between two scans of the rows, and how the sums of a scan advance it."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from typing import NamedTuple
+
+import numpy as np
+
+from holdfast.learning.binning import Binning, Cut
+from holdfast.learning.growth import Block, PoolTree, choose_pool, grow_block
+from holdfast.settings import Boosting
+
+_POOL_SIZE = 12
+# A block ends when its learning rates add up to this, by when its pool has little more to give.
+_STEP_PER_BLOCK = 1.25
+_MIN_BLOCK, _MAX_BLOCK = 5, 125
+
+Sums = Mapping[str, np.ndarray]
+
+
+class ModelSpec(NamedTuple):
+    """One model to fit, on the rows of one segment or, if that is None, on all."""
+
+    segment: str | None
+    features: tuple[str, ...]
+    params: Boosting
+    positive_weight: float = 1.0
+
+
+class Progress(NamedTuple):
+    """Where a fit stands.
+
+    `blocks` give the log odds so far, and `new_trees` are those of the last block, which await validation.
+    `pool` holds the cuts for the next block, and is None before the first scan. `curve` is the validation metric
+    after each iteration, `best` its best place and `best_counts` the val rows by label and score bin there.
+    """
+
+    spec: ModelSpec
+    binnings: tuple[Binning, ...]
+    blocks: tuple[Block, ...] = ()
+    new_trees: tuple[PoolTree, ...] = ()
+    pool: tuple[Cut, ...] | None = None
+    curve: tuple[float, ...] = ()
+    best: int = 0
+    best_counts: np.ndarray | None = None
+
+    @property
+    def stops_on_ranking(self) -> bool:
+        return self.spec.params.eval_metric == "roc_auc"
+
+    @property
+    def is_finished(self) -> bool:
+        params = self.spec.params
+        return len(self.curve) >= min(params.iterations, self.best + params.patience + 1)
+
+
+def _roc_auc(score_counts: np.ndarray) -> float:
+    """The ROC-AUC of binned scores, with ties counting half; 0.5 if a label does not occur."""
+    negatives, positives = score_counts.astype(np.float64)
+    pairs = positives.sum() * negatives.sum()
+    return float(positives @ (negatives.cumsum() - negatives / 2) / pairs) if pairs else 0.5
+
+
+def _validated(progress: Progress, sums: Sums) -> Progress:
+    """Extend the curve by the new trees, one at a time, until they or the patience run out."""
+    sign = 1 if progress.stops_on_ranking else -1
+    for tree_no in range(len(progress.new_trees)):
+        counts = sums["score_counts"][tree_no]
+        value = _roc_auc(counts) if progress.stops_on_ranking else float(sums["losses"][tree_no] / counts.sum())
+        if not progress.curve or sign * value > sign * progress.curve[progress.best]:
+            progress = progress._replace(best=len(progress.curve), best_counts=counts)
+        progress = progress._replace(curve=(*progress.curve, value))
+        if progress.is_finished:
+            break
+    return progress._replace(new_trees=())
+
+
+def advance(progress: Progress, sums: Sums) -> Progress:
+    """Judge the new trees; unless that ends the fit, grow the next block and draw the pool for the one after."""
+    progress = _validated(progress, sums)
+    if progress.is_finished:
+        return progress
+    params = progress.spec.params
+    # Seeding from the state makes a repeated task draw the same numbers.
+    random = np.random.default_rng([params.seed, len(progress.blocks), progress.pool is None])
+    if progress.pool is not None:
+        block_size = min(max(round(_STEP_PER_BLOCK / params.learning_rate), _MIN_BLOCK), _MAX_BLOCK)
+        n_trees = min(block_size, params.iterations - len(progress.curve))
+        block, trees = grow_block(progress.pool, sums["cells"], n_trees, params, random)
+        progress = progress._replace(blocks=(*progress.blocks, block), new_trees=trees)
+    pool_size = max(_POOL_SIZE, params.depth + 2)
+    pool = choose_pool(progress.binnings, sums["histograms"], pool_size, params.l2_leaf_reg, random)
+    return progress._replace(pool=pool)

@@ -1,0 +1,98 @@
+"""What a scan task adds up over its rows for one model.
+
+Over train rows: the gradient and curvature of the loss per cell of the pool (`cells`), and per feature and bin
+(`histograms`). Over val rows, after each new tree: `score_counts` by label and rising score bin, and the log
+`losses`. All are integers, the fractions among them in fixed point. So they are the same in any order of
+adding, and so are the models, however the rows are partitioned.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from holdfast.learning.binning import N_BINS, Chunk, Cut
+from holdfast.learning.growth import Block, staged_shifts
+from holdfast.learning.model import sigmoid
+from holdfast.learning.progress import Progress, Sums
+
+_UNIT = 2.0**20
+_RANKING_BINS = 2048
+# Val rows meet all new trees at once, in slabs of about this many scores.
+_SLAB_SIZE = 1 << 17
+
+
+def _cells(chunk: Chunk, pool: Sequence[Cut]) -> np.ndarray:
+    """Each row's cell: bit i is set if cut i of the pool holds."""
+    cells = np.zeros(len(chunk.labels), np.uint16)
+    for cut in reversed(pool):
+        bins = chunk.bins[cut.feature]
+        cells += cells
+        cells += bins == cut.first if cut.first == cut.last else bins >= cut.first
+    return cells
+
+
+def _margins(chunk: Chunk, blocks: Sequence[Block]) -> np.ndarray:
+    """Each row's log odds after the blocks."""
+    margins = np.zeros(len(chunk.labels))
+    for block in blocks:
+        margins += block.shifts.take(_cells(chunk, block.pool))
+    return margins
+
+
+def _training_sums(chunk: Chunk, progress: Progress) -> Sums:
+    risk = sigmoid(_margins(chunk, progress.blocks))
+    weights = np.where(chunk.labels, progress.spec.positive_weight * _UNIT, _UNIT)
+    derivatives = np.rint([weights * (risk - chunk.labels), weights * risk * (1 - risk)])
+
+    def totals(groups: np.ndarray, size: int) -> list[np.ndarray]:
+        places = groups.astype(np.intp)
+        return [np.bincount(places, derivative, size) for derivative in derivatives]
+
+    pool = progress.pool or ()
+    return {
+        "cells": np.array(totals(_cells(chunk, pool), 1 << len(pool)), np.int64),
+        "histograms": np.array([totals(chunk.bins[name], N_BINS) for name in progress.spec.features], np.int64),
+    }
+
+
+def _validation_sums(chunk: Chunk, progress: Progress) -> Sums:
+    """A model that stops on log loss has only two score bins: below and from a probability of 0.5."""
+    *earlier, newest = progress.blocks
+    before, cells = _margins(chunk, earlier), _cells(chunk, newest.pool)
+    staged = staged_shifts(progress.new_trees, len(newest.pool))
+    n_trees, n_bins = staged.shape[1], _RANKING_BINS if progress.stops_on_ranking else 2
+    # The ranking bins span only the log odds that the trees so far can reach, which at first is a narrow range.
+    lowest = sum(block.shifts.min() for block in earlier) + staged.min(axis=0)
+    highest = sum(block.shifts.max() for block in earlier) + staged.max(axis=0)
+    bins_per_unit = (n_bins - 1) / np.maximum(highest - lowest, 1e-9)
+
+    counts, losses = np.zeros(n_trees * 2 * n_bins, np.int64), np.zeros(n_trees, np.int64)
+    slab_rows = _SLAB_SIZE // n_trees
+    for start in range(0, len(cells), slab_rows):
+        slab = slice(start, start + slab_rows)
+        labels = chunk.labels[slab, None].astype(np.intp)
+        margins = staged.take(cells[slab], axis=0) + before[slab, None]
+        if progress.stops_on_ranking:
+            bins = ((margins - lowest) * bins_per_unit).astype(np.intp)
+        else:
+            bins = margins >= 0
+            losses += np.rint(_UNIT * np.log1p(np.exp(margins * (1.0 - 2 * labels)))).sum(axis=0).astype(np.int64)
+        places = bins + labels * n_bins + np.arange(n_trees) * (2 * n_bins)
+        counts += np.bincount(places.ravel(), minlength=len(counts))
+    return {"score_counts": counts.reshape(n_trees, 2, n_bins), "losses": losses}
+
+
+def chunk_sums(chunk: Chunk, progress: Progress) -> Sums:
+    """What the chunk contributes to the model's next step, which may be nothing."""
+    if progress.spec.segment not in (None, chunk.segment):
+        return {}
+    if chunk.split_name == "train":
+        return _training_sums(chunk, progress)
+    return _validation_sums(chunk, progress) if progress.new_trees else {}
+
+
+def as_real_numbers(totals: Sums) -> Sums:
+    """The totals over all rows, taken out of fixed point."""
+    return {name: values if name == "score_counts" else values / _UNIT for name, values in totals.items()}

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from holdfast.errors import BAD_LABEL, error_record
 from holdfast.functions.features import avg_monthly_spend, charges_or_zero, label_of, services_subscribed
 from holdfast.functions.numbers import amount, is_blank
-from holdfast.functions.sql import exprs, literal
 from holdfast.operators.dedup import kept_accounts
 from holdfast.schema import SERVICE_COLUMNS
 
@@ -24,31 +23,32 @@ CLEANING_FIGURES = (
 )
 
 
-def _label(accounts: DataFrame) -> str:
+def _label(accounts: DataFrame) -> Column:
     """The 0/1 label or null. An export may spell it as Yes and No, or have it encoded already."""
+    churn = F.col("churn")
     if isinstance(accounts.schema["churn"].dataType, StringType):
-        return label_of("churn")
-    return "CASE double(churn) WHEN 1 THEN 1 WHEN 0 THEN 0 END"
+        return label_of(churn)
+    return F.when(churn.cast("double").isin(0, 1), churn.cast("int"))
 
 
 def with_derived_features(rows: DataFrame) -> DataFrame:
     """Add `avg_monthly_spend` and `services_subscribed` to rows whose `total_charges` is a number."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        "*",
-        f"{avg_monthly_spend('total_charges', 'tenure')} AS avg_monthly_spend",
-        f"{services_subscribed(name for name in SERVICE_COLUMNS if name in present)} AS services_subscribed",
+    return rows.withColumns(
+        {
+            "avg_monthly_spend": avg_monthly_spend(F.col("total_charges"), F.col("tenure")),
+            "services_subscribed": services_subscribed(rows[name] for name in SERVICE_COLUMNS if name in rows.columns),
+        }
     )
 
 
 def with_model_inputs(rows: DataFrame) -> DataFrame:
     """Turn raw account rows, of a table or a stream, into what the models read."""
-    return with_derived_features(rows.withColumn("total_charges", F.expr(charges_or_zero("total_charges"))))
+    return with_derived_features(rows.withColumn("total_charges", charges_or_zero(F.col("total_charges"))))
 
 
 def clean_rows(rows: DataFrame) -> DataFrame:
     """The rows with a valid label, with model inputs and `churn` encoded as 0 or 1."""
-    return with_model_inputs(rows.withColumn("churn", F.expr(_label(rows))).where("churn IS NOT NULL"))
+    return with_model_inputs(rows.withColumn("churn", _label(rows)).where("churn IS NOT NULL"))
 
 
 def clean_accounts(accounts: DataFrame) -> DataFrame:
@@ -58,25 +58,22 @@ def clean_accounts(accounts: DataFrame) -> DataFrame:
 
 def coerced_charges(accounts: DataFrame) -> DataFrame:
     """Every line's lifetime charges as a number, and whether the text was `parsed`, `blank` or `unreadable`."""
-    return accounts.selectExpr("line_no", "total_charges", f"{amount('total_charges')} AS parsed").selectExpr(
-        "line_no",
-        "coalesce(parsed, 0D) AS total_charges",
-        f"""CASE WHEN parsed IS NOT NULL THEN 'parsed' WHEN {is_blank('total_charges')} THEN 'blank'
-                 ELSE 'unreadable' END AS status""",
-    )
+    text = F.col("total_charges")
+    status = F.when(amount(text).isNotNull(), "parsed").when(is_blank(text), "blank").otherwise("unreadable")
+    return accounts.select("line_no", charges_or_zero(text).alias("total_charges"), status.alias("status"))
 
 
 def id_outcomes(accounts: DataFrame) -> DataFrame:
     """What cleaning does with each id: its row counts, and the line, raw label and 0/1 label that it keeps."""
-    outcomes = accounts.groupBy("customer_id").agg(
-        *exprs(
-            "count(*) AS n_rows",
-            f"count_if({amount('total_charges')} IS NULL) AS n_imputed",
-            "min(line_no) AS line_no",
-            "min_by(churn, line_no) AS churn",
-        )
+    lacks_amount = amount(F.col("total_charges")).isNull()
+    lines = accounts.withColumns({"label": _label(accounts), "lacks_amount": lacks_amount})
+    return lines.groupBy("customer_id").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if("lacks_amount").alias("n_imputed"),
+        F.min("line_no").alias("line_no"),
+        F.min_by("churn", "line_no").alias("churn"),
+        F.min_by("label", "line_no").alias("label"),
     )
-    return outcomes.selectExpr("*", f"{_label(accounts)} AS label")
 
 
 def cleaning_figures(accounts: DataFrame) -> DataFrame:
@@ -86,17 +83,17 @@ def cleaning_figures(accounts: DataFrame) -> DataFrame:
 
 def label_error_records(outcomes: DataFrame) -> DataFrame:
     """A SYS-102 record for each of the `id_outcomes` that is rejected for its label."""
-    context = "concat('line ', line_no, ' has the label ', coalesce(quote(string(churn)), 'null'))"
-    return outcomes.where("label IS NULL").selectExpr(
-        "line_no", "customer_id", "churn", *error_record(literal(BAD_LABEL), context)
-    )
+    shown = F.coalesce(F.concat(F.lit('the label "'), "churn", F.lit('"')), F.lit("no label"))
+    record = error_record(F.lit(BAD_LABEL), F.format_string("line %d has %s", "line_no", shown))
+    return outcomes.where("label IS NULL").select("line_no", "customer_id", "churn", *record)
 
 
 def invalid_label_values(accounts: DataFrame) -> DataFrame:
     """Each label value for which kept lines are rejected, with its count and first line."""
     return (
-        id_outcomes(accounts)
-        .where("label IS NULL")
+        kept_accounts(accounts)
+        .where(_label(accounts).isNull())
         .groupBy("churn")
-        .agg(*exprs("count(*) AS n_rows", "min(line_no) AS first_line_no", f"{literal(BAD_LABEL)} AS error_code"))
+        .agg(F.count("*").alias("n_rows"), F.min("line_no").alias("first_line_no"))
+        .withColumn("error_code", F.lit(BAD_LABEL))
     )

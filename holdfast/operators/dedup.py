@@ -4,25 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from holdfast.functions.sql import over
+UPDATE_ORDER = ("changed_at", "update_id")
 
-NEWEST_UPDATE_FIRST = "changed_at DESC, update_id DESC"
 
+def first_rows(table: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """The first row of every key in the given order; null is a key like any other.
 
-def first_rows(table: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The first row of every key by `order` (SQL sort keys); null is a key like any other.
-
-    Spark plans this as a group limit on both sides of the shuffle. Each map task forwards one row per key, so
-    a key that holds most of the table reaches its reducer as a handful of rows.
+    This is safe for hot keys: Spark plans it as a group limit on both sides of the shuffle. Each map task
+    forwards one row per key, so a key that holds most of the table reaches its reducer as a handful of rows.
     """
-    return table.selectExpr("*", f"row_number() {over(keys, order)} AS _rank").where("_rank = 1").drop("_rank")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return table.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def newest_first(order: Sequence[str]) -> list[Column]:
+    """The reverse of an order in time."""
+    return [F.desc(column) for column in order]
 
 
 def kept_accounts(accounts: DataFrame) -> DataFrame:
     """Each customer's first line of the export, whatever its label."""
-    return first_rows(accounts, ["customer_id"], "line_no")
+    return first_rows(accounts, ["customer_id"], ["line_no"])
 
 
 def identified_accounts(accounts: DataFrame) -> DataFrame:
@@ -32,4 +37,4 @@ def identified_accounts(accounts: DataFrame) -> DataFrame:
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Each identified customer's newest state in the change feed, however late it arrived."""
-    return first_rows(updates.where("customer_id IS NOT NULL"), ["customer_id"], NEWEST_UPDATE_FIRST)
+    return first_rows(updates.where("customer_id IS NOT NULL"), ["customer_id"], newest_first(UPDATE_ORDER))

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from holdfast.functions.distributions import bin_counts, period_start, psi, psi_term, score_bin
-from holdfast.functions.numbers import is_finite
-from holdfast.functions.segments import first_segment
-from holdfast.functions.sql import exprs, fan_out, literal, over
-from holdfast.operators.dedup import identified_accounts, latest_updates
+from holdfast.functions.distributions import bin_shares, period_start, psi, psi_term, score_bin
+from holdfast.functions.numbers import finite_or_null
+from holdfast.operators.joins import broadcast_if_small
 from holdfast.operators.profiles import category_values
 from holdfast.operators.risk_log import monthly_scores
 from holdfast.operators.segmentation import with_segment
@@ -16,28 +15,42 @@ from holdfast.schema import CATEGORY_COLUMNS
 from holdfast.session import materialize
 from holdfast.settings import Segmentation
 
-# The bucket of each monitored input, as text. Null is the bucket of missing and non-finite values.
-DRIFT_BUCKETS = {
-    **{column: column for column in CATEGORY_COLUMNS},
-    "senior_citizen": "string(senior_citizen)",
-    "tenure": "string(floor(tenure / 6))",
-    "monthly_charges": (
-        f"CASE WHEN abs(monthly_charges) < 1e18 THEN string(floor(monthly_charges / 10)) "
-        f"WHEN {is_finite('monthly_charges')} THEN string(monthly_charges / 10) END"
-    ),
-}
+# The width of a bucket for each monitored number; a category's buckets are its values.
+BUCKET_WIDTHS = {"senior_citizen": 1, "tenure": 6, "monthly_charges": 10}
+MONITORED_INPUTS = (*CATEGORY_COLUMNS, *BUCKET_WIDTHS)
+
+# From here on a double is whole anyway, and soon too large for `floor`.
+_WHOLE_FROM = 2.0**53
 
 
 def monthly_score_drift(log: DataFrame) -> DataFrame:
     """Per segment and month, the PSI of the score distribution against the segment's first month."""
     months = (
         monthly_scores(log)
-        .selectExpr("*", f"{score_bin('score')} AS bin_no")
+        .withColumn("bin_no", score_bin(F.col("score")))
         .groupBy("segment", "month_start")
-        .agg(*exprs("count(*) AS n_scores", "avg(score) AS mean_score", f"{bin_counts('bin_no')} AS counts"))
+        .agg(
+            F.count("*").alias("n_scores"),
+            F.avg("score").alias("mean_score"),
+            bin_shares(F.col("bin_no")).alias("shares"),
+        )
     )
-    with_baseline = months.selectExpr("*", f"first(counts) {over(['segment'], 'month_start')} AS baseline")
-    return with_baseline.selectExpr("* EXCEPT (counts, baseline)", f"{psi('counts', 'baseline')} AS psi")
+    paired = months.withColumn("baseline", F.first("shares").over(Window.partitionBy("segment").orderBy("month_start")))
+    return paired.withColumn("psi", psi(F.col("shares"), F.col("baseline"))).drop("shares", "baseline")
+
+
+def _bucket_shares(rows: DataFrame) -> DataFrame:
+    """Per `month_start`, `feature` and `bucket`, the rows' count `n` and `share`. Null is a month and a bucket."""
+    buckets = {}
+    for name, width in BUCKET_WIDTHS.items():
+        scaled = finite_or_null(F.col(name) / width)
+        buckets[name] = F.when(F.abs(scaled) < _WHOLE_FROM, F.floor(scaled)).otherwise(scaled).cast("string")
+    values = rows.withColumns(buckets).unpivot("month_start", MONITORED_INPUTS, "feature", "bucket")
+    counts = materialize(values.groupBy("month_start", "feature", "bucket").agg(F.count("*").alias("n")))
+    # Any one feature counts a month's rows, and the calendar bounds the number of months.
+    totals = counts.where("feature = 'tenure'").groupBy("month_start").sum("n").toDF("month", "total")
+    paired = counts.join(F.broadcast(totals), F.equal_null("month_start", "month"))
+    return paired.withColumn("share", F.col("n") / F.col("total"))
 
 
 def monthly_feature_drift(clean: DataFrame, updates: DataFrame) -> DataFrame:
@@ -46,64 +59,48 @@ def monthly_feature_drift(clean: DataFrame, updates: DataFrame) -> DataFrame:
     Months are never paired with the whole vocabulary. The sum starts from the PSI of a month that has none of
     the table's buckets, and each bucket that a month does have swaps its term for the real one.
     """
-    buckets = fan_out({"feature": literal(name), "bucket": bucket} for name, bucket in DRIFT_BUCKETS.items())
-    month = f"{period_start('changed_at', 'month')} AS month_start"
-    arrived = updates.dropDuplicates(["update_id"]).selectExpr(month, buckets)
-    counts = materialize(
-        arrived.unionByName(clean.selectExpr("date(NULL) AS month_start", buckets))
-        .groupBy("month_start", "feature", "bucket")
-        .agg(*exprs("count(*) AS n"))
-    )
-    # Every row has one bucket per feature, so any one feature counts the rows of a month or of the table.
-    totals = counts.where("feature = 'tenure'").groupBy("month_start").agg(*exprs("sum(n) AS total"))
-    totals = totals.withColumnRenamed("month_start", "period")
-    shares = counts.join(totals, *exprs("month_start <=> period")).selectExpr("*", "n / total AS share")
-    # A bucket has one row per month, and one for the table.
-    paired = shares.selectExpr(
-        "*", f"max(if(month_start IS NULL, share, NULL)) {over(['feature', 'bucket'])} AS baseline_share"
-    )
-    sums = paired.groupBy("month_start", "feature").agg(
-        *exprs(
-            "sum(n) AS n_updates",
-            "count_if(baseline_share IS NULL) AS n_new_buckets",
-            "count(baseline_share) AS n_known",
-            f"sum({psi_term('share', 'baseline_share')}) AS present",
-            f"sum({psi_term('NULL', 'baseline_share')}) AS if_absent",
+    month_start = period_start(F.col("changed_at"), "month").alias("month_start")
+    arrived = updates.select("update_id", month_start, *MONITORED_INPUTS).distinct()
+    # The clean table takes part as the month that is null.
+    shares = _bucket_shares(arrived.unionByName(clean.select(*MONITORED_INPUTS), allowMissingColumns=True))
+
+    def of_the_table(column: str, *keys: str) -> Column:
+        return F.max(F.when(F.isnull("month_start"), F.col(column))).over(Window.partitionBy(*keys))
+
+    baseline = F.col("baseline")
+    sums = (
+        shares.withColumn("baseline", of_the_table("share", "feature", "bucket"))
+        .groupBy("month_start", "feature")
+        .agg(
+            F.sum("n").alias("n_updates"),
+            F.count_if(baseline.isNull()).alias("n_new_buckets"),
+            F.count(baseline).alias("n_known"),
+            F.sum(psi_term(F.col("share"), baseline)).alias("present"),
+            F.sum(psi_term(F.lit(0.0), baseline)).alias("if_absent"),
         )
     )
-    n_table, all_absent = (
-        f"max(if(month_start IS NULL, {column}, 0)) {over(['feature'])}" for column in ("n_known", "if_absent")
-    )
-    return sums.selectExpr(
-        "month_start",
-        "feature",
-        "n_updates",
-        "n_new_buckets",
-        f"present + if(n_known < {n_table}, greatest({all_absent} - if_absent, 0), 0) AS psi",
-    ).where("month_start IS NOT NULL")
+    lacks_some = F.col("n_known") < of_the_table("n_known", "feature")
+    absent = F.greatest(F.when(lacks_some, of_the_table("if_absent", "feature") - F.col("if_absent")), F.lit(0.0))
+    drift = sums.withColumn("psi", F.col("present") + absent).where("month_start IS NOT NULL")
+    return drift.drop("n_known", "present", "if_absent")
 
 
 def novel_categories(clean: DataFrame, updates: DataFrame, segmentation: Segmentation) -> DataFrame:
     """The category values in updates that no clean account of the same segment has."""
-    keys = ["segment", "feature", "category"]
-    known = category_values(with_segment(clean, segmentation).where("segment IS NOT NULL"), "segment").distinct()
-    routed = with_segment(updates, segmentation).where("segment IS NOT NULL")
-    arrived = category_values(routed, "segment", "update_id", "customer_id", "changed_at").where("category IS NOT NULL")
-    # Common values are hot keys. With the vocabulary stored, adaptive execution can broadcast it or split them.
-    novel = arrived.join(materialize(known), keys, "left_anti").distinct()
-    return novel.groupBy(*keys).agg(
-        *exprs("count(*) AS n_updates", "count(DISTINCT customer_id) AS n_customers", "min(changed_at) AS first_changed_at")
-    )
 
+    def values(rows: DataFrame, *keep: str) -> DataFrame:
+        routed = with_segment(rows, segmentation).where("segment IS NOT NULL")
+        return category_values(routed, "segment", *keep).where("category IS NOT NULL")
 
-def segment_moves(accounts: DataFrame, updates: DataFrame, segmentation: Segmentation) -> DataFrame:
-    """Customers by their segment in the export (`new` if absent) and by their latest state (`none` for none)."""
-    segment = f"coalesce({first_segment(segmentation)}, 'none')"
-    exported = identified_accounts(accounts).selectExpr("customer_id", f"{segment} AS exported")
-    updated = latest_updates(updates).selectExpr("customer_id", f"{segment} AS updated")
+    keys = ["segment", "feature", "category"]
     return (
-        exported.join(updated, "customer_id", "full")
-        .selectExpr("coalesce(exported, 'new') AS from_segment", "coalesce(updated, exported) AS to_segment", "updated")
-        .groupBy("from_segment", "to_segment")
-        .agg(*exprs("count(*) AS n_customers", "count(updated) AS n_updated"))
+        values(updates, "update_id", "customer_id", "changed_at")
+        .join(broadcast_if_small(values(clean).distinct()), keys, "left_anti")
+        .distinct()
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("n_updates"),
+            F.count_distinct("customer_id").alias("n_customers"),
+            F.min("changed_at").alias("first_changed_at"),
+        )
     )

@@ -7,65 +7,63 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import BAD_INPUT, BAD_LABEL, MISSING_COLUMNS, error_record
 from holdfast.functions.features import label_of
-from holdfast.functions.sql import exprs, literal
 from holdfast.operators.cleaning import clean_rows
 from holdfast.operators.dedup import first_rows
+from holdfast.operators.joins import broadcast_if_small
 from holdfast.session import materialize
 from holdfast.settings import Cleaning
-from holdfast.sources.csv_exports import export_rows, with_missing_fields
+from holdfast.sources.csv_exports import export_records
 
-DIGEST = "sha2(content, 256)"
+CHECK_STATUSES = ("ok", "mismatch", "missing", "unlisted")
 
 
-def digest_checks(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Every landed or listed file with its status: `ok`, `mismatch`, `missing` or `unlisted`.
+def _with_digest(files: DataFrame) -> DataFrame:
+    return files.withColumn("actual_sha256", F.sha2("content", 256))
 
-    Files are hashed where they are read; only their digests are shuffled.
-    """
-    landed = files.selectExpr(
-        "file_path", f"{DIGEST} AS actual_sha256", "bigint(octet_length(content)) AS size_bytes"
-    )
+
+def digest_checks(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Every landed or listed file with one of the `CHECK_STATUSES`. Only digests are shuffled, not contents."""
+    size = F.octet_length("content").cast("bigint")
+    landed = _with_digest(files).select("file_path", "actual_sha256", size.alias("size_bytes"))
     listed = manifest.selectExpr("file_path", "source_url", "sha256 AS expected_sha256", "true AS is_listed")
-    return landed.join(listed, "file_path", "full").selectExpr(
-        "file_path",
-        """CASE WHEN actual_sha256 IS NULL THEN 'missing' WHEN is_listed IS NULL THEN 'unlisted'
-                WHEN actual_sha256 = expected_sha256 THEN 'ok' ELSE 'mismatch' END AS status""",
-        "expected_sha256",
-        "actual_sha256",
-        "size_bytes",
-        "source_url",
+    status = (
+        F.when(F.isnull("actual_sha256"), "missing")
+        .when(F.isnull("is_listed"), "unlisted")
+        .when(F.col("actual_sha256") == F.col("expected_sha256"), "ok")
+        .otherwise("mismatch")
+    )
+    return landed.join(listed, "file_path", "full").select(
+        "file_path", status.alias("status"), "expected_sha256", "actual_sha256", "size_bytes", "source_url"
     )
 
 
 def verified_files(files: DataFrame, checks: DataFrame) -> DataFrame:
     """The files that the `digest_checks` found ok. They are hashed again, in case one has changed since."""
-    pins = checks.where("status = 'ok'").selectExpr("file_path", "actual_sha256 AS sha256")
-    return files.selectExpr("*", f"{DIGEST} AS sha256").join(pins, ["file_path", "sha256"], "left_semi").drop("sha256")
+    pins = checks.where("status = 'ok'").select("file_path", "actual_sha256")
+    return _with_digest(files).join(broadcast_if_small(pins), pins.columns, "left_semi").drop("actual_sha256")
 
 
-def _records(files: DataFrame, code: str, problem: str, offenders: str = "array()") -> DataFrame:
-    """One error record per file; `problem` and `offenders` are SQL expressions."""
-    *heading, context = error_record(literal(code), f"concat('file ', file_path, ' ', {problem})")
-    return files.selectExpr("file_path", *heading, f"CAST({offenders} AS ARRAY<STRING>) AS offenders", context)
+def _records(files: DataFrame, code: Column, problem: Column, offenders: Column) -> DataFrame:
+    *heading, context = error_record(code, F.format_string("file %s %s", "file_path", problem))
+    return files.select("file_path", *heading, offenders.cast("array<string>").alias("offenders"), context)
 
 
 def unverified_file_records(checks: DataFrame) -> DataFrame:
     """A SYS-103 record, with both digests, for each of the `digest_checks` that is not ok."""
-    problem = (
-        "format_string('is unverified (%s): expected SHA-256 %s, found %s', status, "
-        "coalesce(expected_sha256, 'none'), coalesce(actual_sha256, 'none'))"
-    )
-    return _records(checks.where("status != 'ok'"), BAD_INPUT, problem)
+    text = "is unverified (%s): expected SHA-256 %s, found %s"
+    problem = F.format_string(text, "status", "expected_sha256", "actual_sha256")
+    return _records(checks.where("status != 'ok'"), F.lit(BAD_INPUT), problem, F.array())
 
 
 def absent_file_records(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """A SYS-103 record for each listed file that has not landed."""
-    return _records(manifest.join(files, "file_path", "left_anti"), BAD_INPUT, "'is listed but has not landed'")
+    absent = manifest.join(files, "file_path", "left_anti")
+    return _records(absent, F.lit(BAD_INPUT), F.lit("is listed but has not landed"), F.array())
 
 
 @dataclass(frozen=True)
@@ -76,45 +74,52 @@ class ScreenedFiles:
     errors: DataFrame
 
 
-def _first_in_file(headed: DataFrame) -> DataFrame:
-    return first_rows(export_rows(headed.where("size(missing_fields) = 0")), ["file_path", "customer_id"], "row_no")
+def _kept_records(files: DataFrame, cleaning: Cleaning) -> DataFrame:
+    """Each file's header, and each id's first row in it."""
+    records = export_records(files, cleaning.field_names).withColumn("is_data", F.col("row_no") > 0)
+    return first_rows(records, ["file_path", "is_data", "customer_id"], ["row_no"])
 
 
-def _content_errors(headed: DataFrame, rows: DataFrame) -> DataFrame:
-    incomplete = headed.where("size(missing_fields) > 0")
+def _content_errors(records: DataFrame, cleaning: Cleaning) -> DataFrame:
+    required = F.lit([cleaning.field_names[column] for column in cleaning.required_columns])
     # A file arrives as one value, and its distinct bad labels cannot be larger than the file.
-    mislabelled = (
-        rows.where(f"{label_of('churn')} IS NULL")
+    findings = (
+        records.where(~F.col("is_data") | label_of(F.col("churn")).isNull())
         .groupBy("file_path")
-        .agg(*exprs("sort_array(collect_set(coalesce(churn, ''))) AS labels"))
+        .agg(
+            F.max(F.array_except(required, "header")).alias("lacking"),
+            F.sort_array(F.collect_set(F.when(F.col("is_data"), F.coalesce("churn", F.lit(""))))).alias("labels"),
+        )
     )
-    lacking = "concat('lacks the columns ', array_join(missing_fields, ', '))"
-    return _records(incomplete, MISSING_COLUMNS, lacking, "missing_fields").unionByName(
-        _records(mislabelled, BAD_LABEL, "'has labels other than Yes and No'", "labels")
+    incomplete = F.size("lacking") > 0
+    lacks = F.concat(F.lit("lacks the columns "), F.array_join("lacking", ", "))
+    return _records(
+        findings.where(incomplete | (F.size("labels") > 0)),
+        code=F.when(incomplete, MISSING_COLUMNS).otherwise(BAD_LABEL),
+        problem=F.when(incomplete, lacks).otherwise("has labels other than Yes and No"),
+        offenders=F.when(incomplete, F.col("lacking")).otherwise(F.col("labels")),
     )
 
 
 def content_error_records(files: DataFrame, cleaning: Cleaning) -> DataFrame:
     """A record for each file that lacks a required column (SYS-101) or has an unknown label (SYS-102)."""
-    headed = with_missing_fields(files, cleaning.required_columns)
-    return _content_errors(headed, _first_in_file(headed))
+    return _content_errors(_kept_records(files, cleaning), cleaning)
 
 
 def screen_files(files: DataFrame, cleaning: Cleaning) -> ScreenedFiles:
     """Parse the files once, and part the rows of the sound ones from the `content_error_records`."""
-    headed = with_missing_fields(files, cleaning.required_columns)
-    rows = materialize(_first_in_file(headed))
-    errors = materialize(_content_errors(headed, rows))
-    # Both sides are plain scans, so adaptive execution can split a long file if it has to shuffle them.
-    return ScreenedFiles(rows.join(errors, "file_path", "left_anti"), errors)
+    records = materialize(_kept_records(files, cleaning))
+    errors = materialize(_content_errors(records, cleaning))
+    rows = records.where("is_data").drop("is_data", "header")
+    return ScreenedFiles(rows.join(broadcast_if_small(errors.select("file_path")), "file_path", "left_anti"), errors)
 
 
 def clean_file_rows(rows: DataFrame) -> DataFrame:
     """Clean the rows of CSV files. A service column that a file does not have is not counted as subscribed."""
-    counted = F.expr("services_subscribed - absent_services")
+    counted = F.col("services_subscribed") - F.col("absent_services")
     return clean_rows(rows).withColumn("services_subscribed", counted).drop("absent_services")
 
 
 def merge_file_rows(rows: DataFrame) -> DataFrame:
     """The clean table of several files: each id's first row by file path, then by row number."""
-    return clean_file_rows(first_rows(rows, ["customer_id"], "file_path, row_no"))
+    return clean_file_rows(first_rows(rows, ["customer_id"], ["file_path", "row_no"]))

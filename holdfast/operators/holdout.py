@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.distributions import score_bin
 from holdfast.functions.numbers import is_probability, ratio_or_zero, rounded
 from holdfast.functions.risk import predicts_churn, published_score
-from holdfast.functions.sql import exprs, fan_out, literal, over
 from holdfast.operators.metrics import confusion_curve, curve_metrics, published_score_curve
 from holdfast.operators.ordered import sort_into_slices, with_running_totals
 
@@ -27,7 +26,7 @@ GOALS = {
 
 def usable_scores(holdout: DataFrame) -> DataFrame:
     """The rows with a real probability, here named `score`, and a label of 0 or 1."""
-    usable = holdout.where(f"{is_probability('probability')} AND label IN (0, 1)")
+    usable = holdout.where(is_probability(F.col("probability"))).where("label IN (0, 1)")
     return usable.withColumnRenamed("probability", "score")
 
 
@@ -36,141 +35,121 @@ def ensemble_cases(holdout: DataFrame, *split_names: str) -> DataFrame:
 
     Only distinct probabilities count, so a row that was written twice does not tilt the mean.
     """
-    keys = [*SEGMENT_KEYS, "split_name", "customer_id", "label"]
-    wanted = f"customer_id IS NOT NULL AND split_name IN ({', '.join(map(literal, split_names))})"
-    mean = f"{published_score('avg(DISTINCT score)')} AS score"
-    return usable_scores(holdout).where(wanted).groupBy(*keys).agg(*exprs(mean))
+    return (
+        usable_scores(holdout)
+        .where(F.isnotnull("customer_id") & F.col("split_name").isin(*split_names))
+        .groupBy(*SEGMENT_KEYS, "split_name", "customer_id", "label")
+        .agg(published_score(F.expr("avg(DISTINCT score)")).alias("score"))
+    )
 
 
 def model_metrics(holdout: DataFrame) -> DataFrame:
     """Every model's confusion counts and rounded figures on its test rows, and the size of its val split."""
     usable = usable_scores(holdout)
     tested = curve_metrics(confusion_curve(usable.where("split_name = 'test'"), MODEL_KEYS), MODEL_KEYS)
-    validated = usable.where("split_name = 'val'").groupBy(*MODEL_KEYS).agg(*exprs("count(*) AS n_val"))
-    return tested.join(validated, list(MODEL_KEYS), "left").selectExpr(
-        *MODEL_KEYS,
-        "coalesce(n_val, 0) AS n_val",
-        "n AS n_test",
-        "tp",
-        "fp",
-        "fn",
-        "tn",
-        *(f"{rounded(figure, FIGURE_DECIMALS)} AS {figure}" for figure in REPORTED_FIGURES),
+    validated = usable.where("split_name = 'val'").groupBy(*MODEL_KEYS).agg(F.count("*").alias("n_val"))
+    figures = (rounded(F.col(figure), FIGURE_DECIMALS).alias(figure) for figure in REPORTED_FIGURES)
+    return (
+        tested.join(validated, list(MODEL_KEYS), "left")
+        .fillna({"n_val": 0})
+        .select(*MODEL_KEYS, "n_val", F.col("n").alias("n_test"), "tp", "fp", "fn", "tn", *figures)
     )
 
 
 def ensemble_metrics(cases: DataFrame) -> DataFrame:
     """The figures of the averaged score per run and segment, beside the Brier score of guessing the base rate."""
+    figures = ("positive_rate", "mean_score", "roc_auc", "pr_auc", "f1", "brier")
     return curve_metrics(published_score_curve(cases, SEGMENT_KEYS), SEGMENT_KEYS).selectExpr(
-        *SEGMENT_KEYS,
-        "n AS n_test",
-        "positive_rate",
-        "mean_score",
-        "roc_auc",
-        "pr_auc",
-        "f1",
-        "brier",
-        "positive_rate * (1 - positive_rate) AS base_rate_brier",
+        *SEGMENT_KEYS, "n AS n_test", *figures, "positive_rate * (1 - positive_rate) AS base_rate_brier"
     )
 
 
 def paired_view_errors(holdout: DataFrame) -> DataFrame:
     """On test customers with both views, how often each view is right, and how their probabilities correlate."""
-    is_right = f"{predicts_churn('score')} = (label = 1)"
-    first_of_each_view = (
-        f"min_by({value}, holdout_id) FILTER (WHERE feature_view = {literal(view)}) AS {view}{suffix}"
-        for view in ("activity", "profile")
-        for value, suffix in (("score", ""), (is_right, "_right"))
-    )
+
+    def first_of(view: str, value: Column) -> Column:
+        return F.min_by(value, F.when(F.col("feature_view") == view, F.col("holdout_id")))
+
+    score = F.col("score")
+    is_right = predicts_churn(score) == (F.col("label") == 1)
     pairs = (
         usable_scores(holdout)
         .where("split_name = 'test' AND customer_id IS NOT NULL")
         .groupBy(*SEGMENT_KEYS, "customer_id")
-        .agg(*exprs(*first_of_each_view))
+        .agg(
+            *(first_of(view, score).alias(view) for view in ("activity", "profile")),
+            *(first_of(view, is_right).alias(f"{view}_right") for view in ("activity", "profile")),
+        )
         .where("activity IS NOT NULL AND profile IS NOT NULL")
     )
-    both_vary = "min(activity) < max(activity) AND min(profile) < max(profile)"
-    pearson = "try_divide(covar_pop(activity, profile), stddev_pop(activity) * stddev_pop(profile))"
+    activity_right, profile_right = F.col("activity_right"), F.col("profile_right")
+    # `corr` would fail the job on a view whose probabilities are constant.
+    pearson = F.expr("try_divide(covar_pop(activity, profile), stddev_pop(activity) * stddev_pop(profile))")
+    both_vary = F.expr("min(activity) < max(activity) AND min(profile) < max(profile)")
     return pairs.groupBy(*SEGMENT_KEYS).agg(
-        *exprs(
-            "count(*) AS n_pairs",
-            "count_if(activity_right AND profile_right) AS both_right",
-            "count_if(activity_right AND NOT profile_right) AS only_activity_right",
-            "count_if(profile_right AND NOT activity_right) AS only_profile_right",
-            "count_if(NOT activity_right AND NOT profile_right) AS both_wrong",
-            f"if({both_vary}, {pearson}, NULL) AS correlation",
-        )
+        F.count("*").alias("n_pairs"),
+        F.count_if(activity_right & profile_right).alias("both_right"),
+        F.count_if(activity_right & ~profile_right).alias("only_activity_right"),
+        F.count_if(~activity_right & profile_right).alias("only_profile_right"),
+        F.count_if(~activity_right & ~profile_right).alias("both_wrong"),
+        F.when(both_vary, pearson).alias("correlation"),
     )
 
 
-def thresholds_for_goals(cases: DataFrame) -> DataFrame:
-    """For each of the `GOALS`, the best threshold on the val cases and what it achieves on the test cases.
+def _rated_thresholds(cases: DataFrame) -> DataFrame:
+    """Every val score as a `threshold`, with its precision, recall and F1 on val and on test.
 
-    Val and test are swept together over the at most 1,000,001 published scores of a group.
+    Both splits are swept together, over the at most 1,000,001 published scores of a group.
     """
-    tallies = {
-        f"{split}_{name}": f"split_name = {literal(split)} AND label = {label}"
-        for split in ("val", "test")
-        for name, label in (("tp", 1), ("fp", 0))
-    }
-    counts = cases.groupBy(*SEGMENT_KEYS, "score").agg(
-        *exprs(*(f"count_if({condition}) AS {name}" for name, condition in tallies.items()))
-    )
-    candidates = counts.selectExpr(
-        *SEGMENT_KEYS,
-        "score AS threshold",
-        "val_tp + val_fp > 0 AS is_candidate",
-        *(f"sum({name}) {over(SEGMENT_KEYS, 'score DESC')} AS {name}" for name in tallies),
-        *(f"sum({split}_tp) {over(SEGMENT_KEYS)} AS {split}_positives" for split in ("val", "test")),
-    ).where("is_candidate")
-    figures = {
-        f"{split}_{figure}": ratio_or_zero(f"{split}_tp", divisor)
-        for split in ("val", "test")
-        for figure, divisor in (("precision", f"{split}_tp + {split}_fp"), ("recall", f"{split}_positives"))
-    }
-    rated = candidates.selectExpr(
-        *SEGMENT_KEYS,
-        "threshold",
-        *(f"{value} AS {name}" for name, value in figures.items()),
-        f"{ratio_or_zero('2 * val_tp', 'val_tp + val_fp + val_positives')} AS val_f1",
-    )
+    group = Window.partitionBy(*SEGMENT_KEYS)
+    from_the_top = group.orderBy(F.desc("threshold"))
+    tallies, figures = [], {}
+    for split in ("val", "test"):
+        label = F.when(F.col("split_name") == split, F.col("label"))
+        tallies += [F.count(label).alias(f"{split}_cases"), F.sum(label).alias(f"{split}_leavers")]
+        flagged, caught = (F.sum(f"{split}_{count}").over(from_the_top) for count in ("cases", "leavers"))
+        leavers = F.sum(f"{split}_leavers").over(group)
+        figures[f"{split}_precision"] = ratio_or_zero(caught, flagged)
+        figures[f"{split}_recall"] = ratio_or_zero(caught, leavers)
+        figures[f"{split}_f1"] = ratio_or_zero(2 * caught, flagged + leavers)
+    counts = cases.groupBy(*SEGMENT_KEYS, F.col("score").alias("threshold")).agg(*tallies)
+    return counts.withColumns(figures).where("val_cases > 0")
+
+
+def thresholds_for_goals(cases: DataFrame) -> DataFrame:
+    """For each of the `GOALS`, the best threshold on the val cases and what it achieves on the test cases."""
+    outcome = F.struct("threshold", "val_precision", "val_recall", "test_precision", "test_recall")
     choices = (
-        f"max_by(struct(threshold, {', '.join(figures)}), struct({aim}, threshold)) FILTER (WHERE {rule}) AS {goal}"
+        F.max_by(outcome, F.when(F.expr(rule), F.struct(aim, "threshold"))).alias(goal)
         for goal, (aim, rule) in GOALS.items()
     )
-    return (
-        rated.groupBy(*SEGMENT_KEYS)
-        .agg(*exprs(*choices))
-        .selectExpr(*SEGMENT_KEYS, fan_out({"goal": literal(goal), "choice": goal} for goal in GOALS))
-        .selectExpr(*SEGMENT_KEYS, "goal", "choice.*")
-    )
+    chosen = _rated_thresholds(cases).groupBy(*SEGMENT_KEYS).agg(*choices)
+    return chosen.unpivot(SEGMENT_KEYS, list(GOALS), "goal", "choice").select(*SEGMENT_KEYS, "goal", "choice.*")
 
 
 def decile_gains(cases: DataFrame) -> DataFrame:
     """Per tenth of each segment, riskiest first: its leavers, the share reached so far, and its lift."""
     slices = sort_into_slices(cases, *SEGMENT_KEYS, F.desc("score"), "customer_id", "label")
     deciles = (
-        with_running_totals(slices, SEGMENT_KEYS, place="1")
-        .selectExpr(*SEGMENT_KEYS, "int((10 * place + place_total - 1) DIV place_total) AS decile", "label", "score")
-        .groupBy(*SEGMENT_KEYS, "decile")
-        .agg(*exprs("count(*) AS n_cases", "sum(label) AS n_churned", "min(score) AS min_score"))
+        with_running_totals(slices, SEGMENT_KEYS, place=F.lit(1))
+        .groupBy(*SEGMENT_KEYS, F.expr("int((10 * place + place_total - 1) DIV place_total)").alias("decile"))
+        .agg(F.count("*").alias("n_cases"), F.sum("label").alias("n_churned"), F.min("score").alias("min_score"))
     )
-    all_churned, all_cases = (f"sum({count}) {over(SEGMENT_KEYS)}" for count in ("n_churned", "n_cases"))
-    return deciles.selectExpr(
-        "*",
-        f"try_divide(sum(n_churned) {over(SEGMENT_KEYS, 'decile')}, {all_churned}) AS captured",
-        f"try_divide(n_churned / n_cases, {all_churned} / {all_cases}) AS lift",
+    group = Window.partitionBy(*SEGMENT_KEYS)
+    all_churned, all_cases = (F.sum(count).over(group) for count in ("n_churned", "n_cases"))
+    return deciles.withColumns(
+        {
+            "captured": F.try_divide(F.sum("n_churned").over(group.orderBy("decile")), all_churned),
+            "lift": F.try_divide(F.col("n_churned") / F.col("n_cases"), all_churned / all_cases),
+        }
     )
 
 
 def reliability_bins(cases: DataFrame) -> DataFrame:
     """Mean score against observed churn per tenth of the score range, and each group's weighted gap."""
-    bins = (
-        cases.selectExpr("*", f"{score_bin('score')} AS score_bin")
-        .groupBy(*SEGMENT_KEYS, "score_bin")
-        .agg(*exprs("count(*) AS n_cases", "avg(score) AS mean_score", "avg(label) AS churn_rate"))
-    )
-    group = over(SEGMENT_KEYS)
-    return bins.selectExpr(
-        "*", f"sum(n_cases * abs(mean_score - churn_rate)) {group} / sum(n_cases) {group} AS calibration_error"
+    bins = cases.groupBy(*SEGMENT_KEYS, score_bin(F.col("score")).alias("score_bin")).agg(
+        F.count("*").alias("n_cases"), F.avg("score").alias("mean_score"), F.avg("label").alias("churn_rate")
     )
+    group = Window.partitionBy(*SEGMENT_KEYS)
+    weighted_gap = F.col("n_cases") * F.abs(F.col("mean_score") - F.col("churn_rate"))
+    return bins.withColumn("calibration_error", F.sum(weighted_gap).over(group) / F.sum("n_cases").over(group))

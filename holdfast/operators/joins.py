@@ -4,15 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import all_of
 from holdfast.operators.ordered import sort_into_slices, with_preceding
+from holdfast.session import materialize
+
+MAX_BROADCAST_BYTES = 64 << 20
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Materialize one side of a join, and mark it for broadcast only if its measured size allows that.
+
+    A larger one is shuffled like any table, and adaptive execution then splits the other side's hot keys.
+    """
+    size = Observation()
+    stored = materialize(table.observe(size, F.expr("sum(octet_length(to_json(struct(*)))) AS n_bytes")))
+    return F.broadcast(stored) if (size.get["n_bytes"] or 0) <= max_bytes else stored
 
 
 def _filter_by_keys(table: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    wanted = other.selectExpr(*(f"{key} AS _other_{key}" for key in keys))
-    return table.join(wanted, F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in keys)), how)
+    wanted = other.select(*keys).toDF(*(f"_other_{key}" for key in keys))
+    return table.join(wanted, all_of(F.equal_null(key, f"_other_{key}") for key in keys), how)
 
 
 def rows_with_keys(table: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,25 +47,25 @@ def salted_lookup(
     The salt is a hash of the `spread_by` columns. A dimension row is copied only to the salts that its facts
     use, so an ordinary key costs one copy and only a hot key costs `salts`. The facts are read twice.
     """
-    salted = facts.selectExpr("*", f"pmod(xxhash64({', '.join(spread_by)}), {salts}) AS _salt")
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     copies = salted.select(key, "_salt").distinct().join(dimension, key)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
-def as_of_join(
-    events: DataFrame, states: DataFrame, key: str, moment: str, event_id: str, state_id: str
-) -> DataFrame:
+def as_of_join(events: DataFrame, states: DataFrame, key: str, moment: str, event_id: str, state_id: str) -> DataFrame:
     """Give each event the struct `state`: its key's latest state at or before its `moment`, or null.
 
     Both tables have the `key` and `moment` columns. Among states of one moment the highest `state_id` wins,
     and a state without a moment precedes all others. Events and states are sorted into one timeline instead of
     being paired, so the work is linear and a busy key's timeline is shared by many tasks.
     """
-    timeline = states.selectExpr(
-        key, moment, "false AS is_event", f"{state_id} AS entry_id", "struct(*) AS carried"
-    ).unionByName(
-        events.selectExpr(key, moment, "true AS is_event", f"{event_id} AS entry_id", "struct(*) AS event"),
-        allowMissingColumns=True,
+
+    def entries(table: DataFrame, entry_id: str, role: str) -> DataFrame:
+        is_event = F.lit(role == "event").alias("is_event")
+        return table.select(key, moment, is_event, F.col(entry_id).alias("entry_id"), F.struct("*").alias(role))
+
+    timeline = entries(states, state_id, "carried").unionByName(
+        entries(events, event_id, "event"), allowMissingColumns=True
     )
     slices = sort_into_slices(timeline, key, moment, "is_event", "entry_id")
-    return with_preceding(slices, key, "carried", "state").where("is_event").selectExpr("event.*", "state")
+    return with_preceding(slices, key, "carried", "state").where("is_event").select("event.*", "state")

@@ -9,17 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from holdfast.functions.sql import exprs, fan_out, over
+from holdfast.functions.columns import fan_out
 from holdfast.session import materialize
 
-SLICE = "_slice"
-POSITION = "_position"
-
-_SEED_POSITION = f"-1L AS {POSITION}"
-_UP_TO_THIS_ROW = f"{POSITION} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_SLICE = "_slice"
+_POSITION = "_position"
 
 
 def sort_into_slices(table: DataFrame, *order: str | Column) -> DataFrame:
@@ -28,41 +25,46 @@ def sort_into_slices(table: DataFrame, *order: str | Column) -> DataFrame:
     Positions are consecutive within a slice. The result is checkpointed because the slices' borders come from
     a sample, and must not move if an executor is lost.
     """
-    numbered = table.orderBy(*order).selectExpr(
-        "*", f"spark_partition_id() AS {SLICE}", f"monotonically_increasing_id() AS {POSITION}"
-    )
-    return materialize(numbered)
+    numbers = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+    return materialize(table.orderBy(*order).withColumns(numbers))
+
+
+def _across_slices(keys: Sequence[str]) -> WindowSpec:
+    """A window for tables with one row per slice and group, which is small even if all rows form one group."""
+    return Window.partitionBy(*keys or [F.col(_SLICE) >= 0])
+
+
+def _seeded(slices: DataFrame, seeds: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Compute window columns with the seeds in front of the rows: having no position, they sort first."""
+    return slices.unionByName(seeds, allowMissingColumns=True).withColumns(columns).where(F.isnotnull(_POSITION))
 
 
-def with_running_totals(slices: DataFrame, keys: Sequence[str], **counts: str) -> DataFrame:
+def with_row_numbers(slices: DataFrame, name: str) -> DataFrame:
+    """Add `name`: the row's place, from 1, in the whole order of `sort_into_slices`. No row is shuffled."""
+    sizes = slices.groupBy(_SLICE).agg(F.count("*").alias("size"), F.max(_POSITION).alias("last"))
+    shift = F.sum("size").over(_across_slices([]).orderBy(_SLICE)) - F.col("last")
+    # One row per partition is always small enough to broadcast.
+    shifts = F.broadcast(sizes.select(_SLICE, shift.alias(name)))
+    return slices.join(shifts, _SLICE).withColumn(name, F.col(_POSITION) + F.col(name))
+
+
+def with_running_totals(slices: DataFrame, keys: Sequence[str], **counts: Column) -> DataFrame:
     """For each `name=count` add `name`, the group's sum up to this row, and `name_total`, its whole sum.
 
-    `slices` comes from `sort_into_slices`. A count of `1` gives row numbers and group sizes.
+    `slices` comes from `sort_into_slices`. A count of 1 gives row numbers and group sizes.
     """
-    steps = slices.selectExpr("*", *(f"bigint({count}) AS {name}" for name, count in counts.items()))
-    # These windows see one row per slice and group, so they are small even when all rows form one group.
-    group = list(keys) or [f"{SLICE} >= 0"]
+    steps = slices.withColumns({name: count.cast("bigint") for name, count in counts.items()})
+    group = _across_slices(keys)
+    earlier = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     seeds = (
-        steps.groupBy(SLICE, *keys)
-        .agg(*exprs(*(f"sum({name}) AS {name}" for name in counts)))
-        .selectExpr(
-            SLICE,
-            *keys,
-            _SEED_POSITION,
-            *(f"sum({name}) {over(group, SLICE)} - {name} AS {name}" for name in counts),
-            *(f"sum({name}) {over(group)} AS {name}_total" for name in counts),
-        )
-    )
-    so_far = over([SLICE, *keys], _UP_TO_THIS_ROW)
-    return (
-        steps.unionByName(seeds, allowMissingColumns=True)
-        .selectExpr(
-            *slices.columns,
-            *(f"sum({name}) {so_far} AS {name}" for name in counts),
-            *(f"max({name}_total) {so_far} AS {name}_total" for name in counts),
-        )
-        .where(f"{POSITION} >= 0")
+        steps.groupBy(_SLICE, *keys)
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .withColumns({f"{name}_total": F.sum(name).over(group) for name in counts})
+        .withColumns({name: F.sum(name).over(earlier) for name in counts})
     )
+    so_far = Window.partitionBy(_SLICE, *keys).orderBy(_POSITION).rowsBetween(Window.unboundedPreceding, 0)
+    summed = [*counts, *(f"{name}_total" for name in counts)]
+    return _seeded(steps, seeds, {name: F.sum(name).over(so_far) for name in summed})
 
 
 def with_preceding(slices: DataFrame, key: str, column: str, name: str) -> DataFrame:
@@ -71,24 +73,20 @@ def with_preceding(slices: DataFrame, key: str, column: str, name: str) -> DataF
     `slices` comes from `sort_into_slices`, sorted by the key first. Only a slice's first key can continue an
     earlier slice, so the seeds are worked out from two rows per slice: how it opens and how it closes.
     """
-    edges = slices.groupBy(SLICE).agg(
-        *exprs(
-            f"min_by({key}, {POSITION}) AS opening_key",
-            f"max_by(struct({key}, {column}), {POSITION}) FILTER (WHERE {column} IS NOT NULL) AS closing",
-        )
+
+    def preceding(window: WindowSpec) -> Column:
+        return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    edges = slices.groupBy(_SLICE).agg(
+        F.min_by(key, _POSITION).alias("opening_key"),
+        F.max_by(F.struct(key, column), F.when(F.isnotnull(column), F.col(_POSITION))).alias("closing"),
     )
-    opening = {key: "opening_key", column: "NULL", "is_closing": "false"}
-    closing = {key: f"closing.{key}", column: f"closing.{column}", "is_closing": "true"}
-    in_earlier_slices = over([key], f"{SLICE}, is_closing {_BEFORE_THIS_ROW}")
+    opening = {key: F.col("opening_key"), column: None, "is_closing": False}
+    closing = {key: F.col("closing")[key], column: F.col("closing")[column], "is_closing": True}
     seeds = (
-        edges.selectExpr(SLICE, fan_out([opening, closing]))
-        .selectExpr(SLICE, key, "is_closing", f"last({column}, true) {in_earlier_slices} AS {column}")
+        edges.select(_SLICE, fan_out([opening, closing]))
+        .withColumn(column, preceding(_across_slices([key]).orderBy(_SLICE, "is_closing")))
         .where("NOT is_closing")
-        .selectExpr(SLICE, key, column, _SEED_POSITION)
-    )
-    in_this_slice = over([SLICE, key], f"{POSITION} {_BEFORE_THIS_ROW}")
-    return (
-        slices.unionByName(seeds, allowMissingColumns=True)
-        .selectExpr("*", f"last({column}, true) {in_this_slice} AS {name}")
-        .where(f"{POSITION} >= 0")
+        .drop("is_closing")
     )
+    return _seeded(slices, seeds, {name: preceding(Window.partitionBy(_SLICE, key).orderBy(_POSITION))})

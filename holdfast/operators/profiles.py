@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from holdfast.functions.columns import fan_out
 from holdfast.functions.numbers import is_finite
-from holdfast.functions.sql import array_of, exprs, fan_out, literal
 from holdfast.operators.ordered import sort_into_slices, with_running_totals
 from holdfast.schema import CATEGORY_COLUMNS, FEATURE_VIEWS, NUMBER_COLUMNS, view_inputs
 from holdfast.session import materialize
@@ -20,70 +21,62 @@ SKETCH_ACCURACY = 1000
 
 def feature_matrices(segmented: DataFrame, views: Iterable[str] = tuple(FEATURE_VIEWS)) -> DataFrame:
     """One row per account and `feature_view`, with the view's inputs as `numbers` and `categories`."""
-    variants = []
-    for view in views:
-        inputs = view_inputs(view, segmented.columns)
-        numbers = ", ".join(name for name in inputs if name in NUMBER_COLUMNS)
-        categories = ", ".join(name for name in inputs if name not in NUMBER_COLUMNS)
-        variants.append(
-            {
-                "feature_view": literal(view),
-                "numbers": f"CAST(array({numbers}) AS ARRAY<DOUBLE>)",
-                "categories": f"CAST(array({categories}) AS ARRAY<STRING>)",
-            }
-        )
-    identity = (name for name in segmented.columns if name not in (*NUMBER_COLUMNS, *CATEGORY_COLUMNS, "churn"))
-    return segmented.selectExpr(*identity, fan_out(variants), "churn AS label")
+    inputs = {view: view_inputs(view, segmented.columns) for view in views}
+    matrices = fan_out(
+        {
+            "feature_view": view,
+            "numbers": F.array(*(name for name in names if name in NUMBER_COLUMNS)).cast("array<double>"),
+            "categories": F.array(*(name for name in names if name in CATEGORY_COLUMNS)).cast("array<string>"),
+        }
+        for view, names in inputs.items()
+    )
+    labelled = segmented.select("*", matrices, F.col("churn").alias("label"))
+    return labelled.drop("churn", *NUMBER_COLUMNS, *CATEGORY_COLUMNS)
 
 
 def category_values(rows: DataFrame, *keep: str) -> DataFrame:
     """One row per input row and category column, as `feature` and `category`, beside the kept columns."""
-    return rows.selectExpr(*keep, fan_out({"feature": literal(name), "category": name} for name in CATEGORY_COLUMNS))
+    return rows.unpivot(keep, CATEGORY_COLUMNS, "feature", "category")
+
+
+def _churn_figures() -> list[Column]:
+    return [F.count("*").alias("n_accounts"), F.sum("churn").alias("n_churned"), F.avg("churn").alias("churn_rate")]
 
 
 def tenure_churn_rates(clean: DataFrame) -> DataFrame:
     """The churn rate at each tenure, up to it and above it: where these part most is a good segment bound."""
-    counts = (
-        clean.where("tenure >= 0").groupBy("tenure").agg(*exprs("count(*) AS n_accounts", "sum(churn) AS n_churned"))
-    )
-    running = with_running_totals(sort_into_slices(counts, "tenure"), [], seen="n_accounts", gone="n_churned")
-    return running.selectExpr(
-        "tenure",
-        "n_accounts",
-        "n_churned",
-        "n_churned / n_accounts AS churn_rate",
-        "gone / seen AS rate_up_to",
-        "try_divide(gone_total - gone, seen_total - seen) AS rate_above",
+    counts = clean.where("tenure >= 0").groupBy("tenure").agg(*_churn_figures())
+    slices = sort_into_slices(counts, "tenure")
+    return with_running_totals(slices, [], seen=F.col("n_accounts"), gone=F.col("n_churned")).selectExpr(
+        *counts.columns, "gone / seen AS rate_up_to", "try_divide(gone_total - gone, seen_total - seen) AS rate_above"
     )
 
 
 def category_churn_rates(segmented: DataFrame) -> DataFrame:
     """Per segment, every category value's churn rate, and its lift over the whole segment's."""
-    counts = materialize(
-        category_values(segmented.where("segment IS NOT NULL"), "segment", "churn")
-        .groupBy("segment", "feature", "category")
-        .agg(*exprs("count(*) AS n_accounts", "sum(churn) AS n_churned", "avg(churn) AS churn_rate"))
-    )
-    base_rates = counts.groupBy("segment").agg(*exprs("sum(n_churned) / sum(n_accounts) AS base_rate"))
-    return counts.join(base_rates, "segment").selectExpr(
-        "* EXCEPT (base_rate)", "try_divide(churn_rate, base_rate) AS lift"
-    )
+    values = category_values(segmented.where("segment IS NOT NULL"), "segment", "churn")
+    counts = materialize(values.groupBy("segment", "feature", "category").agg(*_churn_figures()))
+    base_rates = counts.groupBy("segment").agg((F.sum("n_churned") / F.sum("n_accounts")).alias("base_rate"))
+    # There is one base rate per configured segment.
+    rated = counts.join(F.broadcast(base_rates), "segment")
+    return rated.select(*counts.columns, F.try_divide("churn_rate", "base_rate").alias("lift"))
 
 
 def sketched_quantiles(values: DataFrame, keys: Sequence[str], column: str, percents: Sequence[int]) -> DataFrame:
     """Per group and percentage `pct`, the exact count `n` and an estimated `quantile` that is a real value."""
-    fractions = array_of(percent / 100 for percent in percents)
-    sketches = values.groupBy(*keys).agg(
-        *exprs("count(*) AS n", f"percentile_approx({column}, {fractions}, {SKETCH_ACCURACY}) AS estimates")
+    estimates = F.percentile_approx(column, [percent / 100 for percent in percents], SKETCH_ACCURACY)
+    return (
+        values.groupBy(*keys)
+        .agg(F.count("*").alias("n"), estimates.alias("quantile"))
+        .withColumn("pct", F.lit(list(percents)))
+        .select(*keys, "n", F.inline(F.arrays_zip("pct", "quantile")))
     )
-    points = ({"pct": str(percent), "quantile": f"estimates[{index}]"} for index, percent in enumerate(percents))
-    return sketches.selectExpr(*keys, "n", fan_out(points))
 
 
 def feature_deciles(segmented: DataFrame) -> DataFrame:
     """The estimated deciles of each continuous input's finite values, per segment."""
-    features = fan_out({"feature": literal(name), "value": f"double({name})"} for name in CONTINUOUS_COLUMNS)
-    values = segmented.where("segment IS NOT NULL").selectExpr("segment", features).where(is_finite("value"))
-    return sketched_quantiles(values, ["segment", "feature"], "value", range(10, 100, 10)).selectExpr(
+    values = segmented.where("segment IS NOT NULL").unpivot("segment", CONTINUOUS_COLUMNS, "feature", "value")
+    finite = values.where(is_finite(F.col("value")))
+    return sketched_quantiles(finite, ["segment", "feature"], "value", range(10, 100, 10)).selectExpr(
         "segment", "feature", "int(pct DIV 10) AS decile", "n AS n_values", "quantile AS feature_value"
     )

@@ -2,48 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import amount, is_finite
-from holdfast.functions.sql import exprs, fan_out, literal
+from holdfast.functions.columns import any_of, named
+from holdfast.functions.numbers import amount, finite_or_null
 from holdfast.operators.dedup import kept_accounts
 from holdfast.schema import ACCOUNT_COLUMNS, SERVICE_COLUMNS
 
-ACCOUNT_FAULTS = {
-    "no_id": "customer_id IS NULL",
-    "bad_tenure": "tenure IS NULL OR tenure < 0",
-    "bad_monthly_charges": f"NOT {is_finite('monthly_charges')} OR monthly_charges < 0",
-    "billed_without_amount": "tenure > 0 AND total IS NULL",
-    "negative_total": "total < 0",
-    "null_service": " OR ".join(f"{column} IS NULL" for column in SERVICE_COLUMNS),
-}
 
+def _fault_checks() -> dict[str, Column]:
+    tenure, monthly, total = F.col("tenure"), finite_or_null(F.col("monthly_charges")), amount(F.col("total_charges"))
+    return {
+        "no_id": F.isnull("customer_id"),
+        "bad_tenure": tenure.isNull() | (tenure < 0),
+        "bad_monthly_charges": monthly.isNull() | (monthly < 0),
+        "billed_without_amount": (tenure > 0) & total.isNull(),
+        "negative_total": total < 0,
+        "null_service": any_of(map(F.isnull, SERVICE_COLUMNS)),
+    }
 
-def account_faults(accounts: DataFrame) -> DataFrame:
-    """One row per kept account and each of the `ACCOUNT_FAULTS` that it has.
 
-    The checks come before deduplication so that only their flags are shuffled.
-    """
-    flags = accounts.selectExpr("*", f"{amount('total_charges')} AS total").selectExpr(
-        "line_no", "customer_id", *(f"{check} AS {fault}" for fault, check in ACCOUNT_FAULTS.items())
+def account_faults(accounts: DataFrame) -> DataFrame:
+    """One row per kept account and fault that it has. Checks precede deduplication, so only flags are shuffled."""
+    checks = _fault_checks()
+    return (
+        kept_accounts(accounts.select("line_no", "customer_id", *named(checks)))
+        .unpivot(["line_no", "customer_id"], list(checks), "fault", "is_found")
+        .where("is_found")
+        .select("line_no", "fault", "customer_id")
     )
-    checks = fan_out({"fault": literal(fault), "found": fault} for fault in ACCOUNT_FAULTS)
-    return kept_accounts(flags).selectExpr("line_no", checks, "customer_id").where("found").drop("found")
 
 
 def repeated_ids(accounts: DataFrame) -> DataFrame:
     """Each id on several lines: the line that wins, how many versions exist and whether their labels clash."""
-    versions = accounts.groupBy(*ACCOUNT_COLUMNS).agg(*exprs("count(*) AS n_rows", "min(line_no) AS line_no"))
     return (
-        versions.groupBy("customer_id")
+        accounts.groupBy(*ACCOUNT_COLUMNS)
+        .agg(F.count("*").alias("n_rows"), F.min("line_no").alias("line_no"))
+        .groupBy("customer_id")
         .agg(
-            *exprs(
-                "sum(n_rows) AS n_rows",
-                "min(line_no) AS kept_line_no",
-                "min_by(churn, line_no) AS kept_churn",
-                "count(*) AS n_versions",
-                "any(churn <=> 'Yes') AND any(churn <=> 'No') AS label_conflict",
-            )
+            F.sum("n_rows").alias("n_rows"),
+            F.min("line_no").alias("kept_line_no"),
+            F.min_by("churn", "line_no").alias("kept_churn"),
+            F.count("*").alias("n_versions"),
+            F.expr("any(churn <=> 'Yes') AND any(churn <=> 'No')").alias("label_conflict"),
         )
         .where("n_rows > 1")
     )

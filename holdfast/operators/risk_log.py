@@ -2,38 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import any_of
 from holdfast.functions.distributions import period_start
-from holdfast.functions.numbers import is_finite, is_probability
-from holdfast.functions.risk import predicts_churn, published_score, risk_band, risk_columns, usable_count, view_mean
+from holdfast.functions.numbers import finite_or_null, is_probability
+from holdfast.functions.risk import predicts_churn, risk_columns, usable_count, view_mean
 from holdfast.functions.segments import first_segment
-from holdfast.functions.sql import exprs, over
-from holdfast.operators.dedup import first_rows, identified_accounts
-from holdfast.operators.joins import as_of_join
-from holdfast.operators.ordered import sort_into_slices, with_running_totals
+from holdfast.operators.dedup import first_rows, identified_accounts, kept_accounts, newest_first
+from holdfast.operators.joins import as_of_join, broadcast_if_small
+from holdfast.operators.ordered import sort_into_slices, with_row_numbers, with_running_totals
 from holdfast.operators.profiles import sketched_quantiles
-from holdfast.schema import FEATURE_VIEWS
+from holdfast.schema import VIEW_PROBABILITIES
+from holdfast.session import materialize
 from holdfast.settings import Segmentation
 
-VIEW_PROBABILITIES = tuple(f"p_{view}" for view in FEATURE_VIEWS)
-NEWEST_SCORING_FIRST = "scored_at DESC, score_id DESC"
-MONTH = f"{period_start('scored_at', 'month')} AS month_start"
+SCORING_ORDER = ("scored_at", "score_id")
 
 # 2^15 registers give a distinct count a standard error of 0.6%.
 _SKETCH_BITS = 15
 
 
-def distinct_scorings(log: DataFrame) -> DataFrame:
-    """Each scoring once; a redelivery repeats the whole row."""
-    return log.dropDuplicates(["score_id"])
+def _with_risk(log: DataFrame) -> DataFrame:
+    scored = log.withColumn("score", view_mean([F.col(name) for name in VIEW_PROBABILITIES]))
+    return scored.select("*", *risk_columns(F.col("score")))
 
 
 def usable_scorings(log: DataFrame) -> DataFrame:
-    """The rows, of a table or a stream, that have a usable probability, with the mean of those as `score`."""
-    usable = log.where(" OR ".join(map(is_probability, VIEW_PROBABILITIES)))
-    return usable.selectExpr("*", f"{view_mean(VIEW_PROBABILITIES)} AS score")
+    """The rows, of a table or a stream, that have a usable probability.
+
+    They gain the mean of those probabilities as `score`, its `risk_columns`, and their `month_start`.
+    """
+    usable = log.where(any_of(is_probability(F.col(name)) for name in VIEW_PROBABILITIES))
+    return _with_risk(usable).withColumn("month_start", period_start(F.col("scored_at"), "month"))
 
 
 def customer_scorings(log: DataFrame) -> DataFrame:
@@ -41,74 +46,62 @@ def customer_scorings(log: DataFrame) -> DataFrame:
     return usable_scorings(log.where("customer_id IS NOT NULL"))
 
 
-def current_scorings(log: DataFrame) -> DataFrame:
-    """Each customer's latest usable scoring."""
-    return first_rows(customer_scorings(log), ["customer_id"], NEWEST_SCORING_FIRST)
-
-
-def monthly_bands(log: DataFrame) -> DataFrame:
-    """Each customer's last usable scoring of every month, with its `risk_band`."""
-    banded = customer_scorings(log).selectExpr("*", MONTH, f"{risk_band('score')} AS risk_band")
-    return first_rows(banded, ["customer_id", "month_start"], NEWEST_SCORING_FIRST)
+def latest_scorings(log: DataFrame, *per: str) -> DataFrame:
+    """Each customer's latest usable scoring: of all time, or for every value of the further columns."""
+    return first_rows(customer_scorings(log), ["customer_id", *per], newest_first(SCORING_ORDER))
 
 
 def published_scorings(log: DataFrame) -> DataFrame:
     """Every scoring as it is published. One without a usable probability has no score and is merely monitored."""
-    shown, band, action = risk_columns()
-    return (
-        distinct_scorings(log)
-        .selectExpr("*", f"{view_mean(VIEW_PROBABILITIES)} AS score")
-        .selectExpr(
-            "score_id",
-            "customer_id",
-            "segment",
-            f"{usable_count(VIEW_PROBABILITIES)} AS n_views",
-            shown,
-            f"int({predicts_churn('score')}) AS predicted_label",
-            band,
-            action,
-        )
+    return _with_risk(log.select("score_id", "customer_id", "segment", *VIEW_PROBABILITIES).distinct()).select(
+        "score_id",
+        "customer_id",
+        "segment",
+        usable_count([F.col(name) for name in VIEW_PROBABILITIES]).alias("n_views"),
+        "churn_risk_score",
+        predicts_churn(F.col("score")).cast("int").alias("predicted_label"),
+        "risk_band",
+        "recommended_action",
     )
 
 
 def risk_ranks(log: DataFrame) -> DataFrame:
     """Every customer's place by current risk, overall and in its segment; ties go to the lower id."""
-    current = current_scorings(log).selectExpr("customer_id", "segment", f"{published_score('score')} AS churn_risk_score")
-    slices = sort_into_slices(current, F.desc("churn_risk_score"), "customer_id")
-    ranked = with_running_totals(with_running_totals(slices, [], overall_rank="1"), ["segment"], segment_rank="1")
-    return ranked.selectExpr(*current.columns, "overall_rank", "segment_rank")
+    current = latest_scorings(log).select("customer_id", "segment", "churn_risk_score")
+    slices = with_row_numbers(sort_into_slices(current, F.desc("churn_risk_score"), "customer_id"), "overall_rank")
+    ranked = with_running_totals(slices, ["segment"], segment_rank=F.lit(1))
+    return ranked.select(*current.columns, "overall_rank", "segment_rank")
 
 
 def outreach_shortlist(log: DataFrame, accounts: DataFrame, updates: DataFrame, per_segment: int = 25) -> DataFrame:
     """Each segment's riskiest high-band customers who have not left yet, with their contract and price."""
     leavers = updates.where("churn = 'Yes'").select("customer_id").distinct()
-    shortlist = (
-        current_scorings(log)
-        .where(f"{risk_band('score')} = 'high'")
+    # As in `first_rows`, each task forwards only its own top rows to the segment's window.
+    call_order = F.row_number().over(Window.partitionBy("segment").orderBy(F.desc("churn_risk_score"), "customer_id"))
+    shortlist = materialize(
+        latest_scorings(log)
+        .where("risk_band = 'high'")
         .join(leavers, "customer_id", "left_anti")
-        .selectExpr("segment", "customer_id", f"{published_score('score')} AS churn_risk_score")
-        .selectExpr("*", f"row_number() {over(['segment'], 'churn_risk_score DESC, customer_id')} AS call_order")
-        .where(f"call_order <= {per_segment}")
-    )
-    # Only the shortlisted customers' lines are deduplicated, rather than the whole export.
-    lines = shortlist.join(accounts.select("customer_id", "line_no", "contract", "monthly_charges"), "customer_id")
-    with_or_without_line = lines.unionByName(shortlist, allowMissingColumns=True)
-    return first_rows(with_or_without_line, ["customer_id"], "line_no NULLS LAST").selectExpr(
-        "segment", "call_order", "customer_id", "churn_risk_score", "contract", "monthly_charges"
+        .select("segment", call_order.alias("call_order"), "customer_id", "churn_risk_score")
+        .where(F.col("call_order") <= per_segment)
     )
+    their_lines = accounts.join(broadcast_if_small(shortlist.select("customer_id")), "customer_id", "left_semi")
+    priced = shortlist.join(kept_accounts(their_lines), "customer_id", "left")
+    return priced.select(*shortlist.columns, "contract", "monthly_charges")
 
 
 def charges_by_band(log: DataFrame, accounts: DataFrame) -> DataFrame:
     """Monthly charges by segment and current band, with subtotals and a grand total under null keys."""
-    prices = identified_accounts(accounts).selectExpr(
-        "customer_id", f"if({is_finite('monthly_charges')}, monthly_charges, NULL) AS price"
-    )
+    price = finite_or_null(F.col("monthly_charges")).alias("price")
     return (
-        current_scorings(log)
-        .selectExpr("customer_id", "segment", f"{risk_band('score')} AS risk_band")
-        .join(prices, "customer_id", "left")
+        latest_scorings(log)
+        .join(identified_accounts(accounts).select("customer_id", price), "customer_id", "left")
         .rollup("segment", "risk_band")
-        .agg(*exprs("count(*) AS n_customers", "count(price) AS n_priced", "coalesce(sum(price), 0D) AS monthly_charges"))
+        .agg(
+            F.count("*").alias("n_customers"),
+            F.count("price").alias("n_priced"),
+            F.coalesce(F.sum("price"), F.lit(0.0)).alias("monthly_charges"),
+        )
     )
 
 
@@ -120,63 +113,71 @@ def departures_by_band(log: DataFrame, updates: DataFrame, horizon_days: int = 6
     """
     departures = (
         updates.where("churn = 'Yes'")
-        .groupBy("customer_id", F.expr(f"floor(unix_date(date(changed_at)) / {horizon_days}) AS period"))
-        .agg(*exprs("min(changed_at) AS earliest", "max(changed_at) AS latest"))
+        .groupBy("customer_id", F.floor(F.unix_date(F.to_date("changed_at")) / horizon_days))
+        .agg(F.array(F.min("changed_at"), F.max("changed_at")).alias("moments"))
         .groupBy("customer_id")
-        .agg(*exprs("flatten(collect_list(array(earliest, latest))) AS moments"))
+        .agg(F.flatten(F.collect_list("moments")).alias("moments"))
     )
-    has_left = f"exists(moments, moment -> moment > scored_at AND moment <= scored_at + INTERVAL {horizon_days} DAYS)"
+    scored_at = F.col("scored_at")
+    deadline = scored_at + timedelta(days=horizon_days)
+    has_left = F.exists("moments", lambda moment: (moment > scored_at) & (moment <= deadline))
     return (
-        monthly_bands(log)
+        latest_scorings(log, "month_start")
         .join(departures, "customer_id", "left")
         .groupBy("month_start", "segment", "risk_band")
-        .agg(*exprs("count(*) AS n_customers", f"count_if({has_left}) AS n_left"))
-        .selectExpr("*", "n_left / n_customers AS left_rate")
+        .agg(F.count("*").alias("n_customers"), F.count_if(has_left).alias("n_left"))
+        .withColumn("left_rate", F.col("n_left") / F.col("n_customers"))
     )
 
 
 def band_transitions(log: DataFrame) -> DataFrame:
     """Customers by month, band in the month just before (`none` if they had none) and band in this one."""
     # One row per customer and month is left, so no customer is large in this window.
-    by_month = over(["customer_id"], "month_start")
-    follows = f"lag(month_start) {by_month} = add_months(month_start, -1)"
+    by_month = Window.partitionBy("customer_id").orderBy("month_start")
+    follows = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
+    same_origin = Window.partitionBy("month_start", "from_band")
     return (
-        monthly_bands(log)
-        .selectExpr("month_start", f"if({follows}, lag(risk_band) {by_month}, 'none') AS from_band", "risk_band AS to_band")
-        .groupBy("month_start", "from_band", "to_band")
-        .agg(*exprs("count(*) AS n_customers"))
-        .selectExpr("*", f"n_customers / sum(n_customers) {over(['month_start', 'from_band'])} AS from_share")
+        latest_scorings(log, "month_start")
+        .withColumn("from_band", F.when(follows, F.lag("risk_band").over(by_month)).otherwise("none"))
+        .groupBy("month_start", "from_band", F.col("risk_band").alias("to_band"))
+        .agg(F.count("*").alias("n_customers"))
+        .withColumn("from_share", F.col("n_customers") / F.sum("n_customers").over(same_origin))
     )
 
 
 def routing_verdicts(log: DataFrame, updates: DataFrame, accounts: DataFrame, segmentation: Segmentation) -> DataFrame:
     """Each scoring beside the account's state at that moment, and whether the right segment's models served it."""
-    exported = identified_accounts(accounts).select("customer_id", segmentation.column)
-    changed = updates.where("customer_id IS NOT NULL").select("customer_id", "changed_at", "update_id", segmentation.column)
-    states = changed.distinct().withColumnRenamed("changed_at", "moment").unionByName(exported, allowMissingColumns=True)
-    scorings = log.where("customer_id IS NOT NULL").selectExpr("score_id", "customer_id", "segment", "scored_at AS moment")
-    return as_of_join(scorings.distinct(), states, "customer_id", "moment", "score_id", "update_id").selectExpr(
-        "score_id",
-        "customer_id",
-        "segment",
-        "state.update_id",
-        f"state.{segmentation.column}",
-        f"{first_segment(segmentation, f'state.{segmentation.column}')} AS expected_segment",
-        """CASE WHEN state IS NULL THEN 'unknown_customer' WHEN expected_segment IS NULL THEN 'no_segment'
-                WHEN segment = expected_segment THEN 'ok' ELSE 'misrouted' END AS verdict""",
+    identified = log.where("customer_id IS NOT NULL")
+    scorings = identified.selectExpr("score_id", "customer_id", "segment", "scored_at AS moment").distinct()
+    exported = identified_accounts(accounts).join(identified.select("customer_id").distinct(), "customer_id")
+    changed = updates.where("customer_id IS NOT NULL").withColumnRenamed("changed_at", "moment")
+    states = changed.select("customer_id", "moment", "update_id", segmentation.column).distinct()
+    states = states.unionByName(exported.select("customer_id", segmentation.column), allowMissingColumns=True)
+
+    expected = first_segment(segmentation)
+    verdict = (
+        F.when(F.isnull("state"), "unknown_customer")
+        .when(expected.isNull(), "no_segment")
+        .when(F.col("segment") == expected, "ok")
+        .otherwise("misrouted")
+    )
+    return (
+        as_of_join(scorings, states, "customer_id", "moment", "score_id", "update_id")
+        .select("score_id", "customer_id", "segment", "state", "state.update_id", f"state.{segmentation.column}")
+        .withColumns({"expected_segment": expected, "verdict": verdict})
+        .drop("state")
     )
 
 
 def monthly_scores(log: DataFrame) -> DataFrame:
-    """Each usable scoring once, as its `segment`, `month_start` and `score`."""
-    return usable_scorings(log).selectExpr("score_id", "segment", MONTH, "score").distinct()
+    """Each usable scoring once, as its `segment`, `month_start` and `score`; a redelivery repeats the whole row."""
+    return usable_scorings(log).select("score_id", "segment", "month_start", "score").distinct()
 
 
-def score_percentiles(log: DataFrame, percents: tuple[int, ...] = (10, 50, 90, 99)) -> DataFrame:
+def score_percentiles(log: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
     """Estimated score percentiles per segment and month, to set against the fixed band floors."""
-    return sketched_quantiles(monthly_scores(log), ["segment", "month_start"], "score", percents).selectExpr(
-        "segment", "month_start", "pct", "n AS n_scores", "quantile AS score"
-    )
+    estimates = sketched_quantiles(monthly_scores(log), ["segment", "month_start"], "score", percents)
+    return estimates.selectExpr("segment", "month_start", "pct", "n AS n_scores", "quantile AS score")
 
 
 def customer_reach(log: DataFrame) -> DataFrame:
@@ -184,16 +185,17 @@ def customer_reach(log: DataFrame) -> DataFrame:
 
     Each month and segment is sketched once; the totals merge those sketches instead of reading rows again.
     """
-    customers = {"n_customers": "customer", "n_high_customers": "if(is_high, customer, NULL)"}
-    scorings = customer_scorings(log).selectExpr(
-        "score_id", MONTH, "segment", "xxhash64(customer_id) AS customer", f"{risk_band('score')} = 'high' AS is_high"
-    )
-    sketches = (f"hll_sketch_agg({value}, {_SKETCH_BITS}) AS {name}" for name, value in customers.items())
-    estimates = (f"hll_sketch_estimate(hll_union_agg({name})) AS {name}" for name in customers)
+    # A sketch would skip the empty id, but not its hash.
+    customer = F.xxhash64("customer_id")
+    counted = {"n_customers": customer, "n_high_customers": F.when(F.col("risk_band") == "high", customer)}
+    sketches = (F.hll_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in counted.items())
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
     return (
-        scorings.distinct()
+        customer_scorings(log)
+        .select("score_id", "month_start", "segment", "customer_id", "risk_band")
+        .distinct()
         .groupBy("month_start", "segment")
-        .agg(*exprs("count(*) AS n_scores", *sketches))
+        .agg(F.count("*").alias("n_scores"), *sketches)
         .cube("month_start", "segment")
-        .agg(*exprs("sum(n_scores) AS n_scores", *estimates))
+        .agg(F.sum("n_scores").alias("n_scores"), *estimates)
     )

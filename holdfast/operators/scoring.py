@@ -6,21 +6,29 @@ from collections.abc import Collection, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from holdfast.functions.risk import BAND_ACTIONS, risk_band, usable_count, view_mean
-from holdfast.functions.sql import exprs, fan_out, is_in, literal
+from holdfast.functions.columns import fan_out
+from holdfast.functions.risk import BAND_ACTIONS, published_score, risk_band, usable_count, view_mean
 from holdfast.learning.model import Ensemble
+from holdfast.operators.metrics import curve_metrics, published_score_curve
 from holdfast.schema import CATEGORY_COLUMNS, FEATURE_VIEWS, NUMBER_COLUMNS
 
 MODEL_INPUTS = ("customer_id", *CATEGORY_COLUMNS, *NUMBER_COLUMNS)
+ALL_SEGMENTS = "all"
 
 
-def scoring_status(segments: Collection[str]) -> str:
+def is_served(segments: Collection[str]) -> Column:
+    """Whether the row's `segment` is one of those that have a model; false for null."""
+    segment = F.col("segment")
+    return segment.isNotNull() & segment.isin(*sorted(segments))
+
+
+def scoring_status(segments: Collection[str]) -> Column:
     """Whether a row is `scored` by models for these segments, has `no_segment`, or has `no_model`."""
-    return f"CASE WHEN {is_in('segment', segments)} THEN 'scored' WHEN segment IS NULL THEN 'no_segment' ELSE 'no_model' END"
+    return F.when(is_served(segments), "scored").when(F.isnull("segment"), "no_segment").otherwise("no_model")
 
 
 def with_scores(rows: DataFrame, ensemble: Ensemble, prefix: str = "") -> DataFrame:
@@ -37,65 +45,75 @@ def with_scores(rows: DataFrame, ensemble: Ensemble, prefix: str = "") -> DataFr
         offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
         return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
 
-    needed = ensemble.features & set(rows.columns)
-    inputs = [f"double({name}) AS {name}" if name in NUMBER_COLUMNS else name for name in MODEL_INPUTS if name in needed]
-    by_view = dict.fromkeys(FEATURE_VIEWS, "double(NULL)")
-    by_view.update({view: f"_probabilities[{index}]" for index, view in enumerate(ensemble.views)})
-    arguments = F.expr(f"struct({', '.join(['segment', *inputs])})")
-    return rows.withColumn("_probabilities", probabilities(arguments)).selectExpr(
-        "* EXCEPT (_probabilities)",
-        *(f"{by_view[view]} AS {prefix}p_{view}" for view in FEATURE_VIEWS),
-        f"{usable_count(list(by_view.values()))} AS {prefix}n_views",
-        f"{view_mean(list(by_view.values()))} AS {prefix}score",
-    )
+    needed = sorted(ensemble.features.intersection(MODEL_INPUTS, rows.columns))
+    inputs = (F.col(name).cast("double").alias(name) if name in NUMBER_COLUMNS else name for name in needed)
+    by_view = dict.fromkeys(FEATURE_VIEWS, F.lit(None).cast("double"))
+    by_view.update({view: F.get("_probabilities", index) for index, view in enumerate(ensemble.views)})
+    scores = {
+        **{f"{prefix}p_{view}": by_view[view] for view in FEATURE_VIEWS},
+        f"{prefix}n_views": usable_count(list(by_view.values())),
+        f"{prefix}score": view_mean(list(by_view.values())),
+    }
+    evaluated = rows.withColumn("_probabilities", probabilities(F.struct("segment", *inputs)))
+    return evaluated.withColumns(scores).drop("_probabilities")
 
 
 def scored_rows(segmented: DataFrame, ensemble: Ensemble) -> DataFrame:
     """The rows whose segment has a model, with their scores."""
-    return with_scores(segmented.where(is_in("segment", ensemble.segments)), ensemble)
+    return with_scores(segmented.where(is_served(ensemble.segments)), ensemble)
 
 
 def unscored_rows(segmented: DataFrame, ensemble: Ensemble) -> DataFrame:
     """The other rows, with the `reason`."""
-    reasons = segmented.selectExpr("*", f"{scoring_status(ensemble.segments)} AS reason")
-    return reasons.where(f"NOT {is_in('segment', ensemble.segments)}")
+    return segmented.where(~is_served(ensemble.segments)).withColumn("reason", scoring_status(ensemble.segments))
 
 
 def unscored_per_folder(segmented: DataFrame, served: Mapping[str, Collection[str]]) -> DataFrame:
     """One row per model `folder` and account that it cannot score, from the segments that each folder serves."""
     if not served:
         return segmented.selectExpr("*", "string(NULL) AS folder", "string(NULL) AS reason").where("false")
-    verdicts = ({"folder": literal(folder), "reason": scoring_status(sorted(names))} for folder, names in served.items())
-    return segmented.selectExpr("*", fan_out(verdicts)).where("reason != 'scored'")
+    verdicts = fan_out({"folder": folder, "reason": scoring_status(names)} for folder, names in served.items())
+    return segmented.select("*", verdicts).where("reason != 'scored'")
+
+
+def _band_or_unscored(score: Column) -> Column:
+    return F.when(score.isNull(), "unscored").otherwise(risk_band(score))
 
 
 def score_summary(scored: DataFrame) -> DataFrame:
     """Scored and unscored counts, band counts and the mean score per segment (`none` for none) and for `all`."""
     return (
-        scored.selectExpr("segment", "score", f"if(score IS NULL, NULL, {risk_band('score')}) AS band")
+        scored.withColumn("band", _band_or_unscored(F.col("score")))
+        .fillna({"segment": "none"})
         .rollup("segment")
         .agg(
-            *exprs(
-                "grouping(segment) = 1 AS is_total",
-                "count(score) AS n_scored",
-                "count(*) - count(score) AS n_unscored",
-                *(f"count_if(band = {literal(band)}) AS n_{band}" for band in BAND_ACTIONS),
-                "avg(score) AS mean_score",
-            )
+            F.count("score").alias("n_scored"),
+            *(F.count_if(F.col("band") == band).alias(f"n_{band}") for band in ("unscored", *BAND_ACTIONS)),
+            F.avg("score").alias("mean_score"),
         )
-        .selectExpr("if(is_total, 'all', coalesce(segment, 'none')) AS segment", "* EXCEPT (segment, is_total)")
+        .fillna({"segment": ALL_SEGMENTS})
     )
 
 
 def band_changes(segmented: DataFrame, live: Ensemble, candidate: Ensemble) -> DataFrame:
     """How many accounts a release would move from each band to each other, and by how much their scores move."""
     both = with_scores(with_scores(segmented.where("segment IS NOT NULL"), live, "live_"), candidate, "candidate_")
-    bands = (
-        f"if({side}_score IS NULL, 'unscored', {risk_band(f'{side}_score')}) AS {side}_band"
-        for side in ("live", "candidate")
+    bands = (_band_or_unscored(F.col(f"{side}_score")).alias(f"{side}_band") for side in ("live", "candidate"))
+    change = F.abs(F.col("live_score") - F.col("candidate_score"))
+    return both.groupBy("segment", *bands).agg(
+        F.count("*").alias("n_accounts"), F.avg(change).alias("mean_abs_change"), F.max(change).alias("max_abs_change")
     )
-    return (
-        both.selectExpr("segment", *bands, "abs(live_score - candidate_score) AS change")
-        .groupBy("segment", "live_band", "candidate_band")
-        .agg(*exprs("count(*) AS n_accounts", "avg(change) AS mean_abs_change", "max(change) AS max_abs_change"))
+
+
+def with_pooled_segment(rows: DataFrame) -> DataFrame:
+    """Every row twice: under its own `segment`, and under `all`."""
+    return rows.withColumn("segment", F.explode(F.array("segment", F.lit(ALL_SEGMENTS))))
+
+
+def backtest(segmented: DataFrame, ensemble: Ensemble) -> DataFrame:
+    """How well the ensemble's published scores separate labelled leavers from stayers, per segment and pooled."""
+    scores = scored_rows(segmented, ensemble).select(
+        "segment", F.col("churn").alias("label"), published_score(F.col("score")).alias("score")
     )
+    figures = curve_metrics(published_score_curve(with_pooled_segment(scores), ["segment"]), ["segment"])
+    return figures.selectExpr("segment", "n AS n_accounts", "roc_auc", "pr_auc", "brier")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.errors import BAD_SETTINGS, NO_SETTINGS, ConfigurationFault
+from holdfast.functions.columns import any_of, fan_out
 from holdfast.functions.segments import first_segment, matching_segments, within
-from holdfast.functions.sql import exprs, fan_out, literal
+from holdfast.operators.dedup import identified_accounts, latest_updates
 from holdfast.settings import Segment, Segmentation
 
 FALLBACK_SEGMENT = "guest"
@@ -34,92 +36,98 @@ def load_schemes(bounds: DataFrame) -> dict[str, Segmentation]:
 
 def with_segment(rows: DataFrame, segmentation: Segmentation) -> DataFrame:
     """Add `segment`: the first that holds the row, or null. The rows stay as many as they were."""
-    return rows.selectExpr("*", f"{first_segment(segmentation)} AS segment")
+    return rows.withColumn("segment", first_segment(segmentation))
 
 
 def with_every_segment(rows: DataFrame, segmentation: Segmentation) -> DataFrame:
     """Like `with_segment`, but a row in several overlapping segments appears once for each."""
     if not segmentation.may_overlap:
         return with_segment(rows, segmentation)
-    return rows.selectExpr("*", f"explode_outer(array_distinct({matching_segments(segmentation)})) AS segment")
+    return rows.withColumn("segment", F.explode_outer(F.array_distinct(matching_segments(segmentation))))
 
 
 def first_segment_per_scheme(accounts: DataFrame, schemes: Schemes) -> DataFrame:
     """One row per account and scheme: the first matching segment, or the fallback with `is_matched` false."""
-    matches = fan_out({"scheme": literal(name), "found": first_segment(scheme)} for name, scheme in schemes.items())
-    return accounts.selectExpr("*", matches).selectExpr(
-        "* EXCEPT (found)",
-        f"coalesce(found, {literal(FALLBACK_SEGMENT)}) AS segment",
-        "found IS NOT NULL AS is_matched",
-    )
+    matches = fan_out({"scheme": name, "segment": first_segment(scheme)} for name, scheme in schemes.items())
+    marked = accounts.select("*", matches).withColumn("is_matched", F.isnotnull("segment"))
+    return marked.fillna({"segment": FALLBACK_SEGMENT})
 
 
 def _with_matches(rows: DataFrame, schemes: Schemes) -> DataFrame:
-    variants = ({"scheme": literal(name), "matches": matching_segments(scheme)} for name, scheme in schemes.items())
-    return rows.selectExpr("*", fan_out(variants))
+    variants = ({"scheme": name, "matches": matching_segments(scheme)} for name, scheme in schemes.items())
+    return rows.select("*", fan_out(variants))
 
 
 def every_segment_per_scheme(accounts: DataFrame, schemes: Schemes) -> DataFrame:
     """One row per account, scheme and segment that holds it: a range join that needs no shuffle."""
-    return _with_matches(accounts, schemes).selectExpr(
-        "* EXCEPT (matches)", "explode(array_distinct(matches)) AS segment"
-    )
+    matched = _with_matches(accounts, schemes)
+    return matched.withColumn("segment", F.explode(F.array_distinct("matches"))).drop("matches")
+
 
+def _never_empty(counts: DataFrame) -> DataFrame:
+    """The counts and one row that counts nothing, so that a report on no accounts still lists every scheme."""
+    return counts.unionByName(counts.sparkSession.sql("SELECT 0L AS n"), allowMissingColumns=True)
 
-def _tenure_counts(accounts: DataFrame, churned: str = "0") -> DataFrame:
-    """Accounts per tenure, and a row of zeros that keeps every scheme in a report on no accounts."""
-    counts = accounts.groupBy("tenure").agg(*exprs("count(*) AS n", f"sum({churned}) AS churned"))
-    return counts.unionByName(accounts.sparkSession.sql("SELECT int(NULL) AS tenure, 0L AS n, 0L AS churned"))
+
+def _sum_where(condition: Column, count: str) -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col(count))), F.lit(0))
 
 
 def scheme_coverage(accounts: DataFrame, schemes: Schemes) -> DataFrame:
     """Per scheme, how many accounts match no, one and several ranges, and the tenures missed or doubled."""
+    counts = _never_empty(accounts.groupBy("tenure").agg(F.count("*").alias("n")))
+    n_ranges, tenure = F.size("matches"), F.col("tenure")
     return (
-        _with_matches(_tenure_counts(accounts), schemes)
+        _with_matches(counts, schemes)
         .groupBy("scheme")
         .agg(
-            *exprs(
-                "sum(n) AS n_accounts",
-                "sum(if(size(matches) = 0, n, 0)) AS n_unassigned",
-                "sum(if(size(matches) = 1, n, 0)) AS n_single",
-                "sum(if(size(matches) > 1, n, 0)) AS n_multiple",
-                "sort_array(collect_set(if(size(matches) = 0, tenure, NULL))) AS gap_tenures",
-                "sort_array(collect_set(if(size(matches) > 1, tenure, NULL))) AS overlap_tenures",
-            )
+            F.sum("n").alias("n_accounts"),
+            _sum_where(n_ranges == 0, "n").alias("n_unassigned"),
+            _sum_where(n_ranges == 1, "n").alias("n_single"),
+            _sum_where(n_ranges > 1, "n").alias("n_multiple"),
+            F.sort_array(F.collect_set(F.when(n_ranges == 0, tenure))).alias("gap_tenures"),
+            F.sort_array(F.collect_set(F.when(n_ranges > 1, tenure))).alias("overlap_tenures"),
         )
-        .selectExpr("*", "n_single = n_accounts AS is_partition")
+        .withColumn("is_partition", F.col("n_single") == F.col("n_accounts"))
     )
 
 
-def segment_status(n_accounts: str, min_segment_rows: int) -> str:
-    """Whether a segment of this size is `empty`, `too_small` or `trainable`."""
-    return f"""CASE WHEN {n_accounts} = 0 THEN 'empty' WHEN {n_accounts} < {min_segment_rows} THEN 'too_small'
-                    ELSE 'trainable' END"""
-
-
 def segment_sizes(clean: DataFrame, schemes: Schemes, min_segment_rows: int) -> DataFrame:
-    """Size, churn rate and status of every configured segment, including those that match nobody.
+    """Size, churn rate and status (`empty`, `too_small` or `trainable`) of every configured segment.
 
     All schemes must segment by the same column.
     """
     (column,) = {scheme.column for scheme in schemes.values()}
-    counts = _tenure_counts(clean.selectExpr(f"{column} AS tenure", "churn"), "churn")
+    value, holds, size = F.col(column), F.col("holds"), F.col("n_accounts")
+    counts = _never_empty(clean.groupBy(column).agg(F.count("*").alias("n"), F.sum("churn").alias("churned")))
     segments = fan_out(
         {
-            "scheme": literal(scheme_name),
-            "segment": literal(name),
-            "holds": " OR ".join(within("tenure", bound) for bound in scheme.segments if bound.name == name),
+            "scheme": scheme_name,
+            "segment": name,
+            "holds": any_of(within(value, bound) for bound in scheme.segments if bound.name == name),
         }
         for scheme_name, scheme in schemes.items()
         for name in scheme.names
     )
+    status = F.when(size == 0, "empty").when(size < min_segment_rows, "too_small").otherwise("trainable")
     return (
-        counts.selectExpr("n", "churned", segments)
+        counts.select("n", "churned", segments)
         .groupBy("scheme", "segment")
-        .agg(*exprs("sum(if(holds, n, 0)) AS n_accounts", "sum(if(holds, churned, 0)) AS n_churned"))
-        .selectExpr(
-            "*",
-            "try_divide(n_churned, n_accounts) AS churn_rate",
-            f"{segment_status('n_accounts', min_segment_rows)} AS status",
+        .agg(_sum_where(holds, "n").alias("n_accounts"), _sum_where(holds, "churned").alias("n_churned"))
+        .withColumns({"churn_rate": F.try_divide("n_churned", size), "status": status})
+    )
+
+
+def segment_moves(accounts: DataFrame, updates: DataFrame, segmentation: Segmentation) -> DataFrame:
+    """Customers by their segment in the export (`new` if absent) and by their latest state (`none` for none)."""
+    segment = F.coalesce(first_segment(segmentation), F.lit("none"))
+    exported = identified_accounts(accounts).select("customer_id", segment.alias("exported"))
+    updated = latest_updates(updates).select("customer_id", segment.alias("updated"))
+    return (
+        exported.join(updated, "customer_id", "full")
+        .groupBy(
+            F.coalesce("exported", F.lit("new")).alias("from_segment"),
+            F.coalesce("updated", "exported").alias("to_segment"),
         )
+        .agg(F.count("*").alias("n_customers"), F.count("updated").alias("n_updated"))
     )

@@ -5,22 +5,25 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.functions.risk import RISK_COLUMNS, risk_columns
 from holdfast.functions.segments import first_segment
-from holdfast.functions.sql import exprs, is_in
 from holdfast.learning.model import Ensemble
 from holdfast.operators.cleaning import with_derived_features
 from holdfast.operators.dedup import identified_accounts
 from holdfast.operators.joins import salted_lookup
-from holdfast.operators.scoring import with_scores
+from holdfast.operators.scoring import is_served, with_scores
 from holdfast.session import materialize
 from holdfast.settings import Segmentation
 from holdfast.sources.requests import parse_bodies
 
+# The columns that are compared with the account table, and the name of each one's count of differences.
+_COMPARED = {"tenure": "n_tenure_differs", "monthly_charges": "n_charges_differ", "contract": "n_contract_differs"}
+
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Each request once; a retry repeats the whole row."""
+    """Each request of a table or a stream once; a retry repeats the whole row."""
     return requests.dropDuplicates(["request_id"])
 
 
@@ -29,10 +32,9 @@ def feature_rows(parsed: DataFrame) -> DataFrame:
 
     Nothing is cleaned: the models get what the caller sent.
     """
-    rows = parsed.selectExpr("request_id", "caller", "segment", "posexplode_outer(feature_rows) AS (place, sent)")
-    return with_derived_features(
-        rows.where("place IS NOT NULL").selectExpr("request_id", "place + 1 AS row_no", "caller", "segment", "sent.*")
-    )
+    # An inner explode would make Spark filter first, and so parse every body twice.
+    rows = parsed.select("*", F.posexplode_outer("feature_rows").alias("place", "sent")).where("place IS NOT NULL")
+    return with_derived_features(rows.selectExpr("request_id", "place + 1 AS row_no", "caller", "segment", "sent.*"))
 
 
 def judge_requests(requests: DataFrame, segments: Collection[str]) -> DataFrame:
@@ -40,17 +42,15 @@ def judge_requests(requests: DataFrame, segments: Collection[str]) -> DataFrame:
 
     Only accepted requests keep their `segment` and `feature_rows`, and only refused ones their `body`.
     """
-    status = f"""CASE WHEN fault IS NOT NULL THEN fault WHEN NOT {is_in('segment', segments)} THEN 'no_model'
-                      WHEN feature_rows IS NULL THEN 'bad_features' ELSE 'ok' END"""
-    judged = parse_bodies(requests).selectExpr("*", f"{status} AS status")
-    return materialize(
-        judged.selectExpr(
-            "* EXCEPT (fault, segment, feature_rows, body)",
-            "if(status = 'ok', segment, NULL) AS segment",
-            "if(status = 'ok', feature_rows, NULL) AS feature_rows",
-            "if(status = 'ok', NULL, body) AS body",
-        )
-    )
+    verdict = F.when(~is_served(segments), "no_model").when(F.isnull("feature_rows"), "bad_features").otherwise("ok")
+    is_ok = F.col("status") == "ok"
+    kept = {
+        "segment": F.when(is_ok, F.col("segment")),
+        "feature_rows": F.when(is_ok, F.col("feature_rows")),
+        "body": F.when(~is_ok, F.col("body")),
+    }
+    judged = parse_bodies(requests).withColumn("status", F.coalesce("fault", verdict))
+    return materialize(judged.withColumns(kept).drop("fault"))
 
 
 def refused_requests(judged: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def refused_requests(judged: DataFrame) -> DataFrame:
 def scored_feature_rows(judged: DataFrame, ensemble: Ensemble) -> DataFrame:
     """The risk of every feature row of the accepted requests. The caller's segment is trusted."""
     scored = with_scores(feature_rows(judged), ensemble)
-    return scored.selectExpr("request_id", "row_no", "customer_id", "segment", *risk_columns())
+    return scored.select("request_id", "row_no", "customer_id", "segment", *risk_columns(F.col("score")))
 
 
 def responses(scored: DataFrame) -> DataFrame:
@@ -69,10 +69,9 @@ def responses(scored: DataFrame) -> DataFrame:
 
     A request arrived as a single value, so its response is a bounded group.
     """
-    answers = f"sort_array(collect_list(struct(row_no, {', '.join(RISK_COLUMNS)}))) AS answers"
     return (
         scored.groupBy("request_id", "segment")
-        .agg(*exprs(answers))
+        .agg(F.sort_array(F.collect_list(F.struct("row_no", *RISK_COLUMNS))).alias("answers"))
         .selectExpr(
             "request_id",
             "segment",
@@ -85,28 +84,23 @@ def responses(scored: DataFrame) -> DataFrame:
 
 def online_offline_skew(requests: DataFrame, accounts: DataFrame, segmentation: Segmentation) -> DataFrame:
     """Per caller, how often the named segment is wrong and the sent values differ from the account table."""
-    compared = {"tenure": "n_tenure_differs", "monthly_charges": "n_charges_differ", "contract": "n_contract_differs"}
-    sent = feature_rows(parse_bodies(distinct_requests(requests))).selectExpr(
-        "request_id",
-        "row_no",
-        "caller",
-        "customer_id",
-        *compared,
-        f"(segment = {first_segment(segmentation)}) IS NOT TRUE AS is_misnamed",
+    names_own_segment = (F.col("segment") == first_segment(segmentation)).alias("names_own_segment")
+    sent = feature_rows(parse_bodies(distinct_requests(requests))).select(
+        "request_id", "row_no", "caller", "customer_id", *_COMPARED, names_own_segment
+    )
+    offline = identified_accounts(accounts).select("customer_id", F.struct(*_COMPARED).alias("stored"))
+    stored = F.col("stored")
+    differences = (
+        F.count_if(stored.isNotNull() & ~F.equal_null(column, stored[column])).alias(figure)
+        for column, figure in _COMPARED.items()
     )
-    stored = identified_accounts(accounts).selectExpr("customer_id", f"struct({', '.join(compared)}) AS stored")
     return (
-        salted_lookup(materialize(sent), stored, "customer_id", spread_by=["request_id", "row_no"])
+        salted_lookup(materialize(sent), offline, "customer_id", spread_by=["request_id", "row_no"])
         .groupBy("caller")
         .agg(
-            *exprs(
-                "count(*) AS n_rows",
-                "count_if(is_misnamed) AS n_wrong_segment",
-                "count(stored) AS n_known",
-                *(
-                    f"count_if(stored IS NOT NULL AND NOT {column} <=> stored.{column}) AS {figure}"
-                    for column, figure in compared.items()
-                ),
-            )
+            F.count("*").alias("n_rows"),
+            (F.count("*") - F.count_if("names_own_segment")).alias("n_wrong_segment"),
+            F.count(stored).alias("n_known"),
+            *differences,
         )
     )

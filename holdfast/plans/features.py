@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.errors import BAD_SEGMENT, SchemaValidationFault
-from holdfast.functions.sql import is_in
 from holdfast.operators.profiles import feature_matrices
 from holdfast.operators.segmentation import segment_sizes, with_every_segment
-from holdfast.plans.outputs import clean_table, report
+from holdfast.plans.workspace import clean_table, report
 from holdfast.schema import FEATURE_VIEWS
 from holdfast.settings import Settings
 
@@ -30,4 +30,4 @@ def trainable_matrices(
     report(spark, settings, "features", figures)
     if not trainable:
         raise SchemaValidationFault(BAD_SEGMENT, f"no segment has {least} accounts or more")
-    return matrices.where(is_in("segment", trainable))
+    return matrices.where(F.col("segment").isin(trainable))

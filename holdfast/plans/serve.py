@@ -13,7 +13,7 @@ from holdfast.operators.serving import (
     responses,
     scored_feature_rows,
 )
-from holdfast.plans.outputs import scoring_models
+from holdfast.plans.workspace import scoring_models
 from holdfast.settings import Settings
 from holdfast.sources.storage import write_records
 from holdfast.sources.tables import read_table
@@ -31,6 +31,5 @@ def answer_requests(spark: SparkSession, settings: Settings) -> DataFrame:
     ensemble = scoring_models(spark, settings)
     judged = screen_requests(spark, settings, ensemble.segments)
     answers = write_records(responses(scored_feature_rows(judged, ensemble)), settings.output("responses"))
-    return answers.selectExpr("request_id", "true AS answered", "* EXCEPT (request_id)").unionByName(
-        refused_requests(judged).selectExpr("request_id", "false AS answered"), allowMissingColumns=True
-    )
+    refusals = refused_requests(judged).selectExpr("request_id", "false AS answered")
+    return refusals.unionByName(answers.selectExpr("*", "true AS answered"), allowMissingColumns=True)

@@ -7,16 +7,16 @@ updates can come late, in any order or twice, and a stopped job is simply run ag
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.errors import MISSING_COLUMNS, error_record
 from holdfast.functions.risk import risk_columns
-from holdfast.functions.sql import literal
 from holdfast.learning.model import Ensemble
 from holdfast.operators.cleaning import with_model_inputs
-from holdfast.operators.dedup import identified_accounts, latest_updates
+from holdfast.operators.dedup import UPDATE_ORDER, identified_accounts, latest_updates
 from holdfast.operators.scoring import scoring_status, with_scores
 from holdfast.operators.segmentation import with_segment
-from holdfast.plans.outputs import scoring_models
+from holdfast.plans.workspace import scoring_models
 from holdfast.session import materialize
 from holdfast.settings import Settings
 from holdfast.sources.incremental import BatchLog, KeyedTable, append_new_rows
@@ -25,29 +25,28 @@ from holdfast.sources.tables import read_table
 
 def _exported_states(accounts: DataFrame) -> DataFrame:
     """Each customer's state in the export, which is older than any update."""
-    return identified_accounts(accounts).selectExpr(
-        "bigint(NULL) AS update_id", "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at", "* EXCEPT (line_no)"
-    )
+    undated = {"update_id": F.lit(None).cast("bigint"), "changed_at": F.lit(None).cast("timestamp_ntz")}
+    return identified_accounts(accounts).drop("line_no").withColumns(undated)
 
 
 def _newer_states(updates: DataFrame, table: DataFrame, carry: str) -> DataFrame:
     """Each customer's latest update if it is newer than the stored row, whose `carry` column is `previous`."""
-    stored = table.selectExpr("customer_id", "struct(changed_at, update_id) AS stored", f"{carry} AS previous")
+    age = F.struct(*UPDATE_ORDER)
+    stored = table.select("customer_id", age.alias("stored"), F.col(carry).alias("previous"))
     return (
         latest_updates(updates)
         .join(stored, "customer_id", "left")
-        .where("stored IS NULL OR struct(changed_at, update_id) > stored")
+        .where(F.isnull("stored") | (age > F.col("stored")))
         .drop("stored", "arrived_at")
     )
 
 
 def _without_id(rows: DataFrame, source: str, row_id: str) -> DataFrame:
-    context = f"concat({literal(f'{source} row ')}, {row_id}, ' has no customer_id')"
-    return rows.where("customer_id IS NULL").selectExpr(
-        f"{literal(source)} AS source",
-        f"{row_id} AS row_id",
-        "to_json(struct(*)) AS content",
-        *error_record(literal(MISSING_COLUMNS), context),
+    return rows.where("customer_id IS NULL").select(
+        F.lit(source).alias("source"),
+        F.col(row_id).alias("row_id"),
+        F.to_json(F.struct("*")).alias("content"),
+        *error_record(F.lit(MISSING_COLUMNS), F.format_string(f"{source} row %d has no customer_id", row_id)),
     )
 
 
@@ -59,18 +58,18 @@ def merge_account_updates(spark: SparkSession, settings: Settings, updates: Data
     """
     updates = read_table(spark, settings.input_dir, "account_updates") if updates is None else updates
     table = KeyedTable(spark, settings.output("current_accounts"), ["customer_id"])
-    quarantine = settings.output("errors", "rows_without_id.parquet")
+    export = None if table.next_version() else read_table(spark, settings.input_dir, "accounts")
+
     unidentified = _without_id(updates, "account_updates", "update_id").distinct()
-    if table.next_version() == 0:
-        accounts = read_table(spark, settings.input_dir, "accounts")
-        append_new_rows(unidentified.unionByName(_without_id(accounts, "accounts", "line_no")), quarantine, ["source", "row_id"])
-        table.upsert(with_model_inputs(_exported_states(accounts)).selectExpr("*", "'export' AS origin"), 0)
-    else:
-        append_new_rows(unidentified, quarantine, ["source", "row_id"])
+    if export is not None:
+        unidentified = unidentified.unionByName(_without_id(export, "accounts", "line_no"))
+    append_new_rows(unidentified, settings.output("errors", "rows_without_id.parquet"), ["source", "row_id"])
+    if export is not None:
+        table.upsert(with_model_inputs(_exported_states(export)).withColumn("origin", F.lit("export")), 0)
 
-    origin = "if(previous IN ('export', 'updated'), 'updated', 'inserted') AS origin"
+    origin = F.when(F.col("previous").isin("export", "updated"), "updated").otherwise("inserted")
     newer = with_model_inputs(_newer_states(updates, table.read(), "origin"))
-    changes = materialize(newer.selectExpr("* EXCEPT (previous)", origin))
+    changes = materialize(newer.withColumn("origin", origin).drop("previous"))
     if not changes.isEmpty():
         table.upsert(changes, table.next_version())
     return table.read()
@@ -78,14 +77,19 @@ def merge_account_updates(spark: SparkSession, settings: Settings, updates: Data
 
 def _risks(states: DataFrame, ensemble: Ensemble, settings: Settings, *keep: str) -> DataFrame:
     scored = with_scores(with_segment(with_model_inputs(states), settings.segmentation), ensemble)
-    status = f"{scoring_status(ensemble.segments)} AS status"
-    return scored.selectExpr("customer_id", "update_id", "segment", *risk_columns(), "changed_at", status, *keep)
+    bookkeeping = ("changed_at", scoring_status(ensemble.segments).alias("status"), *keep)
+    return scored.select("customer_id", "update_id", "segment", *risk_columns(F.col("score")), *bookkeeping)
+
+
+def removal_log(spark: SparkSession, settings: Settings) -> BatchLog:
+    """The customers that `merge_risk_updates` has taken out of the risk table, with the update and the reason."""
+    return BatchLog(spark, settings.output("removed_customers"))
 
 
 def merge_risk_updates(spark: SparkSession, settings: Settings, updates: DataFrame | None = None) -> DataFrame:
     """Rescore the customers with newer updates and merge them into the risk table, first built from the export.
 
-    A customer who can no longer be scored leaves the table and is listed in `removed_customers`. A marker stays
+    A customer who can no longer be scored leaves the table and is listed in the `removal_log`. A marker stays
     behind in its place, so that an older update which arrives later cannot bring the customer back.
     """
     updates = read_table(spark, settings.input_dir, "account_updates") if updates is None else updates
@@ -98,9 +102,7 @@ def merge_risk_updates(spark: SparkSession, settings: Settings, updates: DataFra
     changes = materialize(_risks(_newer_states(updates, table.read(), "status"), ensemble, settings, "previous"))
     if not changes.isEmpty():
         version = table.next_version()
-        removed = changes.where("status != 'scored' AND previous = 'scored'")
-        BatchLog(spark, settings.output("removed_customers")).put(
-            removed.selectExpr("customer_id", "update_id", "segment", "status AS reason"), version
-        )
+        removed = changes.where("status != 'scored' AND previous = 'scored'").withColumnRenamed("status", "reason")
+        removal_log(spark, settings).put(removed.select("customer_id", "update_id", "segment", "reason"), version)
         table.upsert(changes.drop("previous"), version)
     return table.read().where("status = 'scored'").drop("changed_at", "status")

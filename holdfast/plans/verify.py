@@ -5,17 +5,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.errors import BAD_INPUT, SchemaValidationFault
-from holdfast.functions.sql import literal
 from holdfast.operators.files import (
+    CHECK_STATUSES,
     absent_file_records,
     content_error_records,
     digest_checks,
     unverified_file_records,
     verified_files,
 )
-from holdfast.plans.outputs import FILE_CHECKS, landed_files, report
+from holdfast.plans.workspace import FILE_CHECKS, landed_files, report
+from holdfast.session import run_together
 from holdfast.settings import Settings
 from holdfast.sources.storage import write_and_measure, write_csv, write_records
 from holdfast.sources.tables import read_table
@@ -23,34 +25,41 @@ from holdfast.sources.tables import read_table
 
 @dataclass(frozen=True)
 class Verification:
-    """The stored `checks` of all files, the `files` that passed, and the number of files per status.
+    """The `landed` files, their stored `checks`, and the number of files per status.
 
     `fingerprint` changes whenever the set of verified files or one of their digests does.
     """
 
+    landed: DataFrame
     checks: DataFrame
-    files: DataFrame
     counts: dict[str, int]
     fingerprint: str
 
+    def verified(self) -> DataFrame:
+        """The files that may be handed on."""
+        return verified_files(self.landed, self.checks)
+
 
 def verify_files(spark: SparkSession, settings: Settings, fail_on_mismatch: bool = False) -> Verification:
     """Check every file against the manifest, record those refused and list those worth fetching again."""
-    files = landed_files(spark, settings)
+    files, status = landed_files(spark, settings), F.col("status")
     checks, counts = write_and_measure(
         digest_checks(files, read_table(spark, settings.input_dir, "file_manifest")),
         settings.output(FILE_CHECKS),
-        *(f"count_if(status = {literal(name)}) AS {name}" for name in ("ok", "mismatch", "missing", "unlisted")),
-        "hex(coalesce(bit_xor(if(status = 'ok', xxhash64(file_path, actual_sha256), 0)), 0)) AS fingerprint",
+        fingerprint=F.hex(F.zeroifnull(F.bit_xor(F.when(status == "ok", F.xxhash64("file_path", "actual_sha256"))))),
+        **{name: F.count_if(status == name) for name in CHECK_STATUSES},
     )
     fingerprint = counts.pop("fingerprint")
-    write_records(unverified_file_records(checks), settings.output("errors", "unverified_files"))
-    to_fetch = checks.where("status IN ('missing', 'mismatch')")
-    write_csv(to_fetch.selectExpr("file_path", "status", "source_url", "expected_sha256"), settings.output("refetch"))
+    to_fetch = checks.where(status.isin("missing", "mismatch")).drop("actual_sha256", "size_bytes")
+    run_together(
+        spark,
+        lambda: write_records(unverified_file_records(checks), settings.output("errors", "unverified_files")),
+        lambda: write_csv(to_fetch, settings.output("refetch")),
+    )
     report(spark, settings, "verify", counts)
     if fail_on_mismatch and counts["mismatch"]:
         raise SchemaValidationFault(BAD_INPUT, f"{counts['mismatch']} files differ from their pinned digest")
-    return Verification(checks, verified_files(files, checks), counts, fingerprint)
+    return Verification(files, checks, counts, fingerprint)
 
 
 def audit_files(spark: SparkSession, settings: Settings) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The names of the outputs that one job hands to another, and the run reports that every job leaves."""
+"""Where the jobs find their inputs and each other's outputs, and the run reports that they leave."""
 
 from __future__ import annotations
 
@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.errors import NO_MODEL, PipelineFault
 from holdfast.learning.model import Ensemble
 from holdfast.settings import Settings
+from holdfast.sources.csv_exports import read_export
 from holdfast.sources.model_store import load_ensemble, load_saved_ensemble
-from holdfast.sources.storage import exists, read_document, read_folder, read_stored, write_document
-from holdfast.sources.tables import read_table
+from holdfast.sources.storage import read_document, read_folder, read_stored, write_document
+from holdfast.sources.tables import read_as_delivered, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -31,6 +32,13 @@ def report(spark: SparkSession, settings: Settings, job: str, figures: Mapping[s
     write_document(spark, figures, settings.output("reports", f"{job}.json"))
 
 
+def raw_accounts(spark: SparkSession, settings: Settings) -> DataFrame:
+    """The export with the columns that it really has: `csv_file` if that is set, else the `accounts` table."""
+    if settings.csv_file:
+        return read_export(spark, settings.csv_file, settings.cleaning.field_names)
+    return read_as_delivered(spark, settings.input_dir, "accounts")
+
+
 def landed_files(spark: SparkSession, settings: Settings) -> DataFrame:
     """The delivered exports: the files below `csv_dir` if that is set, else the `landed_files` table."""
     if settings.csv_dir:
@@ -48,6 +56,7 @@ def scoring_models(spark: SparkSession, settings: Settings) -> Ensemble:
     if settings.deployed_folder:
         return load_ensemble(read_table(spark, settings.input_dir, "model_files"), settings.deployed_folder)
     path = settings.output(METRICS_REPORT)
-    if not exists(spark, path):
+    published = read_document(spark, path)
+    if published is None:
         raise PipelineFault(NO_MODEL, f"no training run has published {path}; train, or set deployed_folder")
-    return load_saved_ensemble(spark, settings.output(MODEL_STORE), read_document(spark, path)["model_folder"])
+    return load_saved_ensemble(spark, settings.output(MODEL_STORE), published["model_folder"])

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators.cleaning import cleaning_figures, coerced_charges, invalid_label_values
+from holdfast.operators.cleaning import (
+    cleaning_figures,
+    coerced_charges,
+    id_outcomes,
+    invalid_label_values,
+    label_error_records,
+)
 from holdfast.operators.quality import account_faults, repeated_ids
 from holdfast.plans.preprocess import preprocess_export
 from holdfast.plans.upsert import merge_account_updates
-from holdfast.queries.defaults import fresh_settings
+from holdfast.queries.defaults import BILLING_COLUMNS, fresh_settings
 from holdfast.schema import DERIVED_COLUMNS
 from holdfast.sources.tables import read_table
 
@@ -23,6 +29,11 @@ def invalid_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return invalid_label_values(read_table(spark, data_dir, "accounts"))
 
 
+def bad_label_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coded record that preprocessing quarantines for each account with an unknown label."""
+    return label_error_records(id_outcomes(read_table(spark, data_dir, "accounts")))
+
+
 def coerce_total_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's lifetime charges as a number, with zero for blank and unreadable text."""
     return coerced_charges(read_table(spark, data_dir, "accounts"))
@@ -46,5 +57,4 @@ def account_quality_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_account_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's current state after the change feed is merged into the stored account table."""
     current = merge_account_updates(spark, fresh_settings(spark, data_dir))
-    billing = ("tenure", "contract", "monthly_charges", "total_charges")
-    return current.select("customer_id", "origin", "update_id", *billing, *DERIVED_COLUMNS)
+    return current.select("customer_id", "origin", "update_id", *BILLING_COLUMNS, *DERIVED_COLUMNS)

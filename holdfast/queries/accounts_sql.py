@@ -11,6 +11,13 @@ INVALID_LABELS = f"""
     SELECT churn, count(*) AS n_rows, min(line_no) AS first_line_no, 'SYS-102' AS error_code
     FROM kept WHERE churn IS NULL OR churn NOT IN ('Yes', 'No') GROUP BY churn"""
 
+BAD_LABEL_RECORDS = f"""
+    WITH {KEPT}
+    SELECT line_no, customer_id, churn, 'SYS-102' AS error_code, 'SchemaValidationFault' AS error_type,
+           'Schema mapping violation detected' AS message,
+           'line ' || line_no || ' has ' || coalesce('the label "' || churn || '"', 'no label') AS context
+    FROM kept WHERE churn IS NULL OR churn NOT IN ('Yes', 'No')"""
+
 COERCE_TOTAL_CHARGES = rf"""
     SELECT line_no, coalesce(parsed, 0) AS total_charges,
            CASE WHEN parsed IS NOT NULL THEN 'parsed'

@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.learning.model import Ensemble
 from holdfast.operators.cleaning import clean_accounts
 from holdfast.operators.segmentation import with_segment
+from holdfast.plans.workspace import CLEAN_TABLE
 from holdfast.session import new_run_folder
 from holdfast.settings import Segmentation, Settings
-from holdfast.sources.model_store import load_ensemble
+from holdfast.sources.model_store import load_ensembles
+from holdfast.sources.storage import write_table
 from holdfast.sources.tables import read_table
 
 LIVE = "live"
 CANDIDATE = "candidate"
 LIFECYCLE = Segmentation()
+BILLING_COLUMNS = ("tenure", "contract", "monthly_charges", "total_charges")
 
 
 def fresh_settings(spark: SparkSession, data_dir: str, deployed_folder: str | None = None) -> Settings:
@@ -27,11 +30,16 @@ def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_accounts(read_table(spark, data_dir, "accounts"))
 
 
+def store_clean(spark: SparkSession, settings: Settings) -> None:
+    """Put the clean table where the later jobs expect it, without the audit that preprocessing adds."""
+    write_table(read_clean(spark, settings.input_dir), settings.output(CLEAN_TABLE))
+
+
 def read_segmented(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean accounts with their lifecycle `segment`, which is null for those in none."""
     return with_segment(read_clean(spark, data_dir), LIFECYCLE)
 
 
 def live_models(spark: SparkSession, data_dir: str) -> Ensemble:
-    """The models in service."""
-    return load_ensemble(read_table(spark, data_dir, "model_files"), LIVE)
+    """The models in service, which may be none."""
+    return load_ensembles(read_table(spark, data_dir, "model_files"), [LIVE])[LIVE]

@@ -17,7 +17,7 @@ from holdfast.operators.holdout import (
 )
 from holdfast.operators.metrics import confusion_curve, estimated_ranking_metrics, operating_points
 from holdfast.operators.splits import leaked_customers
-from holdfast.plans.calibrate import calibrate_test_cases, fit_calibrator
+from holdfast.plans.calibrate import calibrate_test_cases, compare_calibrators, fit_calibrator
 from holdfast.queries.defaults import fresh_settings
 from holdfast.sources.tables import read_table
 
@@ -86,3 +86,8 @@ def calibrate_platt(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrated_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test customer's score and band before and after the monotone calibration."""
     return calibrate_test_cases(spark, fresh_settings(spark, data_dir), "isotonic")
+
+
+def compare_calibrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test Brier score before and after each kind of calibration, to choose one per segment."""
+    return compare_calibrators(spark, fresh_settings(spark, data_dir))

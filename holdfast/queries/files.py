@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.errors import BAD_SEGMENT, PipelineFault
 from holdfast.plans.chain import run_chain
 from holdfast.plans.preprocess import preprocess_files
 from holdfast.plans.verify import audit_files, verify_files
-from holdfast.queries.defaults import fresh_settings
-from holdfast.schema import ACCOUNT_COLUMNS, DERIVED_COLUMNS
+from holdfast.queries.defaults import BILLING_COLUMNS, fresh_settings
+from holdfast.schema import DERIVED_COLUMNS
 from holdfast.sources.csv_exports import export_rows
 from holdfast.sources.tables import read_table
 
+_RISK_SCHEMA = (
+    "customer_id STRING, label INT, segment STRING, churn_risk_score DOUBLE, risk_band STRING, "
+    "recommended_action STRING"
+)
+
 
 def verify_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed or listed file, with whether its SHA-256 equals the pinned one."""
@@ -20,7 +26,7 @@ def verify_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All data rows of all exports as one typed table, before any validation or cleaning."""
-    return export_rows(read_table(spark, data_dir, "landed_files")).select("file_path", "row_no", *ACCOUNT_COLUMNS)
+    return export_rows(read_table(spark, data_dir, "landed_files"))
 
 
 def file_error_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +37,17 @@ def file_error_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main columns of the clean table that the sound exports give, with the file and row of each account."""
     clean = preprocess_files(spark, fresh_settings(spark, data_dir))
-    billing = ("tenure", "contract", "monthly_charges", "total_charges")
-    return clean.select("file_path", "row_no", "customer_id", *billing, *DERIVED_COLUMNS, "churn")
+    return clean.select("file_path", "row_no", "customer_id", *BILLING_COLUMNS, *DERIVED_COLUMNS, "churn")
 
 
 def run_files_to_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk table at the end of the whole chain: verify the files, clean them, train, and score."""
-    return run_chain(spark, fresh_settings(spark, data_dir))
+    """The risk table at the end of the whole chain: verify the files, clean them, train, and score.
+
+    It is empty if no segment is large enough to train on.
+    """
+    try:
+        return run_chain(spark, fresh_settings(spark, data_dir))
+    except PipelineFault as fault:
+        if fault.code != BAD_SEGMENT:
+            raise
+        return spark.createDataFrame([], _RISK_SCHEMA)

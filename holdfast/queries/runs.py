@@ -40,11 +40,22 @@ def early_stop_round(spark: SparkSession, data_dir: str) -> DataFrame:
     return stopping_points(_reports(spark, data_dir), Boosting().patience)
 
 
-def run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metric entries of a ledger in which all reported runs and their models are logged."""
+def _filled_ledger(spark: SparkSession, data_dir: str) -> RunLedger:
     ledger = RunLedger(spark, fresh_settings(spark, data_dir).output("ledger"))
     ledger.log(_reports(spark, data_dir))
-    return ledger.metrics().select("run_id", "report_id", "metric", "run_name", "metric_value", "logged_at")
+    return ledger
+
+
+def run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metric entries of a ledger in which all reported runs and their models are logged."""
+    entries = _filled_ledger(spark, data_dir).metrics()
+    return entries.select("run_id", "report_id", "metric", "run_name", "metric_value", "logged_at")
+
+
+def ledger_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of that ledger, with each model's run linked to the training run that made it."""
+    runs = _filled_ledger(spark, data_dir).runs()
+    return runs.select("run_key", "parent_key", "run_id", "report_id", "run_name", "logged_at")
 
 
 def select_best_trial(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,13 @@ RUN_LEDGER = f"""
     SELECT run_id, NULL, 'mean_' || metric, 'churn-ensemble', {_weighted("figure")} AS mean, max(trained_at)
     FROM entries WHERE metric != 'n_test' GROUP BY run_id, metric HAVING mean IS NOT NULL"""
 
+LEDGER_RUNS = """
+    SELECT run_id || '/' || report_id AS run_key, run_id::VARCHAR AS parent_key, run_id, report_id,
+           segment || '_' || feature_view AS run_name, trained_at AS logged_at
+    FROM model_reports
+    UNION ALL
+    SELECT run_id::VARCHAR, NULL, run_id, NULL, 'churn-ensemble', max(trained_at) FROM model_reports GROUP BY run_id"""
+
 SELECT_BEST_TRIAL = """
     WITH judged AS (
         SELECT *, CASE WHEN len([v FOR v IN [val_precision, val_recall, val_f1] IF v BETWEEN 0 AND 1]) < 3 THEN 'failed'

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators.scoring import band_changes, score_summary, scored_rows, with_scores
-from holdfast.operators.training import backtest
+from holdfast.operators.scoring import backtest, band_changes, score_summary, scored_rows, with_scores
 from holdfast.plans.predict import PUBLISHED_COLUMNS, audit_model_coverage, publish_risk_table
-from holdfast.plans.preprocess import preprocess_export
-from holdfast.plans.upsert import merge_risk_updates
-from holdfast.queries.defaults import CANDIDATE, LIVE, fresh_settings, live_models, read_clean, read_segmented
+from holdfast.plans.upsert import merge_risk_updates, removal_log
+from holdfast.queries.defaults import (
+    CANDIDATE,
+    LIVE,
+    fresh_settings,
+    live_models,
+    read_clean,
+    read_segmented,
+    store_clean,
+)
 from holdfast.sources.model_store import load_ensembles, registry
 from holdfast.sources.tables import read_table
 
@@ -22,7 +28,7 @@ def model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published risk table: every scorable customer's score, band and recommended action."""
     settings = fresh_settings(spark, data_dir, LIVE)
-    preprocess_export(spark, settings)
+    store_clean(spark, settings)
     return publish_risk_table(spark, settings).select(*PUBLISHED_COLUMNS)
 
 
@@ -56,3 +62,10 @@ def backtest_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored risk table after the customers of the change feed are rescored and merged in."""
     return merge_risk_updates(spark, fresh_settings(spark, data_dir, LIVE))
+
+
+def removed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whom the change feed takes out of the risk table, because their new state cannot be scored."""
+    settings = fresh_settings(spark, data_dir, LIVE)
+    merge_risk_updates(spark, settings)
+    return removal_log(spark, settings).read()

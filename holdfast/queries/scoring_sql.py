@@ -6,6 +6,7 @@ from holdfast.queries.defaults_sql import (
     CURRENT_STATES,
     MODELS,
     RISK,
+    SEGMENT,
     half_even,
     model_scores,
     ranking_metrics,
@@ -65,3 +66,9 @@ UPSERT_RISK_TABLE = f"""
     WITH {CURRENT_STATES}, {MODELS}
     SELECT customer_id, update_id, segment, {RISK}
     FROM states JOIN {model_scores("states", "customer_id")} USING (customer_id)"""
+
+REMOVED_CUSTOMERS = f"""
+    WITH {CURRENT_STATES}, {MODELS}, live AS (FROM models WHERE folder = 'live')
+    SELECT customer_id, update_id, segment, if(segment IS NULL, 'no_segment', 'no_model') AS reason
+    FROM states ANTI JOIN live USING (segment)
+    WHERE customer_id IN (SELECT customer_id FROM kept WHERE {SEGMENT} IN (SELECT segment FROM live))"""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.dedup import kept_accounts
-from holdfast.operators.drift import segment_moves
 from holdfast.operators.profiles import category_churn_rates, feature_deciles, tenure_churn_rates
 from holdfast.operators.segmentation import (
     Schemes,
@@ -13,6 +12,7 @@ from holdfast.operators.segmentation import (
     first_segment_per_scheme,
     load_schemes,
     scheme_coverage,
+    segment_moves,
     segment_sizes,
 )
 from holdfast.queries.defaults import LIFECYCLE, read_clean, read_segmented

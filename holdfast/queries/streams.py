@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.queries.defaults import LIVE, fresh_settings
+from holdfast.queries.defaults import BILLING_COLUMNS, LIVE, fresh_settings
 from holdfast.streaming.ingest import FileIngest, FirstAccounts
 from holdfast.streaming.monitoring import BandCounts, HighRiskAlerts, LatestRisk, WeeklyScoreDrift
 from holdfast.streaming.scoring import CustomerScoring, RequestScoring
@@ -18,8 +18,7 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_first_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's earliest arrival in the change feed."""
     accounts = FirstAccounts(spark, fresh_settings(spark, data_dir)).run()
-    billing = ("tenure", "contract", "monthly_charges", "total_charges")
-    return accounts.select("customer_id", "update_id", "arrived_at", *billing)
+    return accounts.select("customer_id", "update_id", "arrived_at", *BILLING_COLUMNS)
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.errors import BAD_SETTINGS, ConfigurationFault
@@ -18,6 +21,13 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.checkpoint.compress": "true",
+    # Without this, a stream that runs for months would fill the shared folder with its batches' checkpoints.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams remember every id that they have seen, which must not have to fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A request that repeats a JSON key is still valid JSON; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression costs several JVM calls each.
@@ -56,3 +66,10 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute the table once, into the shared folder, for plans that read it several times."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side and return their results, so that none leaves executors idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]

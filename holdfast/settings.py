@@ -11,7 +11,7 @@ from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from holdfast.errors import BAD_SETTINGS, NO_SETTINGS, ConfigurationFault
-from holdfast.schema import ACCOUNT_COLUMNS, FEATURE_VIEWS, NUMBER_COLUMNS
+from holdfast.schema import ACCOUNT_COLUMNS, EXTERNAL_NAMES, FEATURE_VIEWS, NUMBER_COLUMNS
 
 HEADLINE_METRICS = ("roc_auc", "pr_auc", "f1")
 MAX_TREE_DEPTH = 12
@@ -24,14 +24,19 @@ def _require(condition: bool, rule: str) -> None:
 
 @dataclass(frozen=True)
 class Cleaning:
-    """What an export must hold besides the label, and whether one bad label fails the whole run."""
+    """What an export must hold besides the label, and whether one bad label fails the whole run.
+
+    `renamed_fields` gives the CSV header name of any account column that does not have its usual one.
+    """
 
     mandatory_columns: tuple[str, ...] = ("customer_id", "tenure", "monthly_charges", "total_charges")
     strict_labels: bool = False
+    renamed_fields: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         columns = set(self.mandatory_columns)
         _require(columns <= set(ACCOUNT_COLUMNS), "mandatory_columns must be account columns")
+        _require(set(self.renamed_fields) <= set(ACCOUNT_COLUMNS), "renamed_fields must be keyed by account columns")
         _require(
             columns >= {"customer_id", "tenure", "total_charges"},
             "mandatory_columns must include customer_id, tenure and total_charges, which cleaning reads",
@@ -41,6 +46,10 @@ class Cleaning:
     def required_columns(self) -> tuple[str, ...]:
         return tuple(dict.fromkeys((*self.mandatory_columns, "churn")))
 
+    @property
+    def field_names(self) -> dict[str, str]:
+        return EXTERNAL_NAMES | self.renamed_fields
+
 
 @dataclass(frozen=True)
 class Segment:
@@ -151,21 +160,23 @@ class Settings:
     """A whole run.
 
     `input_dir` holds the input tables as `<name>.parquet`, and every output goes below `output_dir`.
-    `csv_dir`, if set, is a folder of CSV exports that stands in for the `landed_files` table.
+    `csv_file`, if set, is one CSV export of any size that stands in for the `accounts` table, and
+    `csv_dir` a folder of CSV exports that stands in for the `landed_files` table.
     `deployed_folder`, if set, makes scoring use that folder of the `model_files` table instead of the
     models of the latest training run.
     """
 
     input_dir: str
     output_dir: str
+    csv_file: str | None = None
     csv_dir: str | None = None
     deployed_folder: str | None = None
     project: str = "churn"
-    cleaning: Cleaning = Cleaning()
-    segmentation: Segmentation = Segmentation()
-    splitting: Splitting = Splitting()
-    boosting: Boosting = Boosting()
-    tuning: Tuning = Tuning()
+    cleaning: Cleaning = field(default_factory=Cleaning)
+    segmentation: Segmentation = field(default_factory=Segmentation)
+    splitting: Splitting = field(default_factory=Splitting)
+    boosting: Boosting = field(default_factory=Boosting)
+    tuning: Tuning = field(default_factory=Tuning)
     gate: Gate = field(default_factory=Gate)
 
     def __post_init__(self) -> None:

@@ -1,4 +1,4 @@
-"""Delivered CSV exports, one per row of a table, as typed account rows.
+"""CSV exports as typed account rows: many delivered files, or one file of any size.
 
 Spark's own CSV source binds columns by position and applies one header to all files. Exports differ in the
 order and choice of their columns, so each file's header is resolved once and its lines are read by name.
@@ -6,79 +6,109 @@ order and choice of their columns, so each file's header is resolved once and it
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from holdfast.errors import BAD_INPUT, SchemaValidationFault
 from holdfast.functions.numbers import amount, whole_number
-from holdfast.functions.sql import array_of, is_in, literal
-from holdfast.schema import ACCOUNT_COLUMNS, ACCOUNT_FIELDS, EXTERNAL_NAMES, SERVICE_COLUMNS, AccountField
+from holdfast.schema import ACCOUNT_COLUMNS, ACCOUNT_FIELDS, EXTERNAL_NAMES, SERVICE_COLUMNS
+from holdfast.sources.storage import escape_glob, require_path
 
 # Field texts that stand for a missing value.
-NULL_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
+NULL_MARKERS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None"]
 
-_BYTE_ORDER_MARK = literal("\ufeff")
-_FIRST_LINE_PATTERN = r"\A\ufeff?+(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)"
-_LINE_END_PATTERN = r"\r?\n|\r\z"
+_BYTE_ORDER_MARK = "﻿"
 _FIELD_PATTERN = r',((?:"(?:[^"]++|"")*+)?[^,]*+)'
+_QUOTING_PATTERN = r'\A"|"("?)'
+# `monotonically_increasing_id` counts a partition's rows in its lower bits.
+_ROW_COUNTER_MASK = (1 << 33) - 1
 
 
-def _fields(line: str) -> str:
+def _without_byte_order_mark(text: Column) -> Column:
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def _unquoted(field: Column) -> Column:
+    return F.when(field.startswith('"'), F.regexp_replace(field, _QUOTING_PATTERN, "$1")).otherwise(field)
+
+
+def _fields(line: Column) -> Column:
     """The line's fields, unquoted. A quote that a cut-off file leaves open runs to the end of the line."""
-    unquoted = """replace(substr(f, 2, length(f) - if(endswith(f, '"'), 2, 1)), '""', '"')"""
-    pieces = f"regexp_extract_all(concat(',', {line}), r'{_FIELD_PATTERN}', 1)"
-    with_quotes = f"""transform({pieces}, f -> if(startswith(f, '"'), {unquoted}, f))"""
-    return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
+    pieces = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_PATTERN))
+    return F.when(line.contains('"'), F.transform(pieces, _unquoted)).otherwise(F.split(line, ","))
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    first_lines = files.selectExpr("*", f"regexp_extract(content, r'{_FIRST_LINE_PATTERN}', 1) AS first_line")
-    return first_lines.selectExpr("* EXCEPT (first_line)", f"{_fields('first_line')} AS header")
+def _positions(header: Column, field_names: Mapping[str, str]) -> Column:
+    """Where each account column stands in the header, from 0, or -1 if it is absent."""
+    wanted = F.lit([field_names[column] for column in ACCOUNT_COLUMNS])
+    return F.transform(wanted, lambda name: F.array_position(header, name).cast("int") - 1)
 
 
-def with_missing_fields(files: DataFrame, required_columns: Iterable[str]) -> DataFrame:
-    """Add `missing_fields`: the header names of the required columns that the file lacks, in the given order."""
-    names = array_of(EXTERNAL_NAMES[column] for column in required_columns)
-    return _with_header(files).selectExpr("* EXCEPT (header)", f"array_except({names}, header) AS missing_fields")
+def _typed(text: Column, raw_type: str) -> Column:
+    if raw_type == "STRING":
+        return text
+    return whole_number(amount(text)) if raw_type == "INT" else amount(text)
 
 
-def _read_field(index: int, field: AccountField) -> str:
-    text = f"get(fields, positions[{index}])"
-    if field.raw_type == "STRING":
-        return f"if({is_in(text, NULL_MARKERS)}, NULL, {text}) AS {field.column}"
-    return f"{amount(text)} AS {field.column}"
+def _parse_lines(lines: DataFrame, *keep: str | Column) -> DataFrame:
+    """The kept columns, followed by the account columns as read from `line` at its `positions`."""
+    markers = F.lit(NULL_MARKERS)
 
+    def cell(position: Column) -> Column:
+        text = F.get("fields", position)
+        return F.when(~F.array_contains(markers, text), text)
 
-def export_rows(files: DataFrame) -> DataFrame:
-    """One row per data line of the files: `file_path`, `row_no` from 1 and the raw account columns.
+    split = lines.withColumn("fields", _fields(F.col("line"))).withColumn("cells", F.transform("positions", cell))
+    cells = F.col("cells")
+    values = (_typed(cells[index], field.raw_type).alias(field.column) for index, field in enumerate(ACCOUNT_FIELDS))
+    return split.select(*keep, *values)
 
+
+def export_records(files: DataFrame, field_names: Mapping[str, str] = EXTERNAL_NAMES) -> DataFrame:
+    """One row per line of the files' `content`, with `file_path`, `row_no` and the raw account columns.
+
+    Every file, even an empty one, has a row 0 whose `header` lists its field names; on data rows that is null.
     Columns that a header lacks are null, and `absent_services` counts the service columns among them. Lines
     are spread over the cluster before they are parsed, so a long file does not hold up one task.
     """
-    positions = ", ".join(
-        f"int(array_position(header, {literal(field.external_name)})) - 1" for field in ACCOUNT_FIELDS
-    )
-    text = f"if(startswith(content, {_BYTE_ORDER_MARK}), substr(content, 2), content)"
+    text = F.concat(_without_byte_order_mark(F.col("content")), F.lit("\n"))
+    services = F.lit([field_names[column] for column in SERVICE_COLUMNS])
     lines = (
-        _with_header(files)
-        .selectExpr("file_path", "content", f"array({positions}) AS positions")
-        .selectExpr(
-            "file_path",
-            "positions",
-            f"posexplode(array_remove(split({text}, r'{_LINE_END_PATTERN}'), '')) AS (row_no, line)",
-        )
-        .where("row_no > 0")
-        .hint("rebalance")
-    )
-    absent = " + ".join(f"int(positions[{ACCOUNT_COLUMNS.index(column)}] < 0)" for column in SERVICE_COLUMNS)
-    values = lines.selectExpr("*", f"{_fields('line')} AS fields").selectExpr(
-        "file_path",
-        "row_no",
-        *(_read_field(index, field) for index, field in enumerate(ACCOUNT_FIELDS)),
-        f"{absent} AS absent_services",
+        files.withColumn("lines", F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), ""))
+        .withColumn("header", _fields(F.get("lines", 0)))
+        .withColumn("positions", _positions(F.col("header"), field_names))
+        .withColumn("absent_services", F.array_size(F.array_except(services, "header")))
+        .select("file_path", "positions", "absent_services", F.posexplode_outer("lines").alias("row_no", "line"))
+        .fillna({"row_no": 0, "line": ""})
+        .hint("rebalance", "file_path", "row_no")
     )
-    typed = (
-        f"{whole_number(field.column)} AS {field.column}" if field.raw_type == "INT" else field.column
-        for field in ACCOUNT_FIELDS
-    )
-    return values.selectExpr("file_path", "bigint(row_no) AS row_no", *typed, "absent_services")
+    row_no = F.col("row_no").cast("bigint").alias("row_no")
+    header = F.when(F.col("row_no") == 0, F.col("fields")).alias("header")
+    return _parse_lines(lines, "file_path", row_no, header, "absent_services")
+
+
+def export_rows(files: DataFrame, field_names: Mapping[str, str] = EXTERNAL_NAMES) -> DataFrame:
+    """The data rows of the files: `file_path`, `row_no` from 1 and the raw account columns."""
+    return export_records(files, field_names).where("row_no > 0").drop("header", "absent_services")
+
+
+def read_export(spark: SparkSession, path: str, field_names: Mapping[str, str] = EXTERNAL_NAMES) -> DataFrame:
+    """One CSV file, read in parallel pieces, as an `accounts` table with the columns that its header has.
+
+    `line_no` rises with the position in the file but has gaps: it is a piece's byte offset plus the line's
+    number in the piece, which needs neither a second pass nor a sort.
+    """
+    require_path(spark, path, "deliver the export first")
+    text = spark.read.text(escape_glob(path), lineSep="\n")
+    if len(text.inputFiles()) > 1:
+        raise SchemaValidationFault(BAD_INPUT, f"{path} holds several files; name it as csv_dir instead")
+    line_no = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_COUNTER_MASK)
+    line = F.when(F.col("line_no") == 0, _without_byte_order_mark(F.col("value"))).otherwise(F.col("value"))
+    lines = text.withColumn("line_no", line_no).withColumn("line", F.rtrim(line, F.lit("\r"))).where("line != ''")
+
+    header_no, header = lines.select("line_no", _fields(F.col("line"))).first() or (0, [""])
+    data = lines.where(F.col("line_no") > header_no).withColumn("positions", _positions(F.lit(header), field_names))
+    absent = (column for column in ACCOUNT_COLUMNS if field_names[column] not in header)
+    return _parse_lines(data, "line_no").drop(*absent)

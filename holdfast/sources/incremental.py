@@ -9,22 +9,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.errors import BAD_INPUT, SchemaValidationFault
 from holdfast.operators.dedup import first_rows
 from holdfast.operators.joins import rows_with_keys, rows_without_keys
 from holdfast.session import materialize
-from holdfast.sources.storage import committed_folders, exists, write_table
+from holdfast.sources.storage import committed_folders, escape_glob, exists, write_table
 
 _BATCH_PREFIX = "batch-"
+_VERSION = "_version"
 
 
 def append_new_rows(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Append to a plain Parquet table the rows whose keys it lacks. If it has them all, no file is written."""
     spark = rows.sparkSession
     if exists(spark, path):
-        rows = materialize(rows_without_keys(rows, spark.read.schema(rows.schema).parquet(path), keys))
+        rows = materialize(rows_without_keys(rows, spark.read.schema(rows.schema).parquet(escape_glob(path)), keys))
         if rows.isEmpty():
             return
     rows.write.parquet(path, mode="append")
@@ -49,16 +51,12 @@ class BatchLog:
         """Store the batch in place of any earlier attempt at it, and return it as stored."""
         return write_table(rows, self._folder(batch_id))
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch unless it is already there, and return it as stored."""
-        return self.read([batch_id]) if batch_id in self.batch_ids() else self.put(rows, batch_id)
-
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all; SYS-103 if nothing has been stored yet."""
         batch_ids = batch_ids or self.batch_ids()
         if not batch_ids:
             raise SchemaValidationFault(BAD_INPUT, f"no batch has been stored at {self.path} yet")
-        return self.spark.read.parquet(*map(self._folder, batch_ids))
+        return self.spark.read.parquet(*(escape_glob(self._folder(batch_id)) for batch_id in batch_ids))
 
     def before(self, batch_id: int) -> DataFrame | None:
         """The rows of all earlier batches, or None if there are no such batches."""
@@ -69,18 +67,23 @@ class BatchLog:
 class KeyedTable:
     """A table with one row per key, kept as a snapshot plus the changes made since.
 
-    An upsert writes only its own rows. Reading merges the pending changes into the snapshot, and after
-    `max_pending` of them a new snapshot is written. Among the rows of one key the first by `prefer` (SQL sort
-    keys) wins, and then the one written last.
+    Parquet has no MERGE, and rewriting all customers for each small batch would not scale. So an upsert writes
+    only its own rows, reading joins the pending changes to the snapshot, and after `max_pending` of them a new
+    snapshot is written. Among the rows of one key the first by `prefer` wins, and then the one written last.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], prefer: str = "", max_pending: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        prefer: Sequence[str | Column] = (),
+        max_pending: int = 16,
     ) -> None:
         self._snapshots = BatchLog(spark, f"{path}/snapshots")
         self._changes = BatchLog(spark, f"{path}/changes")
-        self._keys = list(keys)
-        self._order = f"{prefer}, _version DESC" if prefer else "_version DESC"
+        self._keys = keys
+        self._prefer = prefer
         self._max_pending = max_pending
 
     def _versions(self) -> list[int]:
@@ -95,12 +98,10 @@ class KeyedTable:
         return max(self._versions(), default=-1) + 1
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Merge in rows with distinct keys as the given version. Nothing happens if that is stored already."""
+        """Merge in rows with distinct keys as the given version. Repeating a version leaves the table as it is."""
         versions = self._versions()
-        if versions and version <= versions[-1]:
-            return
         log = self._changes if versions else self._snapshots
-        log.put(rows.selectExpr("*", f"{version}L AS _version"), version)
+        log.put(rows.withColumn(_VERSION, F.lit(version).cast("bigint")), version)
         if len(versions) >= self._max_pending:
             self.compact()
 
@@ -112,13 +113,13 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._merged(self._versions()).drop("_version")
+        return self._merged(self._versions()).drop(_VERSION)
 
     def _merged(self, versions: Sequence[int]) -> DataFrame:
         snapshot = self._snapshots.read(versions[:1])
         if len(versions) == 1:
             return snapshot
         changes = self._changes.read(versions[1:])
-        contested = rows_with_keys(snapshot, changes, self._keys).unionByName(changes)
-        winners = first_rows(contested, self._keys, self._order)
+        rivals = changes.unionByName(rows_with_keys(snapshot, changes, self._keys)) if self._prefer else changes
+        winners = first_rows(rivals, self._keys, [*self._prefer, F.desc(_VERSION)])
         return rows_without_keys(snapshot, changes, self._keys).unionByName(winners)

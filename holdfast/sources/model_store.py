@@ -9,9 +9,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.errors import NO_MODEL, SCORING_FAILED, PipelineFault
-from holdfast.functions.sql import is_in, literal
 from holdfast.learning.model import Ensemble, ModelKey, TreeModel
 from holdfast.sources.storage import exists, read_folder, write_document
 from holdfast.sources.tables import MODEL_FIELDS
@@ -25,40 +25,41 @@ MAX_LEAVES = 20_000_000
 
 def _identified(model_files: DataFrame) -> DataFrame:
     """Add each file's `status` and, for a loadable one, the folder, segment and view that its path names."""
-    pieces = model_files.selectExpr("*", "split(file_path, '/') AS pieces").selectExpr(
-        "*",
-        f"""CASE WHEN size(pieces) != 3 OR get(pieces, 2) != {literal(MODEL_FILE_NAME)} THEN 'ignored'
-                 WHEN NOT contains(get(pieces, 1), '_') THEN 'bad_name'
-                 WHEN bias IS NULL OR trees IS NULL THEN 'unreadable'
-                 ELSE 'loaded' END AS status""",
-        "get(pieces, 1) AS name",
-        "substring_index(get(pieces, 1), '_', -1) AS suffix",
+    pieces = F.split("file_path", "/")
+    name = F.get(pieces, 1)
+    view = F.substring_index(name, "_", -1)
+    status = (
+        F.when((F.size(pieces) != 3) | (F.get(pieces, 2) != MODEL_FILE_NAME), "ignored")
+        .when(~name.contains("_"), "bad_name")
+        .when(F.expr("bias IS NULL OR trees IS NULL"), "unreadable")
+        .otherwise("loaded")
     )
-    return pieces.selectExpr(
-        "file_path",
-        "status",
-        "if(status = 'loaded', pieces[0], NULL) AS folder",
-        "if(status = 'loaded', left(name, length(name) - length(suffix) - 1), NULL) AS segment",
-        "if(status = 'loaded', suffix, NULL) AS feature_view",
+    model = F.struct(
+        pieces[0].alias("folder"),
+        F.left(name, F.length(name) - F.length(view) - 1).alias("segment"),
+        view.alias("feature_view"),
         "bias",
-        "if(status = 'loaded', trees, NULL) AS trees",
+        "trees",
     )
+    described = model_files.withColumns({"status": status, "model": F.when(status == "loaded", model)})
+    return described.select("file_path", "status", "model.*")
 
 
 def registry(model_files: DataFrame) -> DataFrame:
     """For every stored file, which model it is and which inputs it reads, or why loading skips it."""
-    features = "flatten(array_compact(transform(trees, tree -> tree.splits.feature)))"
-    return _identified(model_files).selectExpr(
-        "* EXCEPT (bias, trees)",
-        "array_size(trees) AS n_trees",
-        f"sort_array(array_distinct(array_compact({features}))) AS features",
+    features = F.flatten(F.array_compact("trees.splits"))["feature"]
+    return (
+        _identified(model_files)
+        .withColumn("n_trees", F.array_size("trees"))
+        .withColumn("features", F.sort_array(F.array_distinct(F.array_compact(features))))
+        .drop("bias", "trees")
     )
 
 
 def _listed(models: DataFrame) -> list[Row]:
     """Name and size of each model."""
-    leaves = "aggregate(trees, 0L, (total, tree) -> total + coalesce(array_size(tree.leaves), 1))"
-    listing = models.selectExpr("folder", "segment", f"{leaves} AS n_leaves").take(MAX_MODELS + 1)
+    n_leaves = F.array_size(F.flatten(F.array_compact("trees.leaves")))
+    listing = models.select("folder", "segment", n_leaves.alias("n_leaves")).take(MAX_MODELS + 1)
     if len(listing) > MAX_MODELS:
         raise PipelineFault(SCORING_FAILED, f"the store holds more than {MAX_MODELS} models")
     return listing
@@ -72,14 +73,21 @@ def served_segments(model_files: DataFrame) -> dict[str, set[str]]:
     return served
 
 
+def _model_of(stored: Row) -> TreeModel:
+    try:
+        return TreeModel.from_document(stored)
+    except (TypeError, ValueError) as error:
+        raise PipelineFault(SCORING_FAILED, f"the model at {stored.file_path} is damaged: {error}") from error
+
+
 def load_ensembles(model_files: DataFrame, folders: Sequence[str]) -> dict[str, Ensemble]:
     """The models of each of the folders; a folder without any gives an empty ensemble."""
-    models = _identified(model_files).where(is_in("folder", folders))
+    models = _identified(model_files).where(F.col("folder").isin(*folders))
     if sum(row.n_leaves for row in _listed(models)) > MAX_LEAVES:
         raise PipelineFault(SCORING_FAILED, f"the models of {list(folders)} have more than {MAX_LEAVES} leaves")
     loaded: dict[str, dict[ModelKey, TreeModel]] = {folder: {} for folder in folders}
     for row in models.collect():
-        loaded[row.folder][ModelKey(row.segment, row.feature_view)] = TreeModel.from_document(row)
+        loaded[row.folder][ModelKey(row.segment, row.feature_view)] = _model_of(row)
     return {folder: Ensemble(members) for folder, members in loaded.items()}
 
 
@@ -102,8 +110,8 @@ def load_saved_ensemble(spark: SparkSession, store: str, folder: str) -> Ensembl
     path = f"{store}/{folder}"
     if not exists(spark, path):
         raise PipelineFault(NO_MODEL, f"there is no model folder at {path}")
-    model_files = read_folder(spark, path).selectExpr(
-        f"concat({literal(folder)}, '/', file_path) AS file_path",
-        f"inline(array(from_json(content, {literal(MODEL_FIELDS)})))",
+    model_files = read_folder(spark, path).select(
+        F.concat(F.lit(f"{folder}/"), "file_path").alias("file_path"),
+        F.inline(F.array(F.from_json("content", MODEL_FIELDS))),
     )
     return load_ensemble(model_files, folder)

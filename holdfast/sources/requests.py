@@ -7,67 +7,66 @@ and a field of the wrong type must refuse the request.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from holdfast.functions.sql import literal
-from holdfast.schema import ACCOUNT_FIELDS, NUMBER_COLUMNS
+from holdfast.schema import ACCOUNT_COLUMNS, EXTERNAL_NAMES, NUMBER_COLUMNS
 
 JSON_CONTENT_TYPE = "application/json"
 
-_FIELDS = tuple(field for field in ACCOUNT_FIELDS if field.column != "churn")
-_UNTYPED_ROW = f"STRUCT<{', '.join(f'{field.external_name}: VARIANT' for field in _FIELDS)}>"
+_COLUMN_TYPES = {name: "DOUBLE" if name in NUMBER_COLUMNS else "STRING" for name in ACCOUNT_COLUMNS if name != "churn"}
+_FIELD_TYPES = {EXTERNAL_NAMES[column]: kind for column, kind in _COLUMN_TYPES.items()}
+# What `schema_of_variant` calls the JSON values that a field of each type may hold; VOID is null or absent.
+_ACCEPTED_KINDS = {"DOUBLE": "(?:VOID|BIGINT|DECIMAL|DOUBLE)", "STRING": "(?:VOID|STRING)"}
+
+
+def _struct_of(types: dict[str, str]) -> str:
+    return f"STRUCT<{', '.join(f'{name}: {kind}' for name, kind in types.items())}>"
+
+
+_ACCOUNT_ROWS = f"ARRAY<{_struct_of(_COLUMN_TYPES)}>"
+_SENT_ROWS = f"ARRAY<{_struct_of(_FIELD_TYPES)}>"
+_SENT_LISTS = _struct_of({name: f"ARRAY<{kind}>" for name, kind in _FIELD_TYPES.items()})
+_UNTYPED_FIELDS = _struct_of(dict.fromkeys(_FIELD_TYPES, "VARIANT"))
 
 
 def _with_envelope(requests: DataFrame) -> DataFrame:
     """Add `envelope`, the body's two top-level values; null unless the body is exactly one JSON object.
 
-    The JSON reader stops after the first value. Reading the body as the first item of a list that must end in
-    the body's own hash exposes anything that trails it.
+    The JSON reader stops after the first value. Reading the body as the first item of a list whose second must
+    be the body's own hash exposes anything that trails it.
     """
-    framed = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
-    complete = "size(items) = 2 AND try_cast(get(items, 1) AS BIGINT) = xxhash64(body)"
-    envelope = "try_cast(get(items, 0) AS STRUCT<segment: VARIANT, features: VARIANT>)"
-    return requests.selectExpr("*", f"try_cast({framed} AS ARRAY<VARIANT>) AS items").selectExpr(
-        "* EXCEPT (items)", f"if({complete}, {envelope}, NULL) AS envelope"
-    )
+    seal = F.xxhash64("body")
+    framed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]")))
+    is_whole = F.try_variant_get("framed", "$[1]", "BIGINT") == seal
+    envelope = F.try_variant_get("framed", "$[0]", "STRUCT<segment: VARIANT, features: VARIANT>")
+    return requests.withColumn("framed", framed).withColumn("envelope", F.when(is_whole, envelope)).drop("framed")
 
 
-def _values(record: str) -> str:
-    return f"array({', '.join(f'{record}.{field.external_name}' for field in _FIELDS)})"
+def _is_well_typed(known_fields: Column, wrapping: str) -> Column:
+    """Whether the inferred type of every field is an accepted kind, inside the pattern `wrapping`."""
+    mistyped = (f"{name}: (?!{wrapping.format(_ACCEPTED_KINDS[kind])})" for name, kind in _FIELD_TYPES.items())
+    return ~F.schema_of_variant(F.to_variant_object(known_fields)).rlike(f"[< ](?:{'|'.join(mistyped)})")
 
 
-def _with_cells(requests: DataFrame) -> DataFrame:
-    """Add `cells`: for either form of the features, one array of untyped values per feature row."""
-    # A field that is present but no array gets length 0, which no well-formed request has.
-    as_list = "if(sent IS NULL, NULL, coalesce(try_cast(sent AS ARRAY<VARIANT>), array()))"
-    from_rows = f"transform(by_row, sent -> if(sent IS NULL, NULL, {_values('sent')}))"
-    from_lists = "transform(sequence(0, lengths[0] - 1), i -> transform(lists, sent -> get(sent, i)))"
-    return (
-        requests.selectExpr(
-            "*",
-            f"try_cast(envelope.features AS ARRAY<{_UNTYPED_ROW}>) AS by_row",
-            f"try_cast(envelope.features AS {_UNTYPED_ROW}) AS by_field",
-        )
-        .selectExpr("* EXCEPT (by_field)", f"transform({_values('by_field')}, sent -> {as_list}) AS lists")
-        .selectExpr("*", "array_distinct(transform(array_compact(lists), sent -> size(sent))) AS lengths")
-        .selectExpr(
-            "* EXCEPT (by_row, lists, lengths)",
-            f"if(size(lengths) = 1 AND get(lengths, 0) > 0, {from_lists}, {from_rows}) AS cells",
-        )
-    )
+def _rows_from_objects(features: Column) -> Column:
+    """The rows of an array of objects, with null for an item that is no object; null for any other value."""
+    is_sound = _is_well_typed(features.try_cast(f"ARRAY<{_UNTYPED_FIELDS}>"), "{}")
+    return F.when(is_sound, features.try_cast(_SENT_ROWS).cast(_ACCOUNT_ROWS))
+
+
+def _field_lists(features: Column) -> Column:
+    """An object of arrays as a struct with one typed list per field; null for any other value."""
+    is_sound = _is_well_typed(features.try_cast(_UNTYPED_FIELDS), "VOID|ARRAY<{}")
+    return F.when(is_sound, features.try_cast(_SENT_LISTS))
 
 
-def _typed_rows(cells: str) -> str:
-    """The cells as an array of account structs; null if there are none or one has the wrong type."""
-    checks, values = [], []
-    for index, field in enumerate(_FIELDS):
-        is_number = field.column in NUMBER_COLUMNS
-        kinds = "'BIGINT', 'DECIMAL', 'DOUBLE'" if is_number else "'STRING'"
-        kind = f"substring_index(schema_of_variant(sent[{index}]), '(', 1)"
-        checks.append(f"coalesce({kind}, 'VOID') IN ('VOID', {kinds})")
-        values.append(f"try_cast(sent[{index}] AS {'DOUBLE' if is_number else 'STRING'}) AS {field.column}")
-    well_formed = f"size({cells}) > 0 AND forall({cells}, sent -> sent IS NOT NULL AND {' AND '.join(checks)})"
-    return f"if({well_formed}, transform({cells}, sent -> struct({', '.join(values)})), NULL)"
+def _rows_from_lists(lists: Column) -> Column:
+    """The rows of `_field_lists`; null unless the lists that were sent are equally long."""
+    sent, nothing = [lists[name] for name in _FIELD_TYPES], F.array()
+    lengths = F.array(*map(F.array_size, sent))
+    rows = F.arrays_zip(*(F.coalesce(values, nothing) for values in sent))
+    return F.when(F.array_min(lengths) == F.array_max(lengths), rows.cast(_ACCOUNT_ROWS))
 
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
@@ -77,13 +76,23 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     segment if that is a string. `feature_rows` holds the rows as sent, or null unless the content type is JSON
     and the features are well-formed.
     """
-    is_json = f"content_type <=> {literal(JSON_CONTENT_TYPE)}"
-    return _with_cells(_with_envelope(requests)).selectExpr(
-        "* EXCEPT (envelope, cells)",
-        f"""CASE WHEN NOT {is_json} THEN 'bad_content_type'
-                 WHEN envelope IS NULL THEN 'bad_json'
-                 WHEN envelope.segment IS NULL OR is_variant_null(envelope.segment) THEN 'no_segment'
-            END AS fault""",
-        "if(schema_of_variant(envelope.segment) = 'STRING', string(envelope.segment), NULL) AS segment",
-        f"if({is_json}, {_typed_rows('cells')}, NULL) AS feature_rows",
+    segment, features, rows = F.col("envelope.segment"), F.col("envelope.features"), F.col("rows")
+    is_json = F.col("content_type").eqNullSafe(JSON_CONTENT_TYPE)
+    has_rows = (F.array_size(rows) > 0) & F.forall(rows, lambda row: row.isNotNull())
+    fault = (
+        F.when(~is_json, "bad_content_type")
+        .when(F.col("envelope").isNull(), "bad_json")
+        .when(segment.isNull() | F.is_variant_null(segment), "no_segment")
+    )
+    parsed = {
+        "fault": fault,
+        "segment": F.when(F.schema_of_variant(segment) == "STRING", segment.cast("string")),
+        "feature_rows": F.when(is_json & has_rows, rows),
+    }
+    return (
+        _with_envelope(requests)
+        .withColumn("lists", _field_lists(features))
+        .withColumn("rows", F.coalesce(_rows_from_objects(features), _rows_from_lists(F.col("lists"))))
+        .withColumns(parsed)
+        .drop("envelope", "lists", "rows")
     )

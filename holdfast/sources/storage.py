@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.errors import BAD_INPUT, SchemaValidationFault
-from holdfast.functions.sql import exprs, literal
+from holdfast.functions.columns import named
+
+logger = logging.getLogger(__name__)
 
 COMMIT_MARKER = "_SUCCESS"
 
@@ -58,12 +62,17 @@ def write_document(spark: SparkSession, document: Any, path: str, indent: int |
         stream.close()
 
 
-def read_document(spark: SparkSession, path: str) -> Any:
-    """Read back what `write_document` stored."""
+def read_document(spark: SparkSession, path: str) -> Any | None:
+    """What `write_document` stored, or None if the file is absent or its writer was stopped half way."""
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())
+    except ValueError:
+        logger.warning("%s is not a whole JSON document and is taken as absent", path)
+        return None
     finally:
         stream.close()
 
@@ -71,25 +80,25 @@ def read_document(spark: SparkSession, path: str) -> Any:
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at the path, and return it as stored."""
     table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode="overwrite")
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(escape_glob(path))
 
 
-def write_and_measure(table: DataFrame, path: str, *aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `write_table`, and also return named SQL aggregates of the rows, taken while they are written."""
+def write_and_measure(table: DataFrame, path: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `write_table`, and also return aggregates of the rows, taken while they are written."""
     observation = Observation()
-    return write_table(table.observe(observation, *exprs(*aggregates)), path), observation.get
+    return write_table(table.observe(observation, *named(aggregates)), path), observation.get
 
 
 def read_stored(spark: SparkSession, path: str, remedy: str) -> DataFrame:
     """A table that `write_table` has finished. One that was cut short counts as absent (SYS-103)."""
     require_path(spark, f"{path}/{COMMIT_MARKER}", remedy)
-    return spark.read.parquet(path)
+    return spark.read.parquet(escape_glob(path))
 
 
 def write_records(table: DataFrame, path: str) -> DataFrame:
     """Replace the JSON lines at the path, one object per row, and return them as stored."""
     table.write.json(path, mode="overwrite", ignoreNullFields=False)
-    return table.sparkSession.read.schema(table.schema).json(path)
+    return table.sparkSession.read.schema(table.schema).json(escape_glob(path))
 
 
 def write_csv(table: DataFrame, path: str) -> None:
@@ -109,15 +118,14 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     require_path(spark, folder, "deliver the files first")
     file_system, location = _locate(spark, folder)
     root = file_system.makeQualified(location).toString().rstrip("/")
-    files = spark.read.load(escape_glob(folder), format="binaryFile", recursiveFileLookup=True)
-    return files.selectExpr(
-        f"substr(path, length({literal(root)}) + 2) AS file_path",
-        "convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS landed_at",
-        "string(content) AS content",
+    return spark.read.load(escape_glob(folder), format="binaryFile", recursiveFileLookup=True).select(
+        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
+        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")).alias("landed_at"),
+        F.col("content").cast("string"),
     )
 
 
-def small_table(spark: SparkSession, rows: Sequence[dict[str, Any]], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A handful of results, such as one row per fitted model, as a table of one partition."""
     struct = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct).coalesce(1)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.errors import BAD_INPUT, BAD_LABEL, MISSING_COLUMNS
+from holdfast.functions.columns import first_match
 from holdfast.functions.numbers import amount
-from holdfast.functions.sql import case, exprs, literal
 from holdfast.operators.cleaning import with_model_inputs
 from holdfast.operators.dedup import first_rows
 from holdfast.operators.files import (
@@ -16,14 +17,14 @@ from holdfast.operators.files import (
     unverified_file_records,
     verified_files,
 )
-from holdfast.session import materialize
+from holdfast.session import materialize, run_together
 from holdfast.settings import Settings
 from holdfast.sources.incremental import BatchLog, KeyedTable
 from holdfast.sources.tables import read_table
-from holdfast.streaming.job import StreamJob, first_deliveries
+from holdfast.streaming.job import StreamJob
 
 REFUSALS = {BAD_INPUT: "unverified", MISSING_COLUMNS: "missing_columns", BAD_LABEL: "bad_label"}
-EARLIEST_ARRIVAL_FIRST = "arrived_at, update_id"
+ARRIVAL_ORDER = ("arrived_at", "update_id")
 
 
 def _receipts(checks: DataFrame, errors: DataFrame, clean: DataFrame) -> DataFrame:
@@ -33,14 +34,12 @@ def _receipts(checks: DataFrame, errors: DataFrame, clean: DataFrame) -> DataFra
         .unionByName(errors.select("file_path", "error_code"), allowMissingColumns=True)
         .unionByName(clean.select("file_path", "churn", "charges_imputed"), allowMissingColumns=True)
     )
-    refusals = ((f"any(error_code = {literal(code)})", literal(status)) for code, status in REFUSALS.items())
+    refusals = ((F.max("error_code") == code, status) for code, status in REFUSALS.items())
     return facts.groupBy("file_path").agg(
-        *exprs(
-            f"{case(refusals, literal('accepted'))} AS status",
-            "count(churn) AS rows_written",
-            "count_if(churn = 1) AS n_churned",
-            "count_if(charges_imputed) AS n_imputed",
-        )
+        first_match(refusals, "accepted").alias("status"),
+        F.count("churn").alias("rows_written"),
+        F.count_if(F.col("churn") == 1).alias("n_churned"),
+        F.count_if("charges_imputed").alias("n_imputed"),
     )
 
 
@@ -61,30 +60,39 @@ class FileIngest(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         manifest = read_table(self.spark, self.settings.input_dir, "file_manifest")
-        landed = digest_checks(batch, manifest).where("actual_sha256 IS NOT NULL")
-        checks = materialize(first_deliveries(landed, batch_id, "file_path", self.receipts))
+        checks = digest_checks(batch, manifest).where("actual_sha256 IS NOT NULL")
+        if (handled := self.receipts.before(batch_id)) is not None:
+            checks = checks.join(handled, "file_path", "left_anti")
+        checks = materialize(checks.distinct())
+
         screened = screen_files(verified_files(batch, checks), self.settings.cleaning)
-        flagged = screened.rows.selectExpr("*", f"{amount('total_charges')} IS NULL AS charges_imputed")
-        clean = self.clean.append(clean_file_rows(flagged), batch_id)
-        errors = self.errors.append(unverified_file_records(checks).unionByName(screened.errors), batch_id)
-        self.receipts.append(_receipts(checks, errors, clean), batch_id)
+        flagged = screened.rows.withColumn("charges_imputed", amount(F.col("total_charges")).isNull())
+        clean, errors = run_together(
+            self.spark,
+            lambda: self.clean.put(clean_file_rows(flagged), batch_id),
+            lambda: self.errors.put(unverified_file_records(checks).unionByName(screened.errors), batch_id),
+        )
+        self.receipts.put(_receipts(checks, errors, clean), batch_id)
 
     def result(self) -> DataFrame:
         return self.receipts.read()
 
 
 class FirstAccounts(StreamJob):
-    """Keeps each customer's earliest arrival, even if the stream hands it over after later ones."""
+    """Keeps each customer's earliest arrival, even if the stream hands it over after later ones.
+
+    The table itself prefers the earlier of two rows, so the stream needs no state.
+    """
 
     name = "first_accounts"
     source = "account_updates"
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         super().__init__(spark, settings)
-        self.accounts = KeyedTable(spark, self.path("accounts"), ["customer_id"], prefer=EARLIEST_ARRIVAL_FIRST)
+        self.accounts = KeyedTable(spark, self.path("accounts"), ["customer_id"], prefer=ARRIVAL_ORDER)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.accounts.upsert(with_model_inputs(first_rows(batch, ["customer_id"], EARLIEST_ARRIVAL_FIRST)), batch_id)
+        self.accounts.upsert(with_model_inputs(first_rows(batch, ["customer_id"], ARRIVAL_ORDER)), batch_id)
 
     def result(self) -> DataFrame:
         return self.accounts.read()

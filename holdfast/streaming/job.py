@@ -1,40 +1,22 @@
 """What all streaming jobs share: a checkpointed source and a batch handler that is safe to repeat.
 
-Rows may be redelivered or arrive weeks late and must still count exactly once, so no watermark may drop them,
-and operator state would grow without end. The jobs keep what they must remember in their Parquet tables
-instead, under the id of the batch. Spark replays an unfinished batch with the same id and rows after a stop,
-and the tables skip the parts that they already have.
+Rows may be redelivered or arrive weeks late and must still count exactly once. So no job sets a watermark, which
+would drop them, and those that count rows keep every id in Spark's state store. After a stop Spark replays the
+unfinished batch with the same id and rows, and the tables, which are written by batch id, take it only once.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from functools import reduce
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.functions.sql import literal
 from holdfast.settings import Settings
-from holdfast.sources.incremental import BatchLog
 from holdfast.sources.tables import stream_table
 
 
-def first_deliveries(batch: DataFrame, batch_id: int, key: str, *logs: BatchLog) -> DataFrame:
-    """The batch's rows, once each, whose key is in no earlier batch of the logs.
-
-    Only the batch's range of keys is looked up. Keys rise over time, so Parquet statistics skip most of the logs.
-    """
-    distinct = batch.dropDuplicates([key])
-    earlier = [rows.select(key) for log in logs if (rows := log.before(batch_id)) is not None]
-    if not earlier:
-        return distinct
-    lowest, highest = batch.selectExpr(f"min({key})", f"max({key})").first()
-    seen = reduce(DataFrame.union, earlier).where(f"{key} >= {literal(lowest)} AND {key} <= {literal(highest)}")
-    return distinct.join(seen, key, "left_anti")
-
-
 class StreamJob(ABC):
     """A restartable job that reads the input table `source` and keeps its tables below `streams/<name>`."""
 
@@ -50,7 +32,7 @@ class StreamJob(ABC):
         return self.settings.output("streams", self.name, table)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Row-by-row work ahead of batching. Filters and projections made here reach the source's scan."""
+        """The streaming part of the job. If it aggregates, each batch holds the groups that changed."""
         return stream
 
     @abstractmethod
@@ -65,7 +47,7 @@ class StreamJob(ABC):
         """Process any stream with the source's columns: every `interval`, or else until it has caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(self.process).trigger(**trigger)
-        return writer.start(checkpointLocation=self.path("checkpoint"))
+        return writer.start(outputMode="update", checkpointLocation=self.path("checkpoint"))
 
     def run(self, files_per_batch: int | None = None, interval: str | None = None) -> DataFrame:
         """Process the source table's files that are new since the last run, and return the result."""

@@ -2,129 +2,124 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from holdfast.functions.distributions import array_total, bin_counts, period_start, psi, score_bin
+from holdfast.functions.columns import fan_out
+from holdfast.functions.distributions import bin_shares, period_start, psi, score_bin
 from holdfast.functions.numbers import is_probability
-from holdfast.functions.risk import published_score, risk_band, risk_columns
-from holdfast.functions.sql import exprs, fan_out, literal
-from holdfast.operators.dedup import first_rows
-from holdfast.operators.joins import rows_with_keys
+from holdfast.functions.risk import RISK_COLUMNS
+from holdfast.operators.dedup import first_rows, newest_first
+from holdfast.operators.joins import broadcast_if_small
 from holdfast.operators.ordered import sort_into_slices, with_preceding
-from holdfast.operators.risk_log import NEWEST_SCORING_FIRST, VIEW_PROBABILITIES, customer_scorings, usable_scorings
-from holdfast.schema import FEATURE_VIEWS
-from holdfast.session import materialize
+from holdfast.operators.risk_log import SCORING_ORDER, customer_scorings, usable_scorings
+from holdfast.schema import FEATURE_VIEWS, VIEW_PROBABILITIES
 from holdfast.settings import Settings
 from holdfast.sources.incremental import BatchLog, KeyedTable
 from holdfast.sources.tables import read_table
-from holdfast.streaming.job import StreamJob, first_deliveries
+from holdfast.streaming.job import StreamJob
 
-LATE_AFTER = "INTERVAL 1 HOUR"
+LATE_AFTER = timedelta(hours=1)
 
 
 class LatestRisk(StreamJob):
-    """Keeps each customer's current score, band and action. A late row never replaces a newer one."""
+    """Keeps each customer's current score, band and action. A late row never replaces a newer one.
+
+    The table itself prefers the newer of two rows, so the stream needs no state.
+    """
 
     name = "latest_risk"
     source = "score_log"
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         super().__init__(spark, settings)
-        self.risks = KeyedTable(spark, self.path("risks"), ["customer_id"], prefer=NEWEST_SCORING_FIRST)
+        self.risks = KeyedTable(spark, self.path("risks"), ["customer_id"], prefer=newest_first(SCORING_ORDER))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return customer_scorings(stream).selectExpr("customer_id", "score_id", "scored_at", "segment", "score")
+        return customer_scorings(stream).select("customer_id", "score_id", "scored_at", "segment", *RISK_COLUMNS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        latest = first_rows(batch, ["customer_id"], NEWEST_SCORING_FIRST)
-        self.risks.upsert(latest.selectExpr("* EXCEPT (score)", *risk_columns()), batch_id)
+        self.risks.upsert(first_rows(batch, ["customer_id"], newest_first(SCORING_ORDER)), batch_id)
 
     def result(self) -> DataFrame:
         return self.risks.read()
 
 
-class _ScoringTally(StreamJob):
-    """A job for which a redelivered scoring must not count twice, and which therefore logs those it has seen."""
-
-    source = "score_log"
-
-    def __init__(self, spark: SparkSession, settings: Settings) -> None:
-        super().__init__(spark, settings)
-        self.seen = BatchLog(spark, self.path("seen"))
-
-    def new_scorings(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Log and return the batch's scorings that have not been delivered before."""
-        return self.seen.append(first_deliveries(batch, batch_id, "score_id", self.seen), batch_id)
-
-
-class BandCounts(_ScoringTally):
+class BandCounts(StreamJob):
     """Keeps daily counts per segment and band. A late row corrects its own day, and only that day is rewritten."""
 
     name = "band_counts"
+    source = "score_log"
     _KEYS = ("score_date", "segment", "risk_band")
-    _SUMS = ("n_scores", "n_late", "score_sum")
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         super().__init__(spark, settings)
         self.counts = KeyedTable(spark, self.path("counts"), self._KEYS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        is_late = f"logged_at > scored_at + {LATE_AFTER} AS is_late"
-        return usable_scorings(stream).selectExpr("score_id", "date(scored_at) AS score_date", "segment", "score", is_late)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        counts = (
-            self.new_scorings(batch, batch_id)
-            .selectExpr("*", f"{risk_band('score')} AS risk_band")
+        scored_at = F.col("scored_at")
+        return (
+            usable_scorings(stream)
+            .withColumns({"score_date": scored_at.cast("date"), "is_late": F.col("logged_at") > scored_at + LATE_AFTER})
+            .select("score_id", *self._KEYS, "score", "is_late")
+            .dropDuplicates(["score_id"])
             .groupBy(*self._KEYS)
-            .agg(*exprs("count(*) AS n_scores", "count_if(is_late) AS n_late", "sum(score) AS score_sum"))
+            .agg(
+                F.count("*").alias("n_scores"),
+                F.count_if("is_late").alias("n_late"),
+                F.avg("score").alias("mean_score"),
+            )
         )
-        if self.counts.next_version():
-            both = counts.unionByName(rows_with_keys(self.counts.read(), counts, self._KEYS))
-            counts = both.groupBy(*self._KEYS).agg(*exprs(*(f"sum({name}) AS {name}" for name in self._SUMS)))
-        self.counts.upsert(counts, batch_id)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.counts.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.counts.read().selectExpr("* EXCEPT (score_sum)", "score_sum / n_scores AS mean_score")
+        return self.counts.read()
+
 
+def _affected_history(history: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Of each arriving customer's history, the rows since its earliest arriving one and the last row before it."""
+    earliest = arrived.groupBy("customer_id").agg(F.min("scored_at").alias("since"))
+    theirs = history.join(broadcast_if_small(earliest), "customer_id")
+    # The older rows all share the null slot, of which only the newest is kept.
+    slotted = theirs.withColumn("slot", F.when(F.col("scored_at") >= F.col("since"), F.col("score_id")))
+    return first_rows(slotted, ["customer_id", "slot"], newest_first(SCORING_ORDER)).drop("since", "slot")
 
-class HighRiskAlerts(_ScoringTally):
+
+class HighRiskAlerts(StreamJob):
     """Raises an alert when a customer enters the high band, and corrects or withdraws it if a late row says so.
 
-    A batch replays the timelines of its own customers. Only a high row that is new, or that now follows a new
-    row, can have changed, and only those are written.
+    State per customer would put the catch-all id's whole timeline into one task. So the scorings go to a table,
+    and a batch replays the part of it that its rows fall into. Only a high row that is new, or that now follows
+    a new row, can have changed, and only those are written.
     """
 
     name = "high_risk_alerts"
+    source = "score_log"
+    _COLUMNS = ("score_id", "customer_id", "segment", "scored_at", "churn_risk_score")
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         super().__init__(spark, settings)
+        self.history = BatchLog(spark, self.path("history"))
         self.alerts = KeyedTable(spark, self.path("alerts"), ["score_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return customer_scorings(stream).selectExpr("score_id", "customer_id", "segment", "scored_at", "score")
+        return customer_scorings(stream).select(*self._COLUMNS, "risk_band").dropDuplicates(["score_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        timeline = self.new_scorings(batch, batch_id).selectExpr("*", "true AS is_new")
-        if (history := self.seen.before(batch_id)) is not None:
-            customers = materialize(timeline.select("customer_id").distinct())
-            theirs = history.join(customers, "customer_id", "left_semi")
-            timeline = timeline.unionByName(theirs.selectExpr("*", "false AS is_new"))
-        marked = timeline.selectExpr("*", f"struct({risk_band('score')} AS band, is_new) AS mark")
-        slices = sort_into_slices(marked, "customer_id", "scored_at", "score_id")
+        timeline = self.history.put(batch, batch_id).withColumn("is_new", F.lit(True))
+        if (history := self.history.before(batch_id)) is not None:
+            timeline = timeline.unionByName(_affected_history(history, timeline).withColumn("is_new", F.lit(False)))
+        marked = timeline.withColumn("mark", F.struct("risk_band", "is_new"))
         changes = (
-            with_preceding(slices, "customer_id", "mark", "previous")
-            .selectExpr("*", "previous.band IS DISTINCT FROM 'high' AS is_raised")
-            .where("mark.band = 'high' AND if(is_new, is_raised, previous.is_new)")
-            .selectExpr(
-                "score_id",
-                "customer_id",
-                "segment",
-                "scored_at",
-                f"{published_score('score')} AS churn_risk_score",
-                "previous.band AS previous_band",
-                "is_raised",
-            )
+            with_preceding(sort_into_slices(marked, "customer_id", *SCORING_ORDER), "customer_id", "mark", "previous")
+            .withColumn("is_raised", ~F.col("previous.risk_band").eqNullSafe("high"))
+            .where("risk_band = 'high' AND if(is_new, is_raised, previous.is_new)")
+            .select(*self._COLUMNS, F.col("previous.risk_band").alias("previous_band"), "is_raised")
         )
         self.alerts.upsert(changes, batch_id)
 
@@ -132,10 +127,17 @@ class HighRiskAlerts(_ScoringTally):
         return self.alerts.read().where("is_raised").drop("is_raised")
 
 
-class WeeklyScoreDrift(_ScoringTally):
-    """Keeps each model's weekly histogram of probabilities, and its PSI against the held-out test scores."""
+def _histograms(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    probability = F.col("probability")
+    binned = rows.where(is_probability(probability)).withColumn("bin_no", score_bin(probability))
+    return binned.groupBy(*keys).agg(F.count("*").alias("n_scores"), bin_shares(F.col("bin_no")).alias("shares"))
+
+
+class WeeklyScoreDrift(StreamJob):
+    """Keeps the PSI of each model's weekly probabilities against its held-out test scores, as read at the start."""
 
     name = "score_drift"
+    source = "score_log"
     _MODEL = ("segment", "feature_view")
     _KEYS = ("week_start", *_MODEL)
 
@@ -143,29 +145,18 @@ class WeeklyScoreDrift(_ScoringTally):
         super().__init__(spark, settings)
         self.weeks = KeyedTable(spark, self.path("weeks"), self._KEYS)
         tested = read_table(spark, settings.input_dir, "holdout_scores").where("split_name = 'test'")
-        self.baselines = materialize(self._histograms(tested, self._MODEL, "baseline"))
-
-    @staticmethod
-    def _histograms(rows: DataFrame, keys: tuple[str, ...], name: str) -> DataFrame:
-        binned = rows.where(is_probability("probability")).selectExpr(*keys, f"{score_bin('probability')} AS bin_no")
-        return binned.groupBy(*keys).agg(*exprs(f"{bin_counts('bin_no')} AS {name}"))
+        self.baselines = broadcast_if_small(_histograms(tested, self._MODEL).selectExpr(*self._MODEL, "shares AS base"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        week = f"{period_start('scored_at', 'week')} AS week_start"
-        return stream.selectExpr("score_id", week, "segment", *VIEW_PROBABILITIES)
+        week_start = period_start(F.col("scored_at"), "week").alias("week_start")
+        scorings = stream.select("score_id", week_start, "segment", *VIEW_PROBABILITIES).dropDuplicates(["score_id"])
+        views = fan_out({"feature_view": view, "probability": F.col(f"p_{view}")} for view in FEATURE_VIEWS)
+        return _histograms(scorings.select("*", views), self._KEYS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        views = fan_out({"feature_view": literal(view), "probability": f"p_{view}"} for view in FEATURE_VIEWS)
-        weeks = self._histograms(self.new_scorings(batch, batch_id).selectExpr("*", views), self._KEYS, "counts")
-        if self.weeks.next_version():
-            stored = self.weeks.read().selectExpr(*self._KEYS, "counts AS earlier")
-            weeks = weeks.join(stored, list(self._KEYS), "left").selectExpr(
-                *self._KEYS, "coalesce(zip_with(counts, earlier, (a, b) -> a + b), counts) AS counts"
-            )
-        figures = weeks.join(self.baselines, list(self._MODEL), "left").selectExpr(
-            *self._KEYS, f"{array_total('counts')} AS n_scores", f"{psi('counts', 'baseline')} AS psi", "counts"
-        )
-        self.weeks.upsert(figures, batch_id)
+        paired = batch.join(self.baselines, list(self._MODEL), "left")
+        drift = psi(F.col("shares"), F.col("base")).alias("psi")
+        self.weeks.upsert(paired.select(*self._KEYS, "n_scores", drift), batch_id)
 
     def result(self) -> DataFrame:
-        return self.weeks.read().drop("counts")
+        return self.weeks.read()

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.functions.risk import risk_columns
 from holdfast.operators.cleaning import with_model_inputs
 from holdfast.operators.scoring import scoring_status, with_scores
 from holdfast.operators.segmentation import with_segment
-from holdfast.operators.serving import judge_requests, refused_requests, scored_feature_rows
-from holdfast.plans.outputs import scoring_models
-from holdfast.session import materialize
+from holdfast.operators.serving import distinct_requests, judge_requests, refused_requests, scored_feature_rows
+from holdfast.plans.workspace import scoring_models
+from holdfast.session import materialize, run_together
 from holdfast.settings import Settings
 from holdfast.sources.incremental import BatchLog
-from holdfast.streaming.job import StreamJob, first_deliveries
+from holdfast.streaming.job import StreamJob
 
 
 class RequestScoring(StreamJob):
@@ -28,11 +29,16 @@ class RequestScoring(StreamJob):
         self.scored = BatchLog(spark, self.path("scored"))
         self.quarantine = BatchLog(spark, self.path("quarantine"))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return distinct_requests(stream)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        requests = first_deliveries(batch, batch_id, "request_id", self.scored, self.quarantine)
-        judged = judge_requests(requests, self.ensemble.segments)
-        self.scored.append(scored_feature_rows(judged, self.ensemble), batch_id)
-        self.quarantine.append(refused_requests(judged), batch_id)
+        judged = judge_requests(batch, self.ensemble.segments)
+        run_together(
+            self.spark,
+            lambda: self.scored.put(scored_feature_rows(judged, self.ensemble), batch_id),
+            lambda: self.quarantine.put(refused_requests(judged), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.scored.read()
@@ -53,13 +59,17 @@ class CustomerScoring(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Scoring comes before deduplication, so that five columns are shuffled instead of the whole account."""
         scored = with_scores(with_segment(with_model_inputs(stream), self.settings.segmentation), self.ensemble)
-        status = f"{scoring_status(self.ensemble.segments)} AS status"
-        return scored.selectExpr("update_id", "customer_id", status, "segment", "score")
+        status = scoring_status(self.ensemble.segments).alias("status")
+        return scored.select("update_id", "customer_id", status, "segment", "score").dropDuplicates(["update_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        updates = materialize(first_deliveries(batch, batch_id, "update_id", self.scored, self.unscored))
-        self.scored.append(updates.where("status = 'scored'").selectExpr("* EXCEPT (score)", *risk_columns()), batch_id)
-        self.unscored.append(updates.where("status != 'scored'").drop("score"), batch_id)
+        updates = materialize(batch)
+        risks = updates.where("status = 'scored'").select("*", *risk_columns(F.col("score")))
+        run_together(
+            self.spark,
+            lambda: self.scored.put(risks.drop("score"), batch_id),
+            lambda: self.unscored.put(updates.where("status != 'scored'").drop("score"), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.scored.read().unionByName(self.unscored.read(), allowMissingColumns=True)
