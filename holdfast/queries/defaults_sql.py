@@ -94,7 +94,7 @@ def model_scores(inputs: str, keys: str, folder: str = "live") -> str:
     holds = f"if(split.threshold IS NULL, {text} = split.category, {number} > split.threshold AND NOT isnan({number}))"
     return f"""(
         WITH forest AS (
-            SELECT segment, feature_view, bias, unnest(trees) AS tree, generate_subscripts(trees, 1) AS tree_no
+            SELECT segment, feature_view, bias, unnest(trees) AS tree, unnest(range(greatest(len(trees), 1))) AS tree_no
             FROM models WHERE folder = '{folder}'),
         levels AS (
             SELECT segment, feature_view, tree_no, unnest(tree.splits) AS split,
@@ -104,7 +104,7 @@ def model_scores(inputs: str, keys: str, folder: str = "live") -> str:
             SELECT {keys}, segment, feature_view, tree_no, sum(if({holds}, 1 << level, 0))::INT AS leaf
             FROM {inputs} JOIN levels USING (segment) GROUP BY ALL),
         by_view AS (
-            SELECT {keys}, feature_view, 1 / (1 + exp(-any_value(bias) - sum(tree.leaves[leaf + 1]))) AS p
+            SELECT {keys}, feature_view, 1 / (1 + exp(-any_value(bias) - sum(coalesce(tree.leaves[leaf + 1], 0)))) AS p
             FROM reached JOIN forest USING (segment, feature_view, tree_no) GROUP BY ALL)
         SELECT {keys}, max(p) FILTER (feature_view = 'activity') AS p_activity,
                max(p) FILTER (feature_view = 'profile') AS p_profile, count(*)::INT AS n_views, avg(p) AS score

@@ -1,4 +1,4 @@
-"""One local Spark session for all tests, and the folder of sample tables."""
+"""One local Spark session for all tests, and the folders of input tables."""
 
 from __future__ import annotations
 
@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from holdfast.session import CHECKPOINT_SETTING, build_session
-
-pytest.register_assert_rewrite("tests.support")
+from holdfast.settings import Boosting, Settings, Splitting
+from tests.made_up import awkward_tables
+from tests.support import deliver
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +37,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def samples() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of the `awkward_tables`, each stored as several files."""
+    folder = tmp_path_factory.mktemp("awkward")
+    for part in range(3):
+        deliver(folder, **{name: rows[part::3] for name, rows in awkward_tables().items()})
+    return str(folder)
+
+
+@pytest.fixture
+def settings(spark: SparkSession, tmp_path: Path) -> Settings:
+    """Settings with empty folders of their own, and models small enough for a few hundred accounts."""
+    return Settings(
+        input_dir=str(tmp_path / "in"),
+        output_dir=str(tmp_path / "out"),
+        splitting=Splitting(min_segment_rows=50),
+        boosting=Boosting(iterations=25),
+    )

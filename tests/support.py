@@ -2,23 +2,70 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from holdfast.errors import PipelineFault
 from holdfast.sources.tables import SCHEMAS
 
+Record = dict[str, Any]
 
-def run_sql(data_dir: Path, statement: str) -> pa.Table:
+
+def arrow_table(name: str, rows: Sequence[Record]) -> pa.Table:
+    """Rows in the layout of a named input table; columns that a row leaves out are null."""
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
+
+
+def input_table(spark: SparkSession, name: str, rows: Sequence[Record]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows), StructType.fromDDL(SCHEMAS[name]))
+
+
+def deliver(data_dir: str | Path, **tables: Sequence[Record]) -> None:
+    """Add one Parquet file to each named input table of the folder."""
+    for name, rows in tables.items():
+        folder = Path(data_dir, f"{name}.parquet")
+        folder.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(name, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+
+
+def read_json(path: str) -> Any:
+    return json.loads(Path(path).read_bytes())
+
+
+def read_json_lines(folder: str) -> list[Record]:
+    return [json.loads(line) for part in sorted(Path(folder).glob("*.json")) for line in part.read_bytes().splitlines()]
+
+
+def stored_files(folder: str) -> dict[Path, int]:
+    """Every file below the folder with the time when it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def raises_fault(code: str, match: str | None = None) -> Iterator[None]:
+    with pytest.raises(PipelineFault, match=match) as caught:
+        yield
+    assert caught.value.code == code
+
+
+def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     """Run a DuckDB statement over the input tables that the folder has."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            path = data_dir / f"{name}.parquet"
+            path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return connection.sql(statement).to_arrow_table()
@@ -57,7 +104,7 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | pa.Ta
     assert len(actual_rows) == len(expected_rows)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: Path, statement: str) -> None:
+def assert_matches_sql(result: DataFrame, data_dir: str | Path, statement: str) -> None:
     """The result has the columns, types and rows of the DuckDB statement."""
     actual, expected = result.toArrow(), run_sql(data_dir, statement)
     assert _layout(actual) == _layout(expected)
@@ -66,3 +113,12 @@ def assert_matches_sql(result: DataFrame, data_dir: Path, statement: str) -> Non
 
 def _layout(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
+
+
+def ranking_figures(scores: Sequence[float], labels: Sequence[int]) -> tuple[float | None, float | None]:
+    """ROC-AUC from all positive-negative pairs, and average precision from every positive's threshold."""
+    scores, labels = np.asarray(scores), np.asarray(labels)
+    positives, negatives = scores[labels == 1], scores[labels == 0]
+    wins = (np.sign(positives[:, None] - negatives) + 1) / 2
+    precisions = [labels[scores >= threshold].mean() for threshold in positives]
+    return wins.mean() if wins.size else None, np.mean(precisions) if precisions else None
