@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cache, partial
+from functools import cache
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -24,15 +24,36 @@ class Split(NamedTuple):
     threshold: float | None
     category: str | None
 
-    def holds(self, inputs: pa.RecordBatch) -> np.ndarray:
-        """One boolean per row; false where the input is null, NaN, unknown or of the other kind."""
-        wanted = self.category if self.threshold is None else self.threshold
-        if wanted is not None and self.feature in inputs.schema.names:
-            values = inputs.column(self.feature)
-            if pa.types.is_floating(values.type) == (self.threshold is not None):
-                compare = pc.equal if self.threshold is None else pc.greater
-                return compare(values, wanted).fill_null(False).to_numpy(zero_copy_only=False)
-        return np.zeros(inputs.num_rows, bool)
+
+class Inputs:
+    """A batch of rows to score, from columns of doubles and of text. Each split is tested on it only once."""
+
+    def __init__(self, rows: pa.RecordBatch) -> None:
+        self.n_rows = rows.num_rows
+        self._numbers: dict[str, np.ndarray] = {}
+        self._categories: dict[str, tuple[list[str], np.ndarray]] = {}
+        self._tested: dict[Split, np.ndarray] = {}
+        for name, values in zip(rows.schema.names, rows.columns):
+            if pa.types.is_floating(values.type):
+                self._numbers[name] = values.to_numpy(zero_copy_only=False)
+            else:
+                coded = values.dictionary_encode()
+                self._categories[name] = (coded.dictionary.to_pylist(), coded.indices.fill_null(-1).to_numpy())
+
+    def _test(self, split: Split) -> np.ndarray:
+        if split.threshold is None:
+            known, codes = self._categories.get(split.feature, ([], None))
+            if split.category in known:
+                return codes == known.index(split.category)
+        elif split.feature in self._numbers:
+            return self._numbers[split.feature] > split.threshold
+        return np.zeros(self.n_rows, bool)
+
+    def holds(self, split: Split) -> np.ndarray:
+        """Per row, 1 if the split holds. It never does on an input that is null, NaN, unknown or of the other kind."""
+        if split not in self._tested:
+            self._tested[split] = self._test(split).view(np.uint8)
+        return self._tested[split]
 
 
 class Tree(NamedTuple):
@@ -51,9 +72,11 @@ class TreeModel(NamedTuple):
     @classmethod
     def from_document(cls, document: Mapping[str, Any]) -> TreeModel:
         """Build the model from a row of the store, or from what `to_document` gave."""
+        # Trees repeat the same few splits; sharing them keeps the model small on its way to the tasks.
+        shared_split = cache(Split)
         trees = tuple(
             Tree(
-                tuple(Split(*(split[name] for name in Split._fields)) for split in tree["splits"]),
+                tuple(shared_split(*(split[name] for name in Split._fields)) for split in tree["splits"]),
                 np.array(tree["leaves"], np.float64),
             )
             for tree in document["trees"]
@@ -74,15 +97,14 @@ class TreeModel(NamedTuple):
     def features(self) -> set[str | None]:
         return {split.feature for tree in self.trees for split in tree.splits}
 
-    def probabilities(self, inputs: pa.RecordBatch) -> np.ndarray:
-        """The churn probability of each row, from columns of doubles and of text."""
-        holds = cache(partial(Split.holds, inputs=inputs))
-        margins = np.full(inputs.num_rows, self.bias, np.float64)
+    def probabilities(self, inputs: Inputs) -> np.ndarray:
+        """The churn probability of each row."""
+        margins = np.full(inputs.n_rows, self.bias, np.float64)
         for tree in self.trees:
-            position = np.zeros(inputs.num_rows, np.min_scalar_type(len(tree.leaves) - 1))
+            position = np.zeros(inputs.n_rows, np.min_scalar_type(len(tree.leaves) - 1))
             for split in reversed(tree.splits):
                 position += position
-                position += holds(split).view(np.uint8)
+                position += inputs.holds(split)
             margins += tree.leaves.take(position)
         return sigmoid(margins)
 
@@ -120,9 +142,9 @@ class Ensemble(NamedTuple):
         views = self.views
         matrix = np.full((rows.num_rows, len(views)), np.nan)
         for segment in self.segments:
-            members = Split("segment", None, segment).holds(rows)
+            members = pc.equal(rows["segment"], segment).fill_null(False).to_numpy(zero_copy_only=False)
             if members.any():
-                inputs = rows.filter(members)
+                inputs = Inputs(rows.filter(members))
                 for key, model in self.models.items():
                     if key.segment == segment:
                         matrix[members, views.index(key.feature_view)] = model.probabilities(inputs)

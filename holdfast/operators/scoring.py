@@ -38,15 +38,15 @@ def with_scores(rows: DataFrame, ensemble: Ensemble, prefix: str = "") -> DataFr
     a shuffle, and only the inputs that they read leave the JVM. Hundreds of trees would exceed what Catalyst
     can compile, so they are evaluated on Arrow batches.
     """
+    names = ["segment", *sorted(ensemble.features.intersection(MODEL_INPUTS, rows.columns))]
 
     @F.arrow_udf(ArrayType(DoubleType()))
-    def probabilities(batch: pa.Array) -> pa.Array:
-        matrix = ensemble.probabilities(pa.RecordBatch.from_struct_array(batch))
+    def probabilities(*columns: pa.Array) -> pa.Array:
+        matrix = ensemble.probabilities(pa.record_batch(list(columns), names))
         offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
         return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
 
-    needed = sorted(ensemble.features.intersection(MODEL_INPUTS, rows.columns))
-    inputs = (F.col(name).cast("double").alias(name) if name in NUMBER_COLUMNS else name for name in needed)
+    inputs = (F.col(name).cast("double") if name in NUMBER_COLUMNS else name for name in names)
     by_view = dict.fromkeys(FEATURE_VIEWS, F.lit(None).cast("double"))
     by_view.update({view: F.get("_probabilities", index) for index, view in enumerate(ensemble.views)})
     scores = {
@@ -54,7 +54,7 @@ def with_scores(rows: DataFrame, ensemble: Ensemble, prefix: str = "") -> DataFr
         f"{prefix}n_views": usable_count(list(by_view.values())),
         f"{prefix}score": view_mean(list(by_view.values())),
     }
-    evaluated = rows.withColumn("_probabilities", probabilities(F.struct("segment", *inputs)))
+    evaluated = rows.withColumn("_probabilities", probabilities(*inputs))
     return evaluated.withColumns(scores).drop("_probabilities")
 
 

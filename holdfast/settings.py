@@ -181,6 +181,10 @@ class Settings:
 
     def __post_init__(self) -> None:
         _require(bool(self.input_dir and self.output_dir), "input_dir and output_dir must not be empty")
+        _require(
+            self.input_dir.rstrip("/") != self.output_dir.rstrip("/"),
+            "output_dir must differ from input_dir, because some outputs have the names of input tables",
+        )
         _require(
             all(name[:1].isalnum() and "/" not in name for name in self.segmentation.names),
             "segment names become folder names: they must start with a letter or digit and have no slash",

@@ -54,16 +54,13 @@ def _typed(text: Column, raw_type: str) -> Column:
 
 def _parse_lines(lines: DataFrame, *keep: str | Column) -> DataFrame:
     """The kept columns, followed by the account columns as read from `line` at its `positions`."""
-    markers = F.lit(NULL_MARKERS)
-
-    def cell(position: Column) -> Column:
-        text = F.get("fields", position)
-        return F.when(~F.array_contains(markers, text), text)
-
-    split = lines.withColumn("fields", _fields(F.col("line"))).withColumn("cells", F.transform("positions", cell))
-    cells = F.col("cells")
-    values = (_typed(cells[index], field.raw_type).alias(field.column) for index, field in enumerate(ACCOUNT_FIELDS))
-    return split.select(*keep, *values)
+    texts = F.transform("fields", lambda text: F.when(~text.isin(NULL_MARKERS), text))
+    positions = F.col("positions")
+    values = (
+        _typed(F.get("texts", positions[index]), field.raw_type).alias(field.column)
+        for index, field in enumerate(ACCOUNT_FIELDS)
+    )
+    return lines.withColumn("fields", _fields(F.col("line"))).withColumn("texts", texts).select(*keep, *values)
 
 
 def export_records(files: DataFrame, field_names: Mapping[str, str] = EXTERNAL_NAMES) -> DataFrame:

@@ -99,8 +99,8 @@ def request(request_id: int, body: Any, **values: Any) -> Record:
 
 def tree(leaves: Sequence[float], **splits: float | str) -> Record:
     """A stored tree whose splits compare a feature with a threshold (a number) or a category (a text)."""
-    tests = [{"feature": name, "category" if isinstance(v, str) else "threshold": v} for name, v in splits.items()]
-    return {"splits": tests, "leaves": list(leaves)}
+    tests = ((name, None, value) if isinstance(value, str) else (name, value, None) for name, value in splits.items())
+    return {"splits": [dict(zip(("feature", "threshold", "category"), test)) for test in tests], "leaves": list(leaves)}
 
 
 def model_file(name: str, *trees: Record, bias: float | None = 0.0) -> Record:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.learning import boosting
 from holdfast.learning.binning import N_BINS, learn_binnings
 from holdfast.learning.boosting import fit_models
-from holdfast.learning.model import TreeModel, sigmoid
+from holdfast.learning.model import Inputs, TreeModel, sigmoid
 from holdfast.learning.progress import ModelSpec
 from holdfast.session import materialize
 from holdfast.settings import Boosting
@@ -37,16 +37,15 @@ def fits(rows):
 
 def part(rows, split_name):
     (batch,) = rows.where(F.col("split_name") == split_name).toArrow().combine_chunks().to_batches()
-    return batch, batch["churn"].to_numpy()
+    return Inputs(batch), batch["churn"].to_numpy()
 
 
 def test_a_leaf_is_addressed_by_the_splits_that_hold():
     trees = [tree([0.0, 1.0, 2.0, 3.0], tenure=5.0, contract="Two year"), tree([0.25]), tree([0, 9], unknown=0.0)]
-    model = TreeModel.from_document(
-        {"bias": -1.0, "trees": pa.Table.from_pylist([{"trees": trees}]).to_pylist()[0]["trees"]}
-    )
-    inputs = {"tenure": [5.0, 6.0, None, INF, NAN], "contract": ["two year", None, "Two year", "Two year", ""]}
-    assert model.probabilities(pa.record_batch(inputs)) == pytest.approx(sigmoid(np.array([0, 1, 2, 3, 0]) - 0.75))
+    model = TreeModel.from_document({"bias": -1.0, "trees": trees})
+    rows = {"tenure": [5.0, 6.0, None, INF, NAN], "contract": ["two year", None, "Two year", "Two year", ""]}
+    margins = np.array([0, 1, 2, 3, 0]) - 0.75
+    assert model.probabilities(Inputs(pa.record_batch(rows))) == pytest.approx(sigmoid(margins))
     assert TreeModel.from_document(model.to_document()).to_document() == model.to_document()
 
 
@@ -55,17 +54,18 @@ def test_a_cut_on_bins_holds_exactly_where_its_split_on_raw_values_does(spark):
     values = [(number, f"plan {place % 200}" if place % 7 else None) for place, number in enumerate(numbers)]
     table = spark.createDataFrame(values, "monthly_charges DOUBLE, contract STRING")
     raw = table.toArrow().combine_chunks()
+    inputs = Inputs(*raw.to_batches())
     for binning in learn_binnings(table, table.columns):
         assert 100 < len(binning.marks) < N_BINS
         bins = binning.encode(raw[binning.feature])
         for cut in map(binning.cut, range(len(binning.marks))):
-            assert np.array_equal((cut.first <= bins) & (bins <= cut.last), binning.split(cut).holds(*raw.to_batches()))
+            assert np.array_equal((cut.first <= bins) & (bins <= cut.last), inputs.holds(binning.split(cut)))
 
 
 def test_the_first_tree_is_a_newton_step_on_the_weighted_rows(rows, fits):
     inputs, labels = part(rows, "train")
     first = fits[0].model.trees[0]
-    leaves = sum(split.holds(inputs) << level for level, split in enumerate(first.splits))
+    leaves = sum(inputs.holds(split) << level for level, split in enumerate(first.splits))
     weights = np.where(labels, RANKED.positive_weight, 1)
     gradient, curvature = (np.bincount(leaves, values, 64) for values in (weights * (0.5 - labels), weights / 4))
     assert len(first.splits) == 6

@@ -46,6 +46,7 @@ def test_an_absent_file_and_an_empty_segmentation_are_sys_201(tmp_path):
         ("{", "not JSON"),
         ([], "must be an object"),
         ({"input_dir": "in"}, "output_dir"),
+        ({"input_dir": "in", "output_dir": "in/"}, "must differ"),
         ({**FOLDERS, "bosting": {}}, "bosting"),
         ({**FOLDERS, "boosting": {"depth": "6"}}, "boosting.depth"),
         ({**FOLDERS, "boosting": {"iterations": True}}, "boosting.iterations"),
