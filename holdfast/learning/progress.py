@@ -77,7 +77,7 @@ def _validated(progress: Progress, sums: Sums) -> Progress:
 
 
 def advance(progress: Progress, sums: Sums) -> Progress:
-    """Judge the new trees; unless that ends the fit, grow the next block and draw the pool for the one after."""
+    """Validate the new trees; unless that ends the fit, grow the next block and draw the pool for the one after."""
     progress = _validated(progress, sums)
     if progress.is_finished:
         return progress

@@ -37,7 +37,7 @@ def feature_rows(parsed: DataFrame) -> DataFrame:
     return with_derived_features(rows.selectExpr("request_id", "place + 1 AS row_no", "caller", "segment", "sent.*"))
 
 
-def judge_requests(requests: DataFrame, segments: Collection[str]) -> DataFrame:
+def triage_requests(requests: DataFrame, segments: Collection[str]) -> DataFrame:
     """Parse the requests once and give each a `status`: `ok`, or the first reason to refuse it.
 
     Only accepted requests keep their `segment` and `feature_rows`, and only refused ones their `body`.
@@ -49,18 +49,18 @@ def judge_requests(requests: DataFrame, segments: Collection[str]) -> DataFrame:
         "feature_rows": F.when(is_ok, F.col("feature_rows")),
         "body": F.when(~is_ok, F.col("body")),
     }
-    judged = parse_bodies(requests).withColumn("status", F.coalesce("fault", verdict))
-    return materialize(judged.withColumns(kept).drop("fault"))
+    triaged = parse_bodies(requests).withColumn("status", F.coalesce("fault", verdict))
+    return materialize(triaged.withColumns(kept).drop("fault"))
 
 
-def refused_requests(judged: DataFrame) -> DataFrame:
+def refused_requests(triaged: DataFrame) -> DataFrame:
     """The requests for the quarantine, as they were received and with their `status`."""
-    return judged.where("status != 'ok'").drop("segment", "feature_rows")
+    return triaged.where("status != 'ok'").drop("segment", "feature_rows")
 
 
-def scored_feature_rows(judged: DataFrame, ensemble: Ensemble) -> DataFrame:
+def scored_feature_rows(triaged: DataFrame, ensemble: Ensemble) -> DataFrame:
     """The risk of every feature row of the accepted requests. The caller's segment is trusted."""
-    scored = with_scores(feature_rows(judged), ensemble)
+    scored = with_scores(feature_rows(triaged), ensemble)
     return scored.select("request_id", "row_no", "customer_id", "segment", *risk_columns(F.col("score")))
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.serving import (
     distinct_requests,
-    judge_requests,
     refused_requests,
     responses,
     scored_feature_rows,
+    triage_requests,
 )
 from holdfast.plans.workspace import scoring_models
 from holdfast.settings import Settings
@@ -20,16 +20,16 @@ from holdfast.sources.tables import read_table
 
 
 def screen_requests(spark: SparkSession, settings: Settings, segments: Collection[str]) -> DataFrame:
-    """Judge every request against the segments that have a model, and quarantine those that are refused."""
-    judged = judge_requests(distinct_requests(read_table(spark, settings.input_dir, "scoring_requests")), segments)
-    write_records(refused_requests(judged), settings.output("errors", "refused_requests"))
-    return judged
+    """Check every request against the segments that have a model, and quarantine those that are refused."""
+    triaged = triage_requests(distinct_requests(read_table(spark, settings.input_dir, "scoring_requests")), segments)
+    write_records(refused_requests(triaged), settings.output("errors", "refused_requests"))
+    return triaged
 
 
 def answer_requests(spark: SparkSession, settings: Settings) -> DataFrame:
     """Write one JSON response per accepted request. Returns every request, `answered` or not."""
     ensemble = scoring_models(spark, settings)
-    judged = screen_requests(spark, settings, ensemble.segments)
-    answers = write_records(responses(scored_feature_rows(judged, ensemble)), settings.output("responses"))
-    refusals = refused_requests(judged).selectExpr("request_id", "false AS answered")
+    triaged = screen_requests(spark, settings, ensemble.segments)
+    answers = write_records(responses(scored_feature_rows(triaged, ensemble)), settings.output("responses"))
+    refusals = refused_requests(triaged).selectExpr("request_id", "false AS answered")
     return refusals.unionByName(answers.selectExpr("*", "true AS answered"), allowMissingColumns=True)

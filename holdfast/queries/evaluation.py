@@ -1,4 +1,4 @@
-"""Judging and calibrating models from the held-out probabilities of their training runs."""
+"""Measuring and calibrating models from the held-out probabilities of their training runs."""
 
 from __future__ import annotations
 

@@ -15,7 +15,7 @@ METRICS_GATE = """
         FROM (SELECT DISTINCT ON (run_id, segment, feature_view) * FROM model_reports
               ORDER BY trained_at DESC, report_id DESC)
         UNPIVOT INCLUDE NULLS (figure FOR metric IN (roc_auc, pr_auc, f1))),
-    judged AS (
+    rated AS (
         SELECT run_id, baseline_run_id, segment, feature_view, metric, fresh.figure AS new_value,
                baseline.figure AS committed_value,
                CASE WHEN new_value IS NULL THEN 'missing'
@@ -26,7 +26,7 @@ METRICS_GATE = """
         FROM (FROM pairs JOIN figures ON source = run_id) fresh
         FULL JOIN (FROM pairs JOIN figures ON source = baseline_run_id) baseline
         USING (run_id, baseline_run_id, segment, feature_view, metric))
-    SELECT *, bool_and(verdict = 'pass') OVER (PARTITION BY run_id, baseline_run_id) AS run_passed FROM judged"""
+    SELECT *, bool_and(verdict = 'pass') OVER (PARTITION BY run_id, baseline_run_id) AS run_passed FROM rated"""
 
 WEIGHTED_SUMMARY = f"""
     SELECT run_id, count(*) AS models_trained, sum(greatest(n_test, 0))::BIGINT AS total_test_rows,
@@ -74,13 +74,13 @@ LEDGER_RUNS = """
     SELECT run_id::VARCHAR, NULL, run_id, NULL, 'churn-ensemble', max(trained_at) FROM model_reports GROUP BY run_id"""
 
 SELECT_BEST_TRIAL = """
-    WITH judged AS (
+    WITH rated AS (
         SELECT *, CASE WHEN len([v FOR v IN [val_precision, val_recall, val_f1] IF v BETWEEN 0 AND 1]) < 3 THEN 'failed'
                        WHEN least(val_precision, val_recall) < 0.5 THEN 'pruned' ELSE 'complete' END AS state
         FROM tuning_trials)
     FROM (SELECT study_id, count(*) FILTER (state = 'failed') AS n_failed,
                  count(*) FILTER (state = 'pruned') AS n_pruned, count(*) FILTER (state = 'complete') AS n_complete
-          FROM judged GROUP BY study_id)
+          FROM rated GROUP BY study_id)
     LEFT JOIN (SELECT DISTINCT ON (study_id) study_id, trial_id AS best_trial_id, val_f1, iterations, learning_rate,
                       depth, l2_leaf_reg, random_strength
-               FROM judged WHERE state = 'complete' ORDER BY val_f1 DESC, trial_id) USING (study_id)"""
+               FROM rated WHERE state = 'complete' ORDER BY val_f1 DESC, trial_id) USING (study_id)"""

@@ -2,50 +2,64 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.queries.defaults import BILLING_COLUMNS, LIVE, fresh_settings
+from holdfast.sources.storage import size_in_bytes
+from holdfast.sources.tables import table_path
 from holdfast.streaming.ingest import FileIngest, FirstAccounts
+from holdfast.streaming.job import StreamJob
 from holdfast.streaming.monitoring import BandCounts, HighRiskAlerts, LatestRisk, WeeklyScoreDrift
 from holdfast.streaming.scoring import CustomerScoring, RequestScoring
 
+_INPUT_BYTES_PER_PARTITION = 128 << 20
+
+
+def _catch_up(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a new job once. It will see no later input, so its state is sized for the input as it is now."""
+    input_bytes = size_in_bytes(spark, table_path(spark, data_dir, job.source))
+    partitions = max(spark.sparkContext.defaultParallelism, input_bytes // _INPUT_BYTES_PER_PARTITION)
+    return job(spark, replace(fresh_settings(spark, data_dir, LIVE), stream_partitions=partitions)).run()
+
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each landed file: accepted into the clean store, or refused and why."""
-    return FileIngest(spark, fresh_settings(spark, data_dir)).run()
+    return _catch_up(FileIngest, spark, data_dir)
 
 
 def stream_first_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's earliest arrival in the change feed."""
-    accounts = FirstAccounts(spark, fresh_settings(spark, data_dir)).run()
+    accounts = _catch_up(FirstAccounts, spark, data_dir)
     return accounts.select("customer_id", "update_id", "arrived_at", *BILLING_COLUMNS)
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of every feature row of the answerable requests, each written once."""
-    return RequestScoring(spark, fresh_settings(spark, data_dir, LIVE)).run()
+    return _catch_up(RequestScoring, spark, data_dir)
 
 
 def stream_score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account update with its risk, or with the reason why it has none."""
-    return CustomerScoring(spark, fresh_settings(spark, data_dir, LIVE)).run()
+    return _catch_up(CustomerScoring, spark, data_dir)
 
 
 def stream_latest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's current score, band and action."""
-    return LatestRisk(spark, fresh_settings(spark, data_dir)).run()
+    return _catch_up(LatestRisk, spark, data_dir)
 
 
 def stream_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of scorings per segment and band, late ones included."""
-    return BandCounts(spark, fresh_settings(spark, data_dir)).run()
+    return _catch_up(BandCounts, spark, data_dir)
 
 
 def stream_high_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each time that a customer enters the high band."""
-    return HighRiskAlerts(spark, fresh_settings(spark, data_dir)).run()
+    return _catch_up(HighRiskAlerts, spark, data_dir)
 
 
 def stream_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's weekly drift away from its held-out distribution."""
-    return WeeklyScoreDrift(spark, fresh_settings(spark, data_dir)).run()
+    return _catch_up(WeeklyScoreDrift, spark, data_dir)

@@ -18,15 +18,15 @@ from holdfast.queries.requests_sql import SCORED_ROWS
 
 STREAM_INGEST_FILES = f"""
     WITH {SCREENED},
-    judged AS (
+    rated AS (
         SELECT file_path,
                CASE WHEN sha256(content) IS DISTINCT FROM sha256 THEN 'unverified'
                     WHEN error_code = 'SYS-101' THEN 'missing_columns'
                     WHEN error_code = 'SYS-102' THEN 'bad_label' ELSE 'accepted' END AS status
         FROM landed_files LEFT JOIN file_manifest USING (file_path) LEFT JOIN refused USING (file_path))
-    SELECT judged.file_path, status, count(row_no) AS rows_written, count(*) FILTER (churn = 'Yes') AS n_churned,
+    SELECT rated.file_path, status, count(row_no) AS rows_written, count(*) FILTER (churn = 'Yes') AS n_churned,
            count(row_no) - count({amount("total_charges")}) AS n_imputed
-    FROM judged LEFT JOIN first_in_file ON first_in_file.file_path = judged.file_path AND status = 'accepted'
+    FROM rated LEFT JOIN first_in_file ON first_in_file.file_path = rated.file_path AND status = 'accepted'
     GROUP BY ALL"""
 
 STREAM_FIRST_ACCOUNTS = f"""

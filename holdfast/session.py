@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.errors import BAD_SETTINGS, ConfigurationFault
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.app.name": "holdfast",
@@ -69,6 +71,17 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Give the session another number of shuffle partitions for a moment; None keeps its own."""
+    own = spark.conf.get(PARTITIONS_SETTING)
+    spark.conf.set(PARTITIONS_SETTING, count or own)
+    try:
+        yield
+    finally:
+        spark.conf.set(PARTITIONS_SETTING, own)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results, so that none leaves executors idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -164,6 +164,8 @@ class Settings:
     `csv_dir` a folder of CSV exports that stands in for the `landed_files` table.
     `deployed_folder`, if set, makes scoring use that folder of the `model_files` table instead of the
     models of the latest training run.
+    `stream_partitions`, if set, replaces the session's shuffle partitions in streams. Spark keeps one state
+    store for each, and fixes their number at a stream's first start.
     """
 
     input_dir: str
@@ -171,6 +173,7 @@ class Settings:
     csv_file: str | None = None
     csv_dir: str | None = None
     deployed_folder: str | None = None
+    stream_partitions: int | None = None
     project: str = "churn"
     cleaning: Cleaning = field(default_factory=Cleaning)
     segmentation: Segmentation = field(default_factory=Segmentation)
@@ -185,6 +188,7 @@ class Settings:
             self.input_dir.rstrip("/") != self.output_dir.rstrip("/"),
             "output_dir must differ from input_dir, because some outputs have the names of input tables",
         )
+        _require(self.stream_partitions is None or self.stream_partitions > 0, "stream_partitions must be positive")
         _require(
             all(name[:1].isalnum() and "/" not in name for name in self.segmentation.names),
             "segment names become folder names: they must start with a letter or digit and have no slash",

@@ -19,7 +19,7 @@ from holdfast.sources.storage import escape_glob, require_path
 # Field texts that stand for a missing value.
 NULL_MARKERS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None"]
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _FIELD_PATTERN = r',((?:"(?:[^"]++|"")*+)?[^,]*+)'
 _QUOTING_PATTERN = r'\A"|"("?)'
 # `monotonically_increasing_id` counts a partition's rows in its lower bits.

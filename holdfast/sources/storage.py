@@ -34,6 +34,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def require_path(spark: SparkSession, path: str, remedy: str) -> None:
     """Fail with SYS-103, saying what to do about it, if nothing is at the path."""
     if not exists(spark, path):

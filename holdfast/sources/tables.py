@@ -43,21 +43,21 @@ SCHEMAS = {
 }
 
 
-def _pattern(spark: SparkSession, folder: str, name: str) -> str:
-    """What matches the named input, be it one Parquet file or a folder of them; SYS-103 if it is absent."""
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the named input lies, as one Parquet file or a folder of them; SYS-103 if it is absent."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
     require_path(spark, path, f"deliver the {name} table first")
-    return escape_glob(path)
+    return path
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The named input with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_pattern(spark, folder, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(escape_glob(table_path(spark, folder, name)))
 
 
 def read_as_delivered(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The named input with the columns that its files really have, for jobs that check them."""
-    return spark.read.parquet(_pattern(spark, folder, name))
+    return spark.read.parquet(escape_glob(table_path(spark, folder, name)))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -65,6 +65,6 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    parent, _, leaf = _pattern(spark, folder, name).rpartition("/")
+    parent, _, leaf = escape_glob(table_path(spark, folder, name)).rpartition("/")
     # A stream accepts a single file only as the match of a pattern.
     return reader.parquet(f"{parent}/{{{leaf}}}")

@@ -13,6 +13,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from holdfast.session import shuffle_partitions
 from holdfast.settings import Settings
 from holdfast.sources.tables import stream_table
 
@@ -47,7 +48,9 @@ class StreamJob(ABC):
         """Process any stream with the source's columns: every `interval`, or else until it has caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(self.process).trigger(**trigger)
-        return writer.start(outputMode="update", checkpointLocation=self.path("checkpoint"))
+        # A stream takes its own copy of the session's configuration as it starts.
+        with shuffle_partitions(stream.sparkSession, self.settings.stream_partitions):
+            return writer.start(outputMode="update", checkpointLocation=self.path("checkpoint"))
 
     def run(self, files_per_batch: int | None = None, interval: str | None = None) -> DataFrame:
         """Process the source table's files that are new since the last run, and return the result."""

@@ -9,7 +9,7 @@ from holdfast.functions.risk import risk_columns
 from holdfast.operators.cleaning import with_model_inputs
 from holdfast.operators.scoring import scoring_status, with_scores
 from holdfast.operators.segmentation import with_segment
-from holdfast.operators.serving import distinct_requests, judge_requests, refused_requests, scored_feature_rows
+from holdfast.operators.serving import distinct_requests, refused_requests, scored_feature_rows, triage_requests
 from holdfast.plans.workspace import scoring_models
 from holdfast.session import materialize, run_together
 from holdfast.settings import Settings
@@ -33,11 +33,11 @@ class RequestScoring(StreamJob):
         return distinct_requests(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        judged = judge_requests(batch, self.ensemble.segments)
+        triaged = triage_requests(batch, self.ensemble.segments)
         run_together(
             self.spark,
-            lambda: self.scored.put(scored_feature_rows(judged, self.ensemble), batch_id),
-            lambda: self.quarantine.put(refused_requests(judged), batch_id),
+            lambda: self.scored.put(scored_feature_rows(triaged, self.ensemble), batch_id),
+            lambda: self.quarantine.put(refused_requests(triaged), batch_id),
         )
 
     def result(self) -> DataFrame:

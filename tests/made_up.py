@@ -19,12 +19,12 @@ from tests.support import Record
 NAN, INF = math.nan, math.inf
 SEGMENTS = ("guest", "casual", "power_user")
 
-_ODD_IDS = (None, "", " ", "c1", "C1 ", "é", "é", "\U0001f600", "￮", "o'brien,\"jr\"")
+_ODD_IDS = (None, "", " ", "c1", "C1 ", "é", "e\N{COMBINING ACUTE ACCENT}", "\U0001f600", "\uffee", "o'brien,\"jr\"")
 _ODD_VALUES = {
     "tenure": (None, -1, 999, 2**31 - 1),
     "senior_citizen": (None, 7),
     "monthly_charges": (None, NAN, INF, -INF, -0.0, -3.5, 1e300),
-    "total_charges": (None, "", " ", "nan", "1.0d", "45f", "1,234.50", "-INF", " +75. ", "\t.5", "１２", "-2e1"),
+    "total_charges": (None, "", " ", "nan", "1.0d", "45f", "1,234.50", "-INF", "\xa0+75. ", "\t.5", "１２", "-2e1"),
     "churn": (None, "", "yes", "No ", "Maybe"),
     **dict.fromkeys(CATEGORY_COLUMNS, (None, "", "no", "Sí", "x" * 300)),
 }
@@ -174,7 +174,7 @@ def _files(random: Random) -> dict[str, str]:
     shuffled = random.sample([*ACCOUNT_COLUMNS, "Notes"], len(ACCOUNT_COLUMNS) + 1)
     return {
         "plain.csv": csv_text(rows(150), lineterminator="\n"),
-        "Quoted.csv": "﻿\r\n" + csv_text(rows(30), shuffled, quoting=csv.QUOTE_ALL),
+        "Quoted.csv": "\ufeff\r\n" + csv_text(rows(30), shuffled, quoting=csv.QUOTE_ALL),
         "narrow.csv": csv_text(rows(30), ["churn", "total_charges", "monthly_charges", "tenure", "customer_id"]),
         "spaced.csv": csv_text(rows(30), lineterminator="\n\n").rstrip("\n"),
         "cut.csv": csv_text(rows(5), quoting=csv.QUOTE_ALL)[:-40],

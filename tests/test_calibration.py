@@ -119,6 +119,7 @@ def test_calibrations_are_compared_by_their_test_brier_score(spark, awkward, fit
     for group, cases in cases_by_group(awkward, "test").items():
         stepped = np.array([step_value(fits[group], score) for score in cases.score]) if group in fits else None
         smooth = logistic(curves[group], cases.score) if group in curves and curves[group].slope is not None else None
-        briers = (None if risk is None else ((risk - cases.label) ** 2).mean() for risk in (cases.score, stepped, smooth))
+        risks = (cases.score, stepped, smooth)
+        briers = (None if risk is None else ((risk - cases.label) ** 2).mean() for risk in risks)
         expected.append((*group, len(cases), *briers))
     assert_rows(compare_calibrations(spark, awkward), expected)

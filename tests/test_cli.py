@@ -47,7 +47,8 @@ def test_the_stages_hand_over_through_the_output_folder(run, settings):
 
 def test_the_gate_fails_for_a_run_that_has_drifted(run, settings):
     model = {"baseline_run_id": 1, "segment": "guest", "feature_view": "profile", "pr_auc": 0.5, "f1": 0.5}
-    rows = [{**model, "run_id": n, "trained_at": moment(n), "roc_auc": auc} for n, auc in enumerate([0.8, 0.805, 0.9], 1)]
+    figures = {1: 0.8, 2: 0.805, 3: 0.9}
+    rows = [{**model, "run_id": n, "trained_at": moment(n), "roc_auc": auc} for n, auc in figures.items()]
     deliver(settings.output_dir, model_reports=numbered(rows, "report_id"))
     assert run("gate --run-id 2", settings) is None
     assert run("gate", settings) == "SYS-103"

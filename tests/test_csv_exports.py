@@ -28,7 +28,7 @@ def test_any_text_survives_a_trip_through_a_csv_writer(spark, dialect):
 
 
 def test_fields_are_found_by_their_first_exact_header_name(spark):
-    content = '﻿\n"tenure",Notes,customerID,tenure,churn\r\n3,x,A,9,Yes,surplus\n\n\r\n4.5,x\n1e1,,"NA"\n7,x,"cut'
+    content = '\ufeff\n"tenure",Notes,customerID,tenure,churn\r\n3,x,A,9,Yes,surplus\n\n\r\n4.5,x\n1e1,,"NA"\n7,x,"cut'
     parsed = parse(spark, export=content, empty="", header="customerID\n")
     expected = [(1, "A", 3, None), (2, None, None, None), (3, None, 10, None), (4, "cut", 7, None)]
     assert_rows(parsed.select("row_no", "customer_id", "tenure", "churn"), expected)
@@ -43,7 +43,7 @@ def test_text_is_not_trimmed_but_numbers_are(spark):
 def test_one_large_file_is_read_in_pieces_and_keeps_its_order(spark, tmp_path):
     rows, columns = learnable_accounts(500), ["churn", "tenure", "customer_id"]
     path = tmp_path / "export [1].csv"
-    path.write_text("﻿\r\n" + csv_text([*rows, account("customerID")], columns), encoding="utf-8")
+    path.write_text("\ufeff\r\n" + csv_text([*rows, account("customerID")], columns), encoding="utf-8")
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "512")
 

@@ -19,7 +19,7 @@ def check(spark, schema, expression, cases):
 
 
 def test_amounts_are_ascii_decimals_or_infinities(spark):
-    readable = {"-20.00": -20.0, "+75.": 75.0, ".5": 0.5, "007.10": 7.1, "1.2E3": 1200.0, " \t1　\n": 1.0}
+    readable = {"-20.00": -20.0, "+75.": 75.0, ".5": 0.5, "007.10": 7.1, "1.2E3": 1200.0, "\xa0\t1\u3000\n": 1.0}
     readable |= {"inf": INF, "-Infinity": -INF}
     unreadable = [None, "", " ", ".", "e3", "1e", "nan", "1.0d", "45f", "0x1F", "1,234.50", "12 50", "１２", "ınf"]
     check(spark, "text STRING", amount(F.col("text")), [*readable.items(), *((text, None) for text in unreadable)])

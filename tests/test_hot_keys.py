@@ -57,8 +57,8 @@ def test_the_preceding_value_is_carried_across_slices_without_one(slices, rows):
 
 def test_as_of_join_takes_the_latest_state_up_to_the_moment(spark):
     random = Random(5)
-    events, states = ([(random.choice(keys), random.randrange(30), n) for n in range(150)] for keys in ("hhhab", "hhac"))
-    states.append(("a", None, 999))
+    events = [(random.choice("hhhab"), random.randrange(30), number) for number in range(150)]
+    states = [(random.choice("hhac"), random.randrange(30), number) for number in range(150)] + [("a", None, 999)]
 
     def latest(key, at):
         earlier = [(-1 if when is None else when, number) for other, when, number in states if other == key]

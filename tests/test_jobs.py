@@ -7,14 +7,14 @@ from pathlib import Path
 
 import pytest
 
+from holdfast.operators.reports import run_documents, run_summaries
 from holdfast.plans import chain
 from holdfast.plans.features import trainable_matrices
 from holdfast.plans.ledger import RunLedger
 from holdfast.plans.predict import publish_risk_table
 from holdfast.plans.preprocess import preprocess_export, preprocess_files
 from holdfast.plans.verify import verify_files
-from holdfast.plans.workspace import clean_table, scoring_models
-from holdfast.operators.reports import run_documents, run_summaries
+from holdfast.plans.workspace import clean_table
 from holdfast.queries.files import run_files_to_risk_table
 from holdfast.settings import Cleaning
 from holdfast.sources.storage import write_records
@@ -71,7 +71,8 @@ def test_preprocessing_reports_every_line_and_quarantines_bad_labels(spark, sett
 def test_preprocessing_names_what_is_absent(spark, settings):
     with raises_fault("SYS-103", "accounts"):
         preprocess_export(spark, settings)
-    input_table(spark, "accounts", EXPORT).drop("tenure", "churn").write.parquet(f"{settings.input_dir}/accounts.parquet")
+    incomplete = input_table(spark, "accounts", EXPORT).drop("tenure", "churn")
+    incomplete.write.parquet(f"{settings.input_dir}/accounts.parquet")
     with raises_fault("SYS-101", "tenure, churn"):
         preprocess_export(spark, settings)
 
@@ -109,7 +110,8 @@ def test_a_clean_table_that_was_cut_short_counts_as_absent_until_a_rerun(spark,
         clean_table(spark, settings)
     preprocess_files(spark, settings)
     assert clean_table(spark, settings).count() == 1
-    assert [record["error_code"] for record in read_json_lines(settings.output("errors", "refused_files"))] == ["SYS-101"]
+    (record,) = read_json_lines(settings.output("errors", "refused_files"))
+    assert (record["file_path"], record["error_code"]) == ("b.csv", "SYS-101")
 
 
 def test_small_segments_are_skipped_and_reported(spark, settings):
@@ -221,4 +223,5 @@ def test_a_run_is_exported_as_one_nested_document(spark, tmp_path):
     write_records(run_documents(reports, run_summaries(reports)), str(tmp_path / "runs"))
     (document,) = read_json_lines(str(tmp_path / "runs"))
     assert document["segments"]["guest"]["profile"] == {"roc_auc": 0.8, "pr_auc": 0.5, "f1": None, "n_test": 3}
-    assert document["summary"] == {"roc_auc": 0.75, "pr_auc": 0.5, "f1": None, "models_trained": 2, "total_test_rows": 4}
+    means = {"roc_auc": 0.75, "pr_auc": 0.5, "f1": None}
+    assert document["summary"] == {**means, "models_trained": 2, "total_test_rows": 4}

@@ -1,9 +1,9 @@
-"""Judging and answering scoring requests. The bodies are made up, and many are malformed on purpose."""
+"""Checking and answering scoring requests. The bodies are made up, and many are malformed on purpose."""
 
 import math
 from dataclasses import replace
 
-from holdfast.operators.serving import feature_rows, judge_requests
+from holdfast.operators.serving import feature_rows, triage_requests
 from holdfast.plans.serve import answer_requests
 from holdfast.sources.requests import parse_bodies
 from tests.made_up import model_file, request, tree
@@ -22,7 +22,7 @@ def requests_of(spark, bodies):
 
 def test_each_request_gets_the_first_reason_that_applies(spark):
     cases = {
-        "ok": [SOUND, f" {SOUND}\n", guest([{}]), guest([{"other": {"tenure": "x"}}]), guest({"gender": [None], "x": 1})],
+        "ok": [SOUND, f" {SOUND}\n", *map(guest, [[{}], [{"x": {"tenure": "1"}}], {"gender": [None], "x": 1}])],
         "bad_json": [None, "", "[]", "null", SOUND[:-1], f"{SOUND} x", f"{SOUND}]", f"{SOUND}, 1", "{'segment': 1}"],
         "no_segment": [{}, {"segment": None, "features": []}, {"Segment": "guest"}],
         "no_model": [{"segment": "Guest"}, {"segment": ""}, {"segment": 7}, {"segment": ["guest"]}],
@@ -34,8 +34,8 @@ def test_each_request_gets_the_first_reason_that_applies(spark):
         ],
     }
     statuses, bodies = zip(*((status, body) for status, group in cases.items() for body in group))
-    judged = judge_requests(requests_of(spark, bodies), ["guest", "7"])
-    assert_rows(judged.select("request_id", "status"), enumerate(statuses))
+    triaged = triage_requests(requests_of(spark, bodies), ["guest", "7"])
+    assert_rows(triaged.select("request_id", "status"), enumerate(statuses))
 
 
 def test_both_forms_of_features_give_the_same_uncleaned_rows(spark):

@@ -1,12 +1,14 @@
 """Every stream ends in the same table however its rows are ordered, cut into batches and interrupted."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from holdfast.queries import streams_sql
 from holdfast.queries.requests_sql import VALIDATE_REQUESTS
+from holdfast.session import PARTITIONS_SETTING
 from holdfast.streaming.ingest import FileIngest, FirstAccounts
 from holdfast.streaming.monitoring import BandCounts, HighRiskAlerts, LatestRisk, WeeklyScoreDrift
 from holdfast.streaming.scoring import CustomerScoring, RequestScoring
@@ -73,3 +75,11 @@ def test_unanswerable_requests_are_quarantined_with_their_reason(spark, awkward,
     job.run()
     expected = run_sql(awkward, f"SELECT request_id, status FROM ({VALIDATE_REQUESTS}) WHERE status != 'ok'")
     assert_rows(job.quarantine.read().select("request_id", "status"), expected)
+
+
+def test_stream_partitions_size_the_state_and_leave_the_session_alone(spark, awkward, settings):
+    before = spark.conf.get(PARTITIONS_SETTING)
+    job = BandCounts(spark, replace(settings, input_dir=awkward, stream_partitions=2))
+    job.run()
+    assert len(list(Path(job.path("checkpoint"), "state", "0").glob("[0-9]*"))) == 2
+    assert spark.conf.get(PARTITIONS_SETTING) == before
