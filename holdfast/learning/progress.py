@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from typing import NamedTuple
+from typing import NamedTuple, TypedDict
 
 import numpy as np
 
@@ -55,6 +55,17 @@ class Progress(NamedTuple):
         return len(self.curve) >= min(params.iterations, self.best + params.patience + 1)
 
 
+class Step(TypedDict):
+    """What one scan decided for a model. It travels back from a task, so it holds only plain values."""
+
+    curve: tuple[float, ...]
+    best: int
+    best_counts: np.ndarray | None
+    new_trees: list[tuple]
+    shifts: np.ndarray | None
+    next_pool: list[tuple]
+
+
 def _roc_auc(score_counts: np.ndarray) -> float:
     """The ROC-AUC of binned scores, with ties counting half; 0.5 if a label does not occur."""
     negatives, positives = score_counts.astype(np.float64)
@@ -73,22 +84,40 @@ def _validated(progress: Progress, sums: Sums) -> Progress:
         progress = progress._replace(curve=(*progress.curve, value))
         if progress.is_finished:
             break
-    return progress._replace(new_trees=())
+    return progress
 
 
-def advance(progress: Progress, sums: Sums) -> Progress:
+def decide(progress: Progress, sums: Sums) -> Step:
     """Validate the new trees; unless that ends the fit, grow the next block and draw the pool for the one after."""
-    progress = _validated(progress, sums)
-    if progress.is_finished:
-        return progress
-    params = progress.spec.params
-    # Seeding from the state makes a repeated task draw the same numbers.
-    random = np.random.default_rng([params.seed, len(progress.blocks), progress.pool is None])
-    if progress.pool is not None:
-        block_size = min(max(round(_STEP_PER_BLOCK / params.learning_rate), _MIN_BLOCK), _MAX_BLOCK)
-        n_trees = min(block_size, params.iterations - len(progress.curve))
-        block, trees = grow_block(progress.pool, sums["cells"], n_trees, params, random)
-        progress = progress._replace(blocks=(*progress.blocks, block), new_trees=trees)
-    pool_size = max(_POOL_SIZE, params.depth + 2)
-    pool = choose_pool(progress.binnings, sums["histograms"], pool_size, params.l2_leaf_reg, random)
-    return progress._replace(pool=pool)
+    state = _validated(progress, sums)
+    params, trees, shifts, next_pool = state.spec.params, (), None, ()
+    if not state.is_finished:
+        # Seeding from the state makes a repeated task draw the same numbers.
+        random = np.random.default_rng([params.seed, len(state.blocks), state.pool is None])
+        if state.pool is not None:
+            block_size = min(max(round(_STEP_PER_BLOCK / params.learning_rate), _MIN_BLOCK), _MAX_BLOCK)
+            n_trees = min(block_size, params.iterations - len(state.curve))
+            trees, shifts = grow_block(state.pool, sums["cells"], n_trees, params, random)
+        pool_size = max(_POOL_SIZE, params.depth + 2)
+        next_pool = choose_pool(state.binnings, sums["histograms"], pool_size, params.l2_leaf_reg, random)
+    return Step(
+        curve=state.curve,
+        best=state.best,
+        best_counts=state.best_counts,
+        new_trees=[tuple(tree) for tree in trees],
+        shifts=shifts,
+        next_pool=[tuple(cut) for cut in next_pool],
+    )
+
+
+def advance(progress: Progress, step: Step) -> Progress:
+    """Where the fit stands after the step."""
+    grown = [Block(progress.pool, step["shifts"])] if step["new_trees"] else []
+    return progress._replace(
+        blocks=(*progress.blocks, *grown),
+        new_trees=tuple(PoolTree(*tree) for tree in step["new_trees"]),
+        pool=tuple(Cut(*cut) for cut in step["next_pool"]),
+        curve=step["curve"],
+        best=step["best"],
+        best_counts=step["best_counts"],
+    )

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know no paths and write no outputs."""
+"""Transformations of DataFrames. They know no paths and write no outputs, though some checkpoint on the way."""

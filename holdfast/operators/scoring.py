@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from holdfast.errors import BAD_SEGMENT, PipelineFault
 from holdfast.functions.columns import fan_out
 from holdfast.functions.risk import BAND_ACTIONS, published_score, risk_band, usable_count, view_mean
 from holdfast.learning.model import Ensemble
@@ -58,6 +59,13 @@ def with_scores(rows: DataFrame, ensemble: Ensemble, prefix: str = "") -> DataFr
     return evaluated.withColumns(scores).drop("_probabilities")
 
 
+def score_as_segment(rows: DataFrame, ensemble: Ensemble, segment: str) -> DataFrame:
+    """Score all the rows with one named segment's models, whatever their tenure; SYS-401 if it has none."""
+    if segment not in ensemble.segments:
+        raise PipelineFault(BAD_SEGMENT, f"there are models for {ensemble.segments}, but none for {segment!r}")
+    return with_scores(rows.withColumn("segment", F.lit(segment)), ensemble)
+
+
 def scored_rows(segmented: DataFrame, ensemble: Ensemble) -> DataFrame:
     """The rows whose segment has a model, with their scores."""
     return with_scores(segmented.where(is_served(ensemble.segments)), ensemble)

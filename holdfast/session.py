@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from holdfast.errors import BAD_SETTINGS, ConfigurationFault
 
@@ -55,7 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ConfigurationFault(BAD_SETTINGS, f"set {CHECKPOINT_SETTING} to a folder all executors share")
         folder = tempfile.mkdtemp(prefix="holdfast-")
-    if not in_use:
+    if not in_use or urlsplit(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder
 
@@ -71,6 +75,12 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
+    """A handful of results, such as one row per fitted model, as a table of one partition."""
+    struct = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct).coalesce(1)
+
+
 @contextmanager
 def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
     """Give the session another number of shuffle partitions for a moment; None keeps its own."""

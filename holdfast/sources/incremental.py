@@ -49,7 +49,9 @@ class BatchLog:
 
     def put(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch in place of any earlier attempt at it, and return it as stored."""
-        return write_table(rows, self._folder(batch_id))
+        write_table(rows, self._folder(batch_id))
+        # The rows of a stream's batch belong to its own session, in which adaptive execution may be off.
+        return self.spark.read.schema(rows.schema).parquet(escape_glob(self._folder(batch_id)))
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all; SYS-103 if nothing has been stored yet."""

@@ -6,6 +6,7 @@ discovered and loaded by the same code. On a file system a model is a JSON docum
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,6 +17,8 @@ from holdfast.learning.model import Ensemble, ModelKey, TreeModel
 from holdfast.sources.storage import exists, read_folder, write_document
 from holdfast.sources.tables import MODEL_FIELDS
 
+logger = logging.getLogger(__name__)
+
 MODEL_FILE_NAME = "model.cb"
 
 # Models travel to every scoring task, so what is loaded at once is checked against these sizes first.
@@ -56,19 +59,22 @@ def registry(model_files: DataFrame) -> DataFrame:
     )
 
 
-def _listed(models: DataFrame) -> list[Row]:
-    """Name and size of each model."""
-    n_leaves = F.array_size(F.flatten(F.array_compact("trees.leaves")))
-    listing = models.select("folder", "segment", n_leaves.alias("n_leaves")).take(MAX_MODELS + 1)
+def _listed(identified: DataFrame) -> list[Row]:
+    """Name and size of each loadable model. A file that looks like a model but cannot be loaded is logged."""
+    n_leaves = F.array_size(F.flatten(F.array_compact("trees.leaves"))).alias("n_leaves")
+    candidates = identified.where("status != 'ignored'").select("file_path", "status", "folder", "segment", n_leaves)
+    listing = candidates.take(MAX_MODELS + 1)
     if len(listing) > MAX_MODELS:
         raise PipelineFault(SCORING_FAILED, f"the store holds more than {MAX_MODELS} models")
-    return listing
+    if skipped := {row.file_path: row.status for row in listing if row.status != "loaded"}:
+        logger.warning("skipping model files: %s", skipped)
+    return [row for row in listing if row.status == "loaded"]
 
 
 def served_segments(model_files: DataFrame) -> dict[str, set[str]]:
     """For each folder that holds a model, the segments that it can score."""
     served: dict[str, set[str]] = {}
-    for row in _listed(_identified(model_files).where("status = 'loaded'")):
+    for row in _listed(_identified(model_files)):
         served.setdefault(row.folder, set()).add(row.segment)
     return served
 
@@ -82,11 +88,11 @@ def _model_of(stored: Row) -> TreeModel:
 
 def load_ensembles(model_files: DataFrame, folders: Sequence[str]) -> dict[str, Ensemble]:
     """The models of each of the folders; a folder without any gives an empty ensemble."""
-    models = _identified(model_files).where(F.col("folder").isin(*folders))
-    if sum(row.n_leaves for row in _listed(models)) > MAX_LEAVES:
+    identified = _identified(model_files)
+    if sum(row.n_leaves for row in _listed(identified) if row.folder in folders) > MAX_LEAVES:
         raise PipelineFault(SCORING_FAILED, f"the models of {list(folders)} have more than {MAX_LEAVES} leaves")
     loaded: dict[str, dict[ModelKey, TreeModel]] = {folder: {} for folder in folders}
-    for row in models.collect():
+    for row in identified.where(F.col("folder").isin(*folders)).collect():
         loaded[row.folder][ModelKey(row.segment, row.feature_view)] = _model_of(row)
     return {folder: Ensemble(members) for folder, members in loaded.items()}
 

@@ -5,14 +5,10 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Iterable, Mapping
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from holdfast.errors import BAD_INPUT, SchemaValidationFault
 from holdfast.functions.columns import named
@@ -129,9 +125,3 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")).alias("landed_at"),
         F.col("content").cast("string"),
     )
-
-
-def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
-    """A handful of results, such as one row per fitted model, as a table of one partition."""
-    struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct).coalesce(1)

@@ -8,8 +8,11 @@ unfinished batch with the same id and rows, and the tables, which are written by
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +21,20 @@ from holdfast.settings import Settings
 from holdfast.sources.tables import stream_table
 
 
+def once_per_id(stream: DataFrame, id_column: str) -> DataFrame:
+    """The stream without redelivered rows, however late they come.
+
+    On a stream, `dropDuplicates` shuffles every copy to its id's task. So each Arrow batch is thinned first, and
+    a storm of copies of one row does not pile up there.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([id_column])
+
+
 class StreamJob(ABC):
     """A restartable job that reads the input table `source` and keeps its tables below `streams/<name>`."""
 

@@ -20,7 +20,7 @@ from holdfast.schema import FEATURE_VIEWS, VIEW_PROBABILITIES
 from holdfast.settings import Settings
 from holdfast.sources.incremental import BatchLog, KeyedTable
 from holdfast.sources.tables import read_table
-from holdfast.streaming.job import StreamJob
+from holdfast.streaming.job import StreamJob, once_per_id
 
 LATE_AFTER = timedelta(hours=1)
 
@@ -61,17 +61,12 @@ class BandCounts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         scored_at = F.col("scored_at")
-        return (
-            usable_scorings(stream)
-            .withColumns({"score_date": scored_at.cast("date"), "is_late": F.col("logged_at") > scored_at + LATE_AFTER})
-            .select("score_id", *self._KEYS, "score", "is_late")
-            .dropDuplicates(["score_id"])
-            .groupBy(*self._KEYS)
-            .agg(
-                F.count("*").alias("n_scores"),
-                F.count_if("is_late").alias("n_late"),
-                F.avg("score").alias("mean_score"),
-            )
+        dated = usable_scorings(stream).withColumns(
+            {"score_date": scored_at.cast("date"), "is_late": F.col("logged_at") > scored_at + LATE_AFTER}
+        )
+        scorings = once_per_id(dated.select("score_id", *self._KEYS, "score", "is_late"), "score_id")
+        return scorings.groupBy(*self._KEYS).agg(
+            F.count("*").alias("n_scores"), F.count_if("is_late").alias("n_late"), F.avg("score").alias("mean_score")
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -108,7 +103,7 @@ class HighRiskAlerts(StreamJob):
         self.alerts = KeyedTable(spark, self.path("alerts"), ["score_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return customer_scorings(stream).select(*self._COLUMNS, "risk_band").dropDuplicates(["score_id"])
+        return once_per_id(customer_scorings(stream).select(*self._COLUMNS, "risk_band"), "score_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         timeline = self.history.put(batch, batch_id).withColumn("is_new", F.lit(True))
@@ -149,7 +144,7 @@ class WeeklyScoreDrift(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         week_start = period_start(F.col("scored_at"), "week").alias("week_start")
-        scorings = stream.select("score_id", week_start, "segment", *VIEW_PROBABILITIES).dropDuplicates(["score_id"])
+        scorings = once_per_id(stream.select("score_id", week_start, "segment", *VIEW_PROBABILITIES), "score_id")
         views = fan_out({"feature_view": view, "probability": F.col(f"p_{view}")} for view in FEATURE_VIEWS)
         return _histograms(scorings.select("*", views), self._KEYS)
 

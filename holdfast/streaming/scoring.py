@@ -9,12 +9,12 @@ from holdfast.functions.risk import risk_columns
 from holdfast.operators.cleaning import with_model_inputs
 from holdfast.operators.scoring import scoring_status, with_scores
 from holdfast.operators.segmentation import with_segment
-from holdfast.operators.serving import distinct_requests, refused_requests, scored_feature_rows, triage_requests
+from holdfast.operators.serving import refused_requests, scored_feature_rows, triage_requests
 from holdfast.plans.workspace import scoring_models
 from holdfast.session import materialize, run_together
 from holdfast.settings import Settings
 from holdfast.sources.incremental import BatchLog
-from holdfast.streaming.job import StreamJob
+from holdfast.streaming.job import StreamJob, once_per_id
 
 
 class RequestScoring(StreamJob):
@@ -30,7 +30,7 @@ class RequestScoring(StreamJob):
         self.quarantine = BatchLog(spark, self.path("quarantine"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return distinct_requests(stream)
+        return once_per_id(stream, "request_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         triaged = triage_requests(batch, self.ensemble.segments)
@@ -60,7 +60,7 @@ class CustomerScoring(StreamJob):
         """Scoring comes before deduplication, so that five columns are shuffled instead of the whole account."""
         scored = with_scores(with_segment(with_model_inputs(stream), self.settings.segmentation), self.ensemble)
         status = scoring_status(self.ensemble.segments).alias("status")
-        return scored.select("update_id", "customer_id", status, "segment", "score").dropDuplicates(["update_id"])
+        return once_per_id(scored.select("update_id", "customer_id", status, "segment", "score"), "update_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         updates = materialize(batch)

@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 from holdfast.queries import streams_sql
 from holdfast.queries.requests_sql import VALIDATE_REQUESTS
 from holdfast.session import PARTITIONS_SETTING
+from holdfast.sources.tables import stream_table
 from holdfast.streaming.ingest import FileIngest, FirstAccounts
+from holdfast.streaming.job import once_per_id
 from holdfast.streaming.monitoring import BandCounts, HighRiskAlerts, LatestRisk, WeeklyScoreDrift
 from holdfast.streaming.scoring import CustomerScoring, RequestScoring
 from tests.made_up import account, awkward_tables, csv_text, landed, moment, pins
@@ -83,3 +85,12 @@ def test_stream_partitions_size_the_state_and_leave_the_session_alone(spark, awk
     job.run()
     assert len(list(Path(job.path("checkpoint"), "state", "0").glob("[0-9]*"))) == 2
     assert spark.conf.get(PARTITIONS_SETTING) == before
+
+
+def test_a_storm_of_copies_is_thinned_before_it_reaches_the_state_store(spark, settings):
+    deliver(settings.input_dir, score_log=[{"score_id": 1}] * 5000 + [{"score_id": 2}])
+    once = once_per_id(stream_table(spark, settings.input_dir, "score_log"), "score_id")
+    query = once.writeStream.trigger(availableNow=True).start(format="noop", checkpointLocation=settings.output_dir)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)

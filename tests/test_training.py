@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.operators.cleaning import clean_accounts
-from holdfast.operators.scoring import scored_rows
+from holdfast.operators.scoring import score_as_segment, scored_rows
 from holdfast.operators.trials import SEARCH_SPACE, suggested_trials
 from holdfast.plans.gate import enforce_reproduction, retrain_and_compare
 from holdfast.plans.ledger import RunLedger
@@ -62,6 +62,13 @@ def test_saved_models_score_exactly_like_the_fitted_ones(spark, awkward, publish
     assert fitted == reloaded
 
 
+def test_rows_can_be_scored_as_any_segment_that_has_models(published, clean):
+    ensemble = published[1].ensemble
+    assert score_as_segment(clean, ensemble, "guest").where("n_views = 2").count() == clean.count()
+    with raises_fault("SYS-401", "veteran"):
+        score_as_segment(clean, ensemble, "veteran")
+
+
 def test_the_report_holds_the_test_figures_of_the_stored_probabilities(published):
     settings, _ = published
     report = read_json(settings.output("metrics.json"))
@@ -85,6 +92,7 @@ def test_the_ledger_links_each_model_to_its_run(spark, published):
     ledger = RunLedger(spark, published[0].output("ledger"))
     parent, *children = ledger.runs().orderBy("run_key").collect()
     assert len(children) == 6 and {child.parent_key for child in children} == {parent.run_key}
+    assert parent.parameters["depth"] == children[0].parameters["depth"] == "6"
     assert float(children[0].parameters["scale_pos_weight"]) > 0
     assert tuple(json.loads(children[0].input_schema)) == FEATURE_VIEWS["activity"]
     assert {"mean_f1", "brier", "best_iteration"} <= {row.metric for row in ledger.metrics().collect()}
