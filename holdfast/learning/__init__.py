@@ -2,7 +2,7 @@
 
 Spark ML's `GBTClassifier` cannot write the store's format, cannot stop by patience on validation ROC-AUC, and
 scans the data once per tree level of each model: thousands of scans for one training run. Here one scan serves
-a whole block of iterations of all models together, so a run takes about twenty at most.
+a whole block of iterations of all models together, so a run takes ten to twenty.
 
     binning    learns the bins of each input, and packs the rows into byte matrices
     boosting   the Spark loop: scan the rows, shuffle the sums by model, advance each model

@@ -8,7 +8,7 @@ from typing import NamedTuple, TypedDict
 import numpy as np
 
 from holdfast.learning.binning import Binning, Cut
-from holdfast.learning.growth import Block, PoolTree, choose_pool, grow_block
+from holdfast.learning.growth import Block, PoolTree, choose_pool, grow_block, histograms_after
 from holdfast.settings import Boosting
 
 _POOL_SIZE = 12
@@ -56,14 +56,17 @@ class Progress(NamedTuple):
 
 
 class Step(TypedDict):
-    """What one scan decided for a model. It travels back from a task, so it holds only plain values."""
+    """What one scan decided: the validation so far, the next block's `trees` and `shifts`, and the next `pool`.
+
+    It travels back from a task, so it holds only plain values.
+    """
 
     curve: tuple[float, ...]
     best: int
     best_counts: np.ndarray | None
-    new_trees: list[tuple]
+    trees: list[tuple]
     shifts: np.ndarray | None
-    next_pool: list[tuple]
+    pool: list[tuple]
 
 
 def _roc_auc(score_counts: np.ndarray) -> float:
@@ -90,33 +93,31 @@ def _validated(progress: Progress, sums: Sums) -> Progress:
 def decide(progress: Progress, sums: Sums) -> Step:
     """Validate the new trees; unless that ends the fit, grow the next block and draw the pool for the one after."""
     state = _validated(progress, sums)
-    params, trees, shifts, next_pool = state.spec.params, (), None, ()
-    if not state.is_finished:
-        # Seeding from the state makes a repeated task draw the same numbers.
-        random = np.random.default_rng([params.seed, len(state.blocks), state.pool is None])
-        if state.pool is not None:
-            block_size = min(max(round(_STEP_PER_BLOCK / params.learning_rate), _MIN_BLOCK), _MAX_BLOCK)
-            n_trees = min(block_size, params.iterations - len(state.curve))
-            trees, shifts = grow_block(state.pool, sums["cells"], n_trees, params, random)
-        pool_size = max(_POOL_SIZE, params.depth + 2)
-        next_pool = choose_pool(state.binnings, sums["histograms"], pool_size, params.l2_leaf_reg, random)
-    return Step(
-        curve=state.curve,
-        best=state.best,
-        best_counts=state.best_counts,
-        new_trees=[tuple(tree) for tree in trees],
-        shifts=shifts,
-        next_pool=[tuple(cut) for cut in next_pool],
-    )
+    step = Step(curve=state.curve, best=state.best, best_counts=state.best_counts, trees=[], shifts=None, pool=[])
+    if state.is_finished:
+        return step
+
+    params, histograms = state.spec.params, sums["histograms"]
+    # Seeding from the state makes a repeated task draw the same numbers.
+    random = np.random.default_rng([params.seed, len(state.blocks), state.pool is None])
+    if state.pool is not None:
+        block_size = min(max(round(_STEP_PER_BLOCK / params.learning_rate), _MIN_BLOCK), _MAX_BLOCK)
+        n_trees = min(block_size, params.iterations - len(state.curve))
+        trees, shifts = grow_block(state.pool, sums["cells"], n_trees, params, random)
+        histograms = histograms_after(Block(state.pool, shifts), sums["cells"], state.binnings, histograms)
+        step.update(trees=[tuple(tree) for tree in trees], shifts=shifts)
+    pool = choose_pool(state.binnings, histograms, max(_POOL_SIZE, params.depth + 2), params.l2_leaf_reg, random)
+    step.update(pool=[tuple(cut) for cut in pool])
+    return step
 
 
 def advance(progress: Progress, step: Step) -> Progress:
     """Where the fit stands after the step."""
-    grown = [Block(progress.pool, step["shifts"])] if step["new_trees"] else []
+    grown = [Block(progress.pool, step["shifts"])] if step["trees"] else []
     return progress._replace(
         blocks=(*progress.blocks, *grown),
-        new_trees=tuple(PoolTree(*tree) for tree in step["new_trees"]),
-        pool=tuple(Cut(*cut) for cut in step["next_pool"]),
+        new_trees=tuple(PoolTree(*tree) for tree in step["trees"]),
+        pool=tuple(Cut(*cut) for cut in step["pool"]),
         curve=step["curve"],
         best=step["best"],
         best_counts=step["best_counts"],

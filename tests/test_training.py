@@ -176,15 +176,20 @@ def test_retraining_reproduces_every_metric_exactly(spark, awkward):
     assert [row.committed_value == row.new_value for row in comparison.collect()] == [True] * 18
 
 
-def test_fresh_models_score_each_latest_update_even_with_unseen_values(spark, awkward):
-    scored = training.train_then_score_updates(spark, awkward).toPandas()
-    statement = f"WITH {LATEST_UPDATES} SELECT update_id, contract, {SEGMENT} AS segment FROM latest_updates"
-    latest = run_sql(awkward, f"{statement} WHERE tenure >= 0").to_pandas()
+@pytest.mark.parametrize("tables", ["awkward", "sample"])
+def test_fresh_models_score_each_latest_update_and_rank_the_known_risks_higher(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    scored = training.train_then_score_updates(spark, data_dir).toPandas()
+    statement = f"""WITH {LATEST_UPDATES}
+                    SELECT update_id, contract, internet_service, {SEGMENT} AS segment FROM latest_updates"""
+    latest = run_sql(data_dir, statement).to_pandas().dropna(subset="segment")
     both = pd.merge(scored, latest)
     assert len(both) == len(scored) == len(latest)
     assert both.churn_risk_score.to_numpy() == pytest.approx((both.p_activity + both.p_profile) / 2, abs=1e-6)
-    by_contract = both.groupby("contract").churn_risk_score.mean()
-    assert by_contract["Month-to-month"] > by_contract["Two year"]
+    for column, risky, safe in [("contract", "Month-to-month", "Two year"), ("internet_service", "Fiber optic", "No")]:
+        means = both.pivot_table("churn_risk_score", "segment", column, margins=True)
+        large = ["All", *(segment for segment, n_rows in both.segment.value_counts().items() if n_rows >= 200)]
+        assert (means.loc[large, risky] > means.loc[large, safe]).all()
 
 
 def test_the_search_tries_different_parameters_and_marks_the_best(spark, sample):
