@@ -6,7 +6,6 @@ A job that fails with a coded fault prints it as one JSON line on standard error
 from __future__ import annotations
 
 import argparse
-import inspect
 import json
 import logging
 import sys
@@ -50,58 +49,54 @@ STREAMS = {
 }
 
 
-def _store_matrices(spark: SparkSession, settings: Settings) -> None:
-    """Store both feature views of every trainable segment as `feature_matrices.parquet`."""
+def _features(spark: SparkSession, settings: Settings) -> None:
     write_table(trainable_matrices(spark, settings), settings.output("feature_matrices.parquet"))
 
 
 def _gate(spark: SparkSession, settings: Settings, run_id: int | None, reports_dir: str | None) -> None:
-    """Fail unless a run's metrics clear their floors and stay close to those of its baseline."""
     enforce_gate(read_table(spark, reports_dir or settings.output_dir, "model_reports"), settings.gate, run_id)
 
 
 def _reproduce(spark: SparkSession, settings: Settings) -> None:
-    """Train again from scratch, and fail unless the committed metrics reproduce."""
     enforce_reproduction(retrain_and_compare(spark, settings))
 
 
 def _stream(spark: SparkSession, settings: Settings, name: str, **options: int | str | None) -> None:
-    """Run a streaming job until it has caught up, or for good if an interval is given."""
     STREAMS[name](spark, settings).run(**options)
 
 
 def _query(spark: SparkSession, settings: Settings, name: str) -> None:
-    """Run a ready-made query on `input_dir`, with default parameters, and store it as `queries/<name>.parquet`."""
     write_table(QUERIES[name](spark, settings.input_dir), settings.output("queries", f"{name}.parquet"))
 
 
-JOBS: dict[str, Callable[..., object]] = {
-    "run": run_chain,
-    "verify": verify_files,
-    "audit-files": audit_files,
-    "preprocess": preprocess_export,
-    "preprocess-files": preprocess_files,
-    "features": _store_matrices,
-    "train": train_and_publish,
-    "tune": search_parameters,
-    "calibrate": fit_calibrator,
-    "gate": _gate,
-    "reproduce": _reproduce,
-    "predict": publish_risk_table,
-    "audit-models": audit_model_coverage,
-    "score-updates": score_latest_states,
-    "serve": answer_requests,
-    "merge-accounts": merge_account_updates,
-    "merge-risks": merge_risk_updates,
-    "stream": _stream,
-    "query": _query,
+# Each job's function, which takes the session, the settings and the job's options, and its help text.
+JOBS: dict[str, tuple[Callable[..., object], str]] = {
+    "run": (run_chain, "verify and clean the landed files, train and predict; resumes after a stop"),
+    "verify": (verify_files, "check the landed files against their pinned digests"),
+    "audit-files": (audit_files, "record absent files, missing columns and unknown labels"),
+    "preprocess": (preprocess_export, "build the clean table from the account export"),
+    "preprocess-files": (preprocess_files, "build the clean table from the landed CSV files"),
+    "features": (_features, "store both feature views of every trainable segment"),
+    "train": (train_and_publish, "fit, test and publish one model per segment and view"),
+    "tune": (search_parameters, "search one model's boosting parameters"),
+    "calibrate": (fit_calibrator, "fit a calibration of the score per run and segment"),
+    "gate": (_gate, "fail if a run's metrics are too low or have moved from its baseline"),
+    "reproduce": (_reproduce, "train again, and fail unless the committed metrics reproduce"),
+    "predict": (publish_risk_table, "score the clean accounts and replace the risk table"),
+    "audit-models": (audit_model_coverage, "list whom each folder of deployed models cannot score"),
+    "score-updates": (score_latest_states, "score each customer's latest state in the change feed"),
+    "serve": (answer_requests, "answer the JSON scoring requests"),
+    "merge-accounts": (merge_account_updates, "merge the change feed into the current account table"),
+    "merge-risks": (merge_risk_updates, "rescore changed customers into the current risk table"),
+    "stream": (_stream, "run a streaming job until it has caught up, or at an interval"),
+    "query": (_query, "store the result of a ready-made query, run with its default parameters"),
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="holdfast", description="Segment-aware churn scoring on Spark.")
     subparsers = parser.add_subparsers(dest="job", required=True, metavar="job")
-    jobs = {name: subparsers.add_parser(name, help=inspect.getdoc(job).splitlines()[0]) for name, job in JOBS.items()}
+    jobs = {name: subparsers.add_parser(name, help=text, description=text) for name, (_, text) in JOBS.items()}
     jobs["stream"].add_argument("name", choices=STREAMS)
     jobs["query"].add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     for job in jobs.values():
@@ -118,11 +113,12 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
     options = vars(_parser().parse_args(arguments))
+    job, _ = JOBS[options.pop("job")]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
     try:
         settings = load_settings(options.pop("settings"))
-        JOBS[options.pop("job")](SparkSession.getActiveSession() or build_session(), settings, **options)
+        job(SparkSession.getActiveSession() or build_session(), settings, **options)
     except PipelineFault as fault:
         print(json.dumps(fault.record()), file=sys.stderr)
         return 1

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from holdfast.functions.columns import first_match, named
+from holdfast.functions.columns import named
 
 MISSING_COLUMNS = "SYS-101"
 BAD_LABEL = "SYS-102"
@@ -60,7 +61,7 @@ class SchemaValidationFault(PipelineFault):
 
 def error_record(code: Column, context: Column) -> list[Column]:
     """The columns that give a refused row or file the fields of `PipelineFault.record`."""
-    message = first_match(((code == known, text) for known, text in MESSAGES.items()), UNREGISTERED_MESSAGE)
+    message = F.map_from_arrays(F.lit(list(MESSAGES)), F.lit(list(MESSAGES.values())))[code]
     return named(
         {"error_code": code, "error_type": SchemaValidationFault.__name__, "message": message, "context": context}
     )

@@ -48,7 +48,7 @@ def verified_files(files: DataFrame, checks: DataFrame) -> DataFrame:
     return _with_digest(files).join(broadcast_if_small(pins), pins.columns, "left_semi").drop("actual_sha256")
 
 
-def _records(files: DataFrame, code: Column, problem: Column, offenders: Column) -> DataFrame:
+def _error_records(files: DataFrame, code: Column, problem: Column, offenders: Column) -> DataFrame:
     *heading, context = error_record(code, F.format_string("file %s %s", "file_path", problem))
     return files.select("file_path", *heading, offenders.cast("array<string>").alias("offenders"), context)
 
@@ -57,34 +57,31 @@ def unverified_file_records(checks: DataFrame) -> DataFrame:
     """A SYS-103 record, with both digests, for each of the `digest_checks` that is not ok."""
     text = "is unverified (%s): expected SHA-256 %s, found %s"
     problem = F.format_string(text, "status", "expected_sha256", "actual_sha256")
-    return _records(checks.where("status != 'ok'"), F.lit(BAD_INPUT), problem, F.array())
+    return _error_records(checks.where("status != 'ok'"), F.lit(BAD_INPUT), problem, F.array())
 
 
 def absent_file_records(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """A SYS-103 record for each listed file that has not landed."""
     absent = manifest.join(files, "file_path", "left_anti")
-    return _records(absent, F.lit(BAD_INPUT), F.lit("is listed but has not landed"), F.array())
+    return _error_records(absent, F.lit(BAD_INPUT), F.lit("is listed but has not landed"), F.array())
 
 
 @dataclass(frozen=True)
 class ScreenedFiles:
-    """The raw rows of the accepted files, each id's first in its file, and a record per refused file."""
+    """The raw data rows of the accepted files, and a record per refused file."""
 
     rows: DataFrame
     errors: DataFrame
 
 
-def _kept_records(files: DataFrame, cleaning: Cleaning) -> DataFrame:
-    """Each file's header, and each id's first row in it."""
-    records = export_records(files, cleaning.field_names).withColumn("is_data", F.col("row_no") > 0)
-    return first_rows(records, ["file_path", "is_data", "customer_id"], ["row_no"])
-
-
 def _content_errors(records: DataFrame, cleaning: Cleaning) -> DataFrame:
+    """Check each file's header, and the label on each id's first row in it."""
+    marked = records.withColumn("is_data", F.col("row_no") > 0)
     required = F.lit([cleaning.field_names[column] for column in cleaning.required_columns])
     # A file arrives as one value, and its distinct bad labels cannot be larger than the file.
     findings = (
-        records.where(~F.col("is_data") | label_of(F.col("churn")).isNull())
+        first_rows(marked, ["customer_id", "file_path", "is_data"], ["row_no"])
+        .where(~F.col("is_data") | label_of(F.col("churn")).isNull())
         .groupBy("file_path")
         .agg(
             F.max(F.array_except(required, "header")).alias("lacking"),
@@ -93,7 +90,7 @@ def _content_errors(records: DataFrame, cleaning: Cleaning) -> DataFrame:
     )
     incomplete = F.size("lacking") > 0
     lacks = F.concat(F.lit("lacks the columns "), F.array_join("lacking", ", "))
-    return _records(
+    return _error_records(
         findings.where(incomplete | (F.size("labels") > 0)),
         code=F.when(incomplete, MISSING_COLUMNS).otherwise(BAD_LABEL),
         problem=F.when(incomplete, lacks).otherwise("has labels other than Yes and No"),
@@ -103,23 +100,23 @@ def _content_errors(records: DataFrame, cleaning: Cleaning) -> DataFrame:
 
 def content_error_records(files: DataFrame, cleaning: Cleaning) -> DataFrame:
     """A record for each file that lacks a required column (SYS-101) or has an unknown label (SYS-102)."""
-    return _content_errors(_kept_records(files, cleaning), cleaning)
+    return _content_errors(export_records(files, cleaning.field_names), cleaning)
 
 
 def screen_files(files: DataFrame, cleaning: Cleaning) -> ScreenedFiles:
     """Parse the files once, and part the rows of the sound ones from the `content_error_records`."""
-    records = materialize(_kept_records(files, cleaning))
+    records = materialize(export_records(files, cleaning.field_names))
     errors = materialize(_content_errors(records, cleaning))
-    rows = records.where("is_data").drop("is_data", "header")
+    rows = records.where("row_no > 0").drop("header")
     return ScreenedFiles(rows.join(broadcast_if_small(errors.select("file_path")), "file_path", "left_anti"), errors)
 
 
-def clean_file_rows(rows: DataFrame) -> DataFrame:
-    """Clean the rows of CSV files. A service column that a file does not have is not counted as subscribed."""
-    counted = F.col("services_subscribed") - F.col("absent_services")
-    return clean_rows(rows).withColumn("services_subscribed", counted).drop("absent_services")
+def clean_file_rows(rows: DataFrame, per_file: bool = False) -> DataFrame:
+    """Clean the rows of CSV files, keeping each id's first by file path and row number, or its first in each file.
 
-
-def merge_file_rows(rows: DataFrame) -> DataFrame:
-    """The clean table of several files: each id's first row by file path, then by row number."""
-    return clean_file_rows(first_rows(rows, ["customer_id"], ["file_path", "row_no"]))
+    A service column that a file does not have is not counted as subscribed.
+    """
+    keys = ["customer_id", "file_path"] if per_file else ["customer_id"]
+    clean = clean_rows(first_rows(rows, keys, ["file_path", "row_no"]))
+    counted = F.col("services_subscribed") - F.col("absent_services")
+    return clean.withColumn("services_subscribed", counted).drop("absent_services")

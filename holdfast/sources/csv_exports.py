@@ -102,8 +102,9 @@ def read_export(spark: SparkSession, path: str, field_names: Mapping[str, str] =
     if len(text.inputFiles()) > 1:
         raise SchemaValidationFault(BAD_INPUT, f"{path} holds several files; name it as csv_dir instead")
     line_no = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_COUNTER_MASK)
-    line = F.when(F.col("line_no") == 0, _without_byte_order_mark(F.col("value"))).otherwise(F.col("value"))
-    lines = text.withColumn("line_no", line_no).withColumn("line", F.rtrim(line, F.lit("\r"))).where("line != ''")
+    value = F.regexp_replace("value", r"\r\z", "")
+    line = F.when(F.col("line_no") == 0, _without_byte_order_mark(value)).otherwise(value)
+    lines = text.withColumn("line_no", line_no).withColumn("line", line).where("line != ''")
 
     header_no, header = lines.select("line_no", _fields(F.col("line"))).first() or (0, [""])
     data = lines.where(F.col("line_no") > header_no).withColumn("positions", _positions(F.lit(header), field_names))

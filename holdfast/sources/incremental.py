@@ -122,6 +122,9 @@ class KeyedTable:
         if len(versions) == 1:
             return snapshot
         changes = self._changes.read(versions[1:])
-        rivals = changes.unionByName(rows_with_keys(snapshot, changes, self._keys)) if self._prefer else changes
-        winners = first_rows(rivals, self._keys, [*self._prefer, F.desc(_VERSION)])
-        return rows_without_keys(snapshot, changes, self._keys).unionByName(winners)
+        untouched = rows_without_keys(snapshot, changes, self._keys)
+        if self._prefer:
+            changes = changes.unionByName(rows_with_keys(snapshot, changes, self._keys))
+        if self._prefer or len(versions) > 2:
+            changes = first_rows(changes, self._keys, [*self._prefer, F.desc(_VERSION)])
+        return untouched.unionByName(changes)

@@ -69,7 +69,7 @@ class FileIngest(StreamJob):
         flagged = screened.rows.withColumn("charges_imputed", amount(F.col("total_charges")).isNull())
         clean, errors = run_together(
             self.spark,
-            lambda: self.clean.put(clean_file_rows(flagged), batch_id),
+            lambda: self.clean.put(clean_file_rows(flagged, per_file=True), batch_id),
             lambda: self.errors.put(unverified_file_records(checks).unionByName(screened.errors), batch_id),
         )
         self.receipts.put(_receipts(checks, errors, clean), batch_id)

@@ -11,7 +11,7 @@ from holdfast.learning import boosting
 from holdfast.learning.binning import N_BINS, learn_binnings
 from holdfast.learning.boosting import fit_models
 from holdfast.learning.model import Inputs, TreeModel, sigmoid
-from holdfast.learning.progress import ModelSpec
+from holdfast.learning.progress import ModelSpec, advance
 from holdfast.session import materialize
 from holdfast.settings import Boosting
 from tests.made_up import INF, NAN, learnable_accounts, tree
@@ -115,6 +115,16 @@ def test_neither_test_rows_nor_partitioning_nor_other_models_change_a_model(rows
     assert again.model.to_document() == fits[0].model.to_document()
 
 
+def test_losing_the_cached_rows_between_scans_does_not_change_a_model(spark, rows, fits, monkeypatch):
+    def advance_and_forget(progress, step):
+        spark.catalog.clearCache()
+        return advance(progress, step)
+
+    monkeypatch.setattr(boosting, "advance", advance_and_forget)
+    (again,) = fit_models(rows, N_ROWS, [BY_LOSS])
+    assert again.model.to_document() == fits[1].model.to_document()
+
+
 def test_one_class_and_constant_or_null_inputs_still_give_a_model(rows):
     dull = rows.withColumns({"churn": F.lit(0), "contract": F.lit("x"), "monthly_charges": F.lit(None).cast("double")})
     (fit,) = fit_models(dull, N_ROWS, [ModelSpec("one", FEATURES[:2], Boosting(patience=3))])
