@@ -17,6 +17,7 @@ from holdfast.operators.dedup import first_rows, identified_accounts, kept_accou
 from holdfast.operators.joins import as_of_join, broadcast_if_small
 from holdfast.operators.ordered import sort_into_slices, with_row_numbers, with_running_totals
 from holdfast.operators.profiles import sketched_quantiles
+from holdfast.operators.totals import aggregate_with_totals
 from holdfast.schema import VIEW_PROBABILITIES
 from holdfast.session import materialize
 from holdfast.settings import Segmentation
@@ -93,15 +94,12 @@ def outreach_shortlist(log: DataFrame, accounts: DataFrame, updates: DataFrame,
 def charges_by_band(log: DataFrame, accounts: DataFrame) -> DataFrame:
     """Monthly charges by segment and current band, with subtotals and a grand total under null keys."""
     price = finite_or_null(F.col("monthly_charges")).alias("price")
-    return (
-        latest_scorings(log)
-        .join(identified_accounts(accounts).select("customer_id", price), "customer_id", "left")
-        .rollup("segment", "risk_band")
-        .agg(
-            F.count("*").alias("n_customers"),
-            F.count("price").alias("n_priced"),
-            F.coalesce(F.sum("price"), F.lit(0.0)).alias("monthly_charges"),
-        )
+    return aggregate_with_totals(
+        latest_scorings(log).join(identified_accounts(accounts).select("customer_id", price), "customer_id", "left"),
+        ["segment", "risk_band"],
+        F.count("customer_id").alias("n_customers"),
+        F.count("price").alias("n_priced"),
+        F.zeroifnull(F.sum("price")).alias("monthly_charges"),
     )
 
 
@@ -190,12 +188,7 @@ def customer_reach(log: DataFrame) -> DataFrame:
     counted = {"n_customers": customer, "n_high_customers": F.when(F.col("risk_band") == "high", customer)}
     sketches = (F.hll_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in counted.items())
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
-    return (
-        customer_scorings(log)
-        .select("score_id", "month_start", "segment", "customer_id", "risk_band")
-        .distinct()
-        .groupBy("month_start", "segment")
-        .agg(F.count("*").alias("n_scores"), *sketches)
-        .cube("month_start", "segment")
-        .agg(F.sum("n_scores").alias("n_scores"), *estimates)
-    )
+    keys = ["month_start", "segment"]
+    scorings = customer_scorings(log).select("score_id", *keys, "customer_id", "risk_band").distinct()
+    groups = scorings.groupBy(*keys).agg(F.count("*").alias("n"), *sketches)
+    return aggregate_with_totals(groups, keys, F.zeroifnull(F.sum("n")).alias("n_scores"), *estimates, cube=True)

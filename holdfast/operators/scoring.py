@@ -15,6 +15,7 @@ from holdfast.functions.columns import fan_out
 from holdfast.functions.risk import BAND_ACTIONS, published_score, risk_band, usable_count, view_mean
 from holdfast.learning.model import Ensemble
 from holdfast.operators.metrics import curve_metrics, published_score_curve
+from holdfast.operators.totals import aggregate_with_totals
 from holdfast.schema import CATEGORY_COLUMNS, FEATURE_VIEWS, NUMBER_COLUMNS
 
 MODEL_INPUTS = ("customer_id", *CATEGORY_COLUMNS, *NUMBER_COLUMNS)
@@ -90,17 +91,13 @@ def _band_or_unscored(score: Column) -> Column:
 
 def score_summary(scored: DataFrame) -> DataFrame:
     """Scored and unscored counts, band counts and the mean score per segment (`none` for none) and for `all`."""
-    return (
-        scored.withColumn("band", _band_or_unscored(F.col("score")))
-        .fillna({"segment": "none"})
-        .rollup("segment")
-        .agg(
-            F.count("score").alias("n_scored"),
-            *(F.count_if(F.col("band") == band).alias(f"n_{band}") for band in ("unscored", *BAND_ACTIONS)),
-            F.avg("score").alias("mean_score"),
-        )
-        .fillna({"segment": ALL_SEGMENTS})
-    )
+    return aggregate_with_totals(
+        scored.withColumn("band", _band_or_unscored(F.col("score"))).fillna({"segment": "none"}),
+        ["segment"],
+        F.count("score").alias("n_scored"),
+        *(F.count_if(F.col("band") == band).alias(f"n_{band}") for band in ("unscored", *BAND_ACTIONS)),
+        F.avg("score").alias("mean_score"),
+    ).fillna({"segment": ALL_SEGMENTS})
 
 
 def band_changes(segmented: DataFrame, live: Ensemble, candidate: Ensemble) -> DataFrame:

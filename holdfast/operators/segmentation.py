@@ -11,6 +11,7 @@ from holdfast.errors import BAD_SETTINGS, NO_SETTINGS, ConfigurationFault
 from holdfast.functions.columns import any_of, fan_out
 from holdfast.functions.segments import first_segment, matching_segments, within
 from holdfast.operators.dedup import identified_accounts, latest_updates
+from holdfast.operators.totals import never_empty
 from holdfast.settings import Segment, Segmentation
 
 FALLBACK_SEGMENT = "guest"
@@ -64,24 +65,19 @@ def every_segment_per_scheme(accounts: DataFrame, schemes: Schemes) -> DataFrame
     return matched.withColumn("segment", F.explode(F.array_distinct("matches"))).drop("matches")
 
 
-def _never_empty(counts: DataFrame) -> DataFrame:
-    """The counts and one row that counts nothing, so that a report on no accounts still lists every scheme."""
-    return counts.unionByName(counts.sparkSession.sql("SELECT 0L AS n"), allowMissingColumns=True)
-
-
 def _sum_where(condition: Column, count: str) -> Column:
-    return F.coalesce(F.sum(F.when(condition, F.col(count))), F.lit(0))
+    return F.zeroifnull(F.sum(F.when(condition, F.col(count))))
 
 
 def scheme_coverage(accounts: DataFrame, schemes: Schemes) -> DataFrame:
     """Per scheme, how many accounts match no, one and several ranges, and the tenures missed or doubled."""
-    counts = _never_empty(accounts.groupBy("tenure").agg(F.count("*").alias("n")))
+    counts = never_empty(accounts.groupBy("tenure").agg(F.count("*").alias("n")))
     n_ranges, tenure = F.size("matches"), F.col("tenure")
     return (
         _with_matches(counts, schemes)
         .groupBy("scheme")
         .agg(
-            F.sum("n").alias("n_accounts"),
+            F.zeroifnull(F.sum("n")).alias("n_accounts"),
             _sum_where(n_ranges == 0, "n").alias("n_unassigned"),
             _sum_where(n_ranges == 1, "n").alias("n_single"),
             _sum_where(n_ranges > 1, "n").alias("n_multiple"),
@@ -99,7 +95,7 @@ def segment_sizes(clean: DataFrame, schemes: Schemes, min_segment_rows: int) ->
     """
     (column,) = {scheme.column for scheme in schemes.values()}
     value, holds, size = F.col(column), F.col("holds"), F.col("n_accounts")
-    counts = _never_empty(clean.groupBy(column).agg(F.count("*").alias("n"), F.sum("churn").alias("churned")))
+    counts = never_empty(clean.groupBy(column).agg(F.count("*").alias("n"), F.sum("churn").alias("churned")))
     segments = fan_out(
         {
             "scheme": scheme_name,

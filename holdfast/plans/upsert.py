@@ -32,7 +32,9 @@ def _exported_states(accounts: DataFrame) -> DataFrame:
 def _newer_states(updates: DataFrame, table: DataFrame, carry: str) -> DataFrame:
     """Each customer's latest update if it is newer than the stored row, whose `carry` column is `previous`."""
     age = F.struct(*UPDATE_ORDER)
-    stored = table.select("customer_id", age.alias("stored"), F.col(carry).alias("previous"))
+    # For a small batch this is a broadcast, which spares the whole table a shuffle.
+    theirs = table.join(updates.select("customer_id").distinct(), "customer_id", "left_semi")
+    stored = theirs.select("customer_id", age.alias("stored"), F.col(carry).alias("previous"))
     return (
         latest_updates(updates)
         .join(stored, "customer_id", "left")

@@ -19,6 +19,8 @@ from holdfast.queries.defaults import (
 from holdfast.sources.model_store import load_ensembles, registry
 from holdfast.sources.tables import read_table
 
+_REMOVAL_SCHEMA = "customer_id STRING, update_id BIGINT, segment STRING, reason STRING"
+
 
 def model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment and view that each stored file serves, or why loading skips it."""
@@ -68,4 +70,5 @@ def removed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whom the change feed takes out of the risk table, because their new state cannot be scored."""
     settings = fresh_settings(spark, data_dir, LIVE)
     merge_risk_updates(spark, settings)
-    return removal_log(spark, settings).read()
+    log = removal_log(spark, settings)
+    return log.read() if log.batch_ids() else spark.createDataFrame([], _REMOVAL_SCHEMA)

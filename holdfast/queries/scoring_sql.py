@@ -38,10 +38,10 @@ UNSCORED_CUSTOMERS = f"""
 
 SCORING_SUMMARY = f"""
     WITH {_SCORED}
-    SELECT segment, count(score) AS n_scored, count(*) - count(score) AS n_unscored,
+    SELECT coalesce(name, 'all') AS segment, count(score) AS n_scored, count(*) - count(score) AS n_unscored,
            count(*) FILTER (score >= 0.7) AS n_high, count(*) FILTER (score >= 0.4 AND score < 0.7) AS n_medium,
            count(*) FILTER (score < 0.4) AS n_low, avg(score) AS mean_score
-    FROM (SELECT unnest([coalesce(segment, 'none'), 'all']) AS segment, score FROM scored) GROUP BY segment"""
+    FROM (SELECT coalesce(segment, 'none') AS name, score FROM scored) GROUP BY ROLLUP (name)"""
 
 COMPARE_MODEL_FOLDERS = f"""
     WITH {CLEAN}, {MODELS},

@@ -22,12 +22,12 @@ SEGMENT_RANGE_JOIN = f"""
 
 SEGMENT_COVERAGE = f"""
     WITH {_MATCHES}
-    SELECT scheme, count(*) AS n_accounts, count(*) FILTER (n_bounds = 0) AS n_unassigned,
+    SELECT scheme, count(line_no) AS n_accounts, count(*) FILTER (n_bounds = 0) AS n_unassigned,
            count(*) FILTER (n_bounds = 1) AS n_single, count(*) FILTER (n_bounds > 1) AS n_multiple,
            list_sort(list_distinct(list(if(n_bounds = 0, tenure, NULL)))) AS gap_tenures,
            list_sort(list_distinct(list(if(n_bounds > 1, tenure, NULL)))) AS overlap_tenures,
-           bool_and(n_bounds = 1) AS is_partition
-    FROM matches GROUP BY scheme"""
+           n_single = n_accounts AS is_partition
+    FROM (SELECT DISTINCT scheme FROM segment_bounds) LEFT JOIN matches USING (scheme) GROUP BY scheme"""
 
 SEGMENT_PROFILE = f"""
     WITH {CLEAN}

@@ -24,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "4",
             # Left to itself Spark would merge these small tables into one partition, and hide faults at the seams.
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.ui.showConsoleProgress": "false",
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         }

@@ -5,7 +5,8 @@ from importlib import import_module
 import pytest
 
 from holdfast.queries.catalog import QUERIES
-from tests.support import assert_matches_sql, run_sql
+from tests.made_up import awkward_tables
+from tests.support import assert_matches_sql, deliver, run_sql
 
 STATEMENTS = {
     name: statement
@@ -24,3 +25,11 @@ def test_on_the_sample_tables(spark, samples, name):
 def test_on_awkward_tables(spark, awkward, name):
     assert run_sql(awkward, STATEMENTS[name]).num_rows > 0
     assert_matches_sql(QUERIES[name](spark, awkward), awkward, STATEMENTS[name])
+
+
+@pytest.mark.parametrize(
+    "name", ["cleaning_report", "segment_coverage", "scoring_summary", "revenue_at_risk", "removed_customers"]
+)
+def test_reports_keep_their_fixed_rows_when_there_are_no_customers(spark, tmp_path, name):
+    deliver(tmp_path, **awkward_tables() | {"accounts": [], "account_updates": [], "score_log": []})
+    assert_matches_sql(QUERIES[name](spark, str(tmp_path)), tmp_path, STATEMENTS[name])
