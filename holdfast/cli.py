@@ -103,6 +103,8 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("settings", help="the JSON settings file")
     jobs["verify"].add_argument("--fail-on-mismatch", action="store_true")
     jobs["calibrate"].add_argument("--method", choices=METHODS, default="isotonic")
+    jobs["calibrate"].add_argument("--scores-dir", help="the folder that holds holdout_scores; by default output_dir")
+    jobs["predict"].add_argument("--calibration", choices=METHODS, help="also apply this stored calibrator")
     jobs["gate"].add_argument("--run-id", type=int, help="by default the latest run")
     jobs["gate"].add_argument("--reports-dir", help="the folder that holds model_reports; by default output_dir")
     jobs["stream"].add_argument("--files-per-batch", type=int)

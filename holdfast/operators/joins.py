@@ -11,7 +11,7 @@ from holdfast.functions.columns import all_of
 from holdfast.operators.ordered import sort_into_slices, with_preceding
 from holdfast.session import materialize
 
-MAX_BROADCAST_BYTES = 64 << 20
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -51,12 +51,20 @@ def clean_table(spark: SparkSession, settings: Settings) -> DataFrame:
     return read_stored(spark, settings.output(CLEAN_TABLE), "run preprocessing first")
 
 
-def scoring_models(spark: SparkSession, settings: Settings) -> Ensemble:
-    """The models of `deployed_folder` if that is set, else of the latest training run; SYS-301 if none."""
+def model_folder(spark: SparkSession, settings: Settings) -> str:
+    """The name of the models to score with: `deployed_folder`, or else the latest training run's; SYS-301 if none."""
     if settings.deployed_folder:
-        return load_ensemble(read_table(spark, settings.input_dir, "model_files"), settings.deployed_folder)
+        return settings.deployed_folder
     path = settings.output(METRICS_REPORT)
     published = read_document(spark, path)
     if published is None:
         raise PipelineFault(NO_MODEL, f"no training run has published {path}; train, or set deployed_folder")
-    return load_saved_ensemble(spark, settings.output(MODEL_STORE), published["model_folder"])
+    return published["model_folder"]
+
+
+def scoring_models(spark: SparkSession, settings: Settings) -> Ensemble:
+    """The models of the `model_folder`; SYS-301 if it has none."""
+    folder = model_folder(spark, settings)
+    if settings.deployed_folder:
+        return load_ensemble(read_table(spark, settings.input_dir, "model_files"), folder)
+    return load_saved_ensemble(spark, settings.output(MODEL_STORE), folder)

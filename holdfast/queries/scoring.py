@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.scoring import backtest, band_changes, score_summary, scored_rows, with_scores
-from holdfast.plans.predict import PUBLISHED_COLUMNS, audit_model_coverage, publish_risk_table
+from holdfast.plans.predict import audit_model_coverage, publish_risk_table
 from holdfast.plans.upsert import merge_risk_updates, removal_log
 from holdfast.queries.defaults import (
     CANDIDATE,
@@ -31,7 +31,7 @@ def predict_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published risk table: every scorable customer's score, band and recommended action."""
     settings = fresh_settings(spark, data_dir, LIVE)
     store_clean(spark, settings)
-    return publish_risk_table(spark, settings).select(*PUBLISHED_COLUMNS)
+    return publish_risk_table(spark, settings).drop("label")
 
 
 def view_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def written_at(spark: SparkSession, path: str) -> int | None:
+    """When the file was last written, in milliseconds since 1970, or None if it is absent."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime() if file_system.exists(location) else None
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, location = _locate(spark, path)

@@ -35,12 +35,17 @@ def test_absent_and_invalid_settings_fail_with_their_codes(run):
     assert run("train", "{") == "SYS-202"
 
 
-def test_the_stages_hand_over_through_the_output_folder(run, settings):
+def test_the_stages_hand_over_through_the_output_folder(spark, run, settings):
     settings = replace(settings, gate=replace(settings.gate, floors={"roc_auc": 0.5}))
     deliver(settings.input_dir, accounts=learnable_accounts(1500))
     assert run("predict", settings) == "SYS-103"
     assert [run(job, settings) for job in ("preprocess", "features", "train", "predict")] == [None] * 4
     assert read_json(settings.output("reports", "predict.json"))["scored"] == 1500
+
+    assert [run(job, settings) for job in ("calibrate --method platt", "predict --calibration platt")] == [None] * 2
+    risks = spark.read.parquet(settings.output("risk_table.parquet")).toPandas()
+    assert risks.calibrated.mean(skipna=False) == pytest.approx(risks.label.mean(), abs=0.04)
+
     assert run("gate", settings) == "SYS-103"
     assert [run(job, settings) for job in ("reproduce", "train", "gate")] == [None] * 3
 
@@ -60,7 +65,6 @@ def test_the_gate_fails_for_a_run_that_has_drifted(run, settings):
     [
         ("query cleaning_report", "queries/cleaning_report.parquet"),
         ("stream latest_risk --files-per-batch 3", "streams/latest_risk/risks/snapshots/batch-0000000000"),
-        ("calibrate --method platt", "calibration/platt.parquet"),
         ("score-updates", "update_risks.parquet"),
     ],
 )

@@ -194,10 +194,20 @@ def test_a_failed_stage_stops_the_chain(spark, settings):
     deliver(settings.input_dir, landed_files=landed(files), file_manifest=pins(files))
     with raises_fault("SYS-401"):
         chain.run_chain(spark, settings)
-    assert read_json(settings.output("progress.json"))["finished"] == ["preprocess"]
+    assert list(read_json(settings.output("progress.json"))["finished"]) == ["preprocess"]
     assert run_files_to_risk_table(spark, settings.input_dir).isEmpty()
 
 
+def test_the_chain_does_not_resume_from_a_clean_table_that_another_job_replaced(spark, settings):
+    sound, unverified = {"a.csv": csv_text([account("A")])}, {"b.csv": csv_text([account("B")])}
+    deliver(settings.input_dir, landed_files=landed(sound | unverified), file_manifest=pins(sound))
+    for _ in range(2):
+        assert preprocess_files(spark, settings).count() == 2
+        with raises_fault("SYS-401"):
+            chain.run_chain(spark, settings)
+        assert clean_table(spark, settings).count() == 1
+
+
 def test_the_chain_ranks_the_sample_customers_well(spark, samples):
     risks = run_files_to_risk_table(spark, str(samples / "sf0.01")).toPandas()
     assert risks.customer_id.is_unique and risks.segment.nunique() == 3
