@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.distributions import bin_shares, period_start, psi, psi_term, score_bin
 from holdfast.functions.numbers import finite_or_null
-from holdfast.operators.joins import broadcast_if_small
+from holdfast.operators.joins import lookup_join
 from holdfast.operators.profiles import category_values
 from holdfast.operators.risk_log import monthly_scores
 from holdfast.operators.segmentation import with_segment
@@ -93,9 +93,9 @@ def novel_categories(clean: DataFrame, updates: DataFrame, segmentation: Segment
         return category_values(routed, "segment", *keep).where("category IS NOT NULL")
 
     keys = ["segment", "feature", "category"]
+    arrived = values(updates, "update_id", "customer_id", "changed_at")
     return (
-        values(updates, "update_id", "customer_id", "changed_at")
-        .join(broadcast_if_small(values(clean).distinct()), keys, "left_anti")
+        lookup_join(arrived, values(clean).distinct(), keys, "left_anti")
         .distinct()
         .groupBy(*keys)
         .agg(

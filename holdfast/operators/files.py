@@ -14,7 +14,7 @@ from holdfast.errors import BAD_INPUT, BAD_LABEL, MISSING_COLUMNS, error_record
 from holdfast.functions.features import label_of
 from holdfast.operators.cleaning import clean_rows
 from holdfast.operators.dedup import first_rows
-from holdfast.operators.joins import broadcast_if_small
+from holdfast.operators.joins import broadcast_if_small, lookup_join
 from holdfast.session import materialize
 from holdfast.settings import Cleaning
 from holdfast.sources.csv_exports import export_records
@@ -108,7 +108,7 @@ def screen_files(files: DataFrame, cleaning: Cleaning) -> ScreenedFiles:
     records = materialize(export_records(files, cleaning.field_names))
     errors = materialize(_content_errors(records, cleaning))
     rows = records.where("row_no > 0").drop("header")
-    return ScreenedFiles(rows.join(broadcast_if_small(errors.select("file_path")), "file_path", "left_anti"), errors)
+    return ScreenedFiles(lookup_join(rows, errors.select("file_path"), ["file_path"], "left_anti"), errors)
 
 
 def clean_file_rows(rows: DataFrame, per_file: bool = False) -> DataFrame:

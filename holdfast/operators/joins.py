@@ -14,14 +14,34 @@ from holdfast.session import materialize
 MAX_BROADCAST_BYTES = 32 << 20
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Materialize one side of a join, and mark it for broadcast only if its measured size allows that.
+def _measured(side: DataFrame) -> tuple[DataFrame, bool]:
+    """One side of a join, materialized, and whether its real size allows a broadcast."""
+    size = Observation()
+    stored = materialize(side.observe(size, F.expr("sum(octet_length(to_json(struct(*)))) AS n_bytes")))
+    return stored, (size.get["n_bytes"] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Mark a side for broadcast if it measures small enough. A larger one is shuffled, so no key may be hot."""
+    stored, is_small = _measured(side)
+    return F.broadcast(stored) if is_small else stored
 
-    A larger one is shuffled like any table, and adaptive execution then splits the other side's hot keys.
+
+def salted_join(facts: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An inner, left, semi or anti join of facts whose keys may be hot to a side that has few rows per key.
+
+    A fact's salt is the partition that it lies in, so no salted key has more rows than one partition. A row of
+    the side is copied only to the salts that its key has: a rare key costs one copy.
     """
-    size = Observation()
-    stored = materialize(table.observe(size, F.expr("sum(octet_length(to_json(struct(*)))) AS n_bytes")))
-    return F.broadcast(stored) if (size.get["n_bytes"] or 0) <= max_bytes else stored
+    salted = materialize(facts.withColumn("_salt", F.spark_partition_id()))
+    copies = salted.select(*keys, "_salt").distinct().join(side, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(facts: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Like `salted_join`, for a side that is usually small: if it measures so, it is broadcast instead."""
+    stored, is_small = _measured(side)
+    return facts.join(F.broadcast(stored), list(keys), how) if is_small else salted_join(facts, stored, keys, how)
 
 
 def _filter_by_keys(table: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -39,19 +59,6 @@ def rows_without_keys(table: DataFrame, other: DataFrame, keys: Sequence[str]) -
     return _filter_by_keys(table, other, keys, "left_anti")
 
 
-def salted_lookup(
-    facts: DataFrame, dimension: DataFrame, key: str, spread_by: Sequence[str], salts: int = 1024
-) -> DataFrame:
-    """Left-join facts to a dimension with one row per key, spreading each key's facts over many tasks.
-
-    The salt is a hash of the `spread_by` columns. A dimension row is copied only to the salts that its facts
-    use, so an ordinary key costs one copy and only a hot key costs `salts`. The facts are read twice.
-    """
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
-    copies = salted.select(key, "_salt").distinct().join(dimension, key)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
-
-
 def as_of_join(events: DataFrame, states: DataFrame, key: str, moment: str, event_id: str, state_id: str) -> DataFrame:
     """Give each event the struct `state`: its key's latest state at or before its `moment`, or null.
 

@@ -14,7 +14,7 @@ from holdfast.functions.numbers import finite_or_null, is_probability
 from holdfast.functions.risk import predicts_churn, risk_columns, usable_count, view_mean
 from holdfast.functions.segments import first_segment
 from holdfast.operators.dedup import first_rows, identified_accounts, kept_accounts, newest_first
-from holdfast.operators.joins import as_of_join, broadcast_if_small
+from holdfast.operators.joins import as_of_join, lookup_join
 from holdfast.operators.ordered import sort_into_slices, with_row_numbers, with_running_totals
 from holdfast.operators.profiles import sketched_quantiles
 from holdfast.operators.totals import aggregate_with_totals
@@ -86,7 +86,8 @@ def outreach_shortlist(log: DataFrame, accounts: DataFrame, updates: DataFrame,
         .select("segment", call_order.alias("call_order"), "customer_id", "churn_risk_score")
         .where(F.col("call_order") <= per_segment)
     )
-    their_lines = accounts.join(broadcast_if_small(shortlist.select("customer_id")), "customer_id", "left_semi")
+    lines = accounts.select("customer_id", "line_no", "contract", "monthly_charges")
+    their_lines = lookup_join(lines, shortlist.select("customer_id"), ["customer_id"], "left_semi")
     priced = shortlist.join(kept_accounts(their_lines), "customer_id", "left")
     return priced.select(*shortlist.columns, "contract", "monthly_charges")
 

@@ -12,7 +12,7 @@ from holdfast.functions.segments import first_segment
 from holdfast.learning.model import Ensemble
 from holdfast.operators.cleaning import with_derived_features
 from holdfast.operators.dedup import identified_accounts
-from holdfast.operators.joins import salted_lookup
+from holdfast.operators.joins import salted_join
 from holdfast.operators.scoring import is_served, with_scores
 from holdfast.session import materialize
 from holdfast.settings import Segmentation
@@ -86,7 +86,7 @@ def online_offline_skew(requests: DataFrame, accounts: DataFrame, segmentation:
     """Per caller, how often the named segment is wrong and the sent values differ from the account table."""
     names_own_segment = (F.col("segment") == first_segment(segmentation)).alias("names_own_segment")
     sent = feature_rows(parse_bodies(distinct_requests(requests))).select(
-        "request_id", "row_no", "caller", "customer_id", *_COMPARED, names_own_segment
+        "caller", "customer_id", *_COMPARED, names_own_segment
     )
     offline = identified_accounts(accounts).select("customer_id", F.struct(*_COMPARED).alias("stored"))
     stored = F.col("stored")
@@ -95,7 +95,7 @@ def online_offline_skew(requests: DataFrame, accounts: DataFrame, segmentation:
         for column, figure in _COMPARED.items()
     )
     return (
-        salted_lookup(materialize(sent), offline, "customer_id", spread_by=["request_id", "row_no"])
+        salted_join(sent, offline, ["customer_id"], "left")
         .groupBy("caller")
         .agg(
             F.count("*").alias("n_rows"),

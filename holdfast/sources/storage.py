@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from holdfast.errors import BAD_INPUT, SchemaValidationFault
 from holdfast.functions.columns import named
@@ -17,6 +18,8 @@ logger = logging.getLogger(__name__)
 
 COMMIT_MARKER = "_SUCCESS"
 
+_WHOLE_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system of a path, and the path as that file system takes it."""
@@ -121,13 +124,21 @@ def write_csv(table: DataFrame, path: str) -> None:
     )
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every non-empty file below a folder as one row: relative `file_path`, `landed_at` and `content`."""
-    require_path(spark, folder, "deliver the files first")
-    file_system, location = _locate(spark, folder)
+def _as_landed_files(files: DataFrame, folder: str) -> DataFrame:
+    file_system, location = _locate(files.sparkSession, folder)
     root = file_system.makeQualified(location).toString().rstrip("/")
-    return spark.read.load(escape_glob(folder), format="binaryFile", recursiveFileLookup=True).select(
+    return files.select(
         F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
         F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")).alias("landed_at"),
         F.col("content").cast("string"),
     )
+
+
+def read_folder(spark: SparkSession, folder: str, reader: DataStreamReader | None = None) -> DataFrame:
+    """Every non-empty file below a folder as one row: relative `file_path`, `landed_at` and `content`.
+
+    Given a stream reader, the files come as a stream.
+    """
+    require_path(spark, folder, "deliver the files first")
+    source = (reader or spark.read).format("binaryFile").schema(_WHOLE_FILE_SCHEMA)
+    return _as_landed_files(source.load(escape_glob(folder), recursiveFileLookup=True), folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from holdfast.schema import ACCOUNT_FIELDS
 from holdfast.sources.storage import escape_glob, require_path
@@ -60,11 +61,14 @@ def read_as_delivered(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(escape_glob(table_path(spark, folder, name)))
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of file streams that puts so many new files into a batch, or else all."""
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The named input as a stream of its Parquet files, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark, files_per_batch).schema(SCHEMAS[name])
     parent, _, leaf = escape_glob(table_path(spark, folder, name)).rpartition("/")
     # A stream accepts a single file only as the match of a pattern.
     return reader.parquet(f"{parent}/{{{leaf}}}")

@@ -20,7 +20,8 @@ from holdfast.operators.files import (
 from holdfast.session import materialize, run_together
 from holdfast.settings import Settings
 from holdfast.sources.incremental import BatchLog, KeyedTable
-from holdfast.sources.tables import read_table
+from holdfast.sources.storage import read_folder
+from holdfast.sources.tables import read_table, stream_reader
 from holdfast.streaming.job import StreamJob
 
 REFUSALS = {BAD_INPUT: "unverified", MISSING_COLUMNS: "missing_columns", BAD_LABEL: "bad_label"}
@@ -58,6 +59,11 @@ class FileIngest(StreamJob):
         self.errors = BatchLog(spark, self.path("errors"))
         self.receipts = BatchLog(spark, self.path("receipts"))
 
+    def read(self, files_per_batch: int | None) -> DataFrame:
+        if self.settings.csv_dir:
+            return read_folder(self.spark, self.settings.csv_dir, stream_reader(self.spark, files_per_batch))
+        return super().read(files_per_batch)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         manifest = read_table(self.spark, self.settings.input_dir, "file_manifest")
         checks = digest_checks(batch, manifest).where("actual_sha256 IS NOT NULL")

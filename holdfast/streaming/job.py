@@ -49,6 +49,10 @@ class StreamJob(ABC):
         """Where one of the job's tables lies."""
         return self.settings.output("streams", self.name, table)
 
+    def read(self, files_per_batch: int | None) -> DataFrame:
+        """The source as a stream."""
+        return stream_table(self.spark, self.settings.input_dir, self.source, files_per_batch)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. If it aggregates, each batch holds the groups that changed."""
         return stream
@@ -70,7 +74,6 @@ class StreamJob(ABC):
             return writer.start(outputMode="update", checkpointLocation=self.path("checkpoint"))
 
     def run(self, files_per_batch: int | None = None, interval: str | None = None) -> DataFrame:
-        """Process the source table's files that are new since the last run, and return the result."""
-        stream = stream_table(self.spark, self.settings.input_dir, self.source, files_per_batch)
-        self.start(stream, interval).awaitTermination()
+        """Process the source's files that are new since the last run, and return the result."""
+        self.start(self.read(files_per_batch), interval).awaitTermination()
         return self.result()

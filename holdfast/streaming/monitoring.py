@@ -13,7 +13,7 @@ from holdfast.functions.distributions import bin_shares, period_start, psi, scor
 from holdfast.functions.numbers import is_probability
 from holdfast.functions.risk import RISK_COLUMNS
 from holdfast.operators.dedup import first_rows, newest_first
-from holdfast.operators.joins import broadcast_if_small
+from holdfast.operators.joins import broadcast_if_small, lookup_join
 from holdfast.operators.ordered import sort_into_slices, with_preceding
 from holdfast.operators.risk_log import SCORING_ORDER, customer_scorings, usable_scorings
 from holdfast.schema import FEATURE_VIEWS, VIEW_PROBABILITIES
@@ -79,7 +79,7 @@ class BandCounts(StreamJob):
 def _affected_history(history: DataFrame, arrived: DataFrame) -> DataFrame:
     """Of each arriving customer's history, the rows since its earliest arriving one and the last row before it."""
     earliest = arrived.groupBy("customer_id").agg(F.min("scored_at").alias("since"))
-    theirs = history.join(broadcast_if_small(earliest), "customer_id")
+    theirs = lookup_join(history, earliest, ["customer_id"], "inner")
     # The older rows all share the null slot, of which only the newest is kept.
     slotted = theirs.withColumn("slot", F.when(F.col("scored_at") >= F.col("since"), F.col("score_id")))
     return first_rows(slotted, ["customer_id", "slot"], newest_first(SCORING_ORDER)).drop("since", "slot")

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.operators.joins import as_of_join, rows_with_keys, rows_without_keys, salted_lookup
+from holdfast.operators.joins import as_of_join, rows_with_keys, rows_without_keys, salted_join
 from holdfast.operators.ordered import sort_into_slices, with_preceding, with_row_numbers, with_running_totals
 from tests.support import assert_rows
 
@@ -69,10 +69,11 @@ def test_as_of_join_takes_the_latest_state_up_to_the_moment(spark):
     assert_rows(joined, ((number, latest(key, at)) for key, at, number in events))
 
 
-def test_a_salted_lookup_equals_a_left_join(spark, slices):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, slices, how):
     facts = slices.select("key", "step")
-    dimension = spark.createDataFrame([("hot", 1), ("a", 2), ("unused", 3), (None, 4)], "key STRING, label INT")
-    assert_rows(salted_lookup(facts, dimension, "key", ["step"], salts=16), facts.join(dimension, "key", "left"))
+    side = spark.createDataFrame([("hot", 0), ("hot", 1), ("a", 2), ("unused", 3), (None, 4)], "key STRING, label INT")
+    assert_rows(salted_join(facts, side, ["key"], how), facts.join(side, "key", how))
 
 
 def test_key_filters_take_null_for_a_key(spark):

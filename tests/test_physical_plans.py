@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from holdfast.operators.joins import broadcast_if_small
+from holdfast.operators import joins
 from holdfast.queries.catalog import QUERIES
 from holdfast.session import CHECKPOINT_SETTING, new_run_folder, shared_folder
 from tests.support import raises_fault
@@ -46,12 +46,15 @@ def test_all_models_are_applied_in_one_trip_to_python(plan_of, name):
     assert plan_of(name).count("EvalPython") == 1
 
 
-def test_a_side_is_broadcast_only_within_the_size_limit(spark, plan_of):
+def test_a_side_is_broadcast_only_within_the_size_limit(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 500)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    facts, side = session.range(1000), session.range(100)
-    assert "BroadcastHashJoin" in plan_of(facts.join(broadcast_if_small(side, max_bytes=10_000), "id"))
-    assert "Broadcast" not in plan_of(facts.join(broadcast_if_small(side, max_bytes=100), "id"))
+    facts, small, large = map(session.range, (1000, 10, 100))
+    assert "BroadcastHashJoin" in plan_of(facts.join(joins.broadcast_if_small(small), "id"))
+    assert "Broadcast" not in plan_of(facts.join(joins.broadcast_if_small(large), "id"))
+    assert "BroadcastHashJoin" in plan_of(joins.lookup_join(facts, small, ["id"], "left"))
+    assert re.search(r"SortMergeJoin \[id#\w+, _salt", plan_of(joins.lookup_join(facts, large, ["id"], "left")))
 
 
 def test_runs_and_checkpoints_go_to_the_configured_folder(spark):

@@ -4,6 +4,7 @@ from importlib import import_module
 
 import pytest
 
+from holdfast.operators import joins
 from holdfast.queries.catalog import QUERIES
 from tests.made_up import awkward_tables
 from tests.support import assert_matches_sql, deliver, run_sql
@@ -33,3 +34,9 @@ def test_on_awkward_tables(spark, awkward, name):
 def test_reports_keep_their_fixed_rows_when_there_are_no_customers(spark, tmp_path, name):
     deliver(tmp_path, **awkward_tables() | {"accounts": [], "account_updates": [], "score_log": []})
     assert_matches_sql(QUERIES[name](spark, str(tmp_path)), tmp_path, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", ["stream_ingest_files", "retention_shortlist", "unseen_categories"])
+def test_results_stay_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert_matches_sql(QUERIES[name](spark, awkward), awkward, STATEMENTS[name])

@@ -72,6 +72,18 @@ def test_a_file_that_lands_again_is_not_appended_again(spark, settings):
     assert_rows(job.errors.read().select("file_path", "error_code"), [("bad.csv", "SYS-102")])
 
 
+def test_csv_files_are_taken_from_a_folder_as_they_appear(spark, settings, tmp_path):
+    files = {"june.csv": csv_text([account("A")]), "late/july 1.csv": csv_text([account("A"), account("B")])}
+    deliver(settings.input_dir, file_manifest=pins(files))
+    job = FileIngest(spark, replace(settings, csv_dir=str(tmp_path / "drop")))
+    for name, content in files.items():
+        path = Path(job.settings.csv_dir, name)
+        path.parent.mkdir(exist_ok=True)
+        path.write_bytes(content.encode())
+        job.run()
+    assert_rows(job.result().select("file_path", "rows_written"), [("june.csv", 1), ("late/july 1.csv", 2)])
+
+
 def test_unanswerable_requests_are_quarantined_with_their_reason(spark, awkward, settings):
     job = RequestScoring(spark, replace(settings, input_dir=awkward, deployed_folder="live"))
     job.run()
