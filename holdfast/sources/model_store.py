@@ -106,9 +106,13 @@ def load_ensemble(model_files: DataFrame, folder: str) -> Ensemble:
 
 
 def save_ensemble(spark: SparkSession, ensemble: Ensemble, store: str, folder: str) -> None:
-    """Write every model into a folder of a store on a file system."""
-    for key, model in ensemble.models.items():
-        write_document(spark, model.to_document(), f"{store}/{folder}/{key.name}/{MODEL_FILE_NAME}", indent=None)
+    """Write every model into a new folder of a store on a file system; SYS-302 unless all load back unchanged."""
+    documents = {key: model.to_document() for key, model in ensemble.models.items()}
+    for key, document in documents.items():
+        write_document(spark, document, f"{store}/{folder}/{key.name}/{MODEL_FILE_NAME}", indent=None)
+    reloaded = load_saved_ensemble(spark, store, folder)
+    if {key: model.to_document() for key, model in reloaded.models.items()} != documents:
+        raise PipelineFault(SCORING_FAILED, f"the models in {store}/{folder} differ from those that were saved")
 
 
 def load_saved_ensemble(spark: SparkSession, store: str, folder: str) -> Ensemble:

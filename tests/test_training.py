@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.learning.model import Ensemble, ModelKey, TreeModel
 from holdfast.operators.cleaning import clean_accounts
 from holdfast.operators.scoring import score_as_segment, scored_rows
 from holdfast.operators.trials import SEARCH_SPACE, suggested_trials
@@ -24,6 +25,7 @@ from holdfast.queries.evaluation_sql import EVALUATE_MODELS
 from holdfast.queries.training_sql import SPLIT_CLASS_WEIGHTS
 from holdfast.schema import FEATURE_VIEWS
 from holdfast.settings import Boosting, Segment, Segmentation, Settings, Tuning
+from holdfast.sources.model_store import save_ensemble
 from tests.made_up import learnable_accounts, numbered
 from tests.support import assert_rows, input_table, raises_fault, read_json, run_sql
 
@@ -62,6 +64,12 @@ def test_saved_models_score_exactly_like_the_fitted_ones(spark, awkward, publish
     assert fitted == reloaded
 
 
+def test_models_that_would_load_under_another_name_are_not_accepted(spark, tmp_path):
+    ambiguous = Ensemble({ModelKey("guest", "two_words"): TreeModel(0.0, ())})
+    with raises_fault("SYS-302", "differ"):
+        save_ensemble(spark, ambiguous, str(tmp_path), "run")
+
+
 def test_rows_can_be_scored_as_any_segment_that_has_models(published, clean):
     ensemble = published[1].ensemble
     assert score_as_segment(clean, ensemble, "guest").where("n_views = 2").count() == clean.count()
