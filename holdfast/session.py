@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -41,6 +42,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PARTITIONS_LOCK = threading.Lock()
+
 
 def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master, memory and partition counts are left to `spark-submit` or `options`."""
@@ -84,12 +87,13 @@ def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
 @contextmanager
 def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
     """Give the session another number of shuffle partitions for a moment; None keeps its own."""
-    own = spark.conf.get(PARTITIONS_SETTING)
-    spark.conf.set(PARTITIONS_SETTING, count or own)
-    try:
-        yield
-    finally:
-        spark.conf.set(PARTITIONS_SETTING, own)
+    with _PARTITIONS_LOCK:
+        own = spark.conf.get(PARTITIONS_SETTING)
+        spark.conf.set(PARTITIONS_SETTING, count or own)
+        try:
+            yield
+        finally:
+            spark.conf.set(PARTITIONS_SETTING, own)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

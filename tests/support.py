@@ -104,11 +104,12 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | pa.Ta
     assert len(actual_rows) == len(expected_rows)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str | Path, statement: str) -> None:
-    """The result has the columns, types and rows of the DuckDB statement."""
+def assert_matches_sql(result: DataFrame, data_dir: str | Path, statement: str) -> int:
+    """The result has the columns, types and rows of the DuckDB statement. Returns how many rows those are."""
     actual, expected = result.toArrow(), run_sql(data_dir, statement)
     assert _layout(actual) == _layout(expected)
     assert_rows(actual, expected)
+    return expected.num_rows
 
 
 def _layout(table: pa.Table) -> list[tuple[str, pa.DataType]]:

@@ -1,5 +1,6 @@
 """Every query that SQL can state, against its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from holdfast.operators import joins
 from holdfast.queries.catalog import QUERIES
 from tests.made_up import awkward_tables
-from tests.support import assert_matches_sql, deliver, run_sql
+from tests.support import assert_matches_sql, deliver
 
 STATEMENTS = {
     name: statement
@@ -16,16 +17,24 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, samples, name):
-    data_dir = str(samples / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, samples, awkward):
+    """The selected comparisons, running a few at a time, because one small query leaves most cores idle."""
+
+    def compare(name, tables):
+        data_dir = awkward if tables == "awkward" else str(samples / tables)
+        return assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables(spark, awkward, name):
-    assert run_sql(awkward, STATEMENTS[name]).num_rows > 0
-    assert_matches_sql(QUERIES[name](spark, awkward), awkward, STATEMENTS[name])
+@pytest.mark.parametrize("tables", ["awkward", "sf0.01"])
+def test_the_query_equals_its_statement(comparisons, name, tables):
+    assert comparisons[name, tables].result() > 0
 
 
 @pytest.mark.parametrize(
