@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import named
 from holdfast.functions.distributions import score_bin
 from holdfast.functions.numbers import is_probability, ratio_or_zero, rounded
 from holdfast.functions.risk import predicts_churn, published_score
-from holdfast.operators.metrics import confusion_curve, curve_metrics, published_score_curve
+from holdfast.operators.metrics import confusion_curve, curve_metrics
 from holdfast.operators.ordered import sort_into_slices, with_running_totals
 
 SEGMENT_KEYS = ("run_tag", "segment")
@@ -59,7 +60,7 @@ def model_metrics(holdout: DataFrame) -> DataFrame:
 def ensemble_metrics(cases: DataFrame) -> DataFrame:
     """The figures of the averaged score per run and segment, beside the Brier score of guessing the base rate."""
     figures = ("positive_rate", "mean_score", "roc_auc", "pr_auc", "f1", "brier")
-    return curve_metrics(published_score_curve(cases, SEGMENT_KEYS), SEGMENT_KEYS).selectExpr(
+    return curve_metrics(confusion_curve(cases, SEGMENT_KEYS), SEGMENT_KEYS).selectExpr(
         *SEGMENT_KEYS, "n AS n_test", *figures, "positive_rate * (1 - positive_rate) AS base_rate_brier"
     )
 
@@ -97,23 +98,20 @@ def paired_view_errors(holdout: DataFrame) -> DataFrame:
 
 
 def _rated_thresholds(cases: DataFrame) -> DataFrame:
-    """Every val score as a `threshold`, with its precision, recall and F1 on val and on test.
-
-    Both splits are swept together, over the at most 1,000,001 published scores of a group.
-    """
-    group = Window.partitionBy(*SEGMENT_KEYS)
-    from_the_top = group.orderBy(F.desc("threshold"))
-    tallies, figures = [], {}
+    """Every val score as a `threshold`, with its precision, recall and F1 on val and on test, from one sweep."""
+    tallies, figures = {}, {}
     for split in ("val", "test"):
+        flagged, caught, leavers = (f"{split}_{name}" for name in ("flagged", "caught", "caught_total"))
         label = F.when(F.col("split_name") == split, F.col("label"))
-        tallies += [F.count(label).alias(f"{split}_cases"), F.sum(label).alias(f"{split}_leavers")]
-        flagged, caught = (F.sum(f"{split}_{count}").over(from_the_top) for count in ("cases", "leavers"))
-        leavers = F.sum(f"{split}_leavers").over(group)
-        figures[f"{split}_precision"] = ratio_or_zero(caught, flagged)
-        figures[f"{split}_recall"] = ratio_or_zero(caught, leavers)
-        figures[f"{split}_f1"] = ratio_or_zero(2 * caught, flagged + leavers)
-    counts = cases.groupBy(*SEGMENT_KEYS, F.col("score").alias("threshold")).agg(*tallies)
-    return counts.withColumns(figures).where("val_cases > 0")
+        tallies |= {flagged: F.count(label), caught: F.sum(label)}
+        figures[f"{split}_precision"] = ratio_or_zero(F.col(caught), F.col(flagged))
+        figures[f"{split}_recall"] = ratio_or_zero(F.col(caught), F.col(leavers))
+        figures[f"{split}_f1"] = ratio_or_zero(2 * F.col(caught), F.col(flagged) + F.col(leavers))
+    counts = cases.groupBy(*SEGMENT_KEYS, F.col("score").alias("threshold")).agg(*named(tallies))
+    marked = counts.withColumn("is_candidate", F.col("val_flagged") > 0)
+    slices = sort_into_slices(marked, *SEGMENT_KEYS, F.desc("threshold"))
+    swept = with_running_totals(slices, SEGMENT_KEYS, **{name: F.col(name) for name in tallies})
+    return swept.where("is_candidate").withColumns(figures)
 
 
 def thresholds_for_goals(cases: DataFrame) -> DataFrame:

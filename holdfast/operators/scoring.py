@@ -14,7 +14,7 @@ from holdfast.errors import BAD_SEGMENT, PipelineFault
 from holdfast.functions.columns import fan_out
 from holdfast.functions.risk import BAND_ACTIONS, published_score, risk_band, usable_count, view_mean
 from holdfast.learning.model import Ensemble
-from holdfast.operators.metrics import curve_metrics, published_score_curve
+from holdfast.operators.metrics import confusion_curve, curve_metrics
 from holdfast.operators.totals import aggregate_with_totals
 from holdfast.schema import CATEGORY_COLUMNS, FEATURE_VIEWS, NUMBER_COLUMNS
 
@@ -120,5 +120,5 @@ def backtest(segmented: DataFrame, ensemble: Ensemble) -> DataFrame:
     scores = scored_rows(segmented, ensemble).select(
         "segment", F.col("churn").alias("label"), published_score(F.col("score")).alias("score")
     )
-    figures = curve_metrics(published_score_curve(with_pooled_segment(scores), ["segment"]), ["segment"])
+    figures = curve_metrics(confusion_curve(with_pooled_segment(scores), ["segment"]), ["segment"])
     return figures.selectExpr("segment", "n AS n_accounts", "roc_auc", "pr_auc", "brier")

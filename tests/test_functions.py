@@ -1,4 +1,4 @@
-"""The row-level rules, on the values at which they are easiest to get wrong."""
+"""The row-level rules, on made-up values at which they are easiest to get wrong."""
 
 import numpy as np
 from pyspark.sql import functions as F
