@@ -112,6 +112,7 @@ def test_a_clean_table_that_was_cut_short_counts_as_absent_until_a_rerun(spark,
     assert clean_table(spark, settings).count() == 1
     (record,) = read_json_lines(settings.output("errors", "refused_files"))
     assert (record["file_path"], record["error_code"]) == ("b.csv", "SYS-101")
+    assert read_json(settings.output("reports", "preprocess.json"))["files_refused"] == 1
 
 
 def test_small_segments_are_skipped_and_reported(spark, settings):
