@@ -120,7 +120,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("holdfast").setLevel(logging.INFO)
     try:
         settings = load_settings(options.pop("settings"))
-        job(SparkSession.getActiveSession() or build_session(), settings, **options)
+        job(SparkSession.getActiveSession() or build_session(settings.spark_options), settings, **options)
     except PipelineFault as fault:
         print(json.dumps(fault.record()), file=sys.stderr)
         return 1

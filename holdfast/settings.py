@@ -166,6 +166,7 @@ class Settings:
     models of the latest training run.
     `stream_partitions`, if set, replaces the session's shuffle partitions in streams. Spark keeps one state
     store for each, and fixes their number at a stream's first start.
+    `spark_options` go to the session that the command line builds, and win over `session.SESSION_DEFAULTS`.
     """
 
     input_dir: str
@@ -174,6 +175,7 @@ class Settings:
     csv_dir: str | None = None
     deployed_folder: str | None = None
     stream_partitions: int | None = None
+    spark_options: dict[str, str] = field(default_factory=dict)
     project: str = "churn"
     cleaning: Cleaning = field(default_factory=Cleaning)
     segmentation: Segmentation = field(default_factory=Segmentation)

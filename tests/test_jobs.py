@@ -181,6 +181,7 @@ def test_the_chain_resumes_after_a_stop_and_starts_over_on_new_files(spark, sett
         chain.run_chain(spark, settings)
     models = stored_files(settings.output("models"))
 
+    settings = replace(settings, spark_options={"spark.executor.memory": "16g"})
     assert_rows(chain.run_chain(spark, settings).select("customer_id"), [(f"C{n}",) for n in range(300)])
     assert stored_files(settings.output("models")) == models
     assert read_json(settings.output("metrics.json"))["dataset"]["sha256"] == {"a.csv": pins(sound)[0]["sha256"]}
