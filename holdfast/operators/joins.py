@@ -69,10 +69,11 @@ def as_of_join(events: DataFrame, states: DataFrame, key: str, moment: str, even
 
     def entries(table: DataFrame, entry_id: str, role: str) -> DataFrame:
         is_event = F.lit(role == "event").alias("is_event")
-        return table.select(key, moment, is_event, F.col(entry_id).alias("entry_id"), F.struct("*").alias(role))
+        rest = F.struct(*(name for name in table.columns if name not in (key, moment)))
+        return table.select(key, moment, is_event, F.col(entry_id).alias("entry_id"), rest.alias(role))
 
     timeline = entries(states, state_id, "carried").unionByName(
         entries(events, event_id, "event"), allowMissingColumns=True
     )
     slices = sort_into_slices(timeline, key, moment, "is_event", "entry_id")
-    return with_preceding(slices, key, "carried", "state").where("is_event").select("event.*", "state")
+    return with_preceding(slices, key, "carried", "state").where("is_event").select(key, moment, "event.*", "state")

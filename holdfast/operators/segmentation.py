@@ -54,15 +54,22 @@ def first_segment_per_scheme(accounts: DataFrame, schemes: Schemes) -> DataFrame
     return marked.fillna({"segment": FALLBACK_SEGMENT})
 
 
-def _with_matches(rows: DataFrame, schemes: Schemes) -> DataFrame:
-    variants = ({"scheme": name, "matches": matching_segments(scheme)} for name, scheme in schemes.items())
-    return rows.select("*", fan_out(variants))
+def _memberships(schemes: Schemes) -> Column:
+    """A generator of one row per `scheme` and `segment`, which says whether the segment `holds` the input row."""
+    return fan_out(
+        {
+            "scheme": scheme_name,
+            "segment": name,
+            "holds": any_of(within(F.col(scheme.column), bound) for bound in scheme.segments if bound.name == name),
+        }
+        for scheme_name, scheme in schemes.items()
+        for name in scheme.names
+    )
 
 
 def every_segment_per_scheme(accounts: DataFrame, schemes: Schemes) -> DataFrame:
     """One row per account, scheme and segment that holds it: a range join that needs no shuffle."""
-    matched = _with_matches(accounts, schemes)
-    return matched.withColumn("segment", F.explode(F.array_distinct("matches"))).drop("matches")
+    return accounts.select("*", _memberships(schemes)).where("holds").drop("holds")
 
 
 def _sum_where(condition: Column, count: str) -> Column:
@@ -72,9 +79,10 @@ def _sum_where(condition: Column, count: str) -> Column:
 def scheme_coverage(accounts: DataFrame, schemes: Schemes) -> DataFrame:
     """Per scheme, how many accounts match no, one and several ranges, and the tenures missed or doubled."""
     counts = never_empty(accounts.groupBy("tenure").agg(F.count("*").alias("n")))
+    matches = fan_out({"scheme": name, "matches": matching_segments(scheme)} for name, scheme in schemes.items())
     n_ranges, tenure = F.size("matches"), F.col("tenure")
     return (
-        _with_matches(counts, schemes)
+        counts.select("*", matches)
         .groupBy("scheme")
         .agg(
             F.zeroifnull(F.sum("n")).alias("n_accounts"),
@@ -94,20 +102,11 @@ def segment_sizes(clean: DataFrame, schemes: Schemes, min_segment_rows: int) ->
     All schemes must segment by the same column.
     """
     (column,) = {scheme.column for scheme in schemes.values()}
-    value, holds, size = F.col(column), F.col("holds"), F.col("n_accounts")
+    holds, size = F.col("holds"), F.col("n_accounts")
     counts = never_empty(clean.groupBy(column).agg(F.count("*").alias("n"), F.sum("churn").alias("churned")))
-    segments = fan_out(
-        {
-            "scheme": scheme_name,
-            "segment": name,
-            "holds": any_of(within(value, bound) for bound in scheme.segments if bound.name == name),
-        }
-        for scheme_name, scheme in schemes.items()
-        for name in scheme.names
-    )
     status = F.when(size == 0, "empty").when(size < min_segment_rows, "too_small").otherwise("trainable")
     return (
-        counts.select("n", "churned", segments)
+        counts.select("n", "churned", _memberships(schemes))
         .groupBy("scheme", "segment")
         .agg(_sum_where(holds, "n").alias("n_accounts"), _sum_where(holds, "churned").alias("n_churned"))
         .withColumns({"churn_rate": F.try_divide("n_churned", size), "status": status})
