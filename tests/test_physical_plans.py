@@ -12,15 +12,26 @@ from tests.support import raises_fault
 
 
 @pytest.fixture
-def plan_of(spark, awkward, capsys):
+def plan_of(spark, awkward, capsys, monkeypatch):
+    """The plan of a table or a named query, including the parts of it that end in a checkpoint."""
+    table_class = type(spark.range(0))
+    checkpoint = table_class.checkpoint
+
+    def explain_and_checkpoint(table):
+        table.explain()
+        return checkpoint(table)
+
     def explain(query):
         (QUERIES[query](spark, awkward) if isinstance(query, str) else query).explain()
         return capsys.readouterr().out
 
+    monkeypatch.setattr(table_class, "checkpoint", explain_and_checkpoint)
     return explain
 
 
-@pytest.mark.parametrize("name", ["invalid_labels", "segment_migration", "revenue_at_risk", "band_migration"])
+@pytest.mark.parametrize(
+    "name", ["invalid_labels", "segment_migration", "revenue_at_risk", "band_migration", "rank_customers"]
+)
 def test_each_task_keeps_one_row_per_customer_before_the_shuffle(plan_of, name):
     assert re.search(r"Exchange hashpartitioning\(customer_id.*\n.*WindowGroupLimit .*Partial", plan_of(name))
 
