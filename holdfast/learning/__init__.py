@@ -1,13 +1,13 @@
 """Boosted symmetric trees: the model format of the store, and data-parallel fitting of such models.
 
 Spark ML's `GBTClassifier` cannot write the store's format, cannot stop by patience on validation ROC-AUC, and
-scans the data once per tree level of each model: thousands of scans for one training run. Here one scan serves
-a whole block of iterations of all models together, so a run takes ten to twenty.
+fits one model at a time. Here all models of a run share each scan of the rows. The fitting is exact: every row
+takes part in every tree, and every cut of every input is a candidate on every level.
 
-    binning    learns the bins of each input, and packs the rows into byte matrices
-    boosting   the Spark loop: scan the rows, shuffle the sums by model, advance each model
-    sums       what a scan task adds up for one model
-    progress   a model's state between scans, and early stopping
-    growth     how sums become trees
+    binning    learns each segment's bins, and lists the cuts that they allow
+    growth     how the sums per cut and leaf become a tree
+    shards     the rows that one task holds, and what it adds up over them
+    scans      the Spark jobs that add up over all shards
+    boosting   the loop over trees, with early stopping
     model      the stored format, and scoring with it
 """

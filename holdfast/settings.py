@@ -155,6 +155,23 @@ class Gate:
         _require(self.tolerance >= 0, "tolerance must not be negative")
 
 
+@dataclass(frozen=True)
+class Capacity:
+    """How much one task or the driver may hold. None of this changes a result.
+
+    A model with more than `rows_per_task` train and val rows is fitted by several tasks together. Training
+    refuses inputs with more than `max_categories` distinct texts rather than drop any, and scoring refuses to
+    load models with more than `max_model_leaves` leaves, since they travel to every task.
+    """
+
+    rows_per_task: int = 1_000_000
+    max_categories: int = 1_000_000
+    max_model_leaves: int = 20_000_000
+
+    def __post_init__(self) -> None:
+        _require(min(vars(self).values()) > 0, "capacities must be positive")
+
+
 @dataclass(frozen=True)
 class Settings:
     """A whole run.
@@ -183,6 +200,7 @@ class Settings:
     boosting: Boosting = field(default_factory=Boosting)
     tuning: Tuning = field(default_factory=Tuning)
     gate: Gate = field(default_factory=Gate)
+    capacity: Capacity = field(default_factory=Capacity)
 
     def __post_init__(self) -> None:
         _require(bool(self.input_dir and self.output_dir), "input_dir and output_dir must not be empty")

@@ -7,15 +7,16 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import RFormula
 from pyspark.sql import functions as F
 
-from holdfast.learning import boosting
-from holdfast.learning.binning import N_BINS, learn_binnings
+from holdfast.learning import scans
+from holdfast.learning.binning import N_BORDERS, Cuts, learn_binnings
 from holdfast.learning.boosting import fit_models
+from holdfast.learning.growth import ModelSpec
 from holdfast.learning.model import Inputs, TreeModel, sigmoid
-from holdfast.learning.progress import ModelSpec, advance
+from holdfast.schema import FEATURE_VIEWS, SERVICE_COLUMNS
 from holdfast.session import materialize
-from holdfast.settings import Boosting
+from holdfast.settings import Boosting, Capacity
 from tests.made_up import INF, NAN, learnable_accounts, tree
-from tests.support import input_table, ranking_figures
+from tests.support import input_table, raises_fault, ranking_figures
 
 N_ROWS = 4000
 FEATURES = ("monthly_charges", "contract", "internet_service", "gender")
@@ -32,7 +33,7 @@ def rows(spark):
 
 @pytest.fixture(scope="module")
 def fits(rows):
-    return fit_models(rows, N_ROWS, [RANKED, BY_LOSS])
+    return fit_models(rows, [RANKED, BY_LOSS])
 
 
 def part(rows, split_name):
@@ -55,11 +56,32 @@ def test_a_cut_on_bins_holds_exactly_where_its_split_on_raw_values_does(spark):
     table = spark.createDataFrame(values, "monthly_charges DOUBLE, contract STRING")
     raw = table.toArrow().combine_chunks()
     inputs = Inputs(*raw.to_batches())
-    for binning in learn_binnings(table, table.columns):
-        assert 100 < len(binning.marks) < N_BINS
-        bins = binning.encode(raw[binning.feature])
-        for cut in map(binning.cut, range(len(binning.marks))):
-            assert np.array_equal((cut.first <= bins) & (bins <= cut.last), inputs.holds(binning.split(cut)))
+    (binnings,) = learn_binnings(table.withColumn("scope", F.lit(0)), 1, table.columns, max_categories=200)
+    assert 100 < len(binnings["monthly_charges"].marks) <= N_BORDERS and len(binnings["contract"].marks) == 200
+    cuts = Cuts(list(binnings.values()))
+    bins = cuts.encode(raw)
+    for cut in range(len(cuts.owners)):
+        assert np.array_equal(cuts.holds(cut, bins), inputs.holds(cuts.split(cut)))
+    with raises_fault("SYS-103", "max_categories"):
+        learn_binnings(table.withColumn("scope", F.lit(0)), 1, table.columns, max_categories=199)
+
+
+def test_every_level_of_every_tree_takes_the_best_of_all_cuts(rows, fits):
+    inputs, labels = part(rows, "train")
+    (binnings,) = learn_binnings(rows.where("split_name = 'train'").withColumn("scope", F.lit(0)), 1, FEATURES, 100)
+    cuts = Cuts(list(binnings.values()))
+    model = fits[1].model
+
+    def loss_removed(leaves, risk):
+        return (np.bincount(leaves, risk - labels) ** 2 / (np.bincount(leaves, risk * (1 - risk)) + 3)).sum()
+
+    for tree_no, grown in enumerate(model.trees):
+        risk, leaves = model._replace(trees=model.trees[:tree_no]).probabilities(inputs), 0
+        for split in grown.splits:
+            options = (2 * leaves + inputs.holds(cuts.split(cut)) for cut in range(len(cuts.owners)))
+            best = max(loss_removed(option, risk) for option in options)
+            leaves = 2 * leaves + inputs.holds(split)
+            assert loss_removed(leaves, risk) == pytest.approx(best, rel=1e-4)
 
 
 def test_the_first_tree_is_a_newton_step_on_the_weighted_rows(rows, fits):
@@ -77,9 +99,9 @@ def test_fitting_stops_a_patience_after_the_best_validation_auc(rows, fits):
     inputs, labels = part(rows, "val")
     assert fit.best_iteration == np.argmax(fit.curve) == len(fit.model.trees) - 1
     assert len(fit.curve) == fit.best_iteration + 21
-    for n_trees in (1, len(fit.model.trees) // 2 + 1, len(fit.model.trees)):
-        scores = fit.model._replace(trees=fit.model.trees[:n_trees]).probabilities(inputs)
-        assert fit.curve[n_trees - 1] == pytest.approx(ranking_figures(scores, labels)[0], abs=1e-3)
+    staged = (fit.model._replace(trees=fit.model.trees[: last + 1]) for last in range(len(fit.model.trees)))
+    exact = [ranking_figures(model.probabilities(inputs), labels)[0] for model in staged]
+    assert fit.curve[: len(exact)] == pytest.approx(exact, abs=1e-12)
 
 
 def test_the_loss_curve_and_confusion_counts_are_those_of_the_kept_model(rows, fits):
@@ -106,27 +128,76 @@ def test_held_out_ranking_is_as_good_as_that_of_spark_ml(rows, fits):
     assert ranking_figures(fits[0].model.probabilities(inputs), labels)[0] > max(rival_auc - 0.01, 0.8)
 
 
-def test_neither_test_rows_nor_partitioning_nor_other_models_change_a_model(rows, fits, monkeypatch):
-    monkeypatch.setattr(boosting, "ROWS_PER_TASK", N_ROWS // 5)
-    monkeypatch.setattr(boosting, "FAN_IN", 3)
+def labelled(spark, segment, margins, **features):
+    """Accounts whose label is drawn with these log odds, split 60/20/20."""
+    random = np.random.default_rng(1)
+    columns = {
+        "segment": [segment] * len(margins),
+        "split_name": random.choice(["train", "val", "test"], len(margins), p=[0.6, 0.2, 0.2]),
+        "churn": (random.random(len(margins)) < sigmoid(margins)).astype(np.int32),
+    }
+    return spark.createDataFrame(pa.table(columns | features))
+
+
+def held_out_auc(fit, accounts):
+    inputs, labels = part(accounts, "test")
+    return ranking_figures(fit.model.probabilities(inputs), labels)[0]
+
+
+def test_two_inputs_that_matter_only_together_are_found_among_many_that_matter_alone(spark):
+    random, n_rows = np.random.default_rng(0), 20_000
+    flags = {name: random.choice(["Yes", "No"], n_rows) for name in ("gender", "partner", "dependents")}
+    levels = {name: random.integers(-1, 2, n_rows) for name in SERVICE_COLUMNS}
+    margins = np.where(flags["partner"] == flags["dependents"], 2, -2) + 0.4 * sum(levels.values())
+    services = {name: values.astype(str) for name, values in levels.items()}
+    accounts = labelled(spark, "one", margins, senior_citizen=random.integers(0, 2, n_rows) * 1.0, **flags, **services)
+    specs = [ModelSpec("one", FEATURE_VIEWS["profile"], Boosting(seed=seed)) for seed in (1, 2, 3)]
+    assert min(held_out_auc(fit, accounts) for fit in fit_models(accounts, specs)) > 0.88
+
+
+def test_a_category_is_learnt_however_many_commoner_ones_there_are(spark):
+    methods = np.array([*(f"common {number}" for number in range(300) for _ in range(50)), *["rare"] * 40])
+    accounts = labelled(spark, "one", np.where(methods == "rare", 5, -4), payment_method=methods)
+    (fit,) = fit_models(accounts, [ModelSpec("one", ("payment_method",), Boosting(eval_metric="log_loss"))])
+    rare, common = fit.model.probabilities(Inputs(pa.record_batch({"payment_method": ["rare", "common 7"]})))
+    assert rare > 0.8 and common < 0.1
+
+
+def test_another_segment_in_the_table_leaves_a_model_identical(spark, rows, fits):
+    texts = {name: [f"{name} {number % 130}" for number in range(9000)] for name in FEATURES[1:]}
+    others = labelled(spark, "two", np.zeros(9000), monthly_charges=np.arange(9000.0), **texts)
+    again, _ = fit_models(rows.unionByName(others), [RANKED, ModelSpec("two", FEATURES, Boosting(iterations=1))])
+    assert again.model.to_document() == fits[0].model.to_document()
+
+
+def test_neither_test_rows_nor_partitioning_nor_other_models_change_a_model(rows, fits):
     is_test = F.col("split_name") == "test"
     spoilt = {name: F.when(is_test, 1 - F.col(name)).otherwise(F.col(name)) for name in ("churn", "monthly_charges")}
-    (again,) = fit_models(rows.withColumns(spoilt).repartition(5), N_ROWS, [RANKED])
+    (again,) = fit_models(rows.withColumns(spoilt).repartition(5), [RANKED])
     assert again.model.to_document() == fits[0].model.to_document()
 
 
-def test_losing_the_cached_rows_between_scans_does_not_change_a_model(spark, rows, fits, monkeypatch):
-    def advance_and_forget(progress, step):
+def test_many_tasks_give_the_models_of_one_even_if_their_cached_rows_are_lost(spark, rows, monkeypatch):
+    def add_and_forget(shards, model, grown, add=scans.SpreadShards.add):
         spark.catalog.clearCache()
-        return advance(progress, step)
-
-    monkeypatch.setattr(boosting, "advance", advance_and_forget)
-    (again,) = fit_models(rows, N_ROWS, [BY_LOSS])
-    assert again.model.to_document() == fits[1].model.to_document()
+        add(shards, model, grown)
+
+    monkeypatch.setattr(scans, "FAN_IN", 2)
+    monkeypatch.setattr(scans.SpreadShards, "trees_per_validation", 3)
+    monkeypatch.setattr(scans.SpreadShards, "add", add_and_forget)
+    specs = [
+        RANKED._replace(params=Boosting(iterations=9, learning_rate=1.0, depth=3, patience=1)),
+        BY_LOSS._replace(params=Boosting(iterations=5, eval_metric="log_loss", depth=2)),
+    ]
+    spread_out = fit_models(rows, specs, Capacity(rows_per_task=1100))
+    assert len(spread_out[0].curve) < 9
+    for alone, spread in zip(fit_models(rows, specs), spread_out):
+        assert (spread.curve, spread.model.to_document()) == (alone.curve, alone.model.to_document())
+        assert np.array_equal(spread.val_counts, alone.val_counts)
 
 
 def test_one_class_and_constant_or_null_inputs_still_give_a_model(rows):
     dull = rows.withColumns({"churn": F.lit(0), "contract": F.lit("x"), "monthly_charges": F.lit(None).cast("double")})
-    (fit,) = fit_models(dull, N_ROWS, [ModelSpec("one", FEATURES[:2], Boosting(patience=3))])
+    (fit,) = fit_models(dull, [ModelSpec("one", FEATURES[:2], Boosting(patience=3))])
     assert (fit.model.probabilities(part(rows, "test")[0]) < 0.5).all()
     assert sum(fit.importances.values()) == pytest.approx(100)
