@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.schema import ACCOUNT_COLUMNS, EXTERNAL_NAMES, NUMBER_COLUMNS
 
 JSON_CONTENT_TYPE = "application/json"
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 _COLUMN_TYPES = {name: "DOUBLE" if name in NUMBER_COLUMNS else "STRING" for name in ACCOUNT_COLUMNS if name != "churn"}
 _FIELD_TYPES = {EXTERNAL_NAMES[column]: kind for column, kind in _COLUMN_TYPES.items()}
@@ -75,7 +76,11 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     `fault` is `bad_content_type`, `bad_json` or `no_segment` if one of these applies. `segment` is the named
     segment if that is a string. `feature_rows` holds the rows as sent, or null unless the content type is JSON
     and the features are well-formed.
+
+    A body that repeats a key is still valid JSON, and its last value counts. Spark allows that only through a
+    session option, so this turns the option on in the session of the requests.
     """
+    requests.sparkSession.conf.set(REPEATED_KEYS_SETTING, "true")
     segment, features, rows = F.col("envelope.segment"), F.col("envelope.features"), F.col("rows")
     is_json = F.col("content_type").eqNullSafe(JSON_CONTENT_TYPE)
     has_rows = (F.array_size(rows) > 0) & F.forall(rows, lambda row: row.isNotNull())
