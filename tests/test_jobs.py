@@ -227,6 +227,18 @@ def test_logging_a_run_again_adds_and_rewrites_nothing(spark, awkward, tmp_path)
     assert ledger.runs().count() == reports.count() + 20
 
 
+def test_a_logged_run_takes_no_further_models_so_its_mean_cannot_go_stale(spark, tmp_path):
+    run = {"run_id": 1, "trained_at": moment(), "segment": "guest", "n_test": 5}
+    rows = [{**run, "feature_view": "activity", "roc_auc": 0.6}, {**run, "feature_view": "profile", "roc_auc": 0.8}]
+    reports, ledger = input_table(spark, "model_reports", numbered(rows, "report_id")), RunLedger(spark, str(tmp_path))
+    ledger.log(reports.where("report_id = 1"))
+    before = stored_files(ledger.path)
+    for again in (reports.where("report_id = 2"), reports):
+        with raises_fault("SYS-103", "run 1"):
+            ledger.log(again)
+    assert stored_files(ledger.path) == before
+
+
 def test_a_run_is_exported_as_one_nested_document(spark, tmp_path):
     run = {"run_id": 1, "trained_at": moment(), "segment": "guest", "pr_auc": 0.5, "f1": NAN}
     rows = [{**run, "feature_view": "activity", "roc_auc": 0.6, "n_test": 1}]
