@@ -14,7 +14,7 @@ from holdfast.learning.model import Ensemble
 from holdfast.settings import Settings
 from holdfast.sources.csv_exports import read_export
 from holdfast.sources.model_store import load_ensemble, load_saved_ensemble
-from holdfast.sources.storage import read_document, read_folder, read_stored, write_document
+from holdfast.sources.storage import empty_files, read_document, read_folder, read_stored, write_document
 from holdfast.sources.tables import read_as_delivered, read_table
 
 logger = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ def raw_accounts(spark: SparkSession, settings: Settings) -> DataFrame:
 def landed_files(spark: SparkSession, settings: Settings) -> DataFrame:
     """The delivered exports: the files below `csv_dir` if that is set, else the `landed_files` table."""
     if settings.csv_dir:
-        return read_folder(spark, settings.csv_dir)
+        return read_folder(spark, settings.csv_dir).union(empty_files(spark, settings.csv_dir))
     return read_table(spark, settings.input_dir, "landed_files")
 
 

@@ -6,13 +6,15 @@ import json
 import logging
 import re
 from typing import Any
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from holdfast.errors import BAD_INPUT, SchemaValidationFault
 from holdfast.functions.columns import named
+from holdfast.session import small_table
 
 logger = logging.getLogger(__name__)
 
@@ -124,21 +126,28 @@ def write_csv(table: DataFrame, path: str) -> None:
     )
 
 
-def _as_landed_files(files: DataFrame, folder: str) -> DataFrame:
-    file_system, location = _locate(files.sparkSession, folder)
-    root = file_system.makeQualified(location).toString().rstrip("/")
-    return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")).alias("landed_at"),
-        F.col("content").cast("string"),
-    )
+def _root(spark: SparkSession, folder: str) -> Any:
+    file_system, location = _locate(spark, folder)
+    return file_system.makeQualified(location)
 
 
-def read_folder(spark: SparkSession, folder: str, reader: DataStreamReader | None = None) -> DataFrame:
+def read_folder(spark: SparkSession, folder: str, reader: DataFrameReader | DataStreamReader | None = None) -> DataFrame:
     """Every non-empty file below a folder as one row: relative `file_path`, `landed_at` and `content`.
 
     Given a stream reader, the files come as a stream.
     """
     require_path(spark, folder, "deliver the files first")
     source = (reader or spark.read).format("binaryFile").schema(_WHOLE_FILE_SCHEMA)
-    return _as_landed_files(source.load(escape_glob(folder), recursiveFileLookup=True), folder)
+    root = _root(spark, folder).toString().rstrip("/")
+    return source.load(escape_glob(folder), recursiveFileLookup=True).select(
+        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
+        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")).alias("landed_at"),
+        F.col("content").cast("string"),
+    )
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that `read_folder` lacks, without a `landed_at`: Spark lists empty files, but reads no row for them."""
+    files, root = read_folder(spark, folder), _root(spark, folder).toUri().getPath().rstrip("/")
+    listed = ({"file_path": unquote(urlsplit(uri).path)[len(root) + 1 :], "content": ""} for uri in files.inputFiles())
+    return small_table(spark, listed, files.schema.toDDL()).join(files.select("file_path"), "file_path", "left_anti")

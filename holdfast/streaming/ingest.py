@@ -20,7 +20,7 @@ from holdfast.operators.files import (
 from holdfast.session import materialize, run_together
 from holdfast.settings import Settings
 from holdfast.sources.incremental import BatchLog, KeyedTable
-from holdfast.sources.storage import read_folder
+from holdfast.sources.storage import empty_files, read_folder
 from holdfast.sources.tables import read_table, stream_reader
 from holdfast.streaming.job import StreamJob
 
@@ -65,6 +65,8 @@ class FileIngest(StreamJob):
         return super().read(files_per_batch)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.settings.csv_dir:
+            batch = batch.union(empty_files(self.spark, self.settings.csv_dir))
         manifest = read_table(self.spark, self.settings.input_dir, "file_manifest")
         checks = digest_checks(batch, manifest).where("actual_sha256 IS NOT NULL")
         if (handled := self.receipts.before(batch_id)) is not None:

@@ -13,7 +13,7 @@ from holdfast.plans.features import trainable_matrices
 from holdfast.plans.ledger import RunLedger
 from holdfast.plans.predict import publish_risk_table
 from holdfast.plans.preprocess import preprocess_export, preprocess_files
-from holdfast.plans.verify import verify_files
+from holdfast.plans.verify import audit_files, verify_files
 from holdfast.plans.workspace import clean_table
 from holdfast.queries.files import run_files_to_risk_table
 from holdfast.settings import Cleaning
@@ -169,6 +169,19 @@ def test_verification_hands_on_only_files_that_match_their_pin(spark, settings):
         verify_files(spark, settings, fail_on_mismatch=True)
 
 
+def test_an_empty_file_in_a_folder_has_a_digest_and_is_not_missing(spark, settings, tmp_path):
+    files, folder = {"empty.csv": "", "late/é 1%.csv": "", "full.csv": csv_text([])}, tmp_path / "drop [1] 100%"
+    for name, content in files.items():
+        Path(folder, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(folder, name).write_bytes(content.encode())
+    deliver(settings.input_dir, file_manifest=pins(files))
+    settings = replace(settings, csv_dir=str(folder))
+    checks = verify_files(spark, settings).checks.select("file_path", "status", "size_bytes")
+    assert_rows(checks, [(name, "ok", len(content)) for name, content in files.items()])
+    errors = audit_files(spark, settings).select("file_path", "error_code")
+    assert_rows(errors, [("empty.csv", "SYS-101"), ("late/é 1%.csv", "SYS-101")])
+
+
 def test_the_chain_resumes_after_a_stop_and_starts_over_on_new_files(spark, settings, monkeypatch):
     def stop(*_):
         raise RuntimeError("stopped")

@@ -74,6 +74,7 @@ def test_a_file_that_lands_again_is_not_appended_again(spark, settings):
 
 def test_csv_files_are_taken_from_a_folder_as_they_appear(spark, settings, tmp_path):
     files = {"june.csv": csv_text([account("A")]), "late/july 1.csv": csv_text([account("A"), account("B")])}
+    files["empty.csv"] = ""
     deliver(settings.input_dir, file_manifest=pins(files))
     job = FileIngest(spark, replace(settings, csv_dir=str(tmp_path / "drop")))
     for name, content in files.items():
@@ -81,7 +82,8 @@ def test_csv_files_are_taken_from_a_folder_as_they_appear(spark, settings, tmp_p
         path.parent.mkdir(exist_ok=True)
         path.write_bytes(content.encode())
         job.run()
-    assert_rows(job.result().select("file_path", "rows_written"), [("june.csv", 1), ("late/july 1.csv", 2)])
+    expected = [("june.csv", "accepted", 1), ("late/july 1.csv", "accepted", 2), ("empty.csv", "missing_columns", 0)]
+    assert_rows(job.result().select("file_path", "status", "rows_written"), expected)
 
 
 def test_unanswerable_requests_are_quarantined_with_their_reason(spark, awkward, settings):
