@@ -197,11 +197,14 @@ def test_the_chain_resumes_after_a_stop_and_starts_over_on_new_files(spark, sett
     settings = replace(settings, spark_options={"spark.executor.memory": "16g"})
     assert_rows(chain.run_chain(spark, settings).select("customer_id"), [(f"C{n}",) for n in range(300)])
     assert stored_files(settings.output("models")) == models
-    assert read_json(settings.output("metrics.json"))["dataset"]["sha256"] == {"a.csv": pins(sound)[0]["sha256"]}
 
     later = {"c.csv": csv_text(accounts[300:])}
     deliver(settings.input_dir, landed_files=landed(later), file_manifest=pins(later))
     assert chain.run_chain(spark, settings).count() == 330
+    reports = map(read_json, sorted(Path(settings.output("models")).glob("*/metrics.json")))
+    for report, files in zip(reports, [sound, sound | later], strict=True):
+        listed = (tuple(line.values()) for line in read_json_lines(report["dataset"]["sha256"]))
+        assert_rows(listed, [(pin["file_path"], pin["sha256"]) for pin in pins(files)])
 
 
 def test_a_failed_stage_stops_the_chain(spark, settings):
