@@ -66,5 +66,5 @@ def scoring_models(spark: SparkSession, settings: Settings) -> Ensemble:
     """The models of the `model_folder`; SYS-301 if it has none."""
     folder = model_folder(spark, settings)
     if settings.deployed_folder:
-        return load_ensemble(read_table(spark, settings.input_dir, "model_files"), folder)
-    return load_saved_ensemble(spark, settings.output(MODEL_STORE), folder)
+        return load_ensemble(read_table(spark, settings.input_dir, "model_files"), folder, settings.capacity)
+    return load_saved_ensemble(spark, settings.output(MODEL_STORE), folder, settings.capacity)

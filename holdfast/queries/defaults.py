@@ -9,7 +9,7 @@ from holdfast.operators.cleaning import clean_accounts
 from holdfast.operators.segmentation import with_segment
 from holdfast.plans.workspace import CLEAN_TABLE
 from holdfast.session import new_run_folder
-from holdfast.settings import Segmentation, Settings
+from holdfast.settings import Capacity, Segmentation, Settings
 from holdfast.sources.model_store import load_ensembles
 from holdfast.sources.storage import write_table
 from holdfast.sources.tables import read_table
@@ -42,4 +42,4 @@ def read_segmented(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_models(spark: SparkSession, data_dir: str) -> Ensemble:
     """The models in service, which may be none."""
-    return load_ensembles(read_table(spark, data_dir, "model_files"), [LIVE])[LIVE]
+    return load_ensembles(read_table(spark, data_dir, "model_files"), [LIVE], Capacity())[LIVE]

@@ -23,7 +23,7 @@ def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request can be answered and, if not, the first reason why."""
-    segments = served_segments(read_table(spark, data_dir, "model_files")).get(LIVE, ())
+    segments = served_segments(read_table(spark, data_dir, "model_files"), [LIVE]).get(LIVE, ())
     triaged = screen_requests(spark, fresh_settings(spark, data_dir), segments)
     return triaged.select("request_id", "caller", "status", F.array_size("feature_rows").alias("n_rows"))
 

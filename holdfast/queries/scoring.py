@@ -16,6 +16,7 @@ from holdfast.queries.defaults import (
     read_segmented,
     store_clean,
 )
+from holdfast.settings import Capacity
 from holdfast.sources.model_store import load_ensembles, registry
 from holdfast.sources.tables import read_table
 
@@ -52,7 +53,7 @@ def scoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_model_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """How releasing the candidate models would move customers between bands."""
-    ensembles = load_ensembles(read_table(spark, data_dir, "model_files"), [LIVE, CANDIDATE])
+    ensembles = load_ensembles(read_table(spark, data_dir, "model_files"), [LIVE, CANDIDATE], Capacity())
     return band_changes(read_segmented(spark, data_dir), ensembles[LIVE], ensembles[CANDIDATE])
 
 

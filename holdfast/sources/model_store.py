@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import NO_MODEL, SCORING_FAILED, PipelineFault
 from holdfast.learning.model import Ensemble, ModelKey, TreeModel
+from holdfast.settings import Capacity
 from holdfast.sources.storage import exists, read_folder, write_document
 from holdfast.sources.tables import MODEL_FIELDS
 
@@ -21,10 +22,6 @@ logger = logging.getLogger(__name__)
 
 MODEL_FILE_NAME = "model.cb"
 
-# Models travel to every scoring task, so what is loaded at once is checked against these sizes first.
-MAX_MODELS = 10_000
-MAX_LEAVES = 20_000_000
-
 
 def _identified(model_files: DataFrame) -> DataFrame:
     """Add each file's `status` and, for a loadable one, the folder, segment and view that its path names."""
@@ -59,24 +56,24 @@ def registry(model_files: DataFrame) -> DataFrame:
     )
 
 
-def _listed(identified: DataFrame) -> list[Row]:
-    """Name and size of each loadable model. A file that looks like a model but cannot be loaded is logged."""
-    n_leaves = F.array_size(F.flatten(F.array_compact("trees.leaves"))).alias("n_leaves")
-    candidates = identified.where("status != 'ignored'").select("file_path", "status", "folder", "segment", n_leaves)
-    listing = candidates.take(MAX_MODELS + 1)
-    if len(listing) > MAX_MODELS:
-        raise PipelineFault(SCORING_FAILED, f"the store holds more than {MAX_MODELS} models")
-    if skipped := {row.file_path: row.status for row in listing if row.status != "loaded"}:
-        logger.warning("skipping model files: %s", skipped)
-    return [row for row in listing if row.status == "loaded"]
+def _loadable(model_files: DataFrame, folders: Sequence[str] | None) -> tuple[DataFrame, int]:
+    """The models of the folders, or of all, and their number of leaves. Files that only look like one are logged."""
+    if folders is not None:
+        model_files = model_files.where(F.substring_index("file_path", "/", 1).isin(*folders))
+    identified = _identified(model_files)
+    is_skipped = F.col("status").isin("bad_name", "unreadable")
+    leaves = F.array_size(F.flatten(F.array_compact("trees.leaves")))
+    example = F.min(F.when(is_skipped, F.col("file_path")))
+    n_leaves, n_skipped, skipped = identified.agg(F.zeroifnull(F.sum(leaves)), F.count_if(is_skipped), example).first()
+    if n_skipped:
+        logger.warning("skipping %d model files, such as %s", n_skipped, skipped)
+    return identified.where("status = 'loaded'"), n_leaves
 
 
-def served_segments(model_files: DataFrame) -> dict[str, set[str]]:
-    """For each folder that holds a model, the segments that it can score."""
-    served: dict[str, set[str]] = {}
-    for row in _listed(_identified(model_files)):
-        served.setdefault(row.folder, set()).add(row.segment)
-    return served
+def served_segments(model_files: DataFrame, folders: Sequence[str] | None = None) -> dict[str, set[str]]:
+    """For each of the folders, or of all, that holds a model, the segments that it can score."""
+    models, _ = _loadable(model_files, folders)
+    return {folder: set(names) for folder, names in models.groupBy("folder").agg(F.collect_set("segment")).collect()}
 
 
 def _model_of(stored: Row) -> TreeModel:
@@ -86,42 +83,42 @@ def _model_of(stored: Row) -> TreeModel:
         raise PipelineFault(SCORING_FAILED, f"the model at {stored.file_path} is damaged: {error}") from error
 
 
-def load_ensembles(model_files: DataFrame, folders: Sequence[str]) -> dict[str, Ensemble]:
-    """The models of each of the folders; a folder without any gives an empty ensemble."""
-    identified = _identified(model_files)
-    if sum(row.n_leaves for row in _listed(identified) if row.folder in folders) > MAX_LEAVES:
-        raise PipelineFault(SCORING_FAILED, f"the models of {list(folders)} have more than {MAX_LEAVES} leaves")
+def load_ensembles(model_files: DataFrame, folders: Sequence[str], capacity: Capacity) -> dict[str, Ensemble]:
+    """The models of each of the folders; a folder without any gives an empty ensemble. Others are never looked at."""
+    models, n_leaves = _loadable(model_files, folders)
+    if n_leaves > capacity.max_model_leaves:
+        raise PipelineFault(SCORING_FAILED, f"{list(folders)} hold {n_leaves} leaves; raise max_model_leaves")
     loaded: dict[str, dict[ModelKey, TreeModel]] = {folder: {} for folder in folders}
-    for row in identified.where(F.col("folder").isin(*folders)).collect():
+    for row in models.collect():
         loaded[row.folder][ModelKey(row.segment, row.feature_view)] = _model_of(row)
     return {folder: Ensemble(members) for folder, members in loaded.items()}
 
 
-def load_ensemble(model_files: DataFrame, folder: str) -> Ensemble:
+def load_ensemble(model_files: DataFrame, folder: str, capacity: Capacity) -> Ensemble:
     """The models of one folder; SYS-301 if it has none."""
-    ensemble = load_ensembles(model_files, [folder])[folder]
+    ensemble = load_ensembles(model_files, [folder], capacity)[folder]
     if not ensemble.models:
         raise PipelineFault(NO_MODEL, f"folder {folder!r} holds no model")
     return ensemble
 
 
-def save_ensemble(spark: SparkSession, ensemble: Ensemble, store: str, folder: str) -> None:
+def save_ensemble(spark: SparkSession, ensemble: Ensemble, store: str, folder: str, capacity: Capacity) -> None:
     """Write every model into a new folder of a store on a file system; SYS-302 unless all load back unchanged."""
     documents = {key: model.to_document() for key, model in ensemble.models.items()}
     for key, document in documents.items():
         write_document(spark, document, f"{store}/{folder}/{key.name}/{MODEL_FILE_NAME}", indent=None)
-    reloaded = load_saved_ensemble(spark, store, folder)
+    reloaded = load_saved_ensemble(spark, store, folder, capacity)
     if {key: model.to_document() for key, model in reloaded.models.items()} != documents:
         raise PipelineFault(SCORING_FAILED, f"the models in {store}/{folder} differ from those that were saved")
 
 
-def load_saved_ensemble(spark: SparkSession, store: str, folder: str) -> Ensemble:
+def load_saved_ensemble(spark: SparkSession, store: str, folder: str, capacity: Capacity) -> Ensemble:
     """The models that `save_ensemble` wrote; SYS-301 if the folder is absent or holds none."""
     path = f"{store}/{folder}"
     if not exists(spark, path):
         raise PipelineFault(NO_MODEL, f"there is no model folder at {path}")
-    model_files = read_folder(spark, path).select(
+    model_files = read_folder(spark, path, spark.read.option("pathGlobFilter", MODEL_FILE_NAME)).select(
         F.concat(F.lit(f"{folder}/"), "file_path").alias("file_path"),
         F.inline(F.array(F.from_json("content", MODEL_FIELDS))),
     )
-    return load_ensemble(model_files, folder)
+    return load_ensemble(model_files, folder, capacity)

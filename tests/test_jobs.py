@@ -14,9 +14,9 @@ from holdfast.plans.ledger import RunLedger
 from holdfast.plans.predict import publish_risk_table
 from holdfast.plans.preprocess import preprocess_export, preprocess_files
 from holdfast.plans.verify import audit_files, verify_files
-from holdfast.plans.workspace import clean_table
+from holdfast.plans.workspace import clean_table, scoring_models
 from holdfast.queries.files import run_files_to_risk_table
-from holdfast.settings import Cleaning
+from holdfast.settings import Capacity, Cleaning
 from holdfast.sources.storage import write_records
 from holdfast.sources.tables import read_table
 from tests.made_up import NAN, account, csv_text, landed, learnable_accounts, model_file, moment, numbered, pins, tree
@@ -153,6 +153,15 @@ def test_the_risk_table_is_sorted_replaced_and_never_uses_another_segments_model
     assert read_json(settings.output("reports", "predict.json")) == {"scored": 2, "high_risk": 1, "unscored": 2}
 
 
+def test_only_the_chosen_folder_counts_against_the_capacity(spark, settings):
+    archive = [model_file(f"old-{number}/casual_profile", tree([0.0])) for number in range(10_001)]
+    deliver(settings.input_dir, model_files=[*archive, model_file("live/casual_profile", tree([0, 1], tenure=9.0))])
+    settings = replace(settings, deployed_folder="live")
+    assert scoring_models(spark, replace(settings, capacity=Capacity(max_model_leaves=2))).segments == ["casual"]
+    with raises_fault("SYS-302", "max_model_leaves"):
+        scoring_models(spark, replace(settings, capacity=Capacity(max_model_leaves=1)))
+
+
 def test_verification_hands_on_only_files_that_match_their_pin(spark, settings):
     deliver(
         settings.input_dir,

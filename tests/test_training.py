@@ -24,7 +24,7 @@ from holdfast.queries.defaults_sql import LATEST_UPDATES, SEGMENT
 from holdfast.queries.evaluation_sql import EVALUATE_MODELS
 from holdfast.queries.training_sql import SPLIT_CLASS_WEIGHTS
 from holdfast.schema import FEATURE_VIEWS
-from holdfast.settings import Boosting, Segment, Segmentation, Settings, Tuning
+from holdfast.settings import Boosting, Capacity, Segment, Segmentation, Settings, Tuning
 from holdfast.sources.model_store import save_ensemble
 from tests.made_up import learnable_accounts, numbered
 from tests.support import assert_rows, input_table, raises_fault, read_json, run_sql
@@ -67,7 +67,7 @@ def test_saved_models_score_exactly_like_the_fitted_ones(spark, awkward, publish
 def test_models_that_would_load_under_another_name_are_not_accepted(spark, tmp_path):
     ambiguous = Ensemble({ModelKey("guest", "two_words"): TreeModel(0.0, ())})
     with raises_fault("SYS-302", "differ"):
-        save_ensemble(spark, ambiguous, str(tmp_path), "run")
+        save_ensemble(spark, ambiguous, str(tmp_path), "run", Capacity())
 
 
 def test_rows_can_be_scored_as_any_segment_that_has_models(published, clean):
