@@ -13,8 +13,10 @@ from holdfast.session import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+_SIEVE_WORDS = 1 << 21
 
-def _measured(side: DataFrame) -> tuple[DataFrame, bool]:
+
+def measured(side: DataFrame) -> tuple[DataFrame, bool]:
     """One side of a join, materialized, and whether its real size allows a broadcast."""
     size = Observation()
     stored = materialize(side.observe(size, F.expr("sum(octet_length(to_json(struct(*)))) AS n_bytes")))
@@ -23,7 +25,7 @@ def _measured(side: DataFrame) -> tuple[DataFrame, bool]:
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
     """Mark a side for broadcast if it measures small enough. A larger one is shuffled, so no key may be hot."""
-    stored, is_small = _measured(side)
+    stored, is_small = measured(side)
     return F.broadcast(stored) if is_small else stored
 
 
@@ -40,7 +42,7 @@ def salted_join(facts: DataFrame, side: DataFrame, keys: Sequence[str], how: str
 
 def lookup_join(facts: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Like `salted_join`, for a side that is usually small: if it measures so, it is broadcast instead."""
-    stored, is_small = _measured(side)
+    stored, is_small = measured(side)
     return facts.join(F.broadcast(stored), list(keys), how) if is_small else salted_join(facts, stored, keys, how)
 
 
@@ -59,6 +61,19 @@ def rows_without_keys(table: DataFrame, other: DataFrame, keys: Sequence[str]) -
     return _filter_by_keys(table, other, keys, "left_anti")
 
 
+def sieved(table: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in the other table, and perhaps a few more, without a shuffle.
+
+    The other table's keys are hashed into a bitmap of at most two million words, which can always be broadcast.
+    A join that follows then moves only rows that are likely to match. The keys' types must agree.
+    """
+    code = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(code, 6), F.lit(_SIEVE_WORDS)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
+    bitmap = F.broadcast(other.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
+    return table.select("*", word).join(bitmap, "_word").where(bit.bitwiseAND(F.col("_bits")) != 0).drop(*bitmap.columns)
+
+
 def as_of_join(events: DataFrame, states: DataFrame, key: str, moment: str, event_id: str, state_id: str) -> DataFrame:
     """Give each event the struct `state`: its key's latest state at or before its `moment`, or null.
 

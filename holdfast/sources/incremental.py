@@ -6,19 +6,29 @@ way leaves the table as it was, and readers see whole batches. Each table expect
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import BAD_INPUT, SchemaValidationFault
 from holdfast.operators.dedup import first_rows
-from holdfast.operators.joins import rows_with_keys, rows_without_keys
+from holdfast.operators.joins import rows_with_keys, rows_without_keys, sieved
 from holdfast.session import materialize
-from holdfast.sources.storage import committed_folders, escape_glob, exists, write_table
-
-_BATCH_PREFIX = "batch-"
+from holdfast.sources.storage import (
+    COMMIT_MARKER,
+    committed_folders,
+    escape_glob,
+    exists,
+    read_document,
+    write_document,
+    write_table,
+)
+
+_INDEX = "_index.json"
 _VERSION = "_version"
 
 
@@ -32,38 +42,91 @@ def append_new_rows(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     rows.write.parquet(path, mode="append")
 
 
+class _Span(NamedTuple):
+    """The batches that one folder holds. A single batch has tier 0, and a merger is one tier above its parts."""
+
+    first: int
+    last: int
+    tier: int = 0
+
+    @classmethod
+    def of_folder(cls, name: str) -> _Span:
+        numbers = [int(number) for number in name.split("-")[1:]]
+        return cls(*numbers) if len(numbers) > 1 else cls(*numbers * 2)
+
+    @property
+    def folder(self) -> str:
+        return f"merged-{self.first:010d}-{self.last:010d}-{self.tier}" if self.tier else f"batch-{self.last:010d}"
+
+
 @dataclass(frozen=True)
 class BatchLog:
-    """An append-only table of numbered batches."""
+    """An append-only table of batches with rising numbers.
+
+    Whenever `fan_in` earlier folders of one tier have gathered, they are merged into one, sorted within its files
+    by `order`. So a row is rewritten, and folders are in use, only logarithmically often. An index names the
+    folders in use; the others are never listed or read again. Without a `fan_in` nothing is merged.
+    """
 
     spark: SparkSession
     path: str
+    fan_in: int | None = 16
+    order: tuple[str, ...] = ()
+
+    def _spans(self) -> list[_Span]:
+        """The folders in use, oldest first. An index whose writer was stopped is made good from their names."""
+        names = read_document(self.spark, f"{self.path}/{_INDEX}")
+        if names is None:
+            names = [name for name in committed_folders(self.spark, self.path) if name.startswith(("batch", "merged"))]
+        elif names and not exists(self.spark, f"{self.path}/{names[-1]}/{COMMIT_MARKER}"):
+            names.pop()
+        spans: list[_Span] = []
+        for span in sorted(map(_Span.of_folder, names), key=lambda span: (span.first, -span.tier)):
+            if not spans or span.first > spans[-1].last:
+                spans.append(span)
+        return spans
+
+    def _keep(self, spans: Sequence[_Span]) -> None:
+        write_document(self.spark, [span.folder for span in spans], f"{self.path}/{_INDEX}")
+
+    def _read(self, spans: Sequence[_Span]) -> DataFrame:
+        if not spans:
+            raise SchemaValidationFault(BAD_INPUT, f"no batch has been stored at {self.path} yet")
+        return self.spark.read.parquet(*(escape_glob(f"{self.path}/{span.folder}") for span in spans))
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/{_BATCH_PREFIX}{batch_id:010d}"
+    def _compacted(self, spans: list[_Span]) -> list[_Span]:
+        while self.fan_in and len(spans) >= self.fan_in and spans[-self.fan_in].tier == spans[-1].tier:
+            spans, parts = spans[: -self.fan_in], spans[-self.fan_in :]
+            spans.append(_Span(parts[0].first, parts[-1].last, parts[0].tier + 1))
+            rows = self._read(parts).sortWithinPartitions(*self.order) if self.order else self._read(parts)
+            write_table(rows, f"{self.path}/{spans[-1].folder}")
+        return spans
 
     def batch_ids(self) -> list[int]:
-        """The committed batches, oldest first."""
-        names = committed_folders(self.spark, self.path)
-        return [int(name.removeprefix(_BATCH_PREFIX)) for name in names if name.startswith(_BATCH_PREFIX)]
+        """The last batch of each folder in use, oldest first."""
+        return [span.last for span in self._spans()]
 
     def put(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch in place of any earlier attempt at it, and return it as stored."""
-        write_table(rows, self._folder(batch_id))
+        """Store the newest batch, in place of any earlier attempt at it, and return it as stored."""
+        earlier = self._compacted([span for span in self._spans() if span.last < batch_id])
+        own = _Span(batch_id, batch_id)
+        write_table(rows, f"{self.path}/{own.folder}")
+        self._keep([*earlier, own])
         # The rows of a stream's batch belong to its own session, in which adaptive execution may be off.
-        return self.spark.read.schema(rows.schema).parquet(escape_glob(self._folder(batch_id)))
+        return self.spark.read.schema(rows.schema).parquet(escape_glob(f"{self.path}/{own.folder}"))
+
+    def retire_before(self, batch_id: int) -> None:
+        """Take the earlier batches out of the table. Their files stay where they are."""
+        self._keep([span for span in self._spans() if span.last >= batch_id])
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all; SYS-103 if nothing has been stored yet."""
-        batch_ids = batch_ids or self.batch_ids()
-        if not batch_ids:
-            raise SchemaValidationFault(BAD_INPUT, f"no batch has been stored at {self.path} yet")
-        return self.spark.read.parquet(*(escape_glob(self._folder(batch_id)) for batch_id in batch_ids))
+        """The rows of some of the `batch_ids`, by default of all; SYS-103 if nothing has been stored yet."""
+        return self._read([span for span in self._spans() if batch_ids is None or span.last in batch_ids])
 
     def before(self, batch_id: int) -> DataFrame | None:
-        """The rows of all earlier batches, or None if there are no such batches."""
-        earlier = [number for number in self.batch_ids() if number < batch_id]
-        return self.read(earlier) if earlier else None
+        """The rows of all batches before the newest, or None if there are no such batches."""
+        earlier = [span for span in self._spans() if span.last < batch_id]
+        return self._read(earlier) if earlier else None
 
 
 class KeyedTable:
@@ -82,41 +145,57 @@ class KeyedTable:
         prefer: Sequence[str | Column] = (),
         max_pending: int = 16,
     ) -> None:
-        self._snapshots = BatchLog(spark, f"{path}/snapshots")
-        self._changes = BatchLog(spark, f"{path}/changes")
+        self._snapshots = BatchLog(spark, f"{path}/snapshots", fan_in=None)
+        self._changes = BatchLog(spark, f"{path}/changes", fan_in=None)
         self._keys = keys
         self._prefer = prefer
         self._max_pending = max_pending
 
-    def _versions(self) -> list[int]:
+    def _versions(self, before: float = math.inf) -> list[int]:
         """The version of the latest snapshot, followed by those of the changes made since."""
-        snapshots = self._snapshots.batch_ids()
+        snapshots = [version for version in self._snapshots.batch_ids() if version < before]
         if not snapshots:
             return []
-        return [snapshots[-1], *(version for version in self._changes.batch_ids() if version > snapshots[-1])]
+        return [snapshots[-1], *(version for version in self._changes.batch_ids() if snapshots[-1] < version < before)]
 
     def next_version(self) -> int:
         """The version that follows the stored ones; 0 for a new table."""
         return max(self._versions(), default=-1) + 1
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Merge in rows with distinct keys as the given version. Repeating a version leaves the table as it is."""
-        versions = self._versions()
-        log = self._changes if versions else self._snapshots
-        log.put(rows.withColumn(_VERSION, F.lit(version).cast("bigint")), version)
-        if len(versions) >= self._max_pending:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the pending changes into a new snapshot. Older folders are not read again after that."""
-        versions = self._versions()
-        if len(versions) > 1:
-            self._snapshots.put(self._merged(versions), versions[-1])
+        """Merge in rows with distinct keys as the newest version. Repeating that leaves the table as it is."""
+        earlier = self._versions(before=version)
+        if not earlier:
+            self.replace(rows, version)
+            return
+        if len(earlier) > self._max_pending:
+            self.replace(self._merged(earlier), earlier[-1])
+        self._changes.put(rows.withColumn(_VERSION, F.lit(version).cast("bigint")), version)
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Make these rows the whole table as of the version. Older folders are not read again after that."""
+        self._snapshots.put(rows.withColumn(_VERSION, F.lit(version).cast("bigint")), version)
+        self._snapshots.retire_before(version)
+        self._changes.retire_before(version + 1)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._merged(self._versions()).drop(_VERSION)
 
+    def look_up(self, wanted: DataFrame, before: int) -> DataFrame | None:
+        """The rows of the wanted keys as they were before a version, or None if there was no table then.
+
+        The rows of other keys are dropped where they are read, so the shuffle follows the number of wanted keys.
+        """
+        versions = self._versions(before)
+        if not versions:
+            return None
+        stored = self._snapshots.read(versions[:1])
+        if len(versions) > 1:
+            stored = stored.unionByName(self._changes.read(versions[1:]))
+        likely = first_rows(sieved(stored, wanted, self._keys), self._keys, [*self._prefer, F.desc(_VERSION)])
+        return rows_with_keys(likely, wanted, self._keys).drop(_VERSION)
+
     def _merged(self, versions: Sequence[int]) -> DataFrame:
         snapshot = self._snapshots.read(versions[:1])
         if len(versions) == 1:

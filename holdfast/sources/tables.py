@@ -8,6 +8,9 @@ from pyspark.sql.streaming import DataStreamReader
 from holdfast.schema import ACCOUNT_FIELDS
 from holdfast.sources.storage import escape_glob, require_path
 
+# A backlog is worked off in batches of this size, so that a failure does not repeat all of it.
+BATCH_BYTES = 64 << 30
+
 _ACCOUNT = ", ".join(f"{field.column} {field.raw_type}" for field in ACCOUNT_FIELDS)
 MODEL_FIELDS = (
     "bias DOUBLE, trees ARRAY<STRUCT<"
@@ -62,8 +65,9 @@ def read_as_delivered(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A reader of file streams that puts so many new files into a batch, or else all."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    """A reader of file streams that puts so many new files into a batch, or else up to `BATCH_BYTES` of them."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    return spark.readStream.options(**limit)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -67,10 +67,11 @@ class FileIngest(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.settings.csv_dir:
             batch = batch.union(empty_files(self.spark, self.settings.csv_dir))
-        manifest = read_table(self.spark, self.settings.input_dir, "file_manifest")
+        paths = materialize(batch.select("file_path"))
+        manifest = sieved(read_table(self.spark, self.settings.input_dir, "file_manifest"), paths, paths.columns)
         checks = digest_checks(batch, manifest).where("actual_sha256 IS NOT NULL")
         if (handled := self.receipts.before(batch_id)) is not None:
-            checks = checks.join(handled, "file_path", "left_anti")
+            checks = checks.join(sieved(handled, paths, paths.columns), "file_path", "left_anti")
         checks = materialize(checks.distinct())
 
         screened = screen_files(verified_files(batch, checks), self.settings.cleaning)

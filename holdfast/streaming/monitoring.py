@@ -13,10 +13,11 @@ from holdfast.functions.distributions import bin_shares, period_start, psi, scor
 from holdfast.functions.numbers import is_probability
 from holdfast.functions.risk import RISK_COLUMNS
 from holdfast.operators.dedup import first_rows, newest_first
-from holdfast.operators.joins import broadcast_if_small, lookup_join
+from holdfast.operators.joins import broadcast_if_small, lookup_join, sieved
 from holdfast.operators.ordered import sort_into_slices, with_preceding
 from holdfast.operators.risk_log import SCORING_ORDER, customer_scorings, usable_scorings
 from holdfast.schema import FEATURE_VIEWS, VIEW_PROBABILITIES
+from holdfast.session import materialize, run_together
 from holdfast.settings import Settings
 from holdfast.sources.incremental import BatchLog, KeyedTable
 from holdfast.sources.tables import read_table
@@ -76,21 +77,12 @@ class BandCounts(StreamJob):
         return self.counts.read()
 
 
-def _affected_history(history: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Of each arriving customer's history, the rows since its earliest arriving one and the last row before it."""
-    earliest = arrived.groupBy("customer_id").agg(F.min("scored_at").alias("since"))
-    theirs = lookup_join(history, earliest, ["customer_id"], "inner")
-    # The older rows all share the null slot, of which only the newest is kept.
-    slotted = theirs.withColumn("slot", F.when(F.col("scored_at") >= F.col("since"), F.col("score_id")))
-    return first_rows(slotted, ["customer_id", "slot"], newest_first(SCORING_ORDER)).drop("since", "slot")
-
-
 class HighRiskAlerts(StreamJob):
     """Raises an alert when a customer enters the high band, and corrects or withdraws it if a late row says so.
 
-    State per customer would put the catch-all id's whole timeline into one task. So the scorings go to a table,
-    and a batch replays the part of it that its rows fall into. Only a high row that is new, or that now follows
-    a new row, can have changed, and only those are written.
+    State per customer would put the catch-all id's whole timeline into one task, so the job keeps two tables.
+    `latest` has each customer's last scoring, which is all that rows in order need. `history` has every scoring
+    with the band before it, and is read only for customers with a late row, from that row's time on.
     """
 
     name = "high_risk_alerts"
@@ -99,24 +91,61 @@ class HighRiskAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         super().__init__(spark, settings)
-        self.history = BatchLog(spark, self.path("history"))
+        self.latest = KeyedTable(spark, self.path("latest"), ["customer_id"], prefer=newest_first(SCORING_ORDER))
+        self.history = BatchLog(spark, self.path("history"), order=("scored_at",))
         self.alerts = KeyedTable(spark, self.path("alerts"), ["score_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return once_per_id(customer_scorings(stream).select(*self._COLUMNS, "risk_band"), "score_id")
 
+    def _overtaken(self, late: DataFrame, batch_id: int) -> DataFrame | None:
+        """The stored scorings of the late customers `since` their earliest arriving one, if there are any such."""
+        (earliest,) = late.agg(F.min("since.scored_at").cast("string")).first()
+        if earliest is None:
+            return None
+        recent = self.history.before(batch_id).where(F.col("scored_on") >= F.lit(earliest).cast("date"))
+        theirs = lookup_join(sieved(recent, late, ["customer_id"]), late, ["customer_id"], "inner")
+        later = theirs.where(F.struct(*SCORING_ORDER) > F.col("since"))
+        return materialize(first_rows(later, ["score_id"], [F.desc("batch_id")]))
+
+    def _context(self, arrived: DataFrame, batch_id: int) -> list[DataFrame]:
+        """The stored rows that follow arrived ones, and per customer an undated row with the band before them all."""
+        earliest = materialize(arrived.groupBy("customer_id").agg(F.min(F.struct(*SCORING_ORDER)).alias("since")))
+        if (last := self.latest.look_up(earliest, before=batch_id)) is None:
+            return []
+        known, is_late = materialize(last.join(earliest, "customer_id")), F.struct(*SCORING_ORDER) > F.col("since")
+        context = [known.where(~is_late).select("customer_id", "risk_band")]
+        if (overtaken := self._overtaken(known.where(is_late).select(earliest.columns), batch_id)) is not None:
+            firsts = first_rows(overtaken, ["customer_id"], SCORING_ORDER)
+            context.append(firsts.selectExpr("customer_id", "previous_band AS risk_band"))
+            context.append(overtaken.select(*self._COLUMNS, "risk_band", F.struct("previous_band").alias("stored")))
+        return context
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        timeline = self.history.put(batch, batch_id).withColumn("is_new", F.lit(True))
-        if (history := self.history.before(batch_id)) is not None:
-            timeline = timeline.unionByName(_affected_history(history, timeline).withColumn("is_new", F.lit(False)))
-        marked = timeline.withColumn("mark", F.struct("risk_band", "is_new"))
-        changes = (
-            with_preceding(sort_into_slices(marked, "customer_id", *SCORING_ORDER), "customer_id", "mark", "previous")
-            .withColumn("is_raised", ~F.col("previous.risk_band").eqNullSafe("high"))
-            .where("risk_band = 'high' AND if(is_new, is_raised, previous.is_new)")
-            .select(*self._COLUMNS, F.col("previous.risk_band").alias("previous_band"), "is_raised")
+        timeline = arrived = materialize(batch)
+        for rows in self._context(arrived, batch_id):
+            timeline = timeline.unionByName(rows, allowMissingColumns=True)
+        if "stored" not in timeline.columns:
+            timeline = timeline.withColumn("stored", F.lit(None).cast("STRUCT<previous_band: STRING>"))
+        slices = sort_into_slices(timeline, "customer_id", *SCORING_ORDER)
+        changed = self.history.put(
+            with_preceding(slices, "customer_id", "risk_band", "previous_band")
+            .where("score_id IS NOT NULL AND NOT stored <=> struct(previous_band)")
+            .select(*self._COLUMNS, "risk_band", "previous_band", F.isnull("stored").alias("is_new"))
+            .withColumns({"scored_on": F.col("scored_at").cast("date"), "batch_id": F.lit(batch_id).cast("bigint")}),
+            batch_id,
+        )
+        alerts = (
+            changed.withColumn("is_raised", ~F.col("previous_band").eqNullSafe("high"))
+            .where("risk_band = 'high' AND (is_raised OR NOT is_new)")
+            .select(*self._COLUMNS, "previous_band", "is_raised")
+        )
+        newest = first_rows(changed.where("is_new"), ["customer_id"], newest_first(SCORING_ORDER))
+        run_together(
+            self.spark,
+            lambda: self.alerts.upsert(alerts, batch_id),
+            lambda: self.latest.upsert(newest.select("customer_id", *SCORING_ORDER, "risk_band"), batch_id),
         )
-        self.alerts.upsert(changes, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read().where("is_raised").drop("is_raised")

@@ -116,6 +116,21 @@ def _layout(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 
 
+def shuffled_rows(executed: DataFrame) -> list[int]:
+    """How many rows each shuffle wrote when the table was last computed."""
+    counts, nodes = [], [executed._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return counts
+
+
 def ranking_figures(scores: Sequence[float], labels: Sequence[int]) -> tuple[float | None, float | None]:
     """ROC-AUC from all positive-negative pairs, and average precision from every positive's threshold."""
     scores, labels = np.asarray(scores), np.asarray(labels)

@@ -6,16 +6,18 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from holdfast.operators import joins
 from holdfast.queries import streams_sql
 from holdfast.queries.requests_sql import VALIDATE_REQUESTS
 from holdfast.session import PARTITIONS_SETTING
+from holdfast.sources.incremental import BatchLog
 from holdfast.sources.tables import stream_table
 from holdfast.streaming.ingest import FileIngest, FirstAccounts
 from holdfast.streaming.job import once_per_id
 from holdfast.streaming.monitoring import BandCounts, HighRiskAlerts, LatestRisk, WeeklyScoreDrift
 from holdfast.streaming.scoring import CustomerScoring, RequestScoring
 from tests.made_up import account, awkward_tables, csv_text, landed, moment, pins
-from tests.support import assert_rows, deliver, run_sql
+from tests.support import assert_rows, deliver, run_sql, shuffled_rows
 
 FINAL_TABLES = {
     FileIngest: streams_sql.STREAM_INGEST_FILES,
@@ -61,6 +63,29 @@ def test_late_rows_add_change_and_withdraw_alerts(spark, settings):
     assert_rows(alerts_after((5, 0.8), (15, 0.1), (35, 0.5), (50, 0.9)), [(5, None), (20, "low"), (40, "medium")])
 
 
+def test_a_batch_in_order_neither_reads_history_nor_moves_other_customers(spark, settings, monkeypatch):
+    def scorings(day, customers):
+        usual = {"segment": "guest", "scored_at": moment(day), "logged_at": moment(day), "p_activity": day / 10}
+        return [{**usual, "score_id": day * 10_000 + number, "customer_id": f"C{number}"} for number in customers]
+
+    def measured_checkpoint(table, checkpoint=type(spark.range(0)).checkpoint):
+        stored = checkpoint(table)
+        moved.extend([stored.count(), *shuffled_rows(table)])
+        return stored
+
+    session, moved = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    deliver(settings.input_dir, score_log=scorings(1, range(5000)))
+    HighRiskAlerts(session, settings).run()
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", measured_checkpoint)
+    monkeypatch.delattr(BatchLog, "before")
+    deliver(settings.input_dir, score_log=scorings(9, [7]))
+    assert_rows(HighRiskAlerts(session, settings).run().select("customer_id", "previous_band"), [("C7", "low")])
+    assert 0 < max(moved) <= 2
+
+
 def test_a_file_that_lands_again_is_not_appended_again(spark, settings):
     files = {"good.csv": csv_text([account("A", churn="Yes")]), "bad.csv": csv_text([account("B", churn="?")])}
     deliver(settings.input_dir, file_manifest=pins(files))
