@@ -6,17 +6,24 @@ updates can come late, in any order or twice, and a stopped job is simply run ag
 
 from __future__ import annotations
 
+import hashlib
+import json
+from collections.abc import Callable
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import MISSING_COLUMNS, error_record
-from holdfast.functions.risk import risk_columns
+from holdfast.functions.columns import named
+from holdfast.functions.risk import RISK_COLUMNS, risk_columns
 from holdfast.learning.model import Ensemble
 from holdfast.operators.cleaning import with_model_inputs
 from holdfast.operators.dedup import UPDATE_ORDER, identified_accounts, latest_updates
 from holdfast.operators.scoring import scoring_status, with_scores
 from holdfast.operators.segmentation import with_segment
 from holdfast.plans.workspace import scoring_models
+from holdfast.schema import ACCOUNT_COLUMNS
 from holdfast.session import materialize
 from holdfast.settings import Settings
 from holdfast.sources.incremental import BatchLog, KeyedTable, append_new_rows
@@ -77,10 +84,20 @@ def merge_account_updates(spark: SparkSession, settings: Settings, updates: Data
     return table.read()
 
 
-def _risks(states: DataFrame, ensemble: Ensemble, settings: Settings, *keep: str) -> DataFrame:
-    scored = with_scores(with_segment(with_model_inputs(states), settings.segmentation), ensemble)
-    bookkeeping = ("changed_at", scoring_status(ensemble.segments).alias("status"), *keep)
-    return scored.select("customer_id", "update_id", "segment", *risk_columns(F.col("score")), *bookkeeping)
+def _scoring_digest(ensemble: Ensemble, settings: Settings) -> str:
+    """A digest of all that decides a state's score."""
+    models = [(key, ensemble.models[key].to_document()) for key in sorted(ensemble.models)]
+    return hashlib.sha256(json.dumps([models, asdict(settings.segmentation)]).encode()).hexdigest()
+
+
+def _risks(states: DataFrame, ensemble: Ensemble, settings: Settings, digest: str) -> DataFrame:
+    """The states' risks and `previous` status. Each row keeps its raw `state`, so that it can be scored again."""
+    kept = (*ACCOUNT_COLUMNS, settings.segmentation.column, *UPDATE_ORDER)
+    packed = states.withColumn("state", F.struct(*(name for name in dict.fromkeys(kept) if name in states.columns)))
+    scored = with_scores(with_segment(with_model_inputs(packed), settings.segmentation), ensemble)
+    bookkeeping = named({"status": scoring_status(ensemble.segments), "scored_with": digest})
+    risk = ("segment", *risk_columns(F.col("score")))
+    return scored.select("customer_id", "update_id", *risk, "changed_at", *bookkeeping, "state", "previous")
 
 
 def removal_log(spark: SparkSession, settings: Settings) -> BatchLog:
@@ -92,19 +109,26 @@ def merge_risk_updates(spark: SparkSession, settings: Settings, updates: DataFra
     """Rescore the customers with newer updates and merge them into the risk table, first built from the export.
 
     A customer who can no longer be scored leaves the table and is listed in the `removal_log`. A marker stays
-    behind in its place, so that an older update which arrives later cannot bring the customer back.
+    behind in its place, so that an older update which arrives later cannot bring the customer back. If the models
+    or the segments have changed since the last call, all customers are scored again first.
     """
     updates = read_table(spark, settings.input_dir, "account_updates") if updates is None else updates
     ensemble = scoring_models(spark, settings)
+    digest = _scoring_digest(ensemble, settings)
     table = KeyedTable(spark, settings.output("current_risk"), ["customer_id"])
+
+    def store(states: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
+        changes, version = materialize(_risks(states, ensemble, settings, digest)), table.next_version()
+        if not changes.isEmpty():
+            removed = changes.where("status != 'scored' AND previous = 'scored'").withColumnRenamed("status", "reason")
+            removal_log(spark, settings).put(removed.select("customer_id", "update_id", "segment", "reason"), version)
+            write(changes.drop("previous"), version)
+
     if table.next_version() == 0:
         exported = _exported_states(read_table(spark, settings.input_dir, "accounts"))
-        table.upsert(_risks(exported, ensemble, settings).where("status = 'scored'"), 0)
-
-    changes = materialize(_risks(_newer_states(updates, table.read(), "status"), ensemble, settings, "previous"))
-    if not changes.isEmpty():
-        version = table.next_version()
-        removed = changes.where("status != 'scored' AND previous = 'scored'").withColumnRenamed("status", "reason")
-        removal_log(spark, settings).put(removed.select("customer_id", "update_id", "segment", "reason"), version)
-        table.upsert(changes.drop("previous"), version)
-    return table.read().where("status = 'scored'").drop("changed_at", "status")
+        risks = _risks(exported.withColumn("previous", F.lit(None)), ensemble, settings, digest)
+        table.replace(risks.drop("previous"), 0)
+    elif not table.read().where(F.col("scored_with") != digest).isEmpty():
+        store(table.read().selectExpr("state.*", "status AS previous"), table.replace)
+    store(_newer_states(updates, table.read(), "status"), table.upsert)
+    return table.read().where("status = 'scored'").select("customer_id", "update_id", "segment", *RISK_COLUMNS)
