@@ -1,4 +1,4 @@
-"""Placing accounts in lifecycle segments, and checking how well a segmentation covers them."""
+"""Placing accounts in lifecycle segments, and counting who lies in which."""
 
 from __future__ import annotations
 
@@ -7,34 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.errors import BAD_SETTINGS, NO_SETTINGS, ConfigurationFault
 from holdfast.functions.columns import any_of, fan_out
 from holdfast.functions.segments import first_segment, matching_segments, within
 from holdfast.operators.dedup import identified_accounts, latest_updates
 from holdfast.operators.totals import never_empty
 from holdfast.settings import Segment, Segmentation
 
-FALLBACK_SEGMENT = "guest"
-
-# Bounds are configuration and are compiled into the plan; a longer table is taken for a mistake.
-MAX_BOUNDS = 2_000
-
 Schemes = Mapping[str, Segmentation]
 
 
-def load_schemes(bounds: DataFrame) -> dict[str, Segmentation]:
-    """The segmentations of tenure that a `segment_bounds` table configures, by scheme."""
-    rows = bounds.take(MAX_BOUNDS + 1)
-    if not rows:
-        raise ConfigurationFault(NO_SETTINGS, "no segments are configured")
-    if len(rows) > MAX_BOUNDS:
-        raise ConfigurationFault(BAD_SETTINGS, f"more than {MAX_BOUNDS} segment bounds are configured")
-    schemes: dict[str, list[Segment]] = {}
-    for row in sorted(rows, key=lambda bound: bound.bound_no):
-        schemes.setdefault(row.scheme, []).append(Segment(row.segment, row.min_tenure, row.max_tenure))
-    return {scheme: Segmentation(tuple(segments)) for scheme, segments in schemes.items()}
-
-
 def with_segment(rows: DataFrame, segmentation: Segmentation) -> DataFrame:
     """Add `segment`: the first that holds the row, or null. The rows stay as many as they were."""
     return rows.withColumn("segment", first_segment(segmentation))
@@ -47,14 +28,7 @@ def with_every_segment(rows: DataFrame, segmentation: Segmentation) -> DataFrame
     return rows.withColumn("segment", F.explode_outer(F.array_distinct(matching_segments(segmentation))))
 
 
-def first_segment_per_scheme(accounts: DataFrame, schemes: Schemes) -> DataFrame:
-    """One row per account and scheme: the first matching segment, or the fallback with `is_matched` false."""
-    matches = fan_out({"scheme": name, "segment": first_segment(scheme)} for name, scheme in schemes.items())
-    marked = accounts.select("*", matches).withColumn("is_matched", F.isnotnull("segment"))
-    return marked.fillna({"segment": FALLBACK_SEGMENT})
-
-
-def _memberships(schemes: Schemes) -> Column:
+def memberships(schemes: Schemes) -> Column:
     """A generator of one row per `scheme` and `segment`, which says whether the segment `holds` the input row."""
     return fan_out(
         {
@@ -67,32 +41,19 @@ def _memberships(schemes: Schemes) -> Column:
     )
 
 
-def every_segment_per_scheme(accounts: DataFrame, schemes: Schemes) -> DataFrame:
-    """One row per account, scheme and segment that holds it: a range join that needs no shuffle."""
-    return accounts.select("*", _memberships(schemes)).where("holds").drop("holds")
-
-
-def _sum_where(condition: Column, count: str) -> Column:
+def sum_where(condition: Column, count: str) -> Column:
+    """The sum of a column over the rows that meet the condition, or 0."""
     return F.zeroifnull(F.sum(F.when(condition, F.col(count))))
 
 
-def scheme_coverage(accounts: DataFrame, schemes: Schemes) -> DataFrame:
-    """Per scheme, how many accounts match no, one and several ranges, and the tenures missed or doubled."""
-    counts = never_empty(accounts.groupBy("tenure").agg(F.count("*").alias("n")))
-    matches = fan_out({"scheme": name, "matches": matching_segments(scheme)} for name, scheme in schemes.items())
-    n_ranges, tenure = F.size("matches"), F.col("tenure")
+def rated_segments(counts: DataFrame, min_segment_rows: int) -> DataFrame:
+    """Size, churn rate and status of each scheme's segments, from the `n` and `churned` accounts that each `holds`."""
+    holds, size = F.col("holds"), F.col("n_accounts")
+    status = F.when(size == 0, "empty").when(size < min_segment_rows, "too_small").otherwise("trainable")
     return (
-        counts.select("*", matches)
-        .groupBy("scheme")
-        .agg(
-            F.zeroifnull(F.sum("n")).alias("n_accounts"),
-            _sum_where(n_ranges == 0, "n").alias("n_unassigned"),
-            _sum_where(n_ranges == 1, "n").alias("n_single"),
-            _sum_where(n_ranges > 1, "n").alias("n_multiple"),
-            F.sort_array(F.collect_set(F.when(n_ranges == 0, tenure))).alias("gap_tenures"),
-            F.sort_array(F.collect_set(F.when(n_ranges > 1, tenure))).alias("overlap_tenures"),
-        )
-        .withColumn("is_partition", F.col("n_single") == F.col("n_accounts"))
+        counts.groupBy("scheme", "segment")
+        .agg(sum_where(holds, "n").alias("n_accounts"), sum_where(holds, "churned").alias("n_churned"))
+        .withColumns({"churn_rate": F.try_divide("n_churned", size), "status": status})
     )
 
 
@@ -102,15 +63,8 @@ def segment_sizes(clean: DataFrame, schemes: Schemes, min_segment_rows: int) ->
     All schemes must segment by the same column.
     """
     (column,) = {scheme.column for scheme in schemes.values()}
-    holds, size = F.col("holds"), F.col("n_accounts")
     counts = never_empty(clean.groupBy(column).agg(F.count("*").alias("n"), F.sum("churn").alias("churned")))
-    status = F.when(size == 0, "empty").when(size < min_segment_rows, "too_small").otherwise("trainable")
-    return (
-        counts.select("n", "churned", _memberships(schemes))
-        .groupBy("scheme", "segment")
-        .agg(_sum_where(holds, "n").alias("n_accounts"), _sum_where(holds, "churned").alias("n_churned"))
-        .withColumns({"churn_rate": F.try_divide("n_churned", size), "status": status})
-    )
+    return rated_segments(counts.select("n", "churned", memberships(schemes)), min_segment_rows)
 
 
 def segment_moves(accounts: DataFrame, updates: DataFrame, segmentation: Segmentation) -> DataFrame:

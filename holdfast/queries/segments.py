@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.dedup import kept_accounts
 from holdfast.operators.profiles import category_churn_rates, feature_deciles, tenure_churn_rates
-from holdfast.operators.segmentation import (
-    Schemes,
+from holdfast.operators.segment_bounds import (
     every_segment_per_scheme,
     first_segment_per_scheme,
-    load_schemes,
     scheme_coverage,
-    segment_moves,
-    segment_sizes,
+    scheme_profiles,
 )
+from holdfast.operators.segmentation import segment_moves
 from holdfast.queries.defaults import LIFECYCLE, read_clean, read_segmented
 from holdfast.settings import Splitting
 from holdfast.sources.tables import read_table
@@ -24,30 +22,30 @@ def _kept_tenures(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept_accounts(read_table(spark, data_dir, "accounts").select("line_no", "customer_id", "tenure"))
 
 
-def _schemes(spark: SparkSession, data_dir: str) -> Schemes:
-    return load_schemes(read_table(spark, data_dir, "segment_bounds"))
+def _bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "segment_bounds")
 
 
 def assign_first_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one segment per account and scheme: the first that holds it, or else the fallback."""
-    assigned = first_segment_per_scheme(_kept_tenures(spark, data_dir), _schemes(spark, data_dir))
+    assigned = first_segment_per_scheme(_kept_tenures(spark, data_dir), _bounds(spark, data_dir))
     return assigned.select("line_no", "scheme", "customer_id", "tenure", "segment", "is_matched")
 
 
 def segment_range_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account in each segment, of each scheme, whose range holds its tenure."""
-    placed = every_segment_per_scheme(_kept_tenures(spark, data_dir), _schemes(spark, data_dir))
+    placed = every_segment_per_scheme(_kept_tenures(spark, data_dir), _bounds(spark, data_dir))
     return placed.select("line_no", "scheme", "segment", "customer_id", "tenure")
 
 
 def segment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each scheme holds every account exactly once, and the tenures that it misses or doubles."""
-    return scheme_coverage(_kept_tenures(spark, data_dir), _schemes(spark, data_dir))
+    return scheme_coverage(_kept_tenures(spark, data_dir), _bounds(spark, data_dir))
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and churn rate of every configured segment, and whether it is large enough to train on."""
-    return segment_sizes(read_clean(spark, data_dir), _schemes(spark, data_dir), Splitting().min_segment_rows)
+    return scheme_profiles(read_clean(spark, data_dir), _bounds(spark, data_dir), Splitting().min_segment_rows)
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from random import Random
 
 import pytest
 
 from holdfast.operators import joins
 from holdfast.queries.catalog import QUERIES
-from tests.made_up import awkward_tables
+from tests.made_up import awkward_tables, numbered
 from tests.support import assert_matches_sql, deliver
 
 STATEMENTS = {
@@ -49,3 +50,20 @@ def test_reports_keep_their_fixed_rows_when_there_are_no_customers(spark, tmp_pa
 def test_results_stay_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     assert_matches_sql(QUERIES[name](spark, awkward), awkward, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", ["assign_first_segment", "segment_range_join", "segment_coverage", "segment_profile"])
+def test_thousands_of_segment_bounds_give_the_right_rows(spark, tmp_path, name):
+    random = Random(1)
+    ranges = [(low := random.randint(-9, 1200), low + random.choice([-1, 0, 3, 64])) for _ in range(1998)]
+    bounds = [
+        {"scheme": f"scheme {number % 7}", "segment": f"segment {number}", "min_tenure": low, "max_tenure": high}
+        for number, (low, high) in enumerate([*ranges, (-(2**31), 2), (70, None), (2**31 - 1, 2**31 - 1)])
+    ]
+    deliver(tmp_path, accounts=awkward_tables()["accounts"], segment_bounds=numbered(bounds, "bound_no"))
+    assert assert_matches_sql(QUERIES[name](spark, str(tmp_path)), tmp_path, STATEMENTS[name]) > 0
+
+
+def test_without_segment_bounds_nobody_is_assigned(spark, tmp_path):
+    deliver(tmp_path, accounts=awkward_tables()["accounts"], segment_bounds=[])
+    assert QUERIES["assign_first_segment"](spark, str(tmp_path)).isEmpty()
