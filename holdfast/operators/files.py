@@ -14,10 +14,11 @@ from holdfast.errors import BAD_INPUT, BAD_LABEL, MISSING_COLUMNS, error_record
 from holdfast.functions.features import label_of
 from holdfast.operators.cleaning import clean_rows
 from holdfast.operators.dedup import first_rows
-from holdfast.operators.joins import broadcast_if_small, lookup_join
+from holdfast.operators.joins import broadcast_if_small, lookup_join, measured, sieved
 from holdfast.session import materialize
 from holdfast.settings import Cleaning
 from holdfast.sources.csv_exports import export_records
+from holdfast.sources.storage import write_table
 
 CHECK_STATUSES = ("ok", "mismatch", "missing", "unlisted")
 
@@ -43,9 +44,16 @@ def digest_checks(files: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def verified_files(files: DataFrame, checks: DataFrame) -> DataFrame:
-    """The files that the `digest_checks` found ok. They are hashed again, in case one has changed since."""
-    pins = checks.where("status = 'ok'").select("file_path", "actual_sha256")
-    return _with_digest(files).join(broadcast_if_small(pins), pins.columns, "left_semi").drop("actual_sha256")
+    """The files that the `digest_checks` found ok. They are hashed again, in case one has changed since.
+
+    Contents are not shuffled: if the pins are too many to broadcast, the few files without one are instead.
+    """
+    keys, digested = ["file_path", "actual_sha256"], _with_digest(files)
+    pins, is_small = measured(checks.where("status = 'ok'").select(keys))
+    if is_small:
+        return digested.join(F.broadcast(pins), keys, "left_semi").drop("actual_sha256")
+    refused = digested.select(keys).join(pins, keys, "left_anti")
+    return digested.join(broadcast_if_small(refused), keys, "left_anti").drop("actual_sha256")
 
 
 def _error_records(files: DataFrame, code: Column, problem: Column, offenders: Column) -> DataFrame:
@@ -75,17 +83,24 @@ class ScreenedFiles:
 
 
 def _content_errors(records: DataFrame, cleaning: Cleaning) -> DataFrame:
-    """Check each file's header, and the label on each id's first row in it."""
-    marked = records.withColumn("is_data", F.col("row_no") > 0)
+    """Check each file's header, and the label on each id's first row in it.
+
+    First rows are looked for only among the ids that have a bad label somewhere in their file.
+    """
+    rows = records.where("row_no > 0").selectExpr("struct(file_path, customer_id) AS account", "row_no", "churn")
+    is_bad = label_of(F.col("churn")).isNull()
+    suspects = sieved(rows, rows.where(is_bad), ["account"])
+    refused = first_rows(suspects, ["account"], ["row_no"]).where(is_bad).select("account.file_path", "churn")
     required = F.lit([cleaning.field_names[column] for column in cleaning.required_columns])
     # A file arrives as one value, and its distinct bad labels cannot be larger than the file.
     findings = (
-        first_rows(marked, ["customer_id", "file_path", "is_data"], ["row_no"])
-        .where(~F.col("is_data") | label_of(F.col("churn")).isNull())
+        records.where("row_no = 0")
+        .select("file_path", "header")
+        .unionByName(refused.fillna({"churn": ""}), allowMissingColumns=True)
         .groupBy("file_path")
         .agg(
             F.max(F.array_except(required, "header")).alias("lacking"),
-            F.sort_array(F.collect_set(F.when(F.col("is_data"), F.coalesce("churn", F.lit(""))))).alias("labels"),
+            F.sort_array(F.collect_set("churn")).alias("labels"),
         )
     )
     incomplete = F.size("lacking") > 0
@@ -100,12 +115,16 @@ def _content_errors(records: DataFrame, cleaning: Cleaning) -> DataFrame:
 
 def content_error_records(files: DataFrame, cleaning: Cleaning) -> DataFrame:
     """A record for each file that lacks a required column (SYS-101) or has an unknown label (SYS-102)."""
-    return _content_errors(export_records(files, cleaning.field_names), cleaning)
+    records = export_records(files, cleaning.field_names).select("file_path", "row_no", "header", "customer_id", "churn")
+    return _content_errors(materialize(records), cleaning)
+
 
+def screen_files(files: DataFrame, cleaning: Cleaning, staging_path: str) -> ScreenedFiles:
+    """Part the rows of the sound files from the `content_error_records`.
 
-def screen_files(files: DataFrame, cleaning: Cleaning) -> ScreenedFiles:
-    """Parse the files once, and part the rows of the sound ones from the `content_error_records`."""
-    records = materialize(export_records(files, cleaning.field_names))
+    The files are parsed once, into a Parquet table at `staging_path` of which the checks read only five columns.
+    """
+    records = write_table(export_records(files, cleaning.field_names), staging_path)
     errors = materialize(_content_errors(records, cleaning))
     rows = records.where("row_no > 0").drop("header")
     return ScreenedFiles(lookup_join(rows, errors.select("file_path"), ["file_path"], "left_anti"), errors)

@@ -18,6 +18,7 @@ from holdfast.sources.storage import escape_glob, require_path
 
 # Field texts that stand for a missing value.
 NULL_MARKERS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None"]
+LONG_FILE_BYTES = 16 << 20
 
 _BYTE_ORDER_MARK = "\ufeff"
 _FIELD_PATTERN = r',((?:"(?:[^"]++|"")*+)?[^,]*+)'
@@ -63,24 +64,29 @@ def _parse_lines(lines: DataFrame, *keep: str | Column) -> DataFrame:
     return lines.withColumn("fields", _fields(F.col("line"))).withColumn("texts", texts).select(*keep, *values)
 
 
-def export_records(files: DataFrame, field_names: Mapping[str, str] = EXTERNAL_NAMES) -> DataFrame:
-    """One row per line of the files' `content`, with `file_path`, `row_no` and the raw account columns.
-
-    Every file, even an empty one, has a row 0 whose `header` lists its field names; on data rows that is null.
-    Columns that a header lacks are null, and `absent_services` counts the service columns among them. Lines
-    are spread over the cluster before they are parsed, so a long file does not hold up one task.
-    """
+def _lines(files: DataFrame, field_names: Mapping[str, str]) -> DataFrame:
     text = F.concat(_without_byte_order_mark(F.col("content")), F.lit("\n"))
     services = F.lit([field_names[column] for column in SERVICE_COLUMNS])
-    lines = (
+    return (
         files.withColumn("lines", F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), ""))
         .withColumn("header", _fields(F.get("lines", 0)))
         .withColumn("positions", _positions(F.col("header"), field_names))
         .withColumn("absent_services", F.array_size(F.array_except(services, "header")))
         .select("file_path", "positions", "absent_services", F.posexplode_outer("lines").alias("row_no", "line"))
         .fillna({"row_no": 0, "line": ""})
-        .hint("rebalance", "file_path", "row_no")
     )
+
+
+def export_records(files: DataFrame, field_names: Mapping[str, str] = EXTERNAL_NAMES) -> DataFrame:
+    """One row per line of the files' `content`, with `file_path`, `row_no` and the raw account columns.
+
+    Every file, even an empty one, has a row 0 whose `header` lists its field names; on data rows that is null.
+    Columns that a header lacks are null, and `absent_services` counts the service columns among them. Ordinary
+    files are parsed where they are read. The lines of long ones are spread first, so that none holds up a task.
+    """
+    is_long = F.octet_length("content") > LONG_FILE_BYTES
+    spread = _lines(files.where(is_long), field_names).hint("rebalance", "file_path", "row_no")
+    lines = _lines(files.where(~is_long), field_names).union(spread)
     row_no = F.col("row_no").cast("bigint").alias("row_no")
     header = F.when(F.col("row_no") == 0, F.col("fields")).alias("header")
     return _parse_lines(lines, "file_path", row_no, header, "absent_services")

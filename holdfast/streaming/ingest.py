@@ -17,6 +17,7 @@ from holdfast.operators.files import (
     unverified_file_records,
     verified_files,
 )
+from holdfast.operators.joins import sieved
 from holdfast.session import materialize, run_together
 from holdfast.settings import Settings
 from holdfast.sources.incremental import BatchLog, KeyedTable
@@ -74,7 +75,7 @@ class FileIngest(StreamJob):
             checks = checks.join(sieved(handled, paths, paths.columns), "file_path", "left_anti")
         checks = materialize(checks.distinct())
 
-        screened = screen_files(verified_files(batch, checks), self.settings.cleaning)
+        screened = screen_files(verified_files(batch, checks), self.settings.cleaning, self.path("parsed"))
         flagged = screened.rows.withColumn("charges_imputed", amount(F.col("total_charges")).isNull())
         clean, errors = run_together(
             self.spark,

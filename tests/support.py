@@ -7,6 +7,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 from typing import Any
 
 import duckdb
@@ -116,7 +117,7 @@ def _layout(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 
 
-def shuffled_rows(executed: DataFrame) -> list[int]:
+def _shuffled_rows(executed: DataFrame) -> list[int]:
     """How many rows each shuffle wrote when the table was last computed."""
     counts, nodes = [], [executed._jdf.queryExecution().executedPlan()]
     while nodes:
@@ -131,6 +132,23 @@ def shuffled_rows(executed: DataFrame) -> list[int]:
     return counts
 
 
+@contextmanager
+def recorded_traffic(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Note the row count of every table that is `checkpointed` meanwhile, and of all that is `shuffled` to make it."""
+    table_class, traffic = type(spark.range(0)), SimpleNamespace(checkpointed=[], shuffled=[])
+    checkpoint = table_class.checkpoint
+
+    def checkpoint_and_note(table: DataFrame) -> DataFrame:
+        stored = checkpoint(table)
+        traffic.checkpointed.append(stored.count())
+        traffic.shuffled += _shuffled_rows(table)
+        return stored
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(table_class, "checkpoint", checkpoint_and_note)
+        yield traffic
+
+
 def ranking_figures(scores: Sequence[float], labels: Sequence[int]) -> tuple[float | None, float | None]:
     """ROC-AUC from all positive-negative pairs, and average precision from every positive's threshold."""
     scores, labels = np.asarray(scores), np.asarray(labels)

@@ -6,9 +6,14 @@ from types import SimpleNamespace
 import pytest
 
 from holdfast.operators import joins
+from holdfast.operators.files import clean_file_rows, digest_checks, screen_files, verified_files
 from holdfast.queries.catalog import QUERIES
-from holdfast.session import CHECKPOINT_SETTING, new_run_folder, shared_folder
-from tests.support import raises_fault
+from holdfast.session import CHECKPOINT_SETTING, materialize, new_run_folder, shared_folder
+from holdfast.settings import Cleaning
+from holdfast.sources import csv_exports
+from holdfast.sources.tables import read_table
+from tests.made_up import account, csv_text, landed, learnable_accounts, pins
+from tests.support import assert_rows, deliver, input_table, raises_fault, recorded_traffic
 
 
 @pytest.fixture
@@ -68,6 +73,28 @@ def test_a_side_is_broadcast_only_within_the_size_limit(spark, plan_of, monkeypa
     assert re.search(r"SortMergeJoin \[id#\w+, _salt", plan_of(joins.lookup_join(facts, large, ["id"], "left")))
 
 
+def test_ordinary_files_cross_one_shuffle_and_long_ones_give_the_same_rows(spark, tmp_path, monkeypatch):
+    contents = {"a.csv": csv_text(learnable_accounts(300)), "b.csv": csv_text([account("B", churn="?")])}
+    files = input_table(spark, "landed_files", landed(contents))
+    with recorded_traffic(spark) as traffic:
+        clean = materialize(clean_file_rows(screen_files(files, Cleaning(), str(tmp_path / "short")).rows))
+    assert [n_rows for n_rows in traffic.shuffled if n_rows > 5] == [300]
+
+    monkeypatch.setattr(csv_exports, "LONG_FILE_BYTES", 1000)
+    assert_rows(clean_file_rows(screen_files(files, Cleaning(), str(tmp_path / "long")).rows), clean)
+
+
+def test_a_large_manifest_does_not_make_contents_cross_a_shuffle(spark, tmp_path, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 500)
+    session, contents = spark.newSession(), {f"{number}.csv": str(number) for number in range(50)}
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    deliver(tmp_path, landed_files=landed(contents | {"0.csv": "edited"}), file_manifest=pins(contents))
+    files, manifest = (read_table(session, str(tmp_path), name) for name in ("landed_files", "file_manifest"))
+    verified = verified_files(files, digest_checks(files, manifest))
+    assert "Exchange hashpartitioning" not in plan_of(verified).rpartition("== Physical Plan ==")[2]
+    assert_rows(verified.select("content"), [(str(number),) for number in range(1, 50)])
+
+
 def test_runs_and_checkpoints_go_to_the_configured_folder(spark):
     configured = spark.conf.get(CHECKPOINT_SETTING)
     assert new_run_folder(spark).startswith(configured)

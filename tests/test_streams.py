@@ -17,7 +17,7 @@ from holdfast.streaming.job import once_per_id
 from holdfast.streaming.monitoring import BandCounts, HighRiskAlerts, LatestRisk, WeeklyScoreDrift
 from holdfast.streaming.scoring import CustomerScoring, RequestScoring
 from tests.made_up import account, awkward_tables, csv_text, landed, moment, pins
-from tests.support import assert_rows, deliver, run_sql, shuffled_rows
+from tests.support import assert_rows, deliver, recorded_traffic, run_sql
 
 FINAL_TABLES = {
     FileIngest: streams_sql.STREAM_INGEST_FILES,
@@ -68,22 +68,17 @@ def test_a_batch_in_order_neither_reads_history_nor_moves_other_customers(spark,
         usual = {"segment": "guest", "scored_at": moment(day), "logged_at": moment(day), "p_activity": day / 10}
         return [{**usual, "score_id": day * 10_000 + number, "customer_id": f"C{number}"} for number in customers]
 
-    def measured_checkpoint(table, checkpoint=type(spark.range(0)).checkpoint):
-        stored = checkpoint(table)
-        moved.extend([stored.count(), *shuffled_rows(table)])
-        return stored
-
-    session, moved = spark.newSession(), []
+    session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     deliver(settings.input_dir, score_log=scorings(1, range(5000)))
     HighRiskAlerts(session, settings).run()
 
-    monkeypatch.setattr(type(spark.range(0)), "checkpoint", measured_checkpoint)
     monkeypatch.delattr(BatchLog, "before")
     deliver(settings.input_dir, score_log=scorings(9, [7]))
-    assert_rows(HighRiskAlerts(session, settings).run().select("customer_id", "previous_band"), [("C7", "low")])
-    assert 0 < max(moved) <= 2
+    with recorded_traffic(spark) as traffic:
+        assert_rows(HighRiskAlerts(session, settings).run().select("customer_id", "previous_band"), [("C7", "low")])
+    assert 0 < max(traffic.checkpointed) <= 2 and 0 < max(traffic.shuffled) <= 2
 
 
 def test_a_file_that_lands_again_is_not_appended_again(spark, settings):
