@@ -6,6 +6,7 @@ A job that fails with a coded fault prints it as one JSON line on standard error
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 import sys
@@ -15,11 +16,13 @@ from pyspark.sql import SparkSession
 
 from holdfast.errors import PipelineFault
 from holdfast.plans.calibrate import METHODS, fit_calibrator
-from holdfast.plans.chain import run_chain
+from holdfast.plans.chain import run_chain, run_table_chain
 from holdfast.plans.features import trainable_matrices
 from holdfast.plans.gate import enforce_gate, enforce_reproduction, retrain_and_compare
-from holdfast.plans.predict import audit_model_coverage, publish_risk_table, score_latest_states
+from holdfast.plans.predict import audit_model_coverage, publish_risk_table, score_latest_states, score_table
 from holdfast.plans.preprocess import preprocess_export, preprocess_files
+from holdfast.plans.refine import train_and_calibrate, train_and_compare
+from holdfast.plans.release import promote_runs
 from holdfast.plans.serve import answer_requests
 from holdfast.plans.train import train_and_publish
 from holdfast.plans.tune import search_parameters
@@ -66,30 +69,37 @@ def _stream(spark: SparkSession, settings: Settings, name: str, **options: int |
 
 
 def _query(spark: SparkSession, settings: Settings, name: str) -> None:
-    write_table(QUERIES[name](spark, settings.input_dir), settings.output("queries", f"{name}.parquet"))
+    query = QUERIES[name]
+    options = {"settings": settings} if "settings" in inspect.signature(query).parameters else {}
+    write_table(query(spark, settings.input_dir, **options), settings.output("queries", f"{name}.parquet"))
 
 
 # Each job's function, which takes the session, the settings and the job's options, and its help text.
 JOBS: dict[str, tuple[Callable[..., object], str]] = {
     "run": (run_chain, "verify and clean the landed files, train and predict; resumes after a stop"),
+    "run-table": (run_table_chain, "clean the account export, train and predict"),
     "verify": (verify_files, "check the landed files against their pinned digests"),
     "audit-files": (audit_files, "record absent files, missing columns and unknown labels"),
     "preprocess": (preprocess_export, "build the clean table from the account export"),
     "preprocess-files": (preprocess_files, "build the clean table from the landed CSV files"),
     "features": (_features, "store both feature views of every trainable segment"),
     "train": (train_and_publish, "fit, test and publish one model per segment and view"),
+    "train-calibrated": (train_and_calibrate, "train, calibrate on the val split and publish calibrated risks"),
+    "train-compared": (train_and_compare, "train with tuned parameters, and measure their gain over the defaults"),
     "tune": (search_parameters, "search one model's boosting parameters"),
     "calibrate": (fit_calibrator, "fit a calibration of the score per run and segment"),
     "gate": (_gate, "fail if a run's metrics are too low or have moved from its baseline"),
+    "promote": (promote_runs, "put the latest run that passes the gate into service"),
     "reproduce": (_reproduce, "train again, and fail unless the committed metrics reproduce"),
     "predict": (publish_risk_table, "score the clean accounts and replace the risk table"),
+    "score-table": (score_table, "score every row of an account table, labelled or not"),
     "audit-models": (audit_model_coverage, "list whom each folder of deployed models cannot score"),
     "score-updates": (score_latest_states, "score each customer's latest state in the change feed"),
     "serve": (answer_requests, "answer the JSON scoring requests"),
     "merge-accounts": (merge_account_updates, "merge the change feed into the current account table"),
     "merge-risks": (merge_risk_updates, "rescore changed customers into the current risk table"),
     "stream": (_stream, "run a streaming job until it has caught up, or at an interval"),
-    "query": (_query, "store the result of a ready-made query, run with its default parameters"),
+    "query": (_query, "store the result of a ready-made query"),
 }
 
 
@@ -104,9 +114,11 @@ def _parser() -> argparse.ArgumentParser:
     jobs["verify"].add_argument("--fail-on-mismatch", action="store_true")
     jobs["calibrate"].add_argument("--method", choices=METHODS, default="isotonic")
     jobs["calibrate"].add_argument("--scores-dir", help="the folder that holds holdout_scores; by default output_dir")
-    jobs["predict"].add_argument("--calibration", choices=METHODS, help="also apply this stored calibrator")
+    for name in ("predict", "score-table"):
+        jobs[name].add_argument("--calibration", choices=METHODS, help="also apply this stored calibrator")
     jobs["gate"].add_argument("--run-id", type=int, help="by default the latest run")
-    jobs["gate"].add_argument("--reports-dir", help="the folder that holds model_reports; by default output_dir")
+    for name in ("gate", "promote"):
+        jobs[name].add_argument("--reports-dir", help="the folder that holds model_reports; by default output_dir")
     jobs["stream"].add_argument("--files-per-batch", type=int)
     jobs["stream"].add_argument("--interval", help="such as '1 minute'")
     return parser

@@ -115,8 +115,8 @@ def _content_errors(records: DataFrame, cleaning: Cleaning) -> DataFrame:
 
 def content_error_records(files: DataFrame, cleaning: Cleaning) -> DataFrame:
     """A record for each file that lacks a required column (SYS-101) or has an unknown label (SYS-102)."""
-    records = export_records(files, cleaning.field_names).select("file_path", "row_no", "header", "customer_id", "churn")
-    return _content_errors(materialize(records), cleaning)
+    checked = ("file_path", "row_no", "header", "customer_id", "churn")
+    return _content_errors(materialize(export_records(files, cleaning.field_names).select(*checked)), cleaning)
 
 
 def screen_files(files: DataFrame, cleaning: Cleaning, staging_path: str) -> ScreenedFiles:

@@ -71,7 +71,8 @@ def sieved(table: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
     word = F.pmod(F.shiftright(code, 6), F.lit(_SIEVE_WORDS)).alias("_word")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
     bitmap = F.broadcast(other.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
-    return table.select("*", word).join(bitmap, "_word").where(bit.bitwiseAND(F.col("_bits")) != 0).drop(*bitmap.columns)
+    is_marked = bit.bitwiseAND(F.col("_bits")) != 0
+    return table.select("*", word).join(bitmap, "_word").where(is_marked).drop(*bitmap.columns)
 
 
 def as_of_join(events: DataFrame, states: DataFrame, key: str, moment: str, event_id: str, state_id: str) -> DataFrame:

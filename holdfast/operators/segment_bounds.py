@@ -53,10 +53,11 @@ def _matches(points: DataFrame, bounds: DataFrame) -> DataFrame:
     def cell(value: str) -> Column:
         return F.call_function("shiftright", F.col(value), F.col("level"))
 
-    ends = {"low": F.expr(f"coalesce(min_tenure, {_NO_TENURE})"), "high": F.expr(f"coalesce(max_tenure, {_LAST_TENURE}L)")}
+    ends = {"low": F.col("min_tenure").cast("bigint"), "high": F.col("max_tenure").cast("bigint")}
     cells = (
         bounds.unionByName(bounds.select("scheme").distinct(), allowMissingColumns=True)
         .withColumns(ends)
+        .fillna({"low": _NO_TENURE, "high": _LAST_TENURE})
         .where("low <= high")
         .withColumn("level", F.length(F.bin(F.col("high") - F.col("low"))))
         .withColumn("cell", F.explode(F.sequence(cell("low"), cell("high"))))

@@ -8,13 +8,23 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
-from holdfast.errors import NO_MODEL, PipelineFault
+from holdfast.errors import MISSING_COLUMNS, NO_MODEL, PipelineFault, SchemaValidationFault
 from holdfast.learning.model import Ensemble
+from holdfast.schema import require_columns, with_standard_names
 from holdfast.settings import Settings
 from holdfast.sources.csv_exports import read_export
 from holdfast.sources.model_store import load_ensemble, load_saved_ensemble
-from holdfast.sources.storage import empty_files, read_document, read_folder, read_stored, write_document
+from holdfast.sources.storage import (
+    empty_files,
+    escape_glob,
+    read_document,
+    read_folder,
+    read_stored,
+    require_path,
+    write_document,
+)
 from holdfast.sources.tables import read_as_delivered, read_table
 
 logger = logging.getLogger(__name__)
@@ -23,6 +33,8 @@ FILE_CHECKS = "file_checks.parquet"
 CLEAN_TABLE = "clean_accounts.parquet"
 MODEL_STORE = "models"
 METRICS_REPORT = "metrics.json"
+IN_SERVICE = "in_service.json"
+UNSCORED_TABLE = "unscored.parquet"
 RISK_TABLE = "risk_table.parquet"
 
 
@@ -32,11 +44,32 @@ def report(spark: SparkSession, settings: Settings, job: str, figures: Mapping[s
     write_document(spark, figures, settings.output("reports", f"{job}.json"))
 
 
+def delivered_accounts(spark: SparkSession, settings: Settings) -> DataFrame:
+    """The Parquet export just as it is: `accounts_table` if that is set, else the `accounts` table."""
+    if not settings.accounts_table:
+        return read_as_delivered(spark, settings.input_dir, "accounts")
+    require_path(spark, settings.accounts_table, "deliver the export first")
+    return spark.read.parquet(escape_glob(settings.accounts_table))
+
+
 def raw_accounts(spark: SparkSession, settings: Settings) -> DataFrame:
-    """The export with the columns that it really has: `csv_file` if that is set, else the `accounts` table."""
+    """The export with the columns that it really has: `csv_file` or `accounts_table`, else the `accounts` table.
+
+    The configured columns are also there under their standard names; SYS-101 if one is absent.
+    """
     if settings.csv_file:
         return read_export(spark, settings.csv_file, settings.cleaning.field_names)
-    return read_as_delivered(spark, settings.input_dir, "accounts")
+    accounts = delivered_accounts(spark, settings)
+    require_columns(accounts, settings.columns.own_names.values(), "the export")
+    return with_standard_names(accounts, settings.columns.own_names)
+
+
+def require_segmentation_column(accounts: DataFrame, settings: Settings) -> None:
+    """Fail with SYS-101 unless accounts with their model inputs have the column to segment by, as a number."""
+    column = settings.segmentation.column
+    require_columns(accounts, [column], "the account table")
+    if not isinstance(accounts.schema[column].dataType, NumericType):
+        raise SchemaValidationFault(MISSING_COLUMNS, f"the segmentation column {column} is not numeric")
 
 
 def landed_files(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -47,19 +80,30 @@ def landed_files(spark: SparkSession, settings: Settings) -> DataFrame:
 
 
 def clean_table(spark: SparkSession, settings: Settings) -> DataFrame:
-    """The stored clean accounts; SYS-103 if preprocessing has not finished."""
-    return read_stored(spark, settings.output(CLEAN_TABLE), "run preprocessing first")
+    """The stored clean accounts with their standard column names; SYS-103 if preprocessing has not finished."""
+    stored = read_stored(spark, settings.output(CLEAN_TABLE), "run preprocessing first")
+    return with_standard_names(stored, settings.columns.own_names)
+
+
+def chosen_trials(spark: SparkSession, settings: Settings) -> DataFrame | None:
+    """The tuning trials from which training is to take its parameters, if any."""
+    return read_table(spark, settings.trials_dir, "tuning_trials") if settings.trials_dir else None
+
+
+def run_folder_name(run_id: int) -> str:
+    """The folder of the model store that holds a training run."""
+    return f"run-{run_id}"
 
 
 def model_folder(spark: SparkSession, settings: Settings) -> str:
-    """The name of the models to score with: `deployed_folder`, or else the latest training run's; SYS-301 if none."""
-    if settings.deployed_folder:
-        return settings.deployed_folder
-    path = settings.output(METRICS_REPORT)
-    published = read_document(spark, path)
-    if published is None:
-        raise PipelineFault(NO_MODEL, f"no training run has published {path}; train, or set deployed_folder")
-    return published["model_folder"]
+    """The name of the models to score with, as `Settings` describes it; SYS-301 if there are none."""
+    if chosen := settings.deployed_folder or settings.saved_folder:
+        return chosen
+    name, key = (IN_SERVICE, "serving_run_id") if settings.gated_release else (METRICS_REPORT, "run_id")
+    run_id = (read_document(spark, settings.output(name)) or {}).get(key)
+    if run_id is None:
+        raise PipelineFault(NO_MODEL, f"{settings.output(name)} names no training run; train, or choose a folder")
+    return run_folder_name(run_id)
 
 
 def scoring_models(spark: SparkSession, settings: Settings) -> Ensemble:

@@ -14,47 +14,48 @@ from holdfast.operators.cleaning import (
 from holdfast.operators.quality import account_faults, repeated_ids
 from holdfast.plans.preprocess import preprocess_export
 from holdfast.plans.upsert import merge_account_updates
-from holdfast.queries.defaults import BILLING_COLUMNS, fresh_settings
+from holdfast.queries.defaults import BILLING_COLUMNS, DEFAULTS, fresh_settings, read_accounts
+from holdfast.settings import Settings
 from holdfast.schema import DERIVED_COLUMNS
 from holdfast.sources.tables import read_table
 
 
-def preprocess_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def preprocess_accounts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The clean table as stored: one validly labelled row per customer, with the derived inputs."""
-    return preprocess_export(spark, fresh_settings(spark, data_dir))
+    return preprocess_export(spark, fresh_settings(spark, data_dir, settings))
 
 
-def invalid_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The label values on which strict preprocessing would fail, with their count and first line."""
-    return invalid_label_values(read_table(spark, data_dir, "accounts"))
+    return invalid_label_values(read_accounts(spark, data_dir, settings))
 
 
-def bad_label_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def bad_label_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The coded record that preprocessing quarantines for each account with an unknown label."""
-    return label_error_records(id_outcomes(read_table(spark, data_dir, "accounts")))
+    return label_error_records(id_outcomes(read_accounts(spark, data_dir, settings)))
 
 
-def coerce_total_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+def coerce_total_charges(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every line's lifetime charges as a number, with zero for blank and unreadable text."""
-    return coerced_charges(read_table(spark, data_dir, "accounts"))
+    return coerced_charges(read_accounts(spark, data_dir, settings))
 
 
-def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_accounts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ids on several lines: which line is kept, and whether the others disagree with it."""
-    return repeated_ids(read_table(spark, data_dir, "accounts"))
+    return repeated_ids(read_accounts(spark, data_dir, settings))
 
 
-def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row that accounts for every line of the export: imputed, dropped, rejected or written."""
-    return cleaning_figures(read_table(spark, data_dir, "accounts"))
+    return cleaning_figures(read_accounts(spark, data_dir, settings))
 
 
-def account_quality_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_quality_faults(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The kept accounts that break an assumption of cleaning, one row per fault."""
-    return account_faults(read_table(spark, data_dir, "accounts"))
+    return account_faults(read_accounts(spark, data_dir, settings))
 
 
-def upsert_account_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_account_updates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each customer's current state after the change feed is merged into the stored account table."""
-    current = merge_account_updates(spark, fresh_settings(spark, data_dir))
+    current = merge_account_updates(spark, fresh_settings(spark, data_dir, settings))
     return current.select("customer_id", "origin", "update_id", *BILLING_COLUMNS, *DERIVED_COLUMNS)

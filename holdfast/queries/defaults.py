@@ -1,45 +1,82 @@
-"""What the ready-made queries have in common: default settings, and the inputs that many of them start from."""
+"""What the ready-made queries have in common: their settings, and the inputs that many of them start from.
+
+A query whose result depends on settings takes them as an optional third argument. It uses only their
+parameters: the input folder is its own second argument, and whatever it stores goes to a new folder.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.errors import BAD_SEGMENT, PipelineFault
 from holdfast.learning.model import Ensemble
 from holdfast.operators.cleaning import clean_accounts
-from holdfast.operators.segmentation import with_segment
-from holdfast.plans.workspace import CLEAN_TABLE
+from holdfast.operators.segmentation import with_every_segment
+from holdfast.plans.workspace import CLEAN_TABLE, raw_accounts
+from holdfast.schema import with_own_names
 from holdfast.session import new_run_folder
-from holdfast.settings import Capacity, Segmentation, Settings
+from holdfast.settings import Settings
 from holdfast.sources.model_store import load_ensembles
 from holdfast.sources.storage import write_table
 from holdfast.sources.tables import read_table
 
 LIVE = "live"
 CANDIDATE = "candidate"
-LIFECYCLE = Segmentation()
+DEFAULTS = Settings(input_dir="(given per query)", output_dir="(new per query)")
 BILLING_COLUMNS = ("tenure", "contract", "monthly_charges", "total_charges")
 
 
-def fresh_settings(spark: SparkSession, data_dir: str, deployed_folder: str | None = None) -> Settings:
-    """Default settings whose outputs go to a new folder, so that a query never meets an earlier run's."""
-    return Settings(data_dir, new_run_folder(spark), deployed_folder=deployed_folder)
+def fresh_settings(spark: SparkSession, data_dir: str, settings: Settings) -> Settings:
+    """The settings with a new output folder, so that a query never meets an earlier run's outputs or models."""
+    no_models = {"gated_release": False, "saved_folder": None, "deployed_folder": None}
+    return replace(settings, input_dir=data_dir, output_dir=new_run_folder(spark), **no_models)
+
+
+def live_folder(settings: Settings) -> str:
+    """The folder of the `model_files` table that is in service."""
+    return settings.deployed_folder or LIVE
+
 
+def live_settings(spark: SparkSession, data_dir: str, settings: Settings) -> Settings:
+    """`fresh_settings` that score with the `live_folder`."""
+    return replace(fresh_settings(spark, data_dir, settings), deployed_folder=live_folder(settings))
 
-def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def read_accounts(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The raw export, with the standard column names."""
+    return raw_accounts(spark, replace(settings, input_dir=data_dir, output_dir=DEFAULTS.output_dir))
+
+
+def read_clean(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The clean accounts, straight from the export."""
-    return clean_accounts(read_table(spark, data_dir, "accounts"))
+    return clean_accounts(read_accounts(spark, data_dir, settings))
 
 
 def store_clean(spark: SparkSession, settings: Settings) -> None:
     """Put the clean table where the later jobs expect it, without the audit that preprocessing adds."""
-    write_table(read_clean(spark, settings.input_dir), settings.output(CLEAN_TABLE))
+    clean = clean_accounts(raw_accounts(spark, settings))
+    write_table(with_own_names(clean, settings.columns.own_names), settings.output(CLEAN_TABLE))
 
 
-def read_segmented(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean accounts with their lifecycle `segment`, which is null for those in none."""
-    return with_segment(read_clean(spark, data_dir), LIFECYCLE)
+def read_segmented(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The clean accounts with their `segment`, which is null for those in none."""
+    return with_every_segment(read_clean(spark, data_dir, settings), settings.segmentation)
 
 
-def live_models(spark: SparkSession, data_dir: str) -> Ensemble:
+def live_models(spark: SparkSession, data_dir: str, settings: Settings) -> Ensemble:
     """The models in service, which may be none."""
-    return load_ensembles(read_table(spark, data_dir, "model_files"), [LIVE], Capacity())[LIVE]
+    folder = live_folder(settings)
+    return load_ensembles(read_table(spark, data_dir, "model_files"), [folder], settings.capacity)[folder]
+
+
+def unless_untrainable(spark: SparkSession, job: Callable[[], DataFrame], schema: str) -> DataFrame:
+    """The job's result, or a table without rows if it fails because no segment is large enough to train on."""
+    try:
+        return job()
+    except PipelineFault as fault:
+        if fault.code != BAD_SEGMENT:
+            raise
+        return spark.createDataFrame([], schema)

@@ -18,7 +18,7 @@ from holdfast.operators.holdout import (
 from holdfast.operators.metrics import confusion_curve, estimated_ranking_metrics, operating_points
 from holdfast.operators.splits import leaked_customers
 from holdfast.plans.calibrate import calibrate_test_cases, compare_calibrators, fit_calibrator
-from holdfast.queries.defaults import fresh_settings
+from holdfast.queries.defaults import DEFAULTS, fresh_settings
 from holdfast.sources.tables import read_table
 
 
@@ -75,19 +75,19 @@ def reliability_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrate_isotonic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored steps of each run's and segment's monotone calibration."""
-    return fit_calibrator(spark, fresh_settings(spark, data_dir), "isotonic", data_dir)
+    return fit_calibrator(spark, fresh_settings(spark, data_dir, DEFAULTS), "isotonic", data_dir)
 
 
 def calibrate_platt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored coefficients of each run's and segment's logistic calibration."""
-    return fit_calibrator(spark, fresh_settings(spark, data_dir), "platt", data_dir)
+    return fit_calibrator(spark, fresh_settings(spark, data_dir, DEFAULTS), "platt", data_dir)
 
 
 def calibrated_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test customer's score and band before and after the monotone calibration."""
-    return calibrate_test_cases(spark, fresh_settings(spark, data_dir), "isotonic", data_dir)
+    return calibrate_test_cases(spark, fresh_settings(spark, data_dir, DEFAULTS), "isotonic", data_dir)
 
 
 def compare_calibrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test Brier score before and after each kind of calibration, to choose one per segment."""
-    return compare_calibrators(spark, fresh_settings(spark, data_dir), data_dir)
+    return compare_calibrators(spark, fresh_settings(spark, data_dir, DEFAULTS), data_dir)

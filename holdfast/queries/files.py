@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.errors import BAD_SEGMENT, PipelineFault
 from holdfast.plans.chain import run_chain
 from holdfast.plans.preprocess import preprocess_files
 from holdfast.plans.verify import audit_files, verify_files
-from holdfast.queries.defaults import BILLING_COLUMNS, fresh_settings
+from holdfast.queries.defaults import BILLING_COLUMNS, DEFAULTS, fresh_settings, unless_untrainable
+from holdfast.settings import Settings
 from holdfast.schema import DERIVED_COLUMNS
 from holdfast.sources.csv_exports import export_rows
 from holdfast.sources.tables import read_table
@@ -19,9 +19,9 @@ _RISK_SCHEMA = (
 )
 
 
-def verify_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_landed_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every landed or listed file, with whether its SHA-256 equals the pinned one."""
-    return verify_files(spark, fresh_settings(spark, data_dir)).checks.drop("source_url")
+    return verify_files(spark, fresh_settings(spark, data_dir, settings)).checks.drop("source_url")
 
 
 def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,25 +29,22 @@ def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_rows(read_table(spark, data_dir, "landed_files"))
 
 
-def file_error_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_error_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A coded record for each file that is absent, lacks a required column or has an unknown label."""
-    return audit_files(spark, fresh_settings(spark, data_dir))
+    return audit_files(spark, fresh_settings(spark, data_dir, settings))
 
 
-def preprocess_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def preprocess_landed_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The main columns of the clean table that the sound exports give, with the file and row of each account."""
-    clean = preprocess_files(spark, fresh_settings(spark, data_dir))
-    return clean.select("file_path", "row_no", "customer_id", *BILLING_COLUMNS, *DERIVED_COLUMNS, "churn")
+    clean = preprocess_files(spark, fresh_settings(spark, data_dir, settings))
+    names = settings.columns
+    return clean.select("file_path", "row_no", names.id, *BILLING_COLUMNS, *DERIVED_COLUMNS, names.label)
 
 
-def run_files_to_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_files_to_risk_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The risk table at the end of the whole chain: verify the files, clean them, train, and score.
 
     It is empty if no segment is large enough to train on.
     """
-    try:
-        return run_chain(spark, fresh_settings(spark, data_dir))
-    except PipelineFault as fault:
-        if fault.code != BAD_SEGMENT:
-            raise
-        return spark.createDataFrame([], _RISK_SCHEMA)
+    settings = fresh_settings(spark, data_dir, settings)
+    return unless_untrainable(spark, lambda: run_chain(spark, settings), _RISK_SCHEMA)

@@ -16,7 +16,8 @@ from holdfast.operators.risk_log import (
     routing_verdicts,
     score_percentiles,
 )
-from holdfast.queries.defaults import LIFECYCLE, read_clean
+from holdfast.queries.defaults import DEFAULTS, read_accounts, read_clean
+from holdfast.settings import Settings
 from holdfast.sources.tables import read_table
 
 
@@ -24,10 +25,6 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_log")
 
 
-def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "accounts")
-
-
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "account_updates")
 
@@ -42,14 +39,15 @@ def rank_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_ranks(_log(spark, data_dir))
 
 
-def retention_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_shortlist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each segment's 25 riskiest high-band customers who have not left yet."""
-    return outreach_shortlist(_log(spark, data_dir), _accounts(spark, data_dir), _updates(spark, data_dir))
+    accounts = read_accounts(spark, data_dir, settings)
+    return outreach_shortlist(_log(spark, data_dir), accounts, _updates(spark, data_dir))
 
 
-def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_at_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Monthly charges by segment and current band, with subtotals and a grand total."""
-    return charges_by_band(_log(spark, data_dir), _accounts(spark, data_dir))
+    return charges_by_band(_log(spark, data_dir), read_accounts(spark, data_dir, settings))
 
 
 def band_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +60,10 @@ def band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return band_transitions(_log(spark, data_dir))
 
 
-def audit_score_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_score_routing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each scoring used the models of the segment that the account was in at that moment."""
-    return routing_verdicts(_log(spark, data_dir), _updates(spark, data_dir), _accounts(spark, data_dir), LIFECYCLE)
+    accounts = read_accounts(spark, data_dir, settings)
+    return routing_verdicts(_log(spark, data_dir), _updates(spark, data_dir), accounts, settings.segmentation)
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +81,11 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_score_drift(_log(spark, data_dir))
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far each input of each month's updates has moved from the training table."""
-    return monthly_feature_drift(read_clean(spark, data_dir), _updates(spark, data_dir))
+    return monthly_feature_drift(read_clean(spark, data_dir, settings), _updates(spark, data_dir))
 
 
-def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def unseen_categories(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The category values in updates that their segment's models never saw in training."""
-    return novel_categories(read_clean(spark, data_dir), _updates(spark, data_dir), LIFECYCLE)
+    return novel_categories(read_clean(spark, data_dir, settings), _updates(spark, data_dir), settings.segmentation)

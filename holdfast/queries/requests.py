@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.serving import distinct_requests, feature_rows, online_offline_skew
 from holdfast.plans.serve import answer_requests, screen_requests
-from holdfast.queries.defaults import LIFECYCLE, LIVE, fresh_settings
+from holdfast.queries.defaults import DEFAULTS, fresh_settings, live_folder, live_settings, read_accounts
+from holdfast.settings import Settings
 from holdfast.schema import DERIVED_COLUMNS
 from holdfast.sources.model_store import served_segments
 from holdfast.sources.requests import parse_bodies
@@ -21,19 +22,20 @@ def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("request_id", "row_no", "segment", "customer_id", *sent, *DERIVED_COLUMNS)
 
 
-def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each request can be answered and, if not, the first reason why."""
-    segments = served_segments(read_table(spark, data_dir, "model_files"), [LIVE]).get(LIVE, ())
-    triaged = screen_requests(spark, fresh_settings(spark, data_dir), segments)
+    folder = live_folder(settings)
+    segments = served_segments(read_table(spark, data_dir, "model_files"), [folder]).get(folder, ())
+    triaged = screen_requests(spark, fresh_settings(spark, data_dir, settings), segments)
     return triaged.select("request_id", "caller", "status", F.array_size("feature_rows").alias("n_rows"))
 
 
-def serve_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_score_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every request with its scores, bands and actions, or marked as not answered."""
-    return answer_requests(spark, fresh_settings(spark, data_dir, LIVE))
+    return answer_requests(spark, live_settings(spark, data_dir, settings))
 
 
-def request_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_skew(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per caller, how often the features sent differ from the account table or name the wrong segment."""
-    requests, accounts = (read_table(spark, data_dir, name) for name in ("scoring_requests", "accounts"))
-    return online_offline_skew(requests, accounts, LIFECYCLE)
+    requests, accounts = read_table(spark, data_dir, "scoring_requests"), read_accounts(spark, data_dir, settings)
+    return online_offline_skew(requests, accounts, settings.segmentation)

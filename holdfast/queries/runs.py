@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.operators.reports import gate_verdicts, ranked_importances, run_documents, run_summaries, stopping_points
 from holdfast.operators.trials import best_trials, suggested_trials
 from holdfast.plans.ledger import RunLedger
-from holdfast.queries.defaults import fresh_settings
-from holdfast.settings import Boosting, Gate, Tuning
+from holdfast.plans.release import promote_runs
+from holdfast.queries.defaults import DEFAULTS, fresh_settings
+from holdfast.settings import Settings
 from holdfast.sources.storage import write_records
 from holdfast.sources.tables import read_table
 
@@ -17,16 +18,21 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_reports")
 
 
-def metrics_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every run, whether each metric clears its floor and stays close to the committed value."""
-    return gate_verdicts(_reports(spark, data_dir), Gate())
+    return gate_verdicts(_reports(spark, data_dir), settings.gate)
+
+
+def promote_gated_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The release history: whether each run passed the gate, which run then served, and which to roll back to."""
+    return promote_runs(spark, fresh_settings(spark, data_dir, settings), data_dir)
 
 
 def weighted_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's headline metrics weighted by test rows; also exports one JSON report per run."""
     reports = _reports(spark, data_dir)
     summaries = run_summaries(reports)
-    write_records(run_documents(reports, summaries), fresh_settings(spark, data_dir).output("run_reports"))
+    write_records(run_documents(reports, summaries), fresh_settings(spark, data_dir, DEFAULTS).output("run_reports"))
     return summaries.drop("trained_at")
 
 
@@ -35,13 +41,13 @@ def top_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked_importances(_reports(spark, data_dir))
 
 
-def early_stop_round(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_stop_round(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every recorded validation curve, the iteration that early stopping keeps and how many it runs."""
-    return stopping_points(_reports(spark, data_dir), Boosting().patience)
+    return stopping_points(_reports(spark, data_dir), settings.boosting.patience)
 
 
 def _filled_ledger(spark: SparkSession, data_dir: str) -> RunLedger:
-    ledger = RunLedger(spark, fresh_settings(spark, data_dir).output("ledger"))
+    ledger = RunLedger(spark, fresh_settings(spark, data_dir, DEFAULTS).output("ledger"))
     ledger.log(_reports(spark, data_dir))
     return ledger
 
@@ -58,11 +64,11 @@ def ledger_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.select("run_key", "parent_key", "run_id", "report_id", "run_name", "logged_at")
 
 
-def select_best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_best_trial(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each study's best trial by F1 among those that meet the precision and recall floors."""
-    return best_trials(read_table(spark, data_dir, "tuning_trials"), Tuning())
+    return best_trials(read_table(spark, data_dir, "tuning_trials"), settings.tuning)
 
 
-def suggest_next_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_next_trials(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The parameter sets that each study should try next, given how its finished trials did."""
-    return suggested_trials(read_table(spark, data_dir, "tuning_trials"), Tuning())
+    return suggested_trials(read_table(spark, data_dir, "tuning_trials"), settings.tuning)

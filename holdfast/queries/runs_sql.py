@@ -28,6 +28,22 @@ METRICS_GATE = """
         USING (run_id, baseline_run_id, segment, feature_view, metric))
     SELECT *, bool_and(verdict = 'pass') OVER (PARTITION BY run_id, baseline_run_id) AS run_passed FROM rated"""
 
+PROMOTE_GATED_RUNS = """
+    WITH pairs AS (
+        SELECT DISTINCT run_id AS run, baseline_run_id AS baseline FROM model_reports WHERE baseline IS NOT NULL),
+    unreproduced AS (
+        SELECT run FROM (FROM pairs JOIN model_reports ON run_id = run) a
+        FULL JOIN (FROM pairs JOIN model_reports ON run_id = baseline) b USING (run, baseline, segment, feature_view)
+        WHERE (abs(a.roc_auc - b.roc_auc) <= 0.01 AND abs(a.pr_auc - b.pr_auc) <= 0.01 AND abs(a.f1 - b.f1) <= 0.01)
+              IS NOT TRUE),
+    runs AS (
+        SELECT run_id, max(trained_at) AS trained_at,
+               bool_and((roc_auc >= 0.7 AND pr_auc >= 0.3 AND f1 >= 0.35 AND NOT isnan(roc_auc + pr_auc + f1)) IS TRUE)
+                   AND run_id NOT IN (FROM unreproduced) AS passed
+        FROM model_reports GROUP BY run_id)
+    SELECT run_id, trained_at, passed, passing[-1] AS serving_run_id, passing[-2] AS rollback_run_id
+    FROM (SELECT *, list(run_id) FILTER (passed) OVER (ORDER BY trained_at, run_id) AS passing FROM runs)"""
+
 WEIGHTED_SUMMARY = f"""
     SELECT run_id, count(*) AS models_trained, sum(greatest(n_test, 0))::BIGINT AS total_test_rows,
            {_weighted("roc_auc")} AS roc_auc, {_weighted("pr_auc")} AS pr_auc, {_weighted("f1")} AS f1

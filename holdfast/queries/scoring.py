@@ -2,25 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
 
-from holdfast.operators.scoring import backtest, band_changes, score_summary, scored_rows, with_scores
-from holdfast.plans.predict import audit_model_coverage, publish_risk_table
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from holdfast.errors import NO_MODEL, SCORING_FAILED, PipelineFault
+from holdfast.functions.risk import RISK_COLUMNS
+from holdfast.operators.scoring import backtest, band_changes, score_summary, scored_rows, unscored_rows, with_scores
+from holdfast.operators.segment_bounds import schemes_of
+from holdfast.operators.segmentation import with_every_segment
+from holdfast.plans.predict import audit_model_coverage, publish_risk_table, score_table
 from holdfast.plans.upsert import merge_risk_updates, removal_log
+from holdfast.plans.workspace import UNSCORED_TABLE
 from holdfast.queries.defaults import (
     CANDIDATE,
-    LIVE,
+    DEFAULTS,
     fresh_settings,
+    live_folder,
     live_models,
+    live_settings,
     read_clean,
     read_segmented,
     store_clean,
 )
-from holdfast.settings import Capacity
+from holdfast.settings import Columns, Segment, Segmentation, Settings
 from holdfast.sources.model_store import load_ensembles, registry
+from holdfast.sources.storage import read_stored
 from holdfast.sources.tables import read_table
 
 _REMOVAL_SCHEMA = "customer_id STRING, update_id BIGINT, segment STRING, reason STRING"
+_LINE_RISK_SCHEMA = "line_no BIGINT, churn_risk_score DOUBLE, risk_band STRING, recommended_action STRING"
+# Stands in for a scheme without bounds: a reversed range holds no account.
+_NOBODY = Segmentation((Segment("nobody", 1, 0),))
 
 
 def model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,48 +42,70 @@ def model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry(read_table(spark, data_dir, "model_files"))
 
 
-def predict_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_risk_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The published risk table: every scorable customer's score, band and recommended action."""
-    settings = fresh_settings(spark, data_dir, LIVE)
+    settings = live_settings(spark, data_dir, settings)
     store_clean(spark, settings)
     return publish_risk_table(spark, settings).drop("label")
 
 
-def view_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_supplied_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the candidate models make of every line of the export, in each `lifecycle` segment that holds it.
+
+    Labels play no part and nothing is deduplicated. A line without a risk has the reason as its `status`.
+    """
+    bounds = read_table(spark, data_dir, "segment_bounds").where("scheme = 'lifecycle'").collect()
+    segmentation = schemes_of(bounds).get("lifecycle", _NOBODY)
+    candidate = replace(DEFAULTS, deployed_folder=CANDIDATE, columns=Columns(id="line_no"), segmentation=segmentation)
+    settings, lines = live_settings(spark, data_dir, candidate), read_table(spark, data_dir, "accounts").drop("churn")
+    try:
+        risks = score_table(spark, settings, lines)
+        unscored = read_stored(spark, settings.output(UNSCORED_TABLE), "score the table again")
+    except PipelineFault as fault:
+        if fault.code not in (NO_MODEL, SCORING_FAILED):
+            raise
+        risks, segmented = spark.createDataFrame([], _LINE_RISK_SCHEMA), with_every_segment(lines, segmentation)
+        unscored = unscored_rows(segmented, live_models(spark, data_dir, settings))
+    status = F.coalesce("reason", F.lit("scored")).alias("status")
+    return risks.unionByName(unscored, allowMissingColumns=True).select("line_no", "segment", status, *RISK_COLUMNS)
+
+
+def view_probabilities(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each account's probability by feature view, beside their mean."""
-    scored = scored_rows(read_segmented(spark, data_dir), live_models(spark, data_dir))
+    scored = scored_rows(read_segmented(spark, data_dir, settings), live_models(spark, data_dir, settings))
     return scored.select("line_no", "customer_id", "segment", "p_activity", "p_profile", "n_views", "score")
 
 
-def unscored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def unscored_customers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each model folder, the customers that it cannot score and why."""
-    return audit_model_coverage(spark, fresh_settings(spark, data_dir), read_clean(spark, data_dir))
+    return audit_model_coverage(spark, fresh_settings(spark, data_dir, settings), read_clean(spark, data_dir, settings))
 
 
-def scoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Scored and unscored customers, band counts and the mean score, per segment and for all."""
-    return score_summary(with_scores(read_segmented(spark, data_dir), live_models(spark, data_dir)))
+    return score_summary(with_scores(read_segmented(spark, data_dir, settings), live_models(spark, data_dir, settings)))
 
 
-def compare_model_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_model_folders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How releasing the candidate models would move customers between bands."""
-    ensembles = load_ensembles(read_table(spark, data_dir, "model_files"), [LIVE, CANDIDATE], Capacity())
-    return band_changes(read_segmented(spark, data_dir), ensembles[LIVE], ensembles[CANDIDATE])
+    live = live_folder(settings)
+    ensembles = load_ensembles(read_table(spark, data_dir, "model_files"), [live, CANDIDATE], settings.capacity)
+    return band_changes(read_segmented(spark, data_dir, settings), ensembles[live], ensembles[CANDIDATE])
 
 
-def backtest_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_stored_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How well the live models separate the labelled leavers from the stayers, per segment and pooled."""
-    return backtest(read_segmented(spark, data_dir), live_models(spark, data_dir))
+    return backtest(read_segmented(spark, data_dir, settings), live_models(spark, data_dir, settings))
 
 
-def upsert_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_risk_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The stored risk table after the customers of the change feed are rescored and merged in."""
-    return merge_risk_updates(spark, fresh_settings(spark, data_dir, LIVE))
+    return merge_risk_updates(spark, live_settings(spark, data_dir, settings))
 
 
-def removed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def removed_customers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The customers whom the change feed takes out of the risk table, because their new state cannot be scored."""
-    settings = fresh_settings(spark, data_dir, LIVE)
+    settings = live_settings(spark, data_dir, settings)
     merge_risk_updates(spark, settings)
     log = removal_log(spark, settings)
     return log.read() if log.batch_ids() else spark.createDataFrame([], _REMOVAL_SCHEMA)

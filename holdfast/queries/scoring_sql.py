@@ -8,6 +8,7 @@ from holdfast.queries.defaults_sql import (
     RISK,
     SEGMENT,
     half_even,
+    model_inputs,
     model_scores,
     ranking_metrics,
 )
@@ -26,6 +27,17 @@ MODEL_REGISTRY = rf"""
 
 PREDICT_RISK_TABLE = f"WITH {_SCORED} SELECT customer_id, segment, {RISK} FROM scored WHERE n_views > 0"
 
+SCORE_SUPPLIED_TABLE = f"""
+    WITH {MODELS},
+    routes AS (
+        SELECT DISTINCT line_no, segment FROM accounts JOIN segment_bounds
+        ON scheme = 'lifecycle' AND tenure BETWEEN min_tenure AND coalesce(max_tenure, tenure)),
+    placed AS (FROM (SELECT * EXCLUDE (segment) FROM {model_inputs("accounts")}) LEFT JOIN routes USING (line_no)),
+    risks AS (SELECT line_no, segment, {RISK} FROM {model_scores("placed", "line_no, segment", "candidate")})
+    SELECT line_no, segment, if(segment IS NULL, 'no_segment', if(risk_band IS NULL, 'no_model', 'scored')) AS status,
+           churn_risk_score, risk_band, recommended_action
+    FROM placed LEFT JOIN risks USING (line_no, segment)"""
+
 VIEW_PROBABILITIES = f"""
     WITH {_SCORED}
     SELECT line_no, customer_id, segment, p_activity, p_profile, n_views, score FROM scored WHERE n_views > 0"""

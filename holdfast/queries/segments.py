@@ -13,57 +13,58 @@ from holdfast.operators.segment_bounds import (
     scheme_profiles,
 )
 from holdfast.operators.segmentation import segment_moves
-from holdfast.queries.defaults import LIFECYCLE, read_clean, read_segmented
-from holdfast.settings import Splitting
+from holdfast.queries.defaults import DEFAULTS, read_accounts, read_clean, read_segmented
+from holdfast.settings import Settings
 from holdfast.sources.tables import read_table
 
 
-def _kept_tenures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kept_accounts(read_table(spark, data_dir, "accounts").select("line_no", "customer_id", "tenure"))
+def _kept_tenures(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return kept_accounts(read_accounts(spark, data_dir, settings).select("line_no", "customer_id", "tenure"))
 
 
 def _bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "segment_bounds")
 
 
-def assign_first_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_first_segment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Exactly one segment per account and scheme: the first that holds it, or else the fallback."""
-    assigned = first_segment_per_scheme(_kept_tenures(spark, data_dir), _bounds(spark, data_dir))
+    assigned = first_segment_per_scheme(_kept_tenures(spark, data_dir, settings), _bounds(spark, data_dir))
     return assigned.select("line_no", "scheme", "customer_id", "tenure", "segment", "is_matched")
 
 
-def segment_range_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_range_join(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every account in each segment, of each scheme, whose range holds its tenure."""
-    placed = every_segment_per_scheme(_kept_tenures(spark, data_dir), _bounds(spark, data_dir))
+    placed = every_segment_per_scheme(_kept_tenures(spark, data_dir, settings), _bounds(spark, data_dir))
     return placed.select("line_no", "scheme", "segment", "customer_id", "tenure")
 
 
-def segment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each scheme holds every account exactly once, and the tenures that it misses or doubles."""
-    return scheme_coverage(_kept_tenures(spark, data_dir), _bounds(spark, data_dir))
+    return scheme_coverage(_kept_tenures(spark, data_dir, settings), _bounds(spark, data_dir))
 
 
-def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Size and churn rate of every configured segment, and whether it is large enough to train on."""
-    return scheme_profiles(read_clean(spark, data_dir), _bounds(spark, data_dir), Splitting().min_segment_rows)
+    clean = read_clean(spark, data_dir, settings)
+    return scheme_profiles(clean, _bounds(spark, data_dir), settings.splitting.min_segment_rows)
 
 
-def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_migration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Customers by their segment in the export and by that of their latest state."""
-    accounts, updates = (read_table(spark, data_dir, name) for name in ("accounts", "account_updates"))
-    return segment_moves(accounts, updates, LIFECYCLE)
+    accounts, updates = read_accounts(spark, data_dir, settings), read_table(spark, data_dir, "account_updates")
+    return segment_moves(accounts, updates, settings.segmentation)
 
 
-def churn_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_by_tenure(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The churn rate at, up to and above each tenure, as the basis for choosing segment bounds."""
-    return tenure_churn_rates(read_clean(spark, data_dir))
+    return tenure_churn_rates(read_clean(spark, data_dir, settings))
 
 
-def churn_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_by_category(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every category value's churn rate and lift within each segment."""
-    return category_churn_rates(read_segmented(spark, data_dir))
+    return category_churn_rates(read_segmented(spark, data_dir, settings))
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimated deciles of each continuous input per segment."""
-    return feature_deciles(read_segmented(spark, data_dir))
+    return feature_deciles(read_segmented(spark, data_dir, settings))

@@ -6,7 +6,8 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.queries.defaults import BILLING_COLUMNS, LIVE, fresh_settings
+from holdfast.queries.defaults import BILLING_COLUMNS, DEFAULTS, live_settings
+from holdfast.settings import Settings
 from holdfast.sources.storage import size_in_bytes
 from holdfast.sources.tables import table_path
 from holdfast.streaming.ingest import FileIngest, FirstAccounts
@@ -17,49 +18,49 @@ from holdfast.streaming.scoring import CustomerScoring, RequestScoring
 _INPUT_BYTES_PER_PARTITION = 128 << 20
 
 
-def _catch_up(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+def _catch_up(job: type[StreamJob], spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """Run a new job once. It will see no later input, so its state is sized for the input as it is now."""
     input_bytes = size_in_bytes(spark, table_path(spark, data_dir, job.source))
     partitions = max(spark.sparkContext.defaultParallelism, input_bytes // _INPUT_BYTES_PER_PARTITION)
-    return job(spark, replace(fresh_settings(spark, data_dir, LIVE), stream_partitions=partitions)).run()
+    return job(spark, replace(live_settings(spark, data_dir, settings), stream_partitions=partitions)).run()
 
 
-def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What became of each landed file: accepted into the clean store, or refused and why."""
-    return _catch_up(FileIngest, spark, data_dir)
+    return _catch_up(FileIngest, spark, data_dir, settings)
 
 
-def stream_first_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_accounts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each customer's earliest arrival in the change feed."""
-    accounts = _catch_up(FirstAccounts, spark, data_dir)
+    accounts = _catch_up(FirstAccounts, spark, data_dir, settings)
     return accounts.select("customer_id", "update_id", "arrived_at", *BILLING_COLUMNS)
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The risk of every feature row of the answerable requests, each written once."""
-    return _catch_up(RequestScoring, spark, data_dir)
+    return _catch_up(RequestScoring, spark, data_dir, settings)
 
 
-def stream_score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_customers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every account update with its risk, or with the reason why it has none."""
-    return _catch_up(CustomerScoring, spark, data_dir)
+    return _catch_up(CustomerScoring, spark, data_dir, settings)
 
 
-def stream_latest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each customer's current score, band and action."""
-    return _catch_up(LatestRisk, spark, data_dir)
+    return _catch_up(LatestRisk, spark, data_dir, settings)
 
 
-def stream_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_band_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily counts of scorings per segment and band, late ones included."""
-    return _catch_up(BandCounts, spark, data_dir)
+    return _catch_up(BandCounts, spark, data_dir, settings)
 
 
-def stream_high_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_high_risk_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One alert for each time that a customer enters the high band."""
-    return _catch_up(HighRiskAlerts, spark, data_dir)
+    return _catch_up(HighRiskAlerts, spark, data_dir, settings)
 
 
-def stream_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each model's weekly drift away from its held-out distribution."""
-    return _catch_up(WeeklyScoreDrift, spark, data_dir)
+    return _catch_up(WeeklyScoreDrift, spark, data_dir, settings)

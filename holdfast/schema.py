@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -88,6 +88,24 @@ def require_columns(table: DataFrame, columns: Iterable[str], name: str = "the i
         raise SchemaValidationFault(MISSING_COLUMNS, f"{name} lacks the columns {', '.join(missing)}")
 
 
+def with_standard_names(table: DataFrame, own_names: Mapping[str, str]) -> DataFrame:
+    """Copy the table's own columns to the standard names by which the operators know them.
+
+    A column that happens to have such a name already is set aside until `with_own_names`.
+    """
+    present = {standard: own for standard, own in own_names.items() if own in table.columns}
+    kept = (table[f"`{name}`"].alias(f"_own_{name}" if name in present else name) for name in table.columns)
+    return table.select(*kept, *(table[own].alias(standard) for standard, own in present.items())) if present else table
+
+
+def with_own_names(table: DataFrame, own_names: Mapping[str, str]) -> DataFrame:
+    """The reverse of `with_standard_names`, keeping whatever has been done to the standard columns since."""
+    present = {standard: own for standard, own in own_names.items() if standard in table.columns}
+    for standard, own in present.items():
+        table = table.drop(own).withColumnRenamed(standard, own).withColumnRenamed(f"_own_{standard}", standard)
+    return table
+
+
 def view_inputs(view: str, available: Collection[str]) -> tuple[str, ...]:
     """The view's inputs that are available, in the view's order. An export may leave optional ones out."""
     if view not in FEATURE_VIEWS:

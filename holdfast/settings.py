@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import json
 import math
-from dataclasses import dataclass, field, is_dataclass
+from dataclasses import dataclass, field, fields, is_dataclass
 from itertools import pairwise
 from pathlib import Path
 from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from holdfast.errors import BAD_SETTINGS, NO_SETTINGS, ConfigurationFault
-from holdfast.schema import ACCOUNT_COLUMNS, EXTERNAL_NAMES, FEATURE_VIEWS, NUMBER_COLUMNS
+from holdfast.schema import ACCOUNT_COLUMNS, CATEGORY_COLUMNS, EXTERNAL_NAMES, FEATURE_VIEWS
 
 HEADLINE_METRICS = ("roc_auc", "pr_auc", "f1")
 MAX_TREE_DEPTH = 12
@@ -22,6 +22,27 @@ def _require(condition: bool, rule: str) -> None:
         raise ConfigurationFault(BAD_SETTINGS, rule)
 
 
+@dataclass(frozen=True)
+class Columns:
+    """What an account table calls the customer's id, the label, and the number that orders its rows.
+
+    The clean table and the risk tables keep these names.
+    """
+
+    id: str = "customer_id"
+    label: str = "churn"
+    order: str = "line_no"
+
+    def __post_init__(self) -> None:
+        _require(all(vars(self).values()), "column names must not be empty")
+        _require(self.label not in (self.id, self.order), "the label needs a column of its own")
+
+    @property
+    def own_names(self) -> dict[str, str]:
+        """The names that differ from the standard ones, by standard name."""
+        return {role.default: own for role in fields(self) if (own := getattr(self, role.name)) != role.default}
+
+
 @dataclass(frozen=True)
 class Cleaning:
     """What an export must hold besides the label, and whether one bad label fails the whole run.
@@ -62,7 +83,7 @@ class Segment:
 
 @dataclass(frozen=True)
 class Segmentation:
-    """Ranges of one numeric column, in order of precedence."""
+    """Ranges of any one numeric column of the accounts, in order of precedence."""
 
     segments: tuple[Segment, ...] = (Segment("power_user", 25), Segment("casual", 5, 24), Segment("guest", 0, 4))
     column: str = "tenure"
@@ -70,7 +91,7 @@ class Segmentation:
     def __post_init__(self) -> None:
         if not self.segments:
             raise ConfigurationFault(NO_SETTINGS, "no segments are configured")
-        _require(self.column in NUMBER_COLUMNS, f"the segmentation column must be one of {NUMBER_COLUMNS}")
+        _require(self.column not in ("", *CATEGORY_COLUMNS), "the segmentation column must be a numeric one")
 
     @property
     def names(self) -> tuple[str, ...]:
@@ -177,10 +198,12 @@ class Settings:
     """A whole run.
 
     `input_dir` holds the input tables as `<name>.parquet`, and every output goes below `output_dir`.
-    `csv_file`, if set, is one CSV export of any size that stands in for the `accounts` table, and
-    `csv_dir` a folder of CSV exports that stands in for the `landed_files` table.
-    `deployed_folder`, if set, makes scoring use that folder of the `model_files` table instead of the
-    models of the latest training run.
+    `accounts_table`, a Parquet path, or `csv_file`, one CSV export of any size, may stand in for the `accounts`
+    table, and `csv_dir`, a folder of CSV exports, for the `landed_files` table.
+    Scoring uses the latest training run, or with `gated_release` the latest that passed the gate. Setting
+    `saved_folder` rolls back to that run's folder of `models`, and `deployed_folder` chooses a folder of the
+    `model_files` table instead.
+    `trials_dir`, if set, makes training take each model's parameters from its best of the `tuning_trials` there.
     `stream_partitions`, if set, replaces the session's shuffle partitions in streams. Spark keeps one state
     store for each, and fixes their number at a stream's first start.
     `spark_options` go to the session that the command line builds, and win over `session.SESSION_DEFAULTS`.
@@ -188,12 +211,17 @@ class Settings:
 
     input_dir: str
     output_dir: str
+    accounts_table: str | None = None
     csv_file: str | None = None
     csv_dir: str | None = None
+    gated_release: bool = False
+    saved_folder: str | None = None
     deployed_folder: str | None = None
+    trials_dir: str | None = None
     stream_partitions: int | None = None
     spark_options: dict[str, str] = field(default_factory=dict)
     project: str = "churn"
+    columns: Columns = field(default_factory=Columns)
     cleaning: Cleaning = field(default_factory=Cleaning)
     segmentation: Segmentation = field(default_factory=Segmentation)
     splitting: Splitting = field(default_factory=Splitting)
@@ -208,6 +236,8 @@ class Settings:
             self.input_dir.rstrip("/") != self.output_dir.rstrip("/"),
             "output_dir must differ from input_dir, because some outputs have the names of input tables",
         )
+        _require(not (self.accounts_table and self.csv_file), "set only one of accounts_table and csv_file")
+        _require(not (self.saved_folder and self.deployed_folder), "set only one of saved_folder and deployed_folder")
         _require(self.stream_partitions is None or self.stream_partitions > 0, "stream_partitions must be positive")
         _require(
             all(name[:1].isalnum() and "/" not in name for name in self.segmentation.names),

@@ -131,7 +131,9 @@ def _root(spark: SparkSession, folder: str) -> Any:
     return file_system.makeQualified(location)
 
 
-def read_folder(spark: SparkSession, folder: str, reader: DataFrameReader | DataStreamReader | None = None) -> DataFrame:
+def read_folder(
+    spark: SparkSession, folder: str, reader: DataFrameReader | DataStreamReader | None = None
+) -> DataFrame:
     """Every non-empty file below a folder as one row: relative `file_path`, `landed_at` and `content`.
 
     Given a stream reader, the files come as a stream.

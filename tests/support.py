@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import math
 from collections.abc import Iterable, Iterator, Sequence
@@ -50,6 +51,11 @@ def read_json_lines(folder: str) -> list[Record]:
     return [json.loads(line) for part in sorted(Path(folder).glob("*.json")) for line in part.read_bytes().splitlines()]
 
 
+def read_csv_parts(folder: str) -> list[Record]:
+    parts = sorted(Path(folder).glob("*.csv"))
+    return [row for part in parts for row in csv.DictReader(part.read_text(encoding="utf-8").splitlines())]
+
+
 def stored_files(folder: str) -> dict[Path, int]:
     """Every file below the folder with the time when it was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

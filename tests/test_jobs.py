@@ -1,6 +1,5 @@
 """The batch jobs: what they store, what they report and how they fail."""
 
-import csv
 import math
 from dataclasses import replace
 from pathlib import Path
@@ -26,6 +25,7 @@ from tests.support import (
     input_table,
     raises_fault,
     ranking_figures,
+    read_csv_parts,
     read_json,
     read_json_lines,
     stored_files,
@@ -42,11 +42,6 @@ EXPORT = numbered(
 )
 
 
-def read_csv_parts(folder):
-    parts = sorted(Path(folder).glob("*.csv"))
-    return [row for part in parts for row in csv.DictReader(part.read_text(encoding="utf-8").splitlines())]
-
-
 def test_preprocessing_reports_every_line_and_quarantines_bad_labels(spark, settings):
     deliver(settings.input_dir, accounts=EXPORT)
     clean = preprocess_export(spark, settings)

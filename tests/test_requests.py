@@ -3,9 +3,12 @@
 import math
 from dataclasses import replace
 
+import pytest
+
 from holdfast.operators.serving import feature_rows, triage_requests
 from holdfast.plans.serve import answer_requests
-from holdfast.sources.requests import parse_bodies
+from holdfast.queries.catalog import QUERIES
+from holdfast.sources.requests import REPEATED_KEYS_SETTING, parse_bodies
 from tests.made_up import model_file, request, tree
 from tests.support import assert_rows, deliver, input_table, read_json_lines
 
@@ -46,6 +49,24 @@ def test_both_forms_of_features_give_the_same_uncleaned_rows(spark):
     assert_rows(shown, [(1, None, 2.5, 100.0, 40.0, 9), (2, "é", 0.0, None, None, 9)] * 2)
 
 
+@pytest.mark.parametrize(
+    ("name", "accepted"),
+    [
+        ("validate_requests", "status = 'ok'"),
+        ("parse_requests", "tenure = 1"),
+        ("serve_score_requests", "risk_scores = array(0.5D)"),
+        ("stream_score_requests", "churn_risk_score = 0.5"),
+        ("request_skew", "n_rows = 1"),
+    ],
+)
+def test_a_repeated_key_is_accepted_in_a_session_without_any_options(spark, tmp_path, name, accepted):
+    body = '{"segment": "guest", "features": [{"tenure": 9, "tenure": 1}], "x": 1, "x": 2}'
+    deliver(tmp_path, scoring_requests=[request(1, body)], model_files=[model_file("live/guest_profile")], accounts=[])
+    session = spark.newSession()
+    assert session.conf.get(REPEATED_KEYS_SETTING) == "false"
+    assert QUERIES[name](session, str(tmp_path)).where(accepted).count() == 1
+
+
 def test_serving_writes_responses_in_row_order_and_quarantines_the_rest(spark, settings):
     answerable = request(1, guest({"tenure": [9, 1, None]}))
     deliver(

@@ -59,7 +59,7 @@ def test_saved_models_score_exactly_like_the_fitted_ones(spark, awkward, publish
     assert folders == {f"{segment}_{view}" for segment in Segmentation().names for view in FEATURE_VIEWS}
     fitted, reloaded = (
         sorted(scored_rows(read_segmented(spark, awkward), models).select("line_no", "p_activity", "score").collect())
-        for models in (run.ensemble, scoring_models(spark, settings))
+        for models in (run.trained.ensemble, scoring_models(spark, settings))
     )
     assert fitted == reloaded
 
@@ -71,7 +71,7 @@ def test_models_that_would_load_under_another_name_are_not_accepted(spark, tmp_p
 
 
 def test_rows_can_be_scored_as_any_segment_that_has_models(published, clean):
-    ensemble = published[1].ensemble
+    ensemble = published[1].trained.ensemble
     assert score_as_segment(clean, ensemble, "guest").where("n_views = 2").count() == clean.count()
     with raises_fault("SYS-401", "veteran"):
         score_as_segment(clean, ensemble, "veteran")
