@@ -26,7 +26,7 @@ NOT_NAMES = _words(
     herr inc la las le les license los madame monsieur mr mrs ms new north of public road saint san south states
     street that the this united university version with"""
 )
-STREET_WORDS = _words("allee avenida avenue boulevard calle court drive lane place platz road rue square strasse street")
+STREET_WORDS = _words("avenida avenue boulevard calle court drive lane place platz road rue square strasse street")
 MAIL_DOMAINS = _words("com de edu es eu fr gov info io net org uk")
 # How the access keys of widely used services and JSON web tokens begin.
 KEY_PREFIXES = ("AIza", "AKIA", "ASIA", "eyJ", "ghp_", "github_pat_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-")

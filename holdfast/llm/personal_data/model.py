@@ -68,6 +68,9 @@ class SpanClassifier:
         labels = np.where((votes > 0).any(axis=1), labels, np.minimum(labels, _UNSUPPORTED_RATE))
         # Boilerplate must not drown out the mentions that occur once.
         emphasis = 1 + np.log(counts)
+        # Every example is also shown without its votes, so that the traits learn to speak for themselves.
+        votes = np.concatenate([votes, np.zeros_like(votes)])
+        traits, labels, emphasis = (np.concatenate([values, values]) for values in (traits, labels, emphasis))
 
         def per_weight(per_example: np.ndarray, vote_inputs: np.ndarray) -> np.ndarray:
             by_trait = np.bincount(traits.ravel(), np.repeat(per_example, N_TRAITS), _TRAIT_BUCKETS)
