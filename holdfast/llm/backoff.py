@@ -72,7 +72,8 @@ class _Plan:
             distinct, counts = np.unique(keys, return_counts=True)
             only_asked, surplus = np.unique(keys[~is_counted[places]], return_counts=True)
             counts[np.searchsorted(distinct, only_asked)] -= surplus
-            partitions, lengths = np.unique((distinct >> self.key_bits - 31) * self.partitions >> 31, return_counts=True)
+            leading_bits = distinct >> (self.key_bits - 31)
+            partitions, lengths = np.unique((leading_bits * self.partitions) >> 31, return_counts=True)
             offsets = offsets_of(lengths)
             labels = [np.full_like(partitions, block["block"][0].as_py()), partitions, np.full_like(partitions, n)]
             packed = [varints.pack_ascending(distinct, offsets), varints.pack(counts, offsets)]

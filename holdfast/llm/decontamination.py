@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import text_hash, texts_of, without_documents
 from holdfast.llm.text import spelled, windows, words
-from holdfast.operators.joins import broadcast_if_small, lookup_join
+from holdfast.operators.joins import broadcast_if_small, lookup_join, sieved
 from holdfast.session import materialize
 
 # Case, punctuation and spacing are ignored: they are what changes when an item is quoted.
 _TOKEN = r"[\p{L}\p{M}\p{N}]+"
 # Partition p holds the documents of up to 2 ** p shingles, and no text can have more than 2 ** 30.
 _LAST_PARTITION = 30
-_SIEVE_WORDS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -79,14 +78,6 @@ def _bands(sets: DataFrame, item_size: Column, search: Containment) -> DataFrame
     return sets.withColumn("shift", shift).withColumn("band", F.explode(least)).drop("hashes", "shift")
 
 
-def _sieved(bands: DataFrame, index: DataFrame) -> DataFrame:
-    """Drop the bands that a bitmap of fixed size rules out, so that few are shuffled if the index is large."""
-    word = F.pmod(F.shiftright("band", 6), F.lit(_SIEVE_WORDS)).alias("word")
-    bit = F.expr("shiftleft(1L, int(band & 63))")
-    sieve = index.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    return bands.select("*", word).join(F.broadcast(sieve), "word").where(bit.bitwiseAND(F.col("bits")) != 0)
-
-
 def _candidates(texts: DataFrame, items: DataFrame, search: Containment) -> DataFrame:
     """The pairs of `document` and `item` that agree in a band."""
     # Partitions of documents that are too short to contain an item do not index it.
@@ -100,7 +91,8 @@ def _candidates(texts: DataFrame, items: DataFrame, search: Containment) -> Data
     shortest = items.agg(F.min("item_shingles")).first()[0] or 1
     hashed = _with_windows(texts, search).select("document", _sorted_hashes())
     bands = _bands(hashed.withColumn("partition", _partition(F.size("hashes"))), F.lit(shortest), search)
-    matches = lookup_join(_sieved(bands, index).select("document", "partition", "band"), index, ["band"], "inner")
+    # Should the index be too large to broadcast, the sieve still keeps nearly all bands out of the shuffle.
+    matches = lookup_join(sieved(bands, index, ["band"]), index, ["band"], "inner")
     return matches.where("partition >= first_partition").select("document", "item").distinct()
 
 
