@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import text_hash, texts_of, without_documents
-from holdfast.llm.text import spelled, windows, words
+from holdfast.llm.text import words
 from holdfast.operators.joins import broadcast_if_small, lookup_join, sieved
 from holdfast.session import materialize
 
@@ -42,21 +42,27 @@ class Containment:
             raise ValueError(f"out of range: {self}")
 
 
-def _with_windows(texts: DataFrame, search: Containment) -> DataFrame:
-    tokens = texts.withColumn("tokens", words(F.lower("text"), _TOKEN))
-    return tokens.withColumn("windows", windows("tokens", search.shingle_words))
+def _with_tokens(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("tokens", words(F.lower("text"), _TOKEN))
 
 
 def _shingles(search: Containment) -> Column:
-    return F.transform("windows", lambda window: spelled(window, search.shingle_words))
+    """Every run of so many `tokens`, joined by spaces. Fewer tokens give one shingle, and none none."""
 
+    def starting_at(token: Column, place: Column) -> Column:
+        return F.concat_ws(" ", token, *(F.get("tokens", place + step) for step in range(1, search.shingle_words)))
 
-def _sorted_hashes() -> Column:
-    return F.sort_array(F.transform("windows", lambda window: F.xxhash64(window))).alias("hashes")
+    count = F.greatest(F.size("tokens") - (search.shingle_words - 1), F.lit(1))
+    return F.transform(F.slice("tokens", 1, count), starting_at)
+
+
+def _sorted_hashes(search: Containment) -> Column:
+    return F.sort_array(F.transform(_shingles(search), lambda shingle: F.xxhash64(shingle))).alias("hashes")
 
 
 def _partition(n_shingles: Column) -> Column:
-    return F.ceil(F.log2(F.greatest(n_shingles, F.lit(1)))).cast("int")
+    """Declared never null: a null check that Spark inferred from a join would tokenize every text again."""
+    return F.coalesce(F.ceil(F.log2(n_shingles)).cast("int"), F.lit(0))
 
 
 def _bands(sets: DataFrame, item_size: Column, search: Containment) -> DataFrame:
@@ -89,7 +95,7 @@ def _candidates(texts: DataFrame, items: DataFrame, search: Containment) -> Data
         .agg(F.min("partition").alias("first_partition"))
     )
     shortest = items.agg(F.min("item_shingles")).first()[0] or 1
-    hashed = _with_windows(texts, search).select("document", _sorted_hashes())
+    hashed = _with_tokens(texts).select("document", _sorted_hashes(search))
     bands = _bands(hashed.withColumn("partition", _partition(F.size("hashes"))), F.lit(shortest), search)
     # Should the index be too large to broadcast, the sieve still keeps nearly all bands out of the shuffle.
     matches = lookup_join(sieved(bands, index, ["band"]), index, ["band"], "inner")
@@ -105,12 +111,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: Containment =
     match nothing, and neither does an empty benchmark. Repeated rows of either table count once.
     """
     items = materialize(
-        _with_windows(benchmark.select("item_id", "text").where(F.col("text").rlike(_TOKEN)).distinct(), search)
+        _with_tokens(benchmark.select("item_id", "text").where(F.col("text").rlike(_TOKEN)).distinct())
         .select(
             F.xxhash64("item_id", "text").alias("item"),
             "item_id",
             F.array_distinct(_shingles(search)).alias("wanted"),
-            _sorted_hashes(),
+            _sorted_hashes(search),
         )
         .withColumn("item_shingles", F.size("wanted").cast("bigint"))
     )
@@ -120,7 +126,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: Containment =
     # Shingles go to their documents, so that no text is copied for each item that it might hold.
     wanted = lookup_join(candidates, items.drop("hashes"), ["item"], "inner")
     return (
-        _with_windows(suspects.dropDuplicates(["document"]), search)
+        _with_tokens(suspects.dropDuplicates(["document"]))
         .select("document", _shingles(search).alias("present"))
         .join(wanted, "document")
         .withColumn("shared_shingles", F.size(F.array_intersect("present", "wanted")).cast("bigint"))
