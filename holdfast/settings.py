@@ -178,7 +178,7 @@ class Gate:
 
 @dataclass(frozen=True)
 class Capacity:
-    """How much one task or the driver may hold. None of this changes a result.
+    """How much one process may hold in memory. None of this changes a result.
 
     A model with more than `rows_per_task` train and val rows is fitted by several tasks together. Training
     refuses inputs with more than `max_categories` distinct texts rather than drop any, and scoring refuses to
