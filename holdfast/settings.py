@@ -102,6 +102,13 @@ class Segmentation:
         rising = sorted(self.segments, key=lambda segment: segment.minimum)
         return any(low.maximum is None or low.maximum >= high.minimum for low, high in pairwise(rising))
 
+    def require_folder_names(self) -> None:
+        """Fail with SYS-202 unless models can be saved under the segments' names."""
+        _require(
+            all(name[:1].isalnum() and "/" not in name for name in self.names),
+            "segment names become folder names: they must start with a letter or digit and have no slash",
+        )
+
 
 @dataclass(frozen=True)
 class Splitting:
@@ -239,10 +246,6 @@ class Settings:
         _require(not (self.accounts_table and self.csv_file), "set only one of accounts_table and csv_file")
         _require(not (self.saved_folder and self.deployed_folder), "set only one of saved_folder and deployed_folder")
         _require(self.stream_partitions is None or self.stream_partitions > 0, "stream_partitions must be positive")
-        _require(
-            all(name[:1].isalnum() and "/" not in name for name in self.segmentation.names),
-            "segment names become folder names: they must start with a letter or digit and have no slash",
-        )
 
     def output(self, *parts: str) -> str:
         """The path of one named output."""
@@ -257,7 +260,9 @@ def load_settings(path: str | Path) -> Settings:
         raise ConfigurationFault(NO_SETTINGS, f"cannot open {path}: {error.strerror}") from error
     except ValueError as error:
         raise ConfigurationFault(BAD_SETTINGS, f"{path} is not JSON: {error}") from error
-    return _typed(document, Settings, "settings")
+    settings = _typed(document, Settings, "settings")
+    settings.segmentation.require_folder_names()
+    return settings
 
 
 def _typed(value: Any, kind: Any, where: str) -> Any:

@@ -100,10 +100,10 @@ class HighRiskAlerts(StreamJob):
 
     def _overtaken(self, late: DataFrame, batch_id: int) -> DataFrame | None:
         """The stored scorings of the late customers `since` their earliest arriving one, if there are any such."""
-        (earliest,) = late.agg(F.min("since.scored_at").cast("string")).first()
-        if earliest is None:
+        (first_day,) = late.agg(F.min("since.scored_at").cast("date")).first()
+        if first_day is None:
             return None
-        recent = self.history.before(batch_id).where(F.col("scored_on") >= F.lit(earliest).cast("date"))
+        recent = self.history.before(batch_id).where(F.col("scored_on") >= first_day)
         theirs = lookup_join(sieved(recent, late, ["customer_id"]), late, ["customer_id"], "inner")
         later = theirs.where(F.struct(*SCORING_ORDER) > F.col("since"))
         return materialize(first_rows(later, ["score_id"], [F.desc("batch_id")]))
@@ -122,11 +122,10 @@ class HighRiskAlerts(StreamJob):
         return context
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        timeline = arrived = materialize(batch)
+        arrived = materialize(batch)
+        timeline = arrived.withColumn("stored", F.lit(None).cast("STRUCT<previous_band: STRING>"))
         for rows in self._context(arrived, batch_id):
             timeline = timeline.unionByName(rows, allowMissingColumns=True)
-        if "stored" not in timeline.columns:
-            timeline = timeline.withColumn("stored", F.lit(None).cast("STRUCT<previous_band: STRING>"))
         slices = sort_into_slices(timeline, "customer_id", *SCORING_ORDER)
         changed = self.history.put(
             with_preceding(slices, "customer_id", "risk_band", "previous_band")
