@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import batched
+from itertools import batched, chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,7 @@ from holdfast.llm.batches import as_lists, split_words
 
 _IDS = pa.list_(pa.uint32())
 _MAX_REMEMBERED_BYTES = 64 << 20
-_WORDS_PER_CALL = 256
-_SEPARATOR = "~"
+_WORDS_PER_CALL = 64
 
 
 class TextEncoder:
@@ -25,56 +25,79 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array(map(self._ids, texts.to_pylist()), _IDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts end to end, and how many each text has."""
-        lists = pa.array([self._ids(text) for text in texts.to_pylist()], _IDS)
+        lists = self._encode_each(texts)
         return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
 
 
+def _stems_and_marks(words: pa.LargeStringArray) -> pa.LargeStringArray:
+    """Two pieces per word: letters that end in an ASCII one and the punctuation after them, or else it and nothing."""
+    _, offsets, data = words.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(words) + 1)
+    stems = pc.ascii_rtrim(words, punctuation)
+    stem_ends = offsets[:-1] + pc.binary_length(stems).to_numpy()
+    # Normalising another letter may leave a combining mark, which would stick to the punctuation.
+    ends_in_ascii = np.frombuffer(data, np.uint8)[stem_ends - 1] < 128
+    is_cut = pc.utf8_is_alpha(stems).to_numpy(zero_copy_only=False) & ends_in_ascii
+    borders = np.insert(offsets, np.arange(len(words)) + 1, np.where(is_cut, stem_ends, offsets[1:]))
+    return pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(borders), data)
+
+
 class WordEncoder(TextEncoder):
-    """Gives the same ids several times faster, for tokenizers that split at white space and then drop it.
+    """Gives the same ids several times faster, for tokenizers that mark word ends and split off punctuation.
 
     Such a tokenizer encodes a word alike wherever it stands, so only words that are new to the task reach it.
     """
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
-        self._separator = self._ids(_SEPARATOR)
-        if len(self._separator) != 1 or list(self._ids(f" {_SEPARATOR}\n {_SEPARATOR}")) != [*self._separator] * 2:
-            raise ValueError("this tokenizer does not encode words independently of the space around them")
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        pieces = ("ab", punctuation, "cd", ".")
+        if not suffix or self._ids(" {}{}\n {}{}".format(*pieces)) != [*chain.from_iterable(map(self._ids, pieces))]:
+            raise ValueError("this tokenizer does not encode words apart from the space and punctuation around them")
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
-        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
-
-    def _encode_words(self, words: tuple[str, ...]) -> pa.ListArray:
-        """One call serves many words: a separator marks their ends, unless one of them contains it."""
-        ids = self._ids(f" {_SEPARATOR} ".join([*words, ""]))
-        ends = np.flatnonzero(ids == self._separator[0])
-        if len(ends) != len(words):
-            return pa.array([self._ids(word) for word in words], _IDS)
-        return as_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
-
-    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
-        if self._known_words.nbytes + self._known_ids.nbytes > _MAX_REMEMBERED_BYTES:
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """Words of letters only, many to a call. Each ends at a word-end token, unless one has several of those."""
+        texts = map(" ".join, batched(words.to_pylist(), _WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(map(self._ids, texts)), np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids])
+        return as_lists(ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._encode_each(words)
+
+    def _look_up(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each piece among the known ones, which the new ones join."""
+        if self._known.nbytes + self._known_ids.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
-        # Hashing the few words at hand and probing with the many known ones is the cheaper way round.
-        matches = pc.index_in(self._known_words, distinct).fill_null(-1).to_numpy()
+        # It is cheaper to hash the few pieces at hand and probe with the many known ones than the reverse.
+        matches = pc.index_in(self._known, distinct)
         places = np.full(len(distinct), -1)
-        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._known_words) + np.arange(len(unknown))
-        new_words = distinct.take(unknown)
-        new_ids = map(self._encode_words, batched(new_words.to_pylist(), _WORDS_PER_CALL))
-        self._known_words = pa.concat_arrays([self._known_words, new_words])
-        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
-        return self._known_ids.take(places)
+        places[matches.drop_null()] = pc.indices_nonzero(matches.is_valid())
+        is_plain = pc.utf8_is_alpha(distinct).to_numpy(zero_copy_only=False)
+        plain, other = (np.flatnonzero((places < 0) & kind) for kind in (is_plain, ~is_plain))
+        places[np.concatenate([plain, other])] = len(self._known) + np.arange(len(plain) + len(other))
+        plain, other = distinct.take(plain), distinct.take(other)
+        self._known = pa.concat_arrays([self._known, plain, other])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_plain(plain), self._encode_each(other)])
+        return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts end to end, and how many each text has."""
         words = split_words(texts)
-        lists = self._look_up(words.distinct.cast(pa.large_string())).take(words.codes)
-        return lists.flatten().to_numpy(), words.per_text(lists.value_lengths().to_numpy()).astype(np.int64)
+        pieces = _stems_and_marks(words.distinct.cast(pa.large_string())).dictionary_encode()
+        places = self._look_up(pieces.dictionary)
+        by_piece = self._known_ids.take(places[pieces.indices])
+        by_word = pa.ListArray.from_arrays(by_piece.offsets[::2], by_piece.values).take(words.codes)
+        return by_word.flatten().to_numpy(), words.per_text(by_word.value_lengths().to_numpy()).astype(np.int64)
