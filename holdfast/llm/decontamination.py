@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import text_hash, texts_of, without_documents
-from holdfast.llm.text import words
+from holdfast.llm.text import matches
 from holdfast.operators.joins import broadcast_if_small, lookup_join, sieved
 from holdfast.session import materialize
 
@@ -43,7 +43,7 @@ class Containment:
 
 
 def _with_tokens(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("tokens", words(F.lower("text"), _TOKEN))
+    return texts.withColumn("tokens", matches(F.lower("text"), _TOKEN))
 
 
 def _shingles(search: Containment) -> Column:

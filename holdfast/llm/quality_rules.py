@@ -2,7 +2,7 @@
 
 Unigrams and bigrams are hashed into a fixed number of buckets, and one multinomial over the buckets is counted
 from the trusted texts and one from the raw corpus (Xie et al. 2023, "Data Selection for Language Models via
-Importance Resampling"). Everything is a DataFrame expression, and only counts are shuffled, never texts.
+Importance Resampling"). Everything is a DataFrame expression, and n-grams are counted where they are read.
 """
 
 from __future__ import annotations
@@ -14,13 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import text_hash, texts_of, without_documents
-from holdfast.llm.text import WORD, spelled, windows, words
+from holdfast.llm.text import WORD, matches, spelled, windows, words
+from holdfast.operators.joins import broadcast_if_small
+from holdfast.session import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _SYMBOL = "[#*$%&|<>]"
 # A run of letters, or any other single visible character, so that a symbol cannot hide in a rare word.
 _TOKEN = r"\p{L}+|\S"
+_NGRAMS = ("unigram", "bigram")
 _REPEAT_WIDTH = 3
 # Log ratios are summed as integers, so a verdict cannot depend on the order of a sum.
 _UNITS_PER_NAT = 1_000_000
@@ -89,17 +92,20 @@ def _with_counts(texts: DataFrame) -> DataFrame:
 
 
 def _ngram_buckets(texts: DataFrame, buckets: int) -> DataFrame:
-    """Replace `text` by one row per unigram and bigram with its `bucket`; a text without any keeps a null."""
+    """Replace `text` by one row per token, with the buckets of the `unigram` and the `bigram` that start there.
+
+    The last token has no bigram, and a text without tokens keeps one row of nulls.
+    """
     others = [name for name in texts.columns if name != "text"]
     pairs = F.arrays_zip("tokens", F.slice("tokens", 2, F.size("tokens")))
 
     def bucket(*tokens: str) -> Column:
-        return F.when(F.isnotnull(tokens[-1]), F.pmod(F.xxhash64(*tokens), F.lit(buckets)))
+        return F.when(F.isnotnull(tokens[-1]), F.shiftrightunsigned(F.xxhash64(*tokens), 33).cast("int") % buckets)
 
     return (
-        texts.withColumn("tokens", words(F.lower("text"), _TOKEN))
+        texts.withColumn("tokens", matches(F.lower("text"), _TOKEN))
         .select(*others, F.inline_outer(pairs).alias("token", "next"))
-        .select(*others, F.explode(F.array(bucket("token"), bucket("token", "next"))).alias("bucket"))
+        .select(*others, bucket("token").alias("unigram"), bucket("token", "next").alias("bigram"))
     )
 
 
@@ -117,15 +123,25 @@ def _without_floods(documents: DataFrame) -> DataFrame:
     return texts.join(F.broadcast(floods), F.expr("text_hash = flood AND doc_id > first_id"), "left_anti")
 
 
+def _with_roles(documents: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Each `text` that is to be counted, and whether it `is_raw`, `is_trusted` or both."""
+    raw = _without_floods(documents)
+    if "text" in trusted.columns:
+        others = _without_floods(trusted).selectExpr("text", "false AS is_raw", "true AS is_trusted")
+        return others.union(raw.selectExpr("text", "true", "false"))
+    ids = broadcast_if_small(trusted.selectExpr("doc_id AS trusted_id").distinct())
+    marked = raw.join(ids, F.col("doc_id") == F.col("trusted_id"), "left")
+    return marked.selectExpr("text", "true AS is_raw", "trusted_id IS NOT NULL AS is_trusted")
+
+
 def bucket_log_ratios(documents: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """At most `rules.buckets` rows: `bucket`, and its `weight` log(trusted share / raw share) in micro-nats."""
-    raw = _without_floods(documents).select("text", F.lit(False).alias("is_trusted"))
-    target = _without_floods(trusted).select("text", F.lit(True).alias("is_trusted"))
     counts = (
-        _ngram_buckets(raw.union(target), rules.buckets)
-        .where("bucket IS NOT NULL")
+        _ngram_buckets(_with_roles(documents, trusted), rules.buckets)
+        .unpivot(["is_raw", "is_trusted"], _NGRAMS, "ngram", "bucket")
         .groupBy("bucket")
-        .agg(F.count_if("is_trusted").alias("trusted"), F.count_if(~F.col("is_trusted")).alias("raw"))
+        .agg(F.count_if("is_trusted").alias("trusted"), F.count_if("is_raw").alias("raw"))
+        .where("bucket IS NOT NULL")
     )
     all_buckets = Window.partitionBy(F.col("bucket") >= 0)
     expected = F.col("raw") * F.try_divide(F.sum("trusted").over(all_buckets), F.sum("raw").over(all_buckets))
@@ -136,20 +152,23 @@ def bucket_log_ratios(documents: DataFrame, trusted: DataFrame, rules: QualityRu
 def judge_documents(documents: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """One row per document: `doc_id`, the `COUNTS`, `base_failed`, `kept`, `log_ratio` and `text_hash`.
 
-    `trusted` holds documents of the wanted kind, from this corpus or another. A document is kept unless it is
-    too short or too repetitive (`base_failed`), or its mean log ratio per n-gram is below the threshold.
+    `trusted` holds documents of the wanted kind: just the `doc_id` of some in this corpus, or others with their
+    `text`. A document is kept unless it is too short or too repetitive (`base_failed`), or its mean log ratio
+    per n-gram is below the threshold.
 
     An empty text has counts and a log ratio of 0, and fails as too short. A log ratio equal to the threshold
     passes. Without trusted words all log ratios are 0. Repeated rows give one row.
     """
-    weights = F.broadcast(bucket_log_ratios(documents, trusted, rules))
-    log_ratio = F.coalesce(F.try_divide(F.sum("weight"), F.count("weight")) / _UNITS_PER_NAT, F.lit(0.0))
+    weights = materialize(bucket_log_ratios(documents, trusted, rules))
+    tokens = _ngram_buckets(_with_counts(texts_of(documents, text_hash())), rules.buckets)
+    for ngram in _NGRAMS:
+        tokens = tokens.join(F.broadcast(weights.toDF(ngram, f"{ngram}_weight")), ngram, "left")
+    total = sum(F.zeroifnull(F.sum(f"{ngram}_weight")) for ngram in _NGRAMS)
+    log_ratio = F.zeroifnull(F.try_divide(total, sum(map(F.count, _NGRAMS))) / _UNITS_PER_NAT)
     is_short = F.col("n_words") < rules.min_words
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return (
-        _ngram_buckets(_with_counts(texts_of(documents, text_hash())), rules.buckets)
-        .join(weights, "bucket", "left")
-        .groupBy("doc_id", "text_hash")
+        tokens.groupBy("doc_id", "text_hash")
         .agg(*(F.max(name).cast("bigint").alias(name) for name in COUNTS), log_ratio.alias("log_ratio"))
         .withColumn("base_failed", is_short | is_repetitive)
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= rules.min_log_ratio))

@@ -21,7 +21,6 @@ from holdfast.llm.sharding import assign_shards
 from holdfast.llm.simhash import group_near_duplicates
 from holdfast.llm.token_counts import PieceCounter, count_tokens
 from holdfast.llm.token_store import TokenStore
-from holdfast.operators.joins import broadcast_if_small
 from holdfast.session import new_run_folder
 from holdfast.sources.tables import read_as_delivered
 
@@ -40,10 +39,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's documents that `labels` marks as good."""
-    good = read_as_delivered(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    return read_documents(spark, data_dir).join(broadcast_if_small(good), "doc_id", "left_semi")
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `doc_id` of every document that `labels` marks as good."""
+    return read_as_delivered(spark, data_dir, "labels").where("quality = 1").select("doc_id")
 
 
 def standard_mixture(documents: DataFrame) -> Mixture:
@@ -132,5 +130,5 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts, its likelihood ratio against the `trusted_documents`, and whether it is kept."""
-    return judge_documents(read_documents(spark, data_dir), trusted_documents(spark, data_dir)).drop("text_hash")
+    """Each document's counts, its likelihood ratio against the `trusted_ids`, and whether it is kept."""
+    return judge_documents(read_documents(spark, data_dir), trusted_ids(spark, data_dir)).drop("text_hash")

@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def words(text: str | Column, pattern: str = WORD) -> Column:
-    """All matches of the pattern; by default, whatever stands between ASCII white space."""
+def words(text: str | Column) -> Column:
+    """Whatever stands between ASCII white space. Splitting at one character is faster than matching `WORD`."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+
+
+def matches(text: str | Column, pattern: str) -> Column:
+    """All matches of the pattern."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 

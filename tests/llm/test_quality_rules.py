@@ -40,7 +40,7 @@ def test_junk_goes_and_prose_stays_even_if_one_untrusted_text_floods_the_corpus(
     over_half = f"{prose(600, 15)} {prose(601, 29)} {prose(600, 15)}"
     good = [*map(prose, range(100)), *[prose(500)] * 80, half_repeated]
     corpus = numbered_texts(spark, [*good, *map(junk, range(24)), over_half, prose(7, 49)])
-    kept = drop_low_quality(corpus, corpus.where("doc_id < 60"))
+    kept = drop_low_quality(corpus, corpus.where("doc_id < 60").select("doc_id"))
     assert_rows(kept, corpus.where(f"doc_id < {len(good)}"))
 
 
