@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.llm.corpus import read_documents, read_texts
 from holdfast.llm.decontamination import drop_leaks
 from holdfast.llm.quality_rules import drop_low_quality
-from holdfast.llm.queries import standard_mixture, stored_token_digests, trusted_documents
+from holdfast.llm.queries import standard_mixture, stored_token_digests, trusted_ids
 from holdfast.llm.simhash import drop_near_duplicates
 from holdfast.session import new_run_folder
 from holdfast.sources.tables import read_as_delivered
@@ -19,7 +19,7 @@ from holdfast.sources.tables import read_as_delivered
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are short, repetitive or unlike those that `labels` marks as good."""
-    return drop_low_quality(docs, trusted_documents(spark, sf_dir))
+    return drop_low_quality(docs, trusted_ids(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
