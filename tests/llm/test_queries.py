@@ -70,14 +70,18 @@ def test_the_personal_data_report_digests_the_base_spans(spark, sample):
     assert 0 < (rows.spans != "").mean() < 0.2
 
 
+def deliver_side_tables(folder, good_ids, item):
+    pd.DataFrame({"doc_id": good_ids, "quality": 1}).to_parquet(folder / "labels.parquet")
+    pd.DataFrame({"item_id": [0], "text": item}).to_parquet(folder / "benchmark.parquet")
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     item = prose(999, 20)
     sound = [(number, prose(number, 100), "a" if number < 4 else None) for number in range(20)]
     unwanted = [None, junk(0), prose(5, 10), sound[6][1].replace("b", "B"), f"{prose(50)} {item}"]
     corpus = documents(spark, [*sound, sound[0], *((100 + number, text, "a") for number, text in enumerate(unwanted))])
     corpus.write.parquet(f"{tmp_path}/documents.parquet")
-    spark.range(15).selectExpr("id AS doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
-    spark.createDataFrame([(0, item)], "item_id BIGINT, text STRING").write.parquet(f"{tmp_path}/benchmark.parquet")
+    deliver_side_tables(tmp_path, range(15), item)
 
     stored = corpus_pipeline.run(spark, str(tmp_path)).toPandas().sort_values("start")
     # Source a is capped at three epochs, which leaves eight of the other sixteen documents.
@@ -90,10 +94,11 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
 
 @pytest.mark.parametrize("table", ["odd", "empty"])
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_each_stage_takes_odd_and_empty_tables_and_hands_on_their_own_rows(spark, request, samples, table, name, stage):
-    docs = request.getfixturevalue(table)
-    result = stage(spark, docs, str(samples / "sf0.001"))
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_and_empty_tables_and_hands_on_their_own_rows(spark, request, tmp_path, table, name):
+    docs, stage = request.getfixturevalue(table), dict(corpus_pipeline.STAGES)[name]
+    deliver_side_tables(tmp_path, range(24, 60), prose(5))
+    result = stage(spark, docs, str(tmp_path))
     if stage is corpus_pipeline.encode:
         assert_rows(result.select("doc_id"), docs.select("doc_id"))
     else:
