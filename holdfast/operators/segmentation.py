@@ -6,18 +6,29 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from holdfast.errors import MISSING_COLUMNS, SchemaValidationFault
 from holdfast.functions.columns import any_of, fan_out
 from holdfast.functions.segments import first_segment, matching_segments, within
 from holdfast.operators.dedup import identified_accounts, latest_updates
 from holdfast.operators.totals import never_empty
-from holdfast.settings import Segment, Segmentation
+from holdfast.schema import require_columns
+from holdfast.settings import Segmentation
 
 Schemes = Mapping[str, Segmentation]
 
 
+def require_segmentation_column(rows: DataFrame, segmentation: Segmentation) -> None:
+    """Fail with SYS-101 unless the rows have the column to segment by, as a number."""
+    require_columns(rows, [segmentation.column], "the table to segment")
+    if not isinstance(rows.schema[segmentation.column].dataType, NumericType):
+        raise SchemaValidationFault(MISSING_COLUMNS, f"the segmentation column {segmentation.column} is not numeric")
+
+
 def with_segment(rows: DataFrame, segmentation: Segmentation) -> DataFrame:
     """Add `segment`: the first that holds the row, or null. The rows stay as many as they were."""
+    require_segmentation_column(rows, segmentation)
     return rows.withColumn("segment", first_segment(segmentation))
 
 
@@ -25,6 +36,7 @@ def with_every_segment(rows: DataFrame, segmentation: Segmentation) -> DataFrame
     """Like `with_segment`, but a row in several overlapping segments appears once for each."""
     if not segmentation.may_overlap:
         return with_segment(rows, segmentation)
+    require_segmentation_column(rows, segmentation)
     return rows.withColumn("segment", F.explode_outer(F.array_distinct(matching_segments(segmentation))))
 
 
