@@ -104,7 +104,10 @@ class _Plan:
 
 
 def _words(block: pa.Table) -> Words:
-    return split_words(pc.utf8_lower(block["text"].combine_chunks()))
+    words = split_words(pc.utf8_lower(block["text"].combine_chunks()))
+    # From here on NumPy does the work, and it cannot reuse the memory that Arrow has set free.
+    pa.default_memory_pool().release_unused()
+    return words
 
 
 def _of_order(rows: pa.Table, n: int) -> pa.Table:
@@ -126,12 +129,18 @@ def _count_and_join(partition: pa.Table) -> pa.Table:
 
 def _counts_elsewhere(keys: np.ndarray, text_no: np.ndarray, is_counted: np.ndarray, joined: pa.Table) -> np.ndarray:
     """For each occurrence of an n-gram, the n-gram's total less what the occurrence's own text added to it."""
-    entries = np.unique(keys, return_inverse=True)[1]
+    # A stable sort keeps the occurrences of one n-gram in the order of their texts.
+    order = np.argsort(keys, kind="stable")
+    opens_ngram = np.diff(keys[order], prepend=-1) != 0
     totals = varints.unpack(joined.sort_by("partition")["totals"])[0]
-    if len(totals) != entries.max(initial=-1) + 1:
+    if len(totals) != np.count_nonzero(opens_ngram):
         raise RuntimeError("the documents changed between two reads; store them before scoring")
-    _, in_text, own = np.unique(text_no * len(totals) + entries, return_inverse=True, return_counts=True)
-    return totals[entries] - own[in_text] * is_counted
+    runs = np.flatnonzero(opens_ngram | (np.diff(text_no[order], prepend=-1) != 0))
+    own = np.diff(runs, append=len(keys))
+    elsewhere = totals[np.cumsum(opens_ngram[runs]) - 1] - own * is_counted[order[runs]]
+    counts = np.empty_like(keys)
+    counts[order] = np.repeat(elsewhere, own)
+    return counts
 
 
 def score_documents(
