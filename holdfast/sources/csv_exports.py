@@ -85,8 +85,9 @@ def export_records(files: DataFrame, field_names: Mapping[str, str] = EXTERNAL_N
     files are parsed where they are read. The lines of long ones are spread first, so that none holds up a task.
     """
     is_long = F.octet_length("content") > LONG_FILE_BYTES
-    spread = _lines(files.where(is_long), field_names).hint("rebalance", "file_path", "row_no")
-    lines = _lines(files.where(~is_long), field_names).union(spread)
+    lines, long_files = _lines(files.where(~is_long), field_names), files.where(is_long)
+    if not long_files.isEmpty():
+        lines = lines.union(_lines(long_files, field_names).hint("rebalance", "file_path", "row_no"))
     row_no = F.col("row_no").cast("bigint").alias("row_no")
     header = F.when(F.col("row_no") == 0, F.col("fields")).alias("header")
     return _parse_lines(lines, "file_path", row_no, header, "absent_services")
