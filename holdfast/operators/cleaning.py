@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -10,7 +12,7 @@ from holdfast.errors import BAD_LABEL, error_record
 from holdfast.functions.features import avg_monthly_spend, charges_or_zero, label_of, services_subscribed
 from holdfast.functions.numbers import amount, is_blank
 from holdfast.operators.dedup import kept_accounts
-from holdfast.schema import SERVICE_COLUMNS
+from holdfast.schema import ACCOUNT_COLUMNS, SERVICE_COLUMNS
 
 # Aggregates over `id_outcomes` that account for every row of an export.
 CLEANING_FIGURES = (
@@ -31,14 +33,17 @@ def _label(accounts: DataFrame) -> Column:
     return F.when(churn.cast("double").isin(0, 1), churn.cast("int"))
 
 
+def derived_features(account: Mapping[str, Column]) -> dict[str, Column]:
+    """`avg_monthly_spend` and `services_subscribed`, from the values of an account by name."""
+    return {
+        "avg_monthly_spend": avg_monthly_spend(account["total_charges"], account["tenure"]),
+        "services_subscribed": services_subscribed(account[name] for name in SERVICE_COLUMNS if name in account),
+    }
+
+
 def with_derived_features(rows: DataFrame) -> DataFrame:
-    """Add `avg_monthly_spend` and `services_subscribed` to rows whose `total_charges` is a number."""
-    return rows.withColumns(
-        {
-            "avg_monthly_spend": avg_monthly_spend(F.col("total_charges"), F.col("tenure")),
-            "services_subscribed": services_subscribed(rows[name] for name in SERVICE_COLUMNS if name in rows.columns),
-        }
-    )
+    """Add the `derived_features` to rows whose `total_charges` is a number."""
+    return rows.withColumns(derived_features({name: F.col(name) for name in ACCOUNT_COLUMNS if name in rows.columns}))
 
 
 def with_model_inputs(rows: DataFrame) -> DataFrame:

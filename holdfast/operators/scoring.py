@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from holdfast.errors import BAD_SEGMENT, PipelineFault
-from holdfast.functions.columns import fan_out
+from holdfast.functions.columns import fan_out, named
 from holdfast.functions.risk import BAND_ACTIONS, published_score, risk_band, usable_count, view_mean
 from holdfast.learning.model import Ensemble
 from holdfast.operators.metrics import confusion_curve, curve_metrics
@@ -33,6 +33,25 @@ def scoring_status(segments: Collection[str]) -> Column:
     return F.when(is_served(segments), "scored").when(F.isnull("segment"), "no_segment").otherwise("no_model")
 
 
+def _probability_lists(ensemble: Ensemble, rows: pa.RecordBatch) -> pa.ListArray:
+    matrix = ensemble.probabilities(rows)
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
+
+
+def _inputs_in_use(ensemble: Ensemble, values: Mapping[str, Column]) -> dict[str, Column]:
+    """`segment` and those of the values that a model reads, with numbers as doubles."""
+    names = sorted(ensemble.features.intersection(MODEL_INPUTS, values))
+    typed = {name: values[name].cast("double") if name in NUMBER_COLUMNS else values[name] for name in names}
+    return {"segment": F.col("segment"), **typed}
+
+
+def _by_view(ensemble: Ensemble, probabilities: Column) -> dict[str, Column]:
+    """One of the `_probability_lists` by the name of the view; null for a feature view without any model."""
+    absent = dict.fromkeys(FEATURE_VIEWS, F.lit(None).cast("double"))
+    return absent | {view: F.get(probabilities, index) for index, view in enumerate(ensemble.views)}
+
+
 def with_scores(rows: DataFrame, ensemble: Ensemble, prefix: str = "") -> DataFrame:
     """Add `p_<view>` for each feature view, `n_views` and their mean `score`; null where there is no model.
 
@@ -40,26 +59,42 @@ def with_scores(rows: DataFrame, ensemble: Ensemble, prefix: str = "") -> DataFr
     a shuffle, and only the inputs that they read leave the JVM. Hundreds of trees would exceed what Catalyst
     can compile, so they are evaluated on Arrow batches.
     """
-    names = ["segment", *sorted(ensemble.features.intersection(MODEL_INPUTS, rows.columns))]
+    inputs = _inputs_in_use(ensemble, {name: F.col(name) for name in MODEL_INPUTS if name in rows.columns})
+    names = list(inputs)
 
     @F.arrow_udf(ArrayType(DoubleType()))
     def probabilities(*columns: pa.Array) -> pa.Array:
-        matrix = ensemble.probabilities(pa.record_batch(list(columns), names))
-        offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-        return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
+        return _probability_lists(ensemble, pa.record_batch(list(columns), names))
 
-    inputs = (F.col(name).cast("double") if name in NUMBER_COLUMNS else name for name in names)
-    by_view = dict.fromkeys(FEATURE_VIEWS, F.lit(None).cast("double"))
-    by_view.update({view: F.get("_probabilities", index) for index, view in enumerate(ensemble.views)})
+    by_view = _by_view(ensemble, F.col("_probabilities"))
     scores = {
         **{f"{prefix}p_{view}": by_view[view] for view in FEATURE_VIEWS},
         f"{prefix}n_views": usable_count(list(by_view.values())),
         f"{prefix}score": view_mean(list(by_view.values())),
     }
-    evaluated = rows.withColumn("_probabilities", probabilities(*inputs))
+    evaluated = rows.withColumn("_probabilities", probabilities(*inputs.values()))
     return evaluated.withColumns(scores).drop("_probabilities")
 
 
+def with_score_lists(
+    table: DataFrame, lists: str, inputs_of: Callable[[Column], Mapping[str, Column]], ensemble: Ensemble
+) -> DataFrame:
+    """Add `scores`: for each item of the array `lists`, the score that `with_scores` gives to its `inputs_of`.
+
+    All items of a row share its `segment`. They stay in their arrays, so nothing has to be regrouped afterwards.
+    """
+
+    @F.arrow_udf(ArrayType(ArrayType(DoubleType())))
+    def probabilities(inputs: pa.Array) -> pa.Array:
+        ends = np.cumsum(inputs.value_lengths().fill_null(0), dtype=np.int32)
+        rows = pa.RecordBatch.from_struct_array(inputs.flatten())
+        return pa.ListArray.from_arrays(np.insert(ends, 0, 0), _probability_lists(ensemble, rows))
+
+    packed = F.transform(lists, lambda item: F.struct(*named(_inputs_in_use(ensemble, inputs_of(item)))))
+    scores = F.transform("scores", lambda item: view_mean(list(_by_view(ensemble, item).values())))
+    return table.withColumn("scores", probabilities(packed)).withColumn("scores", scores)
+
+
 def score_as_segment(rows: DataFrame, ensemble: Ensemble, segment: str) -> DataFrame:
     """Score all the rows with one named segment's models, whatever their tenure; SYS-401 if it has none."""
     if segment not in ensemble.segments:

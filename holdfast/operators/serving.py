@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.risk import RISK_COLUMNS, risk_columns
+from holdfast.functions.risk import risk_columns
 from holdfast.functions.segments import first_segment
 from holdfast.learning.model import Ensemble
-from holdfast.operators.cleaning import with_derived_features
+from holdfast.operators.cleaning import derived_features, with_derived_features
 from holdfast.operators.dedup import identified_accounts
 from holdfast.operators.joins import salted_join
-from holdfast.operators.scoring import is_served, with_scores
+from holdfast.operators.scoring import is_served, with_score_lists, with_scores
 from holdfast.session import materialize
 from holdfast.settings import Segmentation
-from holdfast.sources.requests import parse_bodies
+from holdfast.sources.requests import SENT_COLUMNS, parse_bodies
 
 # The columns that are compared with the account table, and the name of each one's count of differences.
 _COMPARED = {"tenure": "n_tenure_differs", "monthly_charges": "n_charges_differ", "contract": "n_contract_differs"}
@@ -64,14 +64,19 @@ def scored_feature_rows(triaged: DataFrame, ensemble: Ensemble) -> DataFrame:
     return scored.select("request_id", "row_no", "customer_id", "segment", *risk_columns(F.col("score")))
 
 
-def responses(scored: DataFrame) -> DataFrame:
-    """One row per request, with its scores, bands and actions as parallel arrays in the order it was sent.
+def _model_inputs(sent: Column) -> dict[str, Column]:
+    values = {name: sent[name] for name in SENT_COLUMNS}
+    return values | derived_features(values)
 
-    A request arrived as a single value, so its response is a bounded group.
+
+def responses(triaged: DataFrame, ensemble: Ensemble) -> DataFrame:
+    """One row per accepted request, with its scores, bands and actions as parallel arrays in the order it was sent.
+
+    Each request is answered where it lies, without a shuffle.
     """
     return (
-        scored.groupBy("request_id", "segment")
-        .agg(F.sort_array(F.collect_list(F.struct("row_no", *RISK_COLUMNS))).alias("answers"))
+        with_score_lists(triaged.where("status = 'ok'"), "feature_rows", _model_inputs, ensemble)
+        .withColumn("answers", F.transform("scores", lambda score: F.struct(*risk_columns(score))))
         .selectExpr(
             "request_id",
             "segment",

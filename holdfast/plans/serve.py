@@ -6,13 +6,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators.serving import (
-    distinct_requests,
-    refused_requests,
-    responses,
-    scored_feature_rows,
-    triage_requests,
-)
+from holdfast.operators.serving import distinct_requests, refused_requests, responses, triage_requests
 from holdfast.plans.workspace import scoring_models
 from holdfast.settings import Settings
 from holdfast.sources.storage import write_records
@@ -30,6 +24,6 @@ def answer_requests(spark: SparkSession, settings: Settings) -> DataFrame:
     """Write one JSON response per accepted request. Returns every request, `answered` or not."""
     ensemble = scoring_models(spark, settings)
     triaged = screen_requests(spark, settings, ensemble.segments)
-    answers = write_records(responses(scored_feature_rows(triaged, ensemble)), settings.output("responses"))
+    answers = write_records(responses(triaged, ensemble), settings.output("responses"))
     refusals = refused_requests(triaged).selectExpr("request_id", "false AS answered")
     return refusals.unionByName(answers.selectExpr("*", "true AS answered"), allowMissingColumns=True)

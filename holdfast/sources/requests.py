@@ -14,8 +14,9 @@ from holdfast.schema import ACCOUNT_COLUMNS, EXTERNAL_NAMES, NUMBER_COLUMNS
 
 JSON_CONTENT_TYPE = "application/json"
 REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+SENT_COLUMNS = tuple(name for name in ACCOUNT_COLUMNS if name != "churn")
 
-_COLUMN_TYPES = {name: "DOUBLE" if name in NUMBER_COLUMNS else "STRING" for name in ACCOUNT_COLUMNS if name != "churn"}
+_COLUMN_TYPES = {name: "DOUBLE" if name in NUMBER_COLUMNS else "STRING" for name in SENT_COLUMNS}
 _FIELD_TYPES = {EXTERNAL_NAMES[column]: kind for column, kind in _COLUMN_TYPES.items()}
 # What `schema_of_variant` calls the JSON values that a field of each type may hold; VOID is null or absent.
 _ACCEPTED_KINDS = {"DOUBLE": "(?:VOID|BIGINT|DECIMAL|DOUBLE)", "STRING": "(?:VOID|STRING)"}

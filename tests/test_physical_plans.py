@@ -5,8 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from holdfast.learning.model import Ensemble, ModelKey, TreeModel
 from holdfast.operators import joins
 from holdfast.operators.files import clean_file_rows, digest_checks, screen_files, verified_files
+from holdfast.operators.serving import responses, triage_requests
 from holdfast.queries.catalog import QUERIES
 from holdfast.session import CHECKPOINT_SETTING, materialize, new_run_folder, shared_folder
 from holdfast.settings import Cleaning
@@ -62,6 +64,14 @@ def test_all_models_are_applied_in_one_trip_to_python(plan_of, name):
     assert plan_of(name).count("EvalPython") == 1
 
 
+def test_requests_are_answered_in_place_in_one_trip_to_python(spark, awkward, plan_of):
+    ensemble = Ensemble({ModelKey("guest", "profile"): TreeModel(0.0, ())})
+    answers = responses(triage_requests(read_table(spark, awkward, "scoring_requests"), ensemble.segments), ensemble)
+    plan = plan_of(answers)
+    assert plan.count("EvalPython") == 1 and not re.search("Exchange|Generate", plan)
+    assert {score for answer in answers.collect() for score in answer.risk_scores} == {0.5}
+
+
 def test_a_side_is_broadcast_only_within_the_size_limit(spark, plan_of, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 500)
     session = spark.newSession()
