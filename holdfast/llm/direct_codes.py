@@ -37,6 +37,16 @@ class Level(NamedTuple):
         bits = places * self.width
         return (words[bits >> 3] >> (bits & 7)).astype(np.uint32) & np.uint32((1 << self.width) - 1)
 
+    def first_chunks(self, count: int) -> np.ndarray:
+        """The first `count` chunks. Every eighth one starts at the same bit of a byte, `width` bytes further on."""
+        groups = np.empty((-(-count // 8), 8), np.uint32)
+        for place in range(min(count, 8)):
+            first, shift = divmod(place * self.width, 8)
+            words = np.ndarray(len(groups), "<u8", self.chunks, first, (self.width,))
+            np.right_shift(words, shift, out=groups[:, place], casting="unsafe")
+        groups &= np.uint32((1 << self.width) - 1)
+        return groups.ravel()[:count]
+
     def continues_at(self, places: np.ndarray) -> np.ndarray:
         """Whether the ids at these places have a chunk on the next level."""
         return np.frombuffer(self.continues, np.uint8)[places >> 3] >> (places & 7) & 1 == 1
@@ -103,7 +113,7 @@ def take(levels: Sequence[Level], places: np.ndarray) -> np.ndarray:
 def decode(levels: Sequence[Level], count: int) -> np.ndarray:
     """All `count` ids. Read in order, each level simply follows the one below, so no rank is needed."""
     level, *higher = levels
-    ids = level.chunks_at(np.arange(count))
+    ids = level.first_chunks(count)
     if higher:
         longer = np.flatnonzero(np.unpackbits(np.frombuffer(level.continues, np.uint8), bitorder="little").view(bool))
         ids[longer] |= decode(higher, len(longer)) << np.uint32(level.width)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from itertools import batched, chain
-from string import punctuation
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,8 @@ from holdfast.llm.batches import as_lists, split_words
 _IDS = pa.list_(pa.uint32())
 _MAX_REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 64
+# The first UTF-8 byte of the letters from À to ÿ.
+_LATIN_LEAD_BYTE = 0xC3
 
 
 class TextEncoder:
@@ -38,20 +40,20 @@ class TextEncoder:
 
 
 def _stems_and_marks(words: pa.LargeStringArray) -> pa.LargeStringArray:
-    """Two pieces per word: letters that end in an ASCII one and the punctuation after them, or else it and nothing."""
+    """Two pieces per word: letters that end in a Latin-1 one and the punctuation after them, or it and nothing."""
     _, offsets, data = words.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(words) + 1)
+    offsets, octets = np.frombuffer(offsets, np.int64, len(words) + 1), np.frombuffer(data, np.uint8)
     stems = pc.ascii_rtrim(words, punctuation)
     stem_ends = offsets[:-1] + pc.binary_length(stems).to_numpy()
     # Normalising another letter may leave a combining mark, which would stick to the punctuation.
-    ends_in_ascii = np.frombuffer(data, np.uint8)[stem_ends - 1] < 128
-    is_cut = pc.utf8_is_alpha(stems).to_numpy(zero_copy_only=False) & ends_in_ascii
+    ends_in_latin = (octets[stem_ends - 1] < 128) | (octets.take(stem_ends - 2, mode="clip") == _LATIN_LEAD_BYTE)
+    is_cut = pc.utf8_is_alpha(stems).to_numpy(zero_copy_only=False) & ends_in_latin
     borders = np.insert(offsets, np.arange(len(words)) + 1, np.where(is_cut, stem_ends, offsets[1:]))
     return pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(borders), data)
 
 
 class WordEncoder(TextEncoder):
-    """Gives the same ids several times faster, for tokenizers that mark word ends and split off punctuation.
+    """Gives the same ids several times faster, for uncased tokenizers that mark word ends and split off punctuation.
 
     Such a tokenizer encodes a word alike wherever it stands, so only words that are new to the task reach it.
     """
@@ -62,6 +64,8 @@ class WordEncoder(TextEncoder):
         pieces = ("ab", punctuation, "cd", ".")
         if not suffix or self._ids(" {}{}\n {}{}".format(*pieces)) != [*chain.from_iterable(map(self._ids, pieces))]:
             raise ValueError("this tokenizer does not encode words apart from the space and punctuation around them")
+        if self._encode_ready(pa.array([ascii_letters.lower()])).to_pylist() != [self._ids(ascii_letters)]:
+            raise ValueError("this tokenizer does not hand ASCII letters to its model in lower case")
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
@@ -70,9 +74,14 @@ class WordEncoder(TextEncoder):
     def _forget(self) -> None:
         self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
+    def _encode_ready(self, words: pa.Array) -> pa.ListArray:
+        """Words of a to z only. Normalising and splitting would not change them, so they go straight to the model."""
+        tokenized = map(self._tokenizer.model.tokenize, words.to_numpy(zero_copy_only=False))
+        return pa.array(([token.id for token in tokens] for tokens in tokenized), _IDS, size=len(words))
+
     def _encode_plain(self, words: pa.Array) -> pa.ListArray:
         """Words of letters only, many to a call. Each ends at a word-end token, unless one has several of those."""
-        texts = map(" ".join, batched(words.to_pylist(), _WORDS_PER_CALL))
+        texts = map(" ".join, batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
         ids = np.fromiter(chain.from_iterable(map(self._ids, texts)), np.uint32)
         ends = np.flatnonzero(self._ends_word[ids])
         return as_lists(ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._encode_each(words)
@@ -85,18 +94,23 @@ class WordEncoder(TextEncoder):
         matches = pc.index_in(self._known, distinct)
         places = np.full(len(distinct), -1)
         places[matches.drop_null()] = pc.indices_nonzero(matches.is_valid())
-        is_plain = pc.utf8_is_alpha(distinct).to_numpy(zero_copy_only=False)
-        plain, other = (np.flatnonzero((places < 0) & kind) for kind in (is_plain, ~is_plain))
-        places[np.concatenate([plain, other])] = len(self._known) + np.arange(len(plain) + len(other))
-        plain, other = distinct.take(plain), distinct.take(other)
-        self._known = pa.concat_arrays([self._known, plain, other])
-        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_plain(plain), self._encode_each(other)])
+        new = np.flatnonzero(places < 0)
+        is_ready, is_plain = (
+            test(distinct.take(new)).to_numpy(zero_copy_only=False) for test in (pc.ascii_is_alpha, pc.utf8_is_alpha)
+        )
+        kinds = new[is_ready], new[is_plain & ~is_ready], new[~is_plain]
+        places[np.concatenate(kinds)] = len(self._known) + np.arange(len(new))
+        ready, plain, other = map(distinct.take, kinds)
+        encoded = self._encode_ready(ready), self._encode_plain(plain), self._encode_each(other)
+        self._known = pa.concat_arrays([self._known, ready, plain, other])
+        self._known_ids = pa.concat_arrays([self._known_ids, *encoded])
         return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts end to end, and how many each text has."""
         words = split_words(texts)
-        pieces = _stems_and_marks(words.distinct.cast(pa.large_string())).dictionary_encode()
+        pieces = _stems_and_marks(words.distinct.cast(pa.large_string()))
+        pieces = pc.if_else(pc.ascii_is_alpha(pieces), pc.ascii_lower(pieces), pieces).dictionary_encode()
         places = self._look_up(pieces.dictionary)
         by_piece = self._known_ids.take(places[pieces.indices])
         by_word = pa.ListArray.from_arrays(by_piece.offsets[::2], by_piece.values).take(words.codes)
