@@ -7,7 +7,8 @@ No model is ever held in one place. The plan has three steps:
 3. The joined counts return to their blocks, where the words are scored and summed per document.
 
 An n-gram leaves a block once however often it occurs, so frequent words and copied texts make no partition hot.
-The n-grams from one block to one partition travel packed in one row, at about five bytes each.
+The n-grams from one block to one partition travel packed in one row, at about seven bytes each. An n-gram's key
+is its whole 64-bit hash: the upper half is stored as a gap from the key before, and the lower half as it is.
 """
 
 from __future__ import annotations
@@ -25,17 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from holdfast.llm import varints
-from holdfast.llm.batches import Words, chain_hash, offsets_of, split_words
+from holdfast.llm.batches import Words, as_binaries, chain_hash, offsets_of, split_words
 from holdfast.llm.corpus import count_parts, texts_of
 
 _NGRAMS = pa.schema(
-    {"block": pa.int64(), "partition": pa.int64(), "n": pa.int64(), "keys": pa.binary(), "counts": pa.binary()}
+    {"block": pa.int64(), "partition": pa.int64(), "n": pa.int64()}
+    | {"upper_halves": pa.binary(), "lower_halves": pa.binary(), "counts": pa.binary()}
 )
 _JOINED = "block BIGINT, partition BIGINT, n BIGINT, totals BINARY"
 _SCORES = "doc_id BIGINT, n_words BIGINT, n_backoffs BIGINT, log_score DOUBLE"
-# Keys have so many bits more than the corpus has n-grams: fewer than one in a million meets a stranger's count.
-_SPARE_KEY_BITS = 20
-_MIN_KEY_BITS, _MAX_KEY_BITS = 48, 63
 
 
 @dataclass(frozen=True)
@@ -45,7 +44,6 @@ class _Plan:
     order: int
     backoff: float
     partitions: int
-    key_bits: int
 
     def ngrams(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For n from 0 to the order: n, the places of the words at which an n-gram ends, and those n-grams' keys.
@@ -61,7 +59,7 @@ class _Plan:
                 places, hashes = places[has_next] + 1, hashes[has_next]
             if n > 0:
                 hashes = chain_hash(hashes, word_hashes[places])
-            yield n, places, (hashes >> np.uint64(64 - self.key_bits)).view(np.int64)
+            yield n, places, hashes
 
     def explode(self, block: pa.Table) -> pa.Table:
         """A block's distinct n-grams with their counts in the counted texts, as one row per n and partition."""
@@ -72,11 +70,11 @@ class _Plan:
             distinct, counts = np.unique(keys, return_counts=True)
             only_asked, surplus = np.unique(keys[~is_counted[places]], return_counts=True)
             counts[np.searchsorted(distinct, only_asked)] -= surplus
-            leading_bits = distinct >> (self.key_bits - 31)
+            leading_bits = (distinct >> np.uint64(64 - 31)).view(np.int64)
             partitions, lengths = np.unique((leading_bits * self.partitions) >> 31, return_counts=True)
             offsets = offsets_of(lengths)
             labels = [np.full_like(partitions, block["block"][0].as_py()), partitions, np.full_like(partitions, n)]
-            packed = [varints.pack_ascending(distinct, offsets), varints.pack(counts, offsets)]
+            packed = [*_pack_keys(distinct, offsets), varints.pack(counts, offsets)]
             rows.append(pa.table([*labels, *packed], _NGRAMS))
         return pa.concat_tables(rows)
 
@@ -90,8 +88,11 @@ class _Plan:
             if n == 0:
                 shares, contexts = 1 / (counts + 1), counts
                 continue
+            of_context = contexts[places - (n > 1)]
+            # Only an n-gram that shares its hash with another can seem commoner than its context.
+            counts[counts > of_context] = 0
             seen = np.flatnonzero(counts)
-            shares[places[seen]] = counts[seen] / contexts[places[seen] - (n > 1)]
+            shares[places[seen]] = counts[seen] / of_context[seen]
             backoffs[places] = np.where(counts > 0, 0, backoffs[places] + 1)
             contexts[places] = counts
         scores = {
@@ -110,6 +111,19 @@ def _words(block: pa.Table) -> Words:
     return words
 
 
+def _pack_keys(keys: np.ndarray, offsets: np.ndarray) -> tuple[pa.BinaryArray, pa.BinaryArray]:
+    """The upper and the lower halves of the ascending keys between consecutive offsets."""
+    upper = varints.pack_ascending((keys >> np.uint64(32)).view(np.int64), offsets)
+    return upper, as_binaries(keys.astype("<u4").view(np.uint8), 4 * offsets)
+
+
+def _unpack_keys(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and offsets that `_pack_keys` was given."""
+    upper, offsets = varints.unpack_ascending(rows["upper_halves"])
+    lower = np.frombuffer(b"".join(rows["lower_halves"].to_pylist()), "<u4")
+    return upper.view(np.uint64) << np.uint64(32) | lower, offsets
+
+
 def _of_order(rows: pa.Table, n: int) -> pa.Table:
     return rows.filter(pc.equal(rows["n"], n))
 
@@ -119,7 +133,7 @@ def _count_and_join(partition: pa.Table) -> pa.Table:
     joined = []
     for n in pc.unique(partition["n"]).to_pylist():
         rows = _of_order(partition, n)
-        keys, offsets = varints.unpack_ascending(rows["keys"])
+        keys, offsets = _unpack_keys(rows)
         entries = np.unique(keys, return_inverse=True)[1]
         count_table = np.bincount(entries, varints.unpack(rows["counts"])[0]).astype(np.int64)
         totals = varints.pack(count_table[entries], offsets)
@@ -131,14 +145,15 @@ def _counts_elsewhere(keys: np.ndarray, text_no: np.ndarray, is_counted: np.ndar
     """For each occurrence of an n-gram, the n-gram's total less what the occurrence's own text added to it."""
     # A stable sort keeps the occurrences of one n-gram in the order of their texts.
     order = np.argsort(keys, kind="stable")
-    opens_ngram = np.diff(keys[order], prepend=-1) != 0
+    opens_ngram = np.ones(len(keys), bool)
+    opens_ngram[1:] = np.diff(keys[order]) != 0
     totals = varints.unpack(joined.sort_by("partition")["totals"])[0]
     if len(totals) != np.count_nonzero(opens_ngram):
         raise RuntimeError("the documents changed between two reads; store them before scoring")
     runs = np.flatnonzero(opens_ngram | (np.diff(text_no[order], prepend=-1) != 0))
     own = np.diff(runs, append=len(keys))
     elsewhere = totals[np.cumsum(opens_ngram[runs]) - 1] - own * is_counted[order[runs]]
-    counts = np.empty_like(keys)
+    counts = np.empty(len(keys), np.int64)
     counts[order] = np.repeat(elsewhere, own)
     return counts
 
@@ -169,10 +184,8 @@ def score_documents(
     texts = in_role(documents, training is None, True)
     if training is not None:
         texts = texts.union(in_role(training, True, False))
-    n_blocks, n_bytes = count_parts(texts, block_bytes)
-    # A word and its separator take at least two bytes.
-    key_bits = min(max((n_bytes // 2).bit_length() + _SPARE_KEY_BITS, _MIN_KEY_BITS), _MAX_KEY_BITS)
-    plan = _Plan(order, backoff, 2 * n_blocks, key_bits)
+    n_blocks, _ = count_parts(texts, block_bytes)
+    plan = _Plan(order, backoff, 2 * n_blocks)
 
     # The partition's number spreads even repeated rows over the blocks.
     block = F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(n_blocks))

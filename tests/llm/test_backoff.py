@@ -4,10 +4,11 @@ from collections import Counter
 from math import exp, log
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from holdfast.llm import varints
-from holdfast.llm.backoff import score_documents
+from holdfast.llm.backoff import _count_and_join, _Plan, score_documents
 from tests.llm.made_up import numbered_texts, odd_documents, prose, words_of
 from tests.support import assert_rows
 
@@ -47,6 +48,23 @@ def test_the_counts_can_come_from_another_corpus(spark, odd, texts):
     assert_rows(score_documents(odd, numbered_texts(spark, texts), order=4, backoff=0.25), expected)
 
 
+def test_trigrams_whose_hashes_share_their_first_48_bits_are_counted_apart(spark):
+    scores = score_documents(numbered_texts(spark, ["w87 w202 w126", "w139 w221 w105"]))
+    unknown = 3 * log(1 / 4) + 6 * log(0.4)
+    assert_rows(scores, [(doc_id, 3, 6, unknown, exp(-unknown / 3)) for doc_id in (0, 1)])
+
+
+def test_an_ngram_that_seems_commoner_than_its_context_backs_off():
+    class OneTrigramKey(_Plan):
+        def ngrams(self, words):
+            return ((n, places, keys * (n < 3)) for n, places, keys in super().ngrams(words))
+
+    plan, texts = OneTrigramKey(3, 0.4, 2), ["a b c", "a b d", "e f g"]
+    block = pa.table(dict(doc_id=[0, 1, 2], text=texts, block=[0] * 3, is_counted=[True] * 3, is_scored=[True] * 3))
+    expected = [scored(text, ngram_counts(texts, 3), ngram_counts([text], 3), 3, 0.4)[2] for text in texts]
+    assert plan.score(block, _count_and_join(plan.explode(block)))["log_score"].to_pylist() == pytest.approx(expected)
+
+
 def test_tables_without_words_or_rows(spark, empty):
     assert_rows(score_documents(numbered_texts(spark, [None, " "])), [(0, 0, 0, 0.0, None), (1, 0, 0, 0.0, None)])
     assert score_documents(empty).isEmpty()
