@@ -196,6 +196,18 @@ def test_many_tasks_give_the_models_of_one_even_if_their_cached_rows_are_lost(sp
         assert np.array_equal(spread.val_counts, alone.val_counts)
 
 
+def test_a_small_model_too_is_grown_by_one_scan_of_several_tasks_per_level(rows, monkeypatch):
+    tasks = []
+
+    def count_and_answer(shards, questions, answer=scans.SpreadShards.answer):
+        tasks.append(shards._shards.rdd.getNumPartitions())
+        return answer(shards, questions)
+
+    monkeypatch.setattr(scans.SpreadShards, "answer", count_and_answer)
+    fit_models(rows.union(rows), [RANKED._replace(params=Boosting(iterations=2, depth=3))])
+    assert len(tasks) == 6 and min(tasks) > 1
+
+
 def test_one_class_and_constant_or_null_inputs_still_give_a_model(rows):
     dull = rows.withColumns({"churn": F.lit(0), "contract": F.lit("x"), "monthly_charges": F.lit(None).cast("double")})
     (fit,) = fit_models(dull, [ModelSpec("one", FEATURES[:2], Boosting(patience=3))])
