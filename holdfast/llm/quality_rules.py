@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import text_hash, texts_of, without_documents
 from holdfast.llm.text import WORD, matches, spelled, windows, words
-from holdfast.operators.joins import broadcast_if_small
+from holdfast.operators.joins import broadcast_if_small, lookup_join
 from holdfast.session import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -27,7 +27,6 @@ _NGRAMS = ("unigram", "bigram")
 _REPEAT_WIDTH = 3
 # Log ratios are summed as integers, so a verdict cannot depend on the order of a sum.
 _UNITS_PER_NAT = 1_000_000
-_MAX_FLOODS = 10_000
 
 
 @dataclass(frozen=True)
@@ -109,29 +108,27 @@ def _ngram_buckets(texts: DataFrame, buckets: int) -> DataFrame:
     )
 
 
-def _without_floods(documents: DataFrame) -> DataFrame:
-    """The texts, but only once those that fill over a ten-thousandth of the rows.
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    """Each `text` once, so that none is rejected for having been copied. It `is_trusted` if any of its copies is.
 
-    Otherwise a good text would be rejected for having been copied. There can be at most 10,000 such texts.
+    Only the texts whose hash occurs twice or more are grouped to be compared.
     """
-    texts = texts_of(documents, text_hash())
-    floods = (
-        texts.groupBy(F.col("text_hash").alias("flood"))
-        .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
-        .where(F.col("copies") > max(1, documents.count() // _MAX_FLOODS))
-    )
-    return texts.join(F.broadcast(floods), F.expr("text_hash = flood AND doc_id > first_id"), "left_anti")
+    hashed = texts.select("text", "is_trusted", text_hash())
+    shared = hashed.groupBy("text_hash").agg(F.count("*").alias("copies")).where("copies > 1")
+    marked = lookup_join(hashed, shared, ["text_hash"], "left")
+    merged = marked.where("copies IS NOT NULL").groupBy("text").agg(F.bool_or("is_trusted").alias("is_trusted"))
+    return merged.union(marked.where("copies IS NULL").select("text", "is_trusted"))
 
 
 def _with_roles(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     """Each `text` that is to be counted, and whether it `is_raw`, `is_trusted` or both."""
-    raw = _without_floods(documents)
     if "text" in trusted.columns:
-        others = _without_floods(trusted).selectExpr("text", "false AS is_raw", "true AS is_trusted")
-        return others.union(raw.selectExpr("text", "true", "false"))
+        raw = _distinct_texts(texts_of(documents, F.lit(False).alias("is_trusted")))
+        others = _distinct_texts(texts_of(trusted, F.lit(True).alias("is_trusted")))
+        return others.union(raw).withColumn("is_raw", ~F.col("is_trusted"))
     ids = broadcast_if_small(trusted.selectExpr("doc_id AS trusted_id").distinct())
-    marked = raw.join(ids, F.col("doc_id") == F.col("trusted_id"), "left")
-    return marked.selectExpr("text", "true AS is_raw", "trusted_id IS NOT NULL AS is_trusted")
+    marked = texts_of(documents).join(ids, F.col("doc_id") == F.col("trusted_id"), "left")
+    return _distinct_texts(marked.withColumn("is_trusted", F.isnotnull("trusted_id"))).withColumn("is_raw", F.lit(True))
 
 
 def bucket_log_ratios(documents: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

@@ -6,7 +6,7 @@ from math import log
 
 import pytest
 
-from holdfast.llm.quality_rules import QualityRules, drop_low_quality, judge_documents
+from holdfast.llm.quality_rules import QualityRules, bucket_log_ratios, drop_low_quality, judge_documents
 from tests.llm.made_up import junk, numbered_texts, odd_documents, prose, words_of
 from tests.support import assert_rows
 
@@ -35,6 +35,22 @@ def test_the_log_ratio_is_the_mean_over_unigrams_and_bigrams(spark):
     assert dict(verdicts.select("doc_id", "log_ratio").collect()) == pytest.approx(expected, abs=1e-6)
 
 
+def test_a_text_is_trusted_if_any_of_its_copies_is(spark):
+    corpus = numbered_texts(spark, ["a b", "a#", "a b"])
+    first, last = (bucket_log_ratios(corpus, corpus.where(f"doc_id = {no}").select("doc_id")) for no in (0, 2))
+    assert not last.where("weight > 0").isEmpty()
+    assert_rows(last, first)
+
+
+@pytest.mark.parametrize("n_fillers", [1, 30_000])
+def test_each_distinct_text_counts_once_at_every_size(spark, n_fillers):
+    once = numbered_texts(spark, ["a b", "a#", "c d", "e", "f"])
+    copies = spark.createDataFrame([(5, "a#"), (2, "c d"), (None, "e")], "doc_id BIGINT, text STRING")
+    fillers = spark.range(10, 10 + n_fillers).selectExpr("id", "'f'")
+    corpus, trusted = once.select("doc_id", "text").union(copies).union(fillers), spark.range(1).toDF("doc_id")
+    assert_rows(bucket_log_ratios(corpus, trusted), bucket_log_ratios(once, trusted))
+
+
 def test_junk_goes_and_prose_stays_even_if_one_untrusted_text_floods_the_corpus(spark):
     half_repeated = f"{prose(600, 15)} {prose(601, 30)} {prose(600, 15)}"
     over_half = f"{prose(600, 15)} {prose(601, 29)} {prose(600, 15)}"
