@@ -85,10 +85,15 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and predicted label. The labels of a fifth of the ids are held out."""
+    """Each document's quality score and predicted label. The labels of a fifth of the ids are held out.
+
+    The share of 0 among all the other labels is the quantile of the scores below which 0 is predicted.
+    """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    ranking = Ranking(score_at_cut=QUALITY_CUT)
-    preferences = preferences_from_labels(read_as_delivered(spark, data_dir, "labels").where(~held_out), ranking)
+    labels = read_as_delivered(spark, data_dir, "labels").where(~held_out)
+    bad_share = labels.where("quality IN (0, 1)").agg(F.avg((F.col("quality") == 0).cast("int"))).first()[0]
+    ranking = Ranking(drop_share=bad_share, score_at_cut=QUALITY_CUT)
+    preferences = preferences_from_labels(labels, ranking)
     ranked = rank_quality(read_documents(spark, data_dir), preferences, ranking)
     return ranked.select("doc_id", held_out.alias("held_out"), "score", F.col("kept").cast("int").alias("predicted"))
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from holdfast.llm import queries, queries_sql
 from holdfast.llm.personal_data.spans import base_spans
-from tests.llm.made_up import documents, junk, prose
+from tests.llm.made_up import documents, junk, numbered_texts, prose
 from tests.support import assert_rows
 
 
@@ -48,6 +48,17 @@ def test_held_out_quality_labels_are_predicted(spark, sample):
     assert (tested.predicted == tested.quality).groupby(tested.quality).mean().min() > 0.9
 
 
+def test_the_share_of_bad_training_labels_is_the_share_of_documents_predicted_bad(spark, tmp_path):
+    texts = [" ".join(map(str, range(1000, 1001 + number))) for number in range(100)]
+    numbered_texts(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    held_out = [number for number in range(100) if zlib.crc32(str(number).encode()) % 5 == 0]
+    training = [number for number in range(100) if number not in held_out]
+    labels = dict.fromkeys(held_out + training[:2], 0) | dict.fromkeys(training[-18:], 1) | {training[2]: None}
+    spark.createDataFrame(labels.items(), "doc_id BIGINT, quality INT").write.parquet(f"{tmp_path}/labels.parquet")
+    predicted = queries.quality_scores(spark, str(tmp_path)).select("doc_id", "predicted")
+    assert_rows(predicted, [(number, int(number >= 10)) for number in range(100)])
+
+
 def test_the_quality_rules_agree_with_the_labels_beyond_the_counts(spark, sample):
     judged = beside_inputs(queries.quality_verdicts, spark, sample).query("not base_failed").dropna(subset="quality")
     assert (judged.kept == judged.quality).groupby(judged.quality).mean().min() > 0.95
