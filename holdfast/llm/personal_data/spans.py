@@ -63,7 +63,7 @@ _WITH_DIGITS = re.compile(
     re.VERBOSE,
 )
 _ANYWHERE = (
-    re.compile(r"""[=:] ?["']?(?P<secret>[\w+!@#$%^&*-][\w/+!@#$%^&*-]{5,255})""", re.ASCII),
+    re.compile(r"""[=:] ?["']?(?P<secret>[\w+!@#$%^&*-][\w/+!@#$%^&*-]{5,}+)""", re.ASCII),
     re.compile(r"(?P<secret>[A-Za-z0-9_-]{20,})"),
     re.compile(rf"(?=(?P<person>{_NAME} {_NAME})\b)\b"),
 )

@@ -79,16 +79,32 @@ def fit_span_classifier(documents: DataFrame, max_examples: int = 50_000) -> Spa
     return SpanClassifier.train(reliabilities, votes, traits, sample["mentions"].to_numpy())
 
 
+def _enclosed(spans: Sequence[Span]) -> set[Span]:
+    """The spans that lie within a longer one."""
+    enclosed, outer = set(), (0, 0)
+    for span in sorted(spans, key=lambda span: (span.start, -span.end)):
+        if span.end > outer[1]:
+            outer = span.start, span.end
+        elif (span.start, span.end) != outer:
+            enclosed.add(span)
+    return enclosed
+
+
 def spans_in(text: str, classifier: SpanClassifier, threshold: float) -> list[Span]:
-    """All base spans, and the candidates above the threshold; of overlapping ones the likelier, then the earlier."""
+    """All base spans, and the candidates above the threshold; of overlapping ones the likelier, then the earlier.
+
+    A whole value goes before its pieces however likely they are, or what lies between them would stay readable.
+    """
     found, candidates = _propose(text)
     if candidates:
         coverage = _Coverage(text)
         chances = classifier.probabilities([Mention.of(text, span) for span in candidates])
-        for place in np.argsort(-chances, kind="stable")[: np.count_nonzero(chances > threshold)]:
-            if coverage.is_free(candidates[place]):
-                coverage.claim(candidates[place])
-                found.append(candidates[place])
+        likely = [candidates[place] for place in np.argsort(-chances, kind="stable") if chances[place] > threshold]
+        pieces = _enclosed(likely)
+        for span in sorted(likely, key=lambda span: span in pieces):
+            if coverage.is_free(span):
+                coverage.claim(span)
+                found.append(span)
     return sorted(found, key=lambda span: span.start)
 
 
