@@ -7,13 +7,15 @@ No model is ever held in one place. The plan has three steps:
 3. The joined counts return to their blocks, where the words are scored and summed per document.
 
 An n-gram leaves a block once however often it occurs, so frequent words and copied texts make no partition hot.
-The n-grams from one block to one partition travel packed in one row, at about seven bytes each. An n-gram's key
-is its whole 64-bit hash: the upper half is stored as a gap from the key before, and the lower half as it is.
+The n-grams from one block to one partition travel packed in one row, at about six bytes each. An n-gram's key
+is its whole 64-bit hash: the upper three bytes are stored as a gap from the key before, and the lower five as they
+are. Gaps, counts and texts are deflated for the shuffles.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,15 +28,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from holdfast.llm import varints
-from holdfast.llm.batches import Words, as_binaries, chain_hash, offsets_of, split_words
+from holdfast.llm.batches import Words, as_binaries, chain_hash, deflated, inflated, offsets_of, split_words, text_chunks
 from holdfast.llm.corpus import count_parts, texts_of
 
 _NGRAMS = pa.schema(
     {"block": pa.int64(), "partition": pa.int64(), "n": pa.int64()}
-    | {"upper_halves": pa.binary(), "lower_halves": pa.binary(), "counts": pa.binary()}
+    | {"upper_bytes": pa.binary(), "lower_bytes": pa.binary(), "counts": pa.binary()}
 )
 _JOINED = "block BIGINT, partition BIGINT, n BIGINT, totals BINARY"
 _SCORES = "doc_id BIGINT, n_words BIGINT, n_backoffs BIGINT, log_score DOUBLE"
+_TEXTS = "doc_id BIGINT, text BINARY, is_counted BOOLEAN, is_scored BOOLEAN, block BIGINT"
+_LOWER_BYTES = 5
 
 
 @dataclass(frozen=True)
@@ -74,7 +78,7 @@ class _Plan:
             partitions, lengths = np.unique((leading_bits * self.partitions) >> 31, return_counts=True)
             offsets = offsets_of(lengths)
             labels = [np.full_like(partitions, block["block"][0].as_py()), partitions, np.full_like(partitions, n)]
-            packed = [*_pack_keys(distinct, offsets), varints.pack(counts, offsets)]
+            packed = [*_pack_keys(distinct, offsets), _pack_counts(counts, offsets)]
             rows.append(pa.table([*labels, *packed], _NGRAMS))
         return pa.concat_tables(rows)
 
@@ -111,17 +115,37 @@ def _words(block: pa.Table) -> Words:
     return words
 
 
+def _deflate_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        yield chunk.set_column(chunk.schema.get_field_index("text"), "text", deflated(chunk["text"]))
+
+
+def _inflate_texts(block: pa.Table) -> pa.Table:
+    return block.set_column(block.schema.get_field_index("text"), "text", inflated(block["text"]).view(pa.string()))
+
+
+def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    return deflated(varints.pack(counts, offsets), zlib.Z_RLE)
+
+
+def _unpack_counts(packed: pa.ChunkedArray) -> np.ndarray:
+    return varints.unpack(inflated(packed))[0]
+
+
 def _pack_keys(keys: np.ndarray, offsets: np.ndarray) -> tuple[pa.BinaryArray, pa.BinaryArray]:
-    """The upper and the lower halves of the ascending keys between consecutive offsets."""
-    upper = varints.pack_ascending((keys >> np.uint64(32)).view(np.int64), offsets)
-    return upper, as_binaries(keys.astype("<u4").view(np.uint8), 4 * offsets)
+    """The upper and the lower bytes of the ascending keys between consecutive offsets."""
+    upper = varints.pack_ascending((keys >> np.uint64(8 * _LOWER_BYTES)).view(np.int64), offsets)
+    lower = keys.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :_LOWER_BYTES]
+    return deflated(upper, zlib.Z_RLE), as_binaries(lower.ravel(), _LOWER_BYTES * offsets)
 
 
 def _unpack_keys(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The keys and offsets that `_pack_keys` was given."""
-    upper, offsets = varints.unpack_ascending(rows["upper_halves"])
-    lower = np.frombuffer(b"".join(rows["lower_halves"].to_pylist()), "<u4")
-    return upper.view(np.uint64) << np.uint64(32) | lower, offsets
+    upper, offsets = varints.unpack_ascending(inflated(rows["upper_bytes"]))
+    lower = np.frombuffer(b"".join(rows["lower_bytes"].to_pylist()), np.uint8).reshape(-1, _LOWER_BYTES)
+    keys = np.pad(lower, [(0, 0), (0, 8 - _LOWER_BYTES)]).view("<u8").ravel()
+    keys |= upper.view(np.uint64) << np.uint64(8 * _LOWER_BYTES)
+    return keys, offsets
 
 
 def _of_order(rows: pa.Table, n: int) -> pa.Table:
@@ -135,8 +159,8 @@ def _count_and_join(partition: pa.Table) -> pa.Table:
         rows = _of_order(partition, n)
         keys, offsets = _unpack_keys(rows)
         entries = np.unique(keys, return_inverse=True)[1]
-        count_table = np.bincount(entries, varints.unpack(rows["counts"])[0]).astype(np.int64)
-        totals = varints.pack(count_table[entries], offsets)
+        count_table = np.bincount(entries, _unpack_counts(rows["counts"])).astype(np.int64)
+        totals = _pack_counts(count_table[entries], offsets)
         joined.append(rows.select(["block", "partition", "n"]).append_column("totals", totals))
     return pa.concat_tables(joined)
 
@@ -147,7 +171,7 @@ def _counts_elsewhere(keys: np.ndarray, text_no: np.ndarray, is_counted: np.ndar
     order = np.argsort(keys, kind="stable")
     opens_ngram = np.ones(len(keys), bool)
     opens_ngram[1:] = np.diff(keys[order]) != 0
-    totals = varints.unpack(joined.sort_by("partition")["totals"])[0]
+    totals = _unpack_counts(joined.sort_by("partition")["totals"])
     if len(totals) != np.count_nonzero(opens_ngram):
         raise RuntimeError("the documents changed between two reads; store them before scoring")
     runs = np.flatnonzero(opens_ngram | (np.diff(text_no[order], prepend=-1) != 0))
@@ -189,9 +213,9 @@ def score_documents(
 
     # The partition's number spreads even repeated rows over the blocks.
     block = F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(n_blocks))
-    blocks = texts.withColumn("block", block).groupBy("block")
-    ngrams = blocks.applyInArrow(lambda rows: plan.explode(rows), from_arrow_schema(_NGRAMS))
+    blocks = texts.withColumn("block", block).mapInArrow(_deflate_texts, _TEXTS).groupBy("block")
+    ngrams = blocks.applyInArrow(lambda rows: plan.explode(_inflate_texts(rows)), from_arrow_schema(_NGRAMS))
     joined = ngrams.groupBy("partition").applyInArrow(_count_and_join, _JOINED)
     with_counts = blocks.cogroup(joined.groupBy("block"))
-    scores = with_counts.applyInArrow(lambda rows, counts: plan.score(rows, counts), _SCORES)
+    scores = with_counts.applyInArrow(lambda rows, counts: plan.score(_inflate_texts(rows), counts), _SCORES)
     return scores.withColumn("perplexity", F.exp(F.try_divide(-F.col("log_score"), "n_words")))

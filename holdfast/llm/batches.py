@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -48,6 +49,24 @@ def as_binaries(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def deflated(values: pa.Array, strategy: int = zlib.Z_DEFAULT_STRATEGY) -> pa.BinaryArray:
+    """Each text or binary value compressed by itself.
+
+    Unlike LZ4, with which Spark compresses a shuffle by default, this gives common bytes shorter codes.
+    """
+
+    def deflate(value: bytes) -> bytes:
+        compressor = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=-zlib.MAX_WBITS, strategy=strategy)
+        return compressor.compress(value) + compressor.flush()
+
+    return pa.array(map(deflate, values.cast(pa.large_binary()).to_pylist()), pa.binary())
+
+
+def inflated(values: pa.Array | pa.ChunkedArray) -> pa.BinaryArray:
+    """The bytes that `deflated` was given."""
+    return pa.array([zlib.decompress(value, -zlib.MAX_WBITS) for value in values.to_pylist()], pa.binary())
+
+
 def chain_hash(earlier: np.ndarray, latest: np.ndarray) -> np.ndarray:
     """Hashes of sequences, from the unsigned 64-bit hashes of their beginnings and of their last items."""
     # The increment and the first multiplier of the SplitMix64 generator.

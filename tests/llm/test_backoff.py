@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from holdfast.llm import varints
-from holdfast.llm.backoff import _count_and_join, _Plan, score_documents
+from holdfast.llm.backoff import _count_and_join, _deflate_texts, _inflate_texts, _Plan, _unpack_keys, score_documents
+from holdfast.llm.batches import split_words
 from tests.llm.made_up import numbered_texts, odd_documents, prose, words_of
 from tests.support import assert_rows
 
@@ -65,6 +66,20 @@ def test_an_ngram_that_seems_commoner_than_its_context_backs_off():
     assert plan.score(block, _count_and_join(plan.explode(block)))["log_score"].to_pylist() == pytest.approx(expected)
 
 
+def test_a_block_is_shuffled_compactly_with_its_whole_keys_and_texts():
+    # Random words, made up for the test.
+    texts = [" ".join(f"w{word}" for word in words) for words in np.random.default_rng(0).integers(0, 5000, (400, 500))]
+    roles = {"block": 0, "is_counted": True, "is_scored": True}
+    block = pa.Table.from_pylist([{"text": text, **roles} for text in [*texts, "", "naïve \0 文"]])
+    plan = _Plan(3, 0.4, 8)
+    ngrams = plan.explode(block)
+    keys = np.concatenate([np.unique(keys) for _, _, keys in plan.ngrams(split_words(block["text"].combine_chunks()))])
+    assert ngrams.nbytes < 6.2 * len(keys)
+    assert np.array_equal(_unpack_keys(ngrams)[0], keys)
+    shuffled = pa.Table.from_batches(_deflate_texts(block.to_batches()))
+    assert shuffled.nbytes < block.nbytes / 2 and _inflate_texts(shuffled) == block
+
+
 def test_tables_without_words_or_rows(spark, empty):
     assert_rows(score_documents(numbered_texts(spark, [None, " "])), [(0, 0, 0, 0.0, None), (1, 0, 0, 0.0, None)])
     assert score_documents(empty).isEmpty()
