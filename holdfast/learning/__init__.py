@@ -6,9 +6,11 @@ takes part in every tree, and every cut of every input is a candidate on every l
 
     binning    learns each segment's bins, and lists the cuts that they allow
     growth     how the sums per cut and leaf become a tree
+    lookahead  guesses a tree's next cuts, so that one scan can serve several levels
     shards     the rows that one task holds, and what it adds up over them
     dealing    merges equal rows, and deals the shards evenly over tasks
     scans      the Spark jobs that add up over all shards
+    workers    keeps the Python workers quick over many short tasks
     boosting   the loop over trees, with early stopping
     model      the stored format, and scoring with it
 """
