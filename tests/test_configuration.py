@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.learning.boosting import fit_models
 from holdfast.operators.cleaning import clean_accounts
 from holdfast.plans.chain import run_table_chain
 from holdfast.plans.predict import score_latest_states, score_table
@@ -124,3 +125,19 @@ def test_a_model_takes_its_best_qualifying_trial_and_the_others_keep_the_default
 def test_without_a_large_enough_segment_these_queries_have_no_rows(spark, tmp_path, query):
     deliver(tmp_path, accounts=learnable_accounts(10), tuning_trials=[])
     assert query(spark, str(tmp_path)).isEmpty()
+
+
+def test_tuned_models_and_their_defaults_share_one_fit(spark, settings, accounts, monkeypatch):
+    depths = []
+
+    def note_and_fit(rows, specs, capacity):
+        depths.append(sorted(spec.params.depth for spec in specs))
+        return fit_models(rows, specs, capacity)
+
+    trial = {"trial_id": 1, "study_id": 1, "model_name": "guest_profile", "iterations": 100, "learning_rate": 0.1}
+    trial |= {"depth": 4, "val_precision": 0.5, "val_recall": 0.5, "val_f1": 0.9}
+    deliver(settings.input_dir, tuning_trials=[trial])
+    monkeypatch.setattr("holdfast.operators.training.fit_models", note_and_fit)
+    tuned = replace(settings, trials_dir=settings.input_dir, boosting=replace(settings.boosting, patience=1))
+    train_and_compare(spark, tuned, clean_accounts(accounts))
+    assert depths == [[4, *[6] * 6]]
