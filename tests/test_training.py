@@ -2,6 +2,7 @@
 
 import json
 import math
+import threading
 from dataclasses import replace
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.learning import boosting, scans
 from holdfast.learning.model import Ensemble, ModelKey, TreeModel
 from holdfast.operators.cleaning import clean_accounts
 from holdfast.operators.scoring import score_as_segment, scored_rows
@@ -184,6 +186,20 @@ def test_retraining_reproduces_every_metric_exactly(spark, awkward):
     assert [row.committed_value == row.new_value for row in comparison.collect()] == [True] * 18
 
 
+def test_both_runs_of_a_reproduction_fit_at_once_and_each_on_its_own_rows(spark, awkward, settings, monkeypatch):
+    both_begun, fitted = threading.Barrier(2, timeout=120), []
+
+    def meet_and_boost(learners, shards, boost=boosting._boost):
+        fitted.append(shards)
+        both_begun.wait()
+        return boost(learners, shards)
+
+    monkeypatch.setattr(boosting, "_boost", meet_and_boost)
+    comparison = training.retrain_reproducibility(spark, awkward, replace(settings, boosting=Boosting(iterations=3)))
+    assert [row.committed_value == row.new_value for row in comparison.collect()] == [True] * 18
+    assert len({shards._scanner for shards in fitted}) == 2 and not scans._scanners_in_use
+
+
 @pytest.mark.parametrize("tables", ["awkward", "sample"])
 def test_fresh_models_score_each_latest_update_and_rank_the_known_risks_higher(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
