@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cache
+from itertools import batched, zip_longest
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# This many leaf positions fit a processor's cache.
+_POSITIONS_AT_ONCE = 1 << 18
+
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """Log odds as probabilities."""
@@ -55,6 +59,16 @@ class Inputs:
             self._tested[split] = self._test(split).view(np.uint8)
         return self._tested[split]
 
+    def positions(self, trees: Sequence[Tree]) -> np.ndarray:
+        """A matrix of trees by rows: the leaf in which the row lands. All trees go down a level in one step."""
+        shape, nowhere = (len(trees), self.n_rows), np.zeros(self.n_rows, np.uint8)
+        levels = list(zip_longest(*(map(self.holds, tree.splits) for tree in trees), fillvalue=nowhere))
+        positions = np.zeros(shape, np.min_scalar_type((1 << len(levels)) - 1))
+        for level in reversed(levels):
+            positions += positions
+            positions += np.concatenate(level).reshape(shape)
+        return positions
+
 
 class Tree(NamedTuple):
     """A row lands in the leaf whose position has bit i set exactly if split i holds."""
@@ -100,12 +114,9 @@ class TreeModel(NamedTuple):
     def probabilities(self, inputs: Inputs) -> np.ndarray:
         """The churn probability of each row."""
         margins = np.full(inputs.n_rows, self.bias, np.float64)
-        for tree in self.trees:
-            position = np.zeros(inputs.n_rows, np.min_scalar_type(len(tree.leaves) - 1))
-            for split in reversed(tree.splits):
-                position += position
-                position += inputs.holds(split)
-            margins += tree.leaves.take(position)
+        for trees in batched(self.trees, 1 + _POSITIONS_AT_ONCE // (1 + inputs.n_rows)):
+            for tree, position in zip(trees, inputs.positions(trees)):
+                margins += tree.leaves.take(position, mode="wrap")
         return sigmoid(margins)
 
 

@@ -11,7 +11,7 @@ from holdfast.learning import scans
 from holdfast.learning.binning import N_BORDERS, Cuts, learn_binnings
 from holdfast.learning.boosting import fit_models
 from holdfast.learning.growth import ModelSpec
-from holdfast.learning.model import Inputs, TreeModel, sigmoid
+from holdfast.learning.model import Inputs, Split, Tree, TreeModel, sigmoid
 from holdfast.schema import FEATURE_VIEWS, SERVICE_COLUMNS
 from holdfast.session import materialize
 from holdfast.settings import Boosting, Capacity
@@ -50,6 +50,14 @@ def test_a_leaf_is_addressed_by_the_splits_that_hold():
     assert TreeModel.from_document(model.to_document()).to_document() == model.to_document()
 
 
+def test_trees_of_any_depth_find_their_leaves_together():
+    inputs = Inputs(pa.record_batch({"tenure": [0.0, 2.0, 20.0, None]}))
+    splits = [Split("tenure", level + 0.5, None) for level in range(10)]
+    trees = [Tree(tuple(splits[:depth]), np.zeros(1 << depth)) for depth in (1, 10, 0)]
+    assert inputs.positions(trees).tolist() == [[0, 1, 1, 0], [0, 3, 1023, 0], [0, 0, 0, 0]]
+    assert inputs.positions(trees[2:]).tolist() == [[0, 0, 0, 0]]
+
+
 def test_a_cut_on_bins_holds_exactly_where_its_split_on_raw_values_does(spark):
     numbers = [*np.random.default_rng(0).normal(0, 100, 400).tolist(), 0.0, 5e-324, 1.79e308, INF, -INF, NAN, None]
     values = [(number, f"plan {place % 200}" if place % 7 else None) for place, number in enumerate(numbers)]
