@@ -27,6 +27,22 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
             yield batch[rows]
 
 
+def releasing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches, with freed memory handed back to the system after each of them and at the end.
+
+    Left to themselves, the allocators of Arrow and NumPy keep a worker at its peak size, even when it is idle.
+    """
+
+    def release() -> None:
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    for batch in batches:
+        yield batch
+        release()
+    release()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, and at last where they end."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from holdfast.llm import direct_codes
-from holdfast.llm.batches import CHUNK_BYTES, as_binaries, offsets_of, text_chunks
+from holdfast.llm.batches import CHUNK_BYTES, as_binaries, offsets_of, releasing, text_chunks
 from holdfast.llm.corpus import count_parts, text_hash, texts_of
 from holdfast.llm.encoders import TextEncoder
 from holdfast.operators.joins import broadcast_if_small
+from holdfast.session import arrow_batch_bytes
 from holdfast.sources.storage import escape_glob, read_stored
 
 _LEVEL = pa.struct({"width": pa.int32(), "chunks": pa.binary(), "continues": pa.binary(), "ranks": pa.binary()})
@@ -121,9 +122,12 @@ class TokenStore:
             texts.repartitionByRange(count_parts(texts, part_bytes)[0], "doc_id", "text_hash", "origin")
             .sortWithinPartitions("doc_id", "text_hash")
             .select(F.spark_partition_id().alias("part"), "doc_id", "text")
-            .mapInArrow(encode_part, from_arrow_schema(_SEGMENT))
+            .mapInArrow(lambda batches: releasing(encode_part(batches)), from_arrow_schema(_SEGMENT))
         )
-        segments.write.options(**_CONTAINER_OPTIONS).parquet(f"{self.path}/segments")
+        # A batch lies outside the heap several times over: in the JVM's vectors, its send buffer and the worker.
+        # Spark ends one after the row that reaches the limit, so an eighth of a segment is left for that row.
+        with arrow_batch_bytes(segments.sparkSession, segment_bytes - segment_bytes // 8):
+            segments.write.options(**_CONTAINER_OPTIONS).parquet(f"{self.path}/segments")
 
         sizes = self._read_segments().groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
         so_far = F.sum("n_tokens").over(Window.partitionBy(F.col("part") >= 0).orderBy("part"))
@@ -144,7 +148,7 @@ class TokenStore:
         `token_ids` holds little-endian unsigned 32-bit integers, ready for `numpy.frombuffer`.
         """
         schema = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, token_ids BINARY"
-        return self._placed_segments().mapInArrow(_decode_documents, schema)
+        return self._placed_segments().mapInArrow(lambda batches: releasing(_decode_documents(batches)), schema)
 
     def tokens_at(self, wanted: DataFrame) -> DataFrame:
         """`doc_id`, `index` and `token_id` of the wanted tokens, read without decoding any others.
