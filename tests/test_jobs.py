@@ -12,6 +12,7 @@ from holdfast.plans.features import trainable_matrices
 from holdfast.plans.ledger import RunLedger
 from holdfast.plans.predict import publish_risk_table
 from holdfast.plans.preprocess import preprocess_export, preprocess_files
+from holdfast.plans.train import train_and_publish
 from holdfast.plans.verify import audit_files, verify_files
 from holdfast.plans.workspace import clean_table, scoring_models
 from holdfast.queries.files import run_files_to_risk_table
@@ -269,3 +270,14 @@ def test_a_run_is_exported_as_one_nested_document(spark, tmp_path):
     assert document["segments"]["guest"]["profile"] == {"roc_auc": 0.8, "pr_auc": 0.5, "f1": None, "n_test": 3}
     means = {"roc_auc": 0.75, "pr_auc": 0.5, "f1": None}
     assert document["summary"] == {**means, "models_trained": 2, "total_test_rows": 4}
+
+
+def test_the_chain_trains_on_its_clean_table_without_a_copy_and_gives_the_same_risks(spark, settings, monkeypatch):
+    contents = {"a.csv": csv_text(learnable_accounts(400))}
+    deliver(settings.input_dir, landed_files=landed(contents), file_manifest=pins(contents))
+    with monkeypatch.context() as patch:
+        patch.setattr("holdfast.operators.splits.stage_table", lambda _: pytest.fail("the clean table was copied"))
+        risks = chain.run_chain(spark, settings).collect()
+
+    train_and_publish(spark, settings)
+    assert risks and sorted(publish_risk_table(spark, settings).collect()) == sorted(risks)
